@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lensmood.workspace import materialize, materialize_and_count
 
 JUMPS_PER_PASS = 3
-MAX_PASSES = 30
+MAX_PASSES = 20
 MAX_LINKS_IN_ONE_TASK = 200_000
 
 

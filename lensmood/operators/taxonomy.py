@@ -42,10 +42,12 @@ def category_totals(candidates: DataFrame, taxonomy: DataFrame) -> DataFrame:
         .groupingSets([cell, ["category"]], *cell)
         .agg(F.sum("count").alias("n_images"))
     )
+    overall = candidates.sparkSession.sql("SELECT string(NULL) AS bucket_name")
     return (
         images.unionByName(labels, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
         .groupBy(*cell)
-        .agg(*(F.max(name).alias(name) for name in ("n_images", "n_labels", "n_pairs")))
+        .agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("n_images", "n_labels", "n_pairs")))
     )
 
 

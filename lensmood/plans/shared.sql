@@ -29,7 +29,8 @@ all_records AS (
     SELECT event_id, received_at, record_pos::INT AS record_pos,
         record ->> '$.s3.bucket.name' AS bucket_name,
         record ->> '$.s3.object.key' AS raw_key,
-        coalesce(try(url_decode(replace(record ->> '$.s3.object.key', '+', ' '))), raw_key) AS decoded_key,
+        if(regexp_full_match(raw_key, '([^%]|%[0-9A-Fa-f]{2})*'),
+            coalesce(try(url_decode(replace(raw_key, '+', ' '))), raw_key), raw_key) AS decoded_key,
         (record ->> '$.s3.object.size')::BIGINT AS size_bytes,
         try_strptime(record ->> '$.eventTime', '%Y-%m-%dT%H:%M:%S.%gZ') AS event_time,
         record ->> '$.userIdentity.principalId' AS uploader

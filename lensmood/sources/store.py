@@ -35,10 +35,14 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.results
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a result."""
+        return [f"{self.location}/{name}/{part}" for part in self.results[name]["parts"]]
+
     def folder(self, name: str) -> str:
         """The folder of a result that was written in one piece, such as a JSON or CSV export."""
-        (part,) = self.results[name]["parts"]
-        return f"{self.location}/{name}/{part}"
+        (only,) = self.folders(name)
+        return only
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A result that was written as a table, or some of its parts."""

@@ -46,6 +46,7 @@ OPTIONS = {
     "vision-network": {"nargs": 2, "metavar": ("ONNX", "LABELS"), "help": "a network and its labels, one per line"},
     "max-labels": {"type": int, "default": MAX_LABELS},
     "min-confidence": {"type": float, "default": MIN_CONFIDENCE},
+    "json-arrays": {"action": "store_true", "help": "write each JSON file as one array, not one record per line"},
     "lexicon": {"required": True, "help": "Parquet table of words and their polarity"},
     "language": {"default": DEFAULT_LANGUAGE, "help": "the lexicon's language to use"},
     "language-network": {"nargs": 2, "metavar": ("ONNX", "TOKENIZER"), "help": "a network and its tokenizer.json"},
@@ -80,6 +81,13 @@ def upload(spark: SparkSession, args: Arguments) -> None:
     transfer.upload_objects(_objects(spark, args), args.buckets, args.output)
 
 
+@command("buckets", "bucket")
+def list_objects(spark: SparkSession, args: Arguments) -> None:
+    """List every object in bucket folders, and mark the keys that look like images."""
+    with ResultStore(spark, args.output).commit() as commit:
+        commit.save("objects", transfer.inventory(BucketFolders(spark, args.buckets), args.bucket))
+
+
 @command("buckets", "bucket", "cutoff")
 def plan_cleanup(spark: SparkSession, args: Arguments) -> None:
     """List what emptying buckets, or a sweep with a cutoff, would remove. Nothing is deleted."""
@@ -103,7 +111,7 @@ def resize_stream(spark: SparkSession, args: Arguments) -> None:
     stream.awaitTermination()
 
 
-@command(SOURCE, "bucket", LABELLER, "max-labels", "min-confidence")
+@command(SOURCE, "bucket", LABELLER, "max-labels", "min-confidence", "json-arrays")
 def label(spark: SparkSession, args: Arguments) -> None:
     """Label the images in buckets with a model, into JSON and CSV."""
     if args.buckets:
@@ -112,7 +120,8 @@ def label(spark: SparkSession, args: Arguments) -> None:
     else:
         objects = _objects(spark, args)
         objects = objects.where(objects.bucket_name.isin(args.bucket)) if args.bucket else objects
-    labelling.label_images(objects, _labeller(spark, args), args.output, args.max_labels, args.min_confidence)
+    labeller = _labeller(spark, args)
+    labelling.label_images(objects, labeller, args.output, args.max_labels, args.min_confidence, args.json_arrays)
 
 
 @command("notifications", SOURCE, LABELLER, "max-labels", "min-confidence", "progress", "every")
@@ -124,12 +133,12 @@ def label_stream(spark: SparkSession, args: Arguments) -> None:
     stream.awaitTermination()
 
 
-@command("objects", "responses", "max-labels", "min-confidence")
+@command("objects", "responses", "max-labels", "min-confidence", "json-arrays")
 def label_responses(spark: SparkSession, args: Arguments) -> None:
     """Turn a labelling service's saved responses into JSON and CSV."""
     objects = read_table(spark, args.objects, "stored_objects")
     calls = spread(read_table(spark, args.responses, "label_responses"))
-    labelling.label_from_responses(objects, calls, args.output, args.max_labels, args.min_confidence)
+    labelling.label_from_responses(objects, calls, args.output, args.max_labels, args.min_confidence, args.json_arrays)
 
 
 @command("input")
@@ -145,11 +154,11 @@ def ingest_csv(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_csv(spark, args.input, args.output, args.schema, args.id_column, args.text_column, line_end)
 
 
-@command("tweets|text", SCORER, "language", "strict")
+@command("tweets|text", SCORER, "language", "strict", "json-arrays")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Give texts a sentiment class and four scores, into JSON."""
     tweets = ingest.texts_from_list(spark, args.text) if args.text else read_table(spark, args.tweets, "tweets")
-    sentiment.score_tweets(tweets, _scorer(spark, args), args.output, args.strict)
+    sentiment.score_tweets(tweets, _scorer(spark, args), args.output, args.strict, args.json_arrays)
 
 
 @command("tweets", SCORER, "language", "progress", "every")
@@ -159,11 +168,12 @@ def score_stream(spark: SparkSession, args: Arguments) -> None:
     arrivals.score_arrivals(tweets, _scorer(spark, args), _run(args)).awaitTermination()
 
 
-@command("tweets", "responses", "strict")
+@command("tweets", "responses", "strict", "json-arrays")
 def score_responses(spark: SparkSession, args: Arguments) -> None:
     """Turn a sentiment service's saved responses into JSON."""
     calls = spread(read_table(spark, args.responses, "sentiment_responses"))
-    sentiment.score_from_responses(read_table(spark, args.tweets, "tweets"), calls, args.output, args.strict)
+    tweets = read_table(spark, args.tweets, "tweets")
+    sentiment.score_from_responses(tweets, calls, args.output, args.strict, args.json_arrays)
 
 
 @command("name", "data")

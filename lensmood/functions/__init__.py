@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions. All of them run in the JVM.
+
+An argument typed `str` is a column name or any SQL expression. The larger expressions are written
+as SQL, which reaches the JVM in one call where the same tree of columns would take hundreds.
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
 
 
 def once(value: Column) -> Column:
@@ -15,18 +15,14 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
+def parse_object(text: str, fields: str) -> Column:
     """The declared `fields` of a JSON object; null unless the text is one well-formed object.
 
     A field of the wrong type is null and does not spoil the rest. `from_json` alone flags that
     just as it flags broken syntax, and ignores trailing text, so the text is parsed inside an
     envelope whose last field shows that the parser got through. Like `once`, this is a whole column.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, f"body struct<{fields}>, closed boolean, flawed string", _STRICT)
-
-    def body(document: Column) -> Column:
-        good_syntax = document["flawed"].isNull() | F.json_object_keys(document["flawed"]).isNotNull()
-        return F.when(document["closed"] & good_syntax, document["body"])
-
-    return F.explode(F.transform(F.array(parsed), body))
+    envelope = f"""concat('{{"body":', {text}, ',"closed":true}}')"""
+    parsed = f"from_json({envelope}, 'body struct<{fields}>, closed boolean, flawed string', {_STRICT})"
+    is_whole = "doc.closed AND (doc.flawed IS NULL OR json_object_keys(doc.flawed) IS NOT NULL)"
+    return F.expr(f"explode(transform(array({parsed}), doc -> if({is_whole}, doc.body, NULL)))")

@@ -17,10 +17,10 @@ LABELLED_FORMATS = ("JPEG", "PNG")
 RESIZED_FORMATS = ("JPEG", "PNG", "GIF", "BMP")
 
 
-def real_format(content: Column | str, among: tuple[str, ...] = tuple(SIGNATURES)) -> Column:
+def real_format(content: str, among: tuple[str, ...] = tuple(SIGNATURES)) -> Column:
     """The format that the leading bytes show; null if it is none of `among`."""
-    leading = F.hex(F.substring(content, 1, 12))
-    return F.coalesce(*(F.when(leading.rlike(f"^{SIGNATURES[name]}"), name) for name in among))
+    cases = (f"WHEN hex(substr({content}, 1, 12)) RLIKE '^{SIGNATURES[name]}' THEN '{name}'" for name in among)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def named_format(key: Column | str) -> Column:
@@ -28,7 +28,7 @@ def named_format(key: Column | str) -> Column:
     return F.when(is_image_key(key, (".jpg", ".jpeg")), "JPEG").when(is_image_key(key, (".png",)), "PNG")
 
 
-def sniffed_content_type(content: Column | str) -> Column:
+def sniffed_content_type(content: str) -> Column:
     """A content type for a picture that was stored without one."""
-    content_types = F.create_map(*(F.lit(text) for name in SIGNATURES for text in (name, f"image/{name.lower()}")))
-    return content_types[real_format(content)]
+    pairs = ", ".join(f"'{name}', 'image/{name.lower()}'" for name in SIGNATURES)
+    return F.expr(f"map({pairs})")[real_format(content)]

@@ -26,21 +26,14 @@ def label_entry(name: Column, confidence: Column) -> Column:
     return F.struct(name.alias("name"), confidence.alias("confidence"))
 
 
-def best_first(labels: Column) -> Column:
-    """Entries ordered by confidence descending, then by name."""
-    keyed = F.transform(labels, lambda label: F.struct((-label["confidence"]).alias("place"), label.alias("label")))
-    return F.sort_array(keyed)["label"]
-
-
-def kept_labels(labels: Column | str, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS) -> Column:
-    """The best `max_labels` confident entries, each name once at its highest, unrounded."""
-    confident = F.filter(labels, lambda label: is_confident(label["name"], label["confidence"], min_confidence))
-
-    def keep(kept: Column, label: Column) -> Column:
-        wanted = (F.size(kept) < max_labels) & ~F.array_contains(kept["name"], label["name"])
-        return F.when(wanted, F.concat(kept, F.array(label))).otherwise(kept)
-
-    return F.aggregate(best_first(confident), F.array().cast(LABEL_LIST), keep)
+def kept_labels(labels: str, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS) -> Column:
+    """The first `max_labels` confident entries by confidence, then name; each name once at its highest, unrounded."""
+    confident = f"filter({labels}, e -> e.name IS NOT NULL AND e.confidence BETWEEN {float(min_confidence)}D AND 100)"
+    ordered = f"sort_array(transform({confident}, e -> struct(-e.confidence AS place, e.name AS name)))"
+    each_once = """if(size(array_distinct(ranked.name)) = size(ranked), ranked,
+        filter(ranked, (e, i) -> array_position(ranked.name, e.name) = i + 1))"""
+    best = f"slice(transform(array({ordered}), ranked -> {each_once})[0], 1, {int(max_labels)})"
+    return F.expr(f"transform({best}, e -> struct(e.name AS name, -e.place AS confidence))")
 
 
 def rounded_labels(labels: Column | str) -> Column:

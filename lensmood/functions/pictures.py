@@ -37,17 +37,17 @@ def with_picture_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, once(value))
 
 
-def stated_size(content: Column | str) -> Column:
+def stated_size(content: str) -> Column:
     """`width` and `height` from a complete header, even if the rest of the file is missing."""
     return _call("StatedSize", content, RESIZED_FORMATS)
 
 
-def resized(content: Column | str, width: int, height: int) -> Column:
+def resized(content: str, width: int, height: int) -> Column:
     """The whole picture stretched to exactly this size and encoded in its own format."""
     return _call("Resize", content, RESIZED_FORMATS, _size(width, height))
 
 
-def colour_grid(content: Column | str, cells: int, formats: tuple[str, ...] = LABELLED_FORMATS) -> Column:
+def colour_grid(content: str, cells: int, formats: tuple[str, ...] = LABELLED_FORMATS) -> Column:
     """`width`, `height`, `has_alpha` and the mean `colours` of a grid with `cells` cells a side.
 
     `colours` runs row by row, with red, green and blue from 0 to 255 for each cell. They are stored
@@ -56,12 +56,12 @@ def colour_grid(content: Column | str, cells: int, formats: tuple[str, ...] = LA
     return _call("ColourGrid", content, formats, _size(cells, cells))
 
 
-def rgb_pixels(content: Column | str, width: int, height: int) -> Column:
+def rgb_pixels(content: str, width: int, height: int) -> Column:
     """A JPEG or PNG stretched to this size, row by row with one byte each for red, green and blue."""
     return _call("RgbPixels", content, LABELLED_FORMATS, _size(width, height))
 
 
-def crops(content: Column | str, boxes: Column) -> Column:
+def crops(content: str, boxes: Column) -> Column:
     """One PNG per box of a JPEG or PNG, pixels unchanged; null for a box that covers no pixel.
 
     A box is a struct of its left, top, right and bottom edges as fractions of the picture. It is
@@ -76,7 +76,7 @@ def _size(width: int, height: int) -> Column:
     return F.struct(F.lit(width), F.lit(height))
 
 
-def _call(name: str, content: Column | str, formats: tuple[str, ...], *arguments: Column) -> Column:
+def _call(name: str, content: str, formats: tuple[str, ...], *arguments: Column) -> Column:
     return F.call_function(f"lensmood_{name}", content, real_format(content, formats), *arguments)
 
 
@@ -86,10 +86,10 @@ def register(spark: SparkSession) -> None:
         return
     application = spark.sparkContext.applicationId
     if application not in _jars:
-        folder = new_folder(spark, "functions")
-        files.write(f"{folder}/lensmood-pictures.jar", _compile(spark.sparkContext), staging=folder)
-        _jars[application] = f"{folder}/lensmood-pictures.jar"
+        _jars[application] = f"{new_folder(spark, 'functions')}/lensmood-pictures.jar"
     jar = _jars[application]
+    if not files.is_file(jar):
+        files.write(jar, _compile(spark.sparkContext), staging=jar.rpartition("/")[0])
     spark.sql(f'ADD JAR "{jar}"')
     # `registerJavaFunction` wants generic signatures, which Janino does not write, so pass instances.
     loader = spark._jsparkSession.sharedState().jarClassLoader()

@@ -13,9 +13,9 @@ SCORE_DECIMALS = 4
 SCORE_STRUCT = "struct<positive: double, negative: double, neutral: double, mixed: double>"
 
 
-def is_class(sentiment: Column) -> Column:
+def is_class(sentiment: str) -> Column:
     """Whether the value is exactly one of the four classes; false for null."""
-    return F.coalesce(sentiment.isin(*CLASSES), F.lit(False))
+    return F.expr(f"coalesce({sentiment} IN {CLASSES}, false)")
 
 
 def score_struct(score: Callable[[str], Column]) -> Column:

@@ -63,7 +63,10 @@ def empty_buckets(
 
 def empty_and_verify(commit: Commit, buckets: BucketFolders, names: Sequence[str] | None, delete: Deleter) -> DataFrame:
     """Empty buckets, add to the commit's `deletions`, list the buckets again and return their status."""
-    deletions = commit.append("deletions", _deletions(buckets, buckets.list(names), delete))
+    listing = buckets.list(names)
+    if listing.isEmpty() and "deletions" in commit:
+        return cleanup_status(buckets.buckets(names), commit.read("deletions").limit(0), left=listing)
+    deletions = commit.append("deletions", _deletions(buckets, listing, delete))
     return cleanup_status(buckets.buckets(names), deletions, left=buckets.list(names))
 
 

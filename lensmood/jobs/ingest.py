@@ -17,24 +17,18 @@ TWEET_EXPORT = "tweet_id bigint, posted_at timestamp_ntz, lang string, tweet str
 
 def ingest_notifications(events: DataFrame, output: str) -> ResultStore:
     """Save the `records` that name an object, and the others in `quarantine` with their payload."""
-    parsed = parse_notifications(events.dropDuplicates(["event_id"])).withColumns(
-        {"error": F.expr("nullif(outcome, 'ok')"), "payload": F.expr("if(outcome = 'ok', NULL, payload)")}
-    )
-    good, bad = split_errors(parsed)
+    records = parse_notifications(events).distinct().withColumn("error", F.expr("nullif(outcome, 'ok')"))
     store = ResultStore(events.sparkSession, output)
     with store.commit() as commit:
-        commit.save("records", good.drop("payload"))
-        commit.save("quarantine", bad.drop("error"))
+        commit.save_split("records", "quarantine", records)
     return store
 
 
 def ingest_label_calls(calls: DataFrame, output: str) -> ResultStore:
     """Save each labelling call once: in `good` if it is usable, else in `failed` with an `error`."""
-    good, failed = split_errors(with_call_errors(calls))
     store = ResultStore(calls.sparkSession, output)
     with store.commit() as commit:
-        commit.save("good", good)
-        commit.save("failed", failed)
+        commit.save_split("good", "failed", with_call_errors(calls))
     return store
 
 

@@ -18,6 +18,7 @@ from lensmood.operators.notifications import (
     parse_notifications,
 )
 from lensmood.operators.ranking import latest_per_key
+from lensmood.session import side_by_side
 from lensmood.sources import files
 from lensmood.sources.buckets import BucketFolders, ObjectSource
 from lensmood.sources.object_files import write_file
@@ -28,14 +29,11 @@ SUCCESSES = ("resized", "superseded")
 
 
 def resize_table(objects: DataFrame, output: str, size: tuple[int, int] = THUMBNAIL) -> ResultStore:
-    """Resize a table of objects into `thumbnails`, in one pass and without a shuffle.
-
-    The table is divided by `resized`; rows where that is false have no bytes and an `error`.
-    """
-    thumbnails = resize_images(objects.select(*IMAGE, "content_type", "content_bytes"), size)
+    """Resize a table of objects into `thumbnails`, in one pass and without a shuffle. The rest go to `failed`."""
+    resized = resize_images(objects.select(*IMAGE, "content_type", "content_bytes"), size)
     store = ResultStore(objects.sparkSession, output)
     with store.commit() as commit:
-        commit.save_partitions("thumbnails", thumbnails.withColumn("resized", F.isnull("error")), "resized")
+        commit.save_split("thumbnails", "failed", resized)
     return store
 
 
@@ -54,12 +52,15 @@ def resize_backlog(
     """
     store = ResultStore(events.sparkSession, output)
     destination = checked_destination(store.spark, destination, source, store.location)
-    records = parse_notifications(events.dropDuplicates(["event_id"]))
-    records = records.withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))
-    records = materialize(records if decode_keys else keys_as_written(records))
+    records = parse_notifications(events)
+    records = records if decode_keys else keys_as_written(records)
+    records = materialize(records.select(*NEWEST_NOTIFICATION, *IMAGE, "outcome", "payload"))
     with store.commit() as commit:
-        commit.save("quarantine", records.where("outcome <> 'ok'").select("event_id", "record_pos", "outcome", "payload"))
-        commit.save("manifest", write_copies(newest_request_per_object(records), source, destination, size))
+        side_by_side(
+            store.spark,
+            lambda: commit.save("manifest", write_copies(newest_request_per_object(records), source, destination, size)),
+            lambda: commit.save("quarantine", records.where("outcome <> 'ok'").distinct()),
+        )
     return store
 
 
@@ -85,8 +86,8 @@ def run_daily_cycle(
     resume_from = date.fromisoformat(store.step) + timedelta(days=1) if store.step else None
     dated = events.withColumn("sweep_date", F.to_date("received_at"))
     pending = dated.where(F.col("sweep_date") >= resume_from) if resume_from else dated
-    records = keys_as_written(parse_notifications(pending.dropDuplicates(["event_id"]), first_only=True))
-    records = materialize(records.select("sweep_date", "outcome", *IMAGE, *NEWEST_NOTIFICATION))
+    records = keys_as_written(parse_notifications(pending, first_only=True))
+    records = materialize(records.select("sweep_date", "outcome", *IMAGE, *NEWEST_NOTIFICATION).distinct())
     first, last = records.select(F.min("sweep_date"), F.max("sweep_date")).first()
     first, last = resume_from or first, through or last
     days = [first + timedelta(days=n) for n in range((last - first).days + 1)] if first and last else []

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from lensmood.functions.sentiment import SCORE_STRUCT, rounded_scores, top_class
 from lensmood.models import Scorer
 from lensmood.operators.attachments import enrich
-from lensmood.operators.errors import split_errors
+from lensmood.operators.errors import require_none, split_errors
 from lensmood.operators.sentiment_responses import distinct_tweets, newest_per_tweet, parse_responses
+from lensmood.session import side_by_side
 from lensmood.sources import exports
 from lensmood.sources.store import ResultStore, Snapshot
 
@@ -33,20 +35,25 @@ def result_records(classified: DataFrame) -> DataFrame:
     return classified.select("tweet_id", "tweet", "sentiment", rounded_scores(F.col("scores")).alias("scores"))
 
 
-def score_tweets(tweets: DataFrame, scorer: Scorer, output: str, strict: bool = False) -> ResultStore:
+def score_tweets(
+    tweets: DataFrame, scorer: Scorer, output: str, strict: bool = False, json_arrays: bool = False
+) -> ResultStore:
     """Score each tweet once into `json`. Null and empty texts go to `quarantine`.
 
-    With `strict`, such a text raises `FailedRows` before anything is written.
+    With `strict`, such a text raises `FailedRows` before anything is written. The JSON has one record
+    per line or, with `json_arrays`, one array per file.
     """
-    texts, bad = split_errors(with_text_errors(distinct_tweets(tweets.select("tweet_id", "tweet"))), strict)
-    store = ResultStore(tweets.sparkSession, output)
-    with store.commit() as commit:
-        exports.write_json(result_records(classify(texts, scorer)), commit.new_folder("json"))
-        commit.save("quarantine", bad)
-    return store
+    tweets = tweets.select("tweet_id", "tweet")
+    records = result_records(classify(distinct_tweets(tweets.where("tweet <> ''")), scorer))
+    bad = with_text_errors(tweets.where("tweet IS NULL OR tweet = ''").distinct())
+    if strict:
+        require_none(bad)
+    return _publish(records, output, json_arrays, quarantine=bad)
 
 
-def score_from_responses(tweets: DataFrame, calls: DataFrame, output: str, strict: bool = False) -> ResultStore:
+def score_from_responses(
+    tweets: DataFrame, calls: DataFrame, output: str, strict: bool = False, json_arrays: bool = False
+) -> ResultStore:
     """Write each tweet's newest valid response into `json`.
 
     Invalid responses go to `quarantine` with an `error`, and tweets without a result to `unscored`.
@@ -54,21 +61,28 @@ def score_from_responses(tweets: DataFrame, calls: DataFrame, output: str, stric
     """
     parsed = parse_responses(calls).withColumn("response", F.expr("if(error IS NULL, NULL, response)"))
     valid, invalid = split_errors(parsed)
-    paired = distinct_tweets(tweets.select("tweet_id", "tweet")).join(
-        newest_per_tweet(valid, "sentiment", "scores"), "tweet_id", "left"
-    )
-    scored, unscored = split_errors(paired.withColumn("error", F.expr("if(scores IS NULL, 'no_valid_response', NULL)")), strict)
-    store = ResultStore(tweets.sparkSession, output)
+    answers = newest_per_tweet(valid, "sentiment", "scores")
+    unscored = tweets.select("tweet_id").distinct().join(answers, "tweet_id", "left_anti")
+    unscored = unscored.withColumn("error", F.lit("no_valid_response"))
+    if strict:
+        require_none(unscored)
+    records = result_records(distinct_tweets(tweets.select("tweet_id", "tweet")).join(answers, "tweet_id"))
+    quarantine = invalid.select(*calls.columns, "error").distinct()
+    return _publish(records, output, json_arrays, quarantine=quarantine, unscored=unscored)
+
+
+def _publish(records: DataFrame, output: str, json_arrays: bool, **tables: DataFrame) -> ResultStore:
+    write = exports.write_json_arrays if json_arrays else exports.write_json
+    store = ResultStore(records.sparkSession, output)
     with store.commit() as commit:
-        exports.write_json(result_records(scored), commit.new_folder("json"))
-        commit.save("quarantine", invalid.select(*calls.columns, "error").distinct())
-        commit.save("unscored", unscored.select("tweet_id", "tweet", "error"))
+        saves = [partial(commit.save, name, rows) for name, rows in tables.items()]
+        side_by_side(store.spark, partial(write, records, commit.new_folder("json", arrays=json_arrays)), *saves)
     return store
 
 
 def read_sentiment_json(snapshot: Snapshot) -> DataFrame:
     """The records in a store's `json`."""
-    return exports.read_json(snapshot.spark, snapshot.folder("json"), JSON_RECORD)
+    return exports.read_json(snapshot.spark, snapshot.folder("json"), JSON_RECORD, snapshot.results["json"]["arrays"])
 
 
 def publish_enriched_tweets(

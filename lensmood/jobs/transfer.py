@@ -1,9 +1,11 @@
-"""Putting objects into bucket folders and getting them out again."""
+"""Putting objects into bucket folders, listing them and getting them out again."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensmood.functions.keys import is_safe_key, object_path
+from lensmood.functions.keys import is_image_key, is_safe_key, object_path
 from lensmood.operators import IMAGE
 from lensmood.sources import files
 from lensmood.sources.buckets import BucketFolders
@@ -26,6 +28,11 @@ def upload_objects(objects: DataFrame, root: str, output: str) -> ResultStore:
     return store
 
 
+def inventory(buckets: BucketFolders, names: Sequence[str] | None = None) -> DataFrame:
+    """Every object in these buckets, or in all, with its size and time and whether it has an image key."""
+    return buckets.list(names).withColumn("is_image_key", is_image_key("object_key"))
+
+
 def fetch_receipts(buckets: BucketFolders, keys: DataFrame) -> DataFrame:
     """Read the named objects, and give each one's `outcome` (`fetched`, `unsafe_key` or `missing`), size and hash."""
     return _receipts(buckets.fetch(keys), "fetched", "missing")

@@ -66,7 +66,7 @@ class VisionLabeller:
         scores = F.zip_with(names, "_logits", lambda name, logit: label_entry(name, 100 / (1 + F.exp(-logit))))
         return (
             pictures.with_picture_column(objects, "_pixels", pictures.rgb_pixels("content_bytes", *self.size))
-            .withColumn("error", decode_error(F.col("_pixels")))
+            .withColumn("error", decode_error("_pixels"))
             .withColumn("_logits", logits("_pixels"))
             .withColumn("scores", scores)
             .drop("_pixels", "_logits")
@@ -79,9 +79,10 @@ def _picture_logits(
     def run(network: Network, pixels: pa.Array) -> Iterator[np.ndarray]:
         for start in range(0, len(pixels), batch_size):
             samples = np.frombuffer(b"".join(pixels.slice(start, batch_size).to_pylist()), np.uint8)
-            scaled = samples.reshape(-1, size[1], size[0], 3) / np.float32(255)
-            standardised = (scaled - np.float32(mean)) / np.float32(std)
-            logits = network({"pixel_values": np.ascontiguousarray(standardised.transpose(0, 3, 1, 2))})
+            tensor = samples.reshape(-1, size[1], size[0], 3).transpose(0, 3, 1, 2).astype(np.float32, order="C")
+            tensor -= 255 * np.float32(mean)[:, None, None]
+            tensor /= 255 * np.float32(std)[:, None, None]
+            logits = network({"pixel_values": tensor})
             if logits.shape[1:] != (n_labels,):
                 raise ValueError(f"The network gives {logits.shape[1:]} scores for {n_labels} names.")
             yield from logits.astype(np.float64)

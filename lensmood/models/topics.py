@@ -11,10 +11,11 @@ from lensmood.operators.partitioning import task_count
 from lensmood.workspace import materialize_and_count
 
 STOP_WORD_LANGUAGES = ("english", "spanish", "german")
+SMALLEST_MINI_BATCH = 5_000
 
 
 def discover_topics(
-    texts: DataFrame, topics: int = 8, words_per_topic: int = 10, passes: int = 10, seed: int = 0
+    texts: DataFrame, topics: int = 8, words_per_topic: int = 10, updates: int = 10, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Each topic's `top_words`, and each text's `topic_mix` with its strongest `topic_id`.
 
@@ -34,7 +35,9 @@ def discover_topics(
 
     vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(tokenized)
     counted = vectorizer.transform(tokenized)
-    model = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(counted)
+    # Each update learns from a mini-batch. Together they come to at least one pass over the texts.
+    share = min(1.0, max(1 / updates, SMALLEST_MINI_BATCH / n_with_words))
+    model = LDA(k=topics, maxIter=updates, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(counted)
 
     vocabulary = vectorizer.vocabulary
     described = [

@@ -52,10 +52,11 @@ def enrich(tweets: DataFrame, sentiment_calls: DataFrame, label_calls: DataFrame
     so responses are cut to those before they are shuffled.
     """
     known = as_of_join(attachments(tweets, "posted_at"), labelled_calls(label_calls), IMAGE, "posted_at", NEWEST_CALL)
-    pictures = known.groupBy("tweet_id").agg(
-        F.expr("int(count(*)) AS n_images"),
-        F.expr("int(count(match)) AS n_analysed"),
-        kept_labels(F.flatten(F.collect_list("match.labels")))["name"].alias("labels"),
+    pictures = (
+        known.groupBy("tweet_id")
+        .agg(F.expr("int(count(*)) AS n_images"), F.collect_list("match.labels").alias("lists"))
+        .withColumn("n_analysed", F.size("lists"))
+        .withColumn("labels", F.when(F.expr("n_analysed > 1"), kept_labels("flatten(lists)")).otherwise(F.flatten("lists")))
     )
     return (
         classed_tweets(tweets, sentiment_calls, keep_unscored=True)
@@ -66,6 +67,6 @@ def enrich(tweets: DataFrame, sentiment_calls: DataFrame, label_calls: DataFrame
             "sentiment",
             "coalesce(n_images, 0) AS n_images",
             "coalesce(n_analysed, 0) AS n_analysed",
-            "coalesce(labels, array()) AS labels",
+            "coalesce(labels.name, array()) AS labels",
         )
     )

@@ -64,21 +64,16 @@ def thumbnail_boxes(calls: DataFrame, size: tuple[int, int] = THUMBNAIL) -> Data
 
 
 def cut_instances(located: DataFrame) -> DataFrame:
-    """For images with their `instances` and fetched content, one PNG per instance in `crops`, or an `error`.
+    """For images with their `instances` and fetched content, one row per non-empty crop with its PNG in `crop_bytes`.
 
-    Each picture is decoded once. One that changed after it was analysed is reported as `overwritten`.
+    Each picture is decoded once. One that cannot be cut gives one row with an `error`, which is
+    `overwritten` if it changed after it was analysed.
     """
-    overwritten = F.coalesce(F.expr("modified_at > analyzed_at"), F.lit(False))
-    crops = pictures.crops(F.when(~overwritten, F.col("content_bytes")), F.col("instances.box"))
-    error = F.when(overwritten, "overwritten").otherwise(decode_error(F.col("crops")))
-    cut = pictures.with_picture_column(located, "crops", crops)
-    return cut.select(*IMAGE, "instances", "crops", error.alias("error"))
-
-
-def crop_rows(cut: DataFrame) -> DataFrame:
-    """One row per non-empty crop, with its PNG in `crop_bytes`."""
+    error = F.when(F.expr("modified_at > analyzed_at"), "overwritten").otherwise(decode_error("crops"))
     return (
-        cut.select(*IMAGE, F.inline(F.arrays_zip("instances", "crops")).alias("instance", "crop_bytes"))
-        .where("crop_bytes IS NOT NULL")
-        .select(*IMAGE, "instance.label_pos", "instance.instance_pos", "instance.label_name", "crop_bytes")
+        pictures.with_picture_column(located, "crops", pictures.crops("content_bytes", F.col("instances.box")))
+        .withColumn("error", error)
+        .selectExpr(*IMAGE, "error", "inline_outer(if(error IS NULL, arrays_zip(instances, crops), NULL)) AS (at, png)")
+        .where("png IS NOT NULL OR error IS NOT NULL")
+        .selectExpr(*IMAGE, "at.label_pos", "at.instance_pos", "at.label_name", "png AS crop_bytes", "error")
     )

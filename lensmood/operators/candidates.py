@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lensmood.functions.labels import MAX_LABELS, MIN_CONFIDENCE, best_first, is_confident, label_entry, rounded_labels
+from lensmood.functions.labels import MAX_LABELS, MIN_CONFIDENCE, is_confident, kept_labels, rounded_labels
 from lensmood.operators import IMAGE
 from lensmood.operators.ranking import top_per_group
 
@@ -66,12 +66,14 @@ def name_sets(labels: DataFrame) -> DataFrame:
 
 def nest_labels(candidates: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS) -> DataFrame:
     """One result per image: `image`, `analyzed_at` and its best `labels`, rounded and possibly none."""
-    entry = F.when(F.col("label_name").isNotNull(), label_entry(F.col("label_name"), F.col("confidence")))
     return (
         labels_of_every_image(candidates, min_confidence)
         .groupBy("bucket_name", F.col("object_key").alias("image"))
-        .agg(F.max("scored_at").alias("analyzed_at"), F.collect_list(entry).alias("labels"))
-        .withColumn("labels", rounded_labels(F.slice(best_first(F.col("labels")), 1, max_labels)))
+        .agg(
+            F.expr("max(scored_at) AS analyzed_at"),
+            F.expr("collect_list(struct(label_name AS name, confidence)) AS labels"),
+        )
+        .withColumn("labels", rounded_labels(kept_labels("labels", min_confidence, max_labels)))
     )
 
 

@@ -1,16 +1,15 @@
-"""Labels that go together: pairs, themes, recurring sets, and the labels that an image probably lacks."""
+"""Labels that go together: pairs, themes and recurring sets."""
 
 import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.operators import IMAGE
 from lensmood.operators.candidates import image_labels, name_sets, top_labels
 from lensmood.operators.graphs import connected_components
-from lensmood.operators.ranking import top_per_group
 from lensmood.workspace import materialize, materialize_and_count
 
 MIN_IMAGES = 3
@@ -102,41 +101,6 @@ def recurring_sets(candidates: DataFrame, min_images: int = MIN_IMAGES, min_shar
     )
 
 
-def suggest_labels(candidates: DataFrame, per_image: int = 3, min_rule_confidence: float = 0.1) -> DataFrame:
-    """For each labelled image, the labels it most probably lacks, by association rules.
-
-    A rule "images with A have B" counts if it holds for `min_rule_confidence` of the images with A.
-    An image's rules vote with their confidences. Where they run out, the commonest labels follow.
-    """
-    labels = _names(candidates)
-    rules = (
-        pair_counts(labels)
-        .selectExpr("stack(2, label_a, label_b, n_both / n_a, label_b, label_a, n_both / n_b) AS (label_name, implied, vote)")
-        .where(F.col("vote") >= min_rule_confidence)
-    )
-    votes = labels.join(materialize(rules), "label_name").selectExpr(*IMAGE, "implied AS label_name", "vote")
-    # An image with n labels lacks enough of the n + per_image commonest ones.
-    reach = labels.groupBy(*IMAGE).agg((F.count("*") + per_image).cast("int").alias("reach"))
-    by_popularity = [F.desc("count"), "label_name"]
-    commonest = (
-        labels.groupBy("label_name")
-        .count()
-        .orderBy(*by_popularity)
-        .limit(reach.select(F.max("reach")).first()[0] or 0)
-        .select("label_name", F.row_number().over(Window.orderBy(*by_popularity)).alias("popularity"))
-    )
-    fillers = reach.selectExpr(*IMAGE, "explode(sequence(1, reach)) AS popularity").join(commonest, "popularity")
-    scored = (
-        votes.unionByName(fillers, allowMissingColumns=True)
-        .unionByName(labels.withColumn("is_own", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*IMAGE, "label_name")
-        .agg(F.expr("round(sum(vote), 9) AS score"), F.min("popularity").alias("popularity"), F.max("is_own").alias("is_own"))
-        .where("is_own IS NULL")
-    )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "label_name"]
-    return top_per_group(scored, IMAGE, order, per_image, "suggestion_rank").select(*IMAGE, "suggestion_rank", "label_name")
-
-
 def _names(candidates: DataFrame) -> DataFrame:
     """Which image has which label, computed once for the several passes that follow."""
     return materialize(image_labels(candidates).drop("confidence"))

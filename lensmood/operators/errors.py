@@ -1,23 +1,21 @@
-"""Setting failed rows aside while the others go on."""
+"""Rows that failed. They carry the reason in `error`, which is null for all other rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lensmood.workspace import materialize_and_count
+from lensmood.workspace import materialize
 
 
 class FailedRows(ValueError):
     """Some rows failed in a run that allows none to."""
 
 
-def split_errors(rows: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `error` is null, without that column, and the other rows.
+def split_errors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good rows, without `error`, and the failed ones. The rows are computed once for both."""
+    rows = materialize(rows)
+    return rows.where("error IS NULL").drop("error"), rows.where("error IS NOT NULL")
 
-    The rows are computed once for both. With `strict`, any error raises `FailedRows` instead.
-    """
-    has_error = F.col("error").isNotNull()
-    rows, n_failed = materialize_and_count(rows, has_error)
-    failed = rows.where(has_error)
-    if strict and n_failed:
-        raise FailedRows(f"{n_failed} rows failed, such as {failed.select(rows.columns[0], 'error').first()}")
-    return rows.where(~has_error).drop("error"), failed
+
+def require_none(failed: DataFrame) -> None:
+    """Raise `FailedRows` if there are any, naming one by its first column."""
+    if count := failed.count():
+        raise FailedRows(f"{count} rows failed, such as {failed.select(failed.columns[0], 'error').first()}")

@@ -12,14 +12,14 @@ THUMBNAIL = (300, 300)
 QUARTERS = ("top_left", "top_right", "bottom_left", "bottom_right")
 
 
-def decode_error(decoded: Column, formats: tuple[str, ...] = LABELLED_FORMATS) -> Column:
+def decode_error(decoded: str, formats: tuple[str, ...] = LABELLED_FORMATS) -> Column:
     """Why a function of the picture gave null: `missing`, `unsupported_format` or `undecodable`."""
-    return (
-        F.when(decoded.isNotNull(), F.lit(None).cast("string"))
-        .when(F.col("content_bytes").isNull(), "missing")
-        .when(real_format("content_bytes", formats).isNull(), "unsupported_format")
+    reason = (
+        F.when(F.isnull("content_bytes"), "missing")
+        .when(F.isnull(real_format("content_bytes", formats)), "unsupported_format")
         .otherwise("undecodable")
     )
+    return F.when(F.isnull(decoded), reason)
 
 
 def check_formats(objects: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def resize_images(objects: DataFrame, size: tuple[int, int] = THUMBNAIL) -> Data
     """Replace `content_bytes` by the picture stretched to `size` in its own format, or null and an `error`."""
     return (
         pictures.with_picture_column(objects, "_resized", pictures.resized("content_bytes", *size))
-        .withColumns({"error": decode_error(F.col("_resized"), RESIZED_FORMATS), "content_bytes": F.col("_resized")})
+        .withColumns({"error": decode_error("_resized", RESIZED_FORMATS), "content_bytes": F.col("_resized")})
         .drop("_resized")
     )
 

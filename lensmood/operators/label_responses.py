@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions.documents import parse_object
-from lensmood.functions.labels import LABEL_LIST, MAX_LABELS, MIN_CONFIDENCE, kept_labels
+from lensmood.functions.labels import MAX_LABELS, MIN_CONFIDENCE, kept_labels
 from lensmood.operators import IMAGE
 from lensmood.operators.listings import with_image_keys
 from lensmood.operators.ranking import latest_per_key
@@ -34,7 +34,7 @@ def usable_calls(calls: DataFrame, fields: str = NAME_FIELDS) -> DataFrame:
 
 def labelled_calls(calls: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS) -> DataFrame:
     """The usable calls with their kept `labels`, unrounded, in place of all their entries."""
-    labels = kept_labels(F.col("entries").cast(LABEL_LIST), min_confidence, max_labels)
+    labels = kept_labels("entries", min_confidence, max_labels)
     return usable_calls(calls).withColumn("labels", labels).drop("entries")
 
 

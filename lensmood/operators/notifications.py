@@ -1,6 +1,6 @@
 """Upload notifications: parsing them into records, and what the records say about each object."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions.documents import parse_object
@@ -13,13 +13,10 @@ PAYLOAD_FIELDS = """Records: array<struct<
     userIdentity: struct<principalId: string>,
     s3: struct<bucket: struct<name: string>, object: struct<key: string, size: bigint>>>>"""
 
-NEWEST_NOTIFICATION = ["received_at", "event_id", "record_pos"]
-
+# An upload time counts only if it is written like 2025-03-04T05:06:07.089Z.
+EVENT_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})Z\z"
 
-def _event_time(text: Column) -> Column:
-    """A time written like 2025-03-04T05:06:07.089Z; null for anything else."""
-    moment = F.regexp_extract(text, r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3})Z\z", 1)
-    return moment.try_cast("timestamp_ntz")
+NEWEST_NOTIFICATION = ["received_at", "event_id", "record_pos"]
 
 
 def parse_notifications(events: DataFrame, first_only: bool = False) -> DataFrame:
@@ -27,34 +24,31 @@ def parse_notifications(events: DataFrame, first_only: bool = False) -> DataFram
 
     `raw_key` is the key as written and `object_key` is that key URL-decoded. `outcome` is `ok` if the
     record names an object and `incomplete` if not. A notification without records keeps one row, with
-    `record_pos` 0 and the outcome `malformed` or `no_records`. Repeats stay, and streams are welcome.
+    `record_pos` 0 and the outcome `malformed` or `no_records`. Only rows that are not `ok` keep their
+    `payload`. Repeats stay, and streams are welcome.
     """
-    records = F.col("_body.Records")
-    bucket, key = F.col("_record.s3.bucket.name"), F.col("_record.s3.object.key")
-    outcome = (
-        F.when(F.col("_malformed"), "malformed")
-        .when(F.col("_index").isNull(), "no_records")
-        .when(bucket.isNotNull() & key.isNotNull(), "ok")
-        .otherwise("incomplete")
-    )
+    records = "slice(_body.Records, 1, 1)" if first_only else "_body.Records"
     return (
         events.withColumn("_body", parse_object("payload", PAYLOAD_FIELDS))
-        .select(
-            *events.columns,
-            F.col("_body").isNull().alias("_malformed"),
-            F.posexplode_outer(F.slice(records, 1, 1) if first_only else records).alias("_index", "_record"),
-        )
-        .select(
+        .selectExpr(*events.columns, "_body IS NULL AS _malformed", f"posexplode_outer({records}) AS (_index, _record)")
+        .selectExpr(
             *events.columns,
-            F.expr("coalesce(_index + 1, 0) AS record_pos"),
-            outcome.alias("outcome"),
-            bucket.alias("bucket_name"),
-            key.alias("raw_key"),
-            url_decoded(key).alias("object_key"),
-            F.col("_record.s3.object.size").alias("size_bytes"),
-            _event_time(F.col("_record.eventTime")).alias("event_time"),
-            F.col("_record.userIdentity.principalId").alias("uploader"),
+            "coalesce(_index + 1, 0) AS record_pos",
+            """CASE
+                WHEN _malformed THEN 'malformed'
+                WHEN _index IS NULL THEN 'no_records'
+                WHEN _record.s3.bucket.name IS NULL OR _record.s3.object.key IS NULL THEN 'incomplete'
+                ELSE 'ok'
+            END AS outcome""",
+            "_record.s3.bucket.name AS bucket_name",
+            "_record.s3.object.key AS raw_key",
+            "_record.s3.object.key AS object_key",
+            "_record.s3.object.size AS size_bytes",
+            f"try_cast(regexp_extract(_record.eventTime, r'{EVENT_TIME}') AS timestamp_ntz) AS event_time",
+            "_record.userIdentity.principalId AS uploader",
         )
+        .withColumn("object_key", url_decoded(F.col("object_key")))
+        .withColumn("payload", F.expr("if(outcome = 'ok', NULL, payload)"))
     )
 
 

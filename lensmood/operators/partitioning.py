@@ -5,29 +5,37 @@ from urllib.parse import unquote
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 
+from lensmood.session import is_local
 from lensmood.sources import files
 
-SPLIT_BYTES = 128 << 20
+# By default Spark cuts files into splits of 4 to 128 MB.
+SMALLEST_SPLIT = 4 << 20
+LARGEST_SPLIT = 128 << 20
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is costly per row, which Spark would size by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks to give work that is costly per row, which Spark would size by bytes alone.
+
+    One machine needs one per core. A cluster may yet grow, so there its shuffle setting counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal out a Parquet table that has too few row groups to keep half of the cores busy.
+    """Deal out a Parquet table that is too small, or has too few row groups, to keep half of the cores busy.
 
     A table of cluster size already has enough splits and is never shuffled.
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if table._jdf.queryExecution().analyzed().stats().sizeInBytes() >= cores * SPLIT_BYTES:
+    if table._jdf.queryExecution().analyzed().stats().sizeInBytes() >= cores * LARGEST_SPLIT:
         return table
-    row_groups = 0
+    splits = 0
     for uri in table.inputFiles():
         filesystem, path = files.locate(files.qualify(spark, unquote(uri)))
-        row_groups += parquet.read_metadata(path, filesystem=filesystem).num_row_groups
-        if 2 * row_groups > cores:
+        with filesystem.open_input_file(path) as file:
+            splits += min(parquet.read_metadata(file).num_row_groups, 1 + file.size() // SMALLEST_SPLIT)
+        if 2 * splits >= cores:
             return table
     return table.repartition(cores)

@@ -12,10 +12,10 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     This is an aggregate and not a window, so each task sends on one row per key.
     """
     picked = [name for name in rows.columns if name not in (*keys, *aggregates)]
-    latest = F.max_by(F.struct(*picked), F.struct(*order)).alias("_latest")
+    latest = F.expr(f"max_by(struct({', '.join(picked)}), struct({', '.join(order)})) AS _latest")
     grouped = rows.groupBy(*keys).agg(latest, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
     names = dict.fromkeys([*rows.columns, *aggregates])
-    return grouped.select(*(f"_latest.{name}" if name in picked else name for name in names))
+    return grouped.selectExpr(*(f"_latest.{name}" if name in picked else name for name in names))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

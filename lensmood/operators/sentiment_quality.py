@@ -15,7 +15,7 @@ def _language() -> Column:
 
 def human_classes(reviews: DataFrame) -> DataFrame:
     """`tweet_id` and `human_class` of the reviews that name one of the four classes."""
-    return reviews.where(is_class(F.col("sentiment"))).selectExpr("tweet_id", "sentiment AS human_class")
+    return reviews.where(is_class("sentiment")).selectExpr("tweet_id", "sentiment AS human_class")
 
 
 def confusion(tweets: DataFrame, reviews: DataFrame) -> DataFrame:

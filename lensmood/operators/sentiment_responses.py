@@ -18,9 +18,8 @@ NEWEST_RESPONSE = ["scored_at", "response_id"]
 
 def with_class(calls: DataFrame) -> DataFrame:
     """Add `sentiment`: the response's class, or null. The scores are not parsed."""
-    given = F.col("sentiment.Sentiment")
     parsed = calls.withColumn("sentiment", parse_object("response", CLASS_FIELD))
-    return parsed.withColumn("sentiment", F.when(is_class(given), given))
+    return parsed.withColumn("sentiment", F.when(is_class("sentiment.Sentiment"), F.col("sentiment.Sentiment")))
 
 
 def parse_responses(calls: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def parse_responses(calls: DataFrame) -> DataFrame:
     error = (
         F.when(F.col("response").isNull(), "no_response")
         .when(F.col("_body").isNull(), "malformed")
-        .when(~is_class(F.col("sentiment")), "bad_class")
+        .when(~is_class("sentiment"), "bad_class")
         .when(score_sum(scores).isNull(), "missing_score")
         .when((F.least(*score_values(scores)) < 0) | (top_score(scores) > 1), "out_of_range")
     )

@@ -21,20 +21,21 @@ def image_size_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_resize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resize every stored picture into a table of thumbnails, and describe the new bytes."""
     store = resize_table(Tables(spark, data_dir).spread("stored_objects"), new_folder(spark, "thumbnails"))
-    return images.describe_pictures(store.read("thumbnails").select(*IMAGE, "resized", "content_bytes"))
+    objects = store.read("thumbnails").unionByName(store.read("failed").drop("error"))
+    return images.describe_pictures(objects.selectExpr(*IMAGE, "content_bytes IS NOT NULL AS resized", "content_bytes"))
 
 
 def resize_event_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resize every object that any notification names into one folder, and account for each."""
     tables = Tables(spark, data_dir)
     destination, output = new_folder(spark, "copies"), new_folder(spark, "backlog")
-    store = resize_backlog(tables["upload_events"], tables.object_source(), destination, output)
+    store = resize_backlog(tables.spread("upload_events"), tables.object_source(), destination, output)
     return store.read("manifest").drop("received_at", "record_pos")
 
 
 def resize_and_nightly_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, resize its uploads and then sweep the copies away, and report the counts."""
     tables = Tables(spark, data_dir)
+    events, source = tables.spread("upload_events"), tables.object_source()
     destination, output = new_folder(spark, "copies"), new_folder(spark, "cycle")
-    delete = scratch_deleter(destination)
-    return run_daily_cycle(tables["upload_events"], tables.object_source(), destination, output, delete).read("days")
+    return run_daily_cycle(events, source, destination, output, scratch_deleter(destination)).read("days")

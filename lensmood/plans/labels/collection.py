@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lensmood.jobs.labelling import build_search_index
 from lensmood.jobs.training import build_albums
-from lensmood.operators import cooccurrence, label_stats, similarity, taxonomy
+from lensmood.operators import cooccurrence, label_stats, similarity, suggestions, taxonomy
 from lensmood.sources.tables import Tables
 from lensmood.workspace import new_folder
 
@@ -52,7 +52,7 @@ def frequent_label_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_label_suggestions(spark: SparkSession, data_dir: str, model_version: str = "v1") -> DataFrame:
     """Three labels that a model version probably missed in each image, learnt from that version alone."""
     sightings = Tables(spark, data_dir)["label_candidates"]
-    return cooccurrence.suggest_labels(sightings.where(F.col("model_version") == model_version))
+    return suggestions.suggest_labels(sightings.where(F.col("model_version") == model_version))
 
 
 def similar_images_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,15 @@ def label_nest(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.nest_labels(_sightings(spark, data_dir))
 
 
+def label_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested results as one row per image and label."""
+    return candidates.flatten_labels(label_nest(spark, data_dir))
+
+
 def label_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export nested results as JSON array documents, convert those to CSV, and return the CSV's rows."""
     output = new_folder(spark, "export")
-    documents = export_json_arrays(label_nest(spark, data_dir), output).folder("json_arrays")
+    documents = export_json_arrays(label_nest(spark, data_dir), output).folder("json")
     return read_label_csv(convert_json_arrays(spark, documents, output))
 
 

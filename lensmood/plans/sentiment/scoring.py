@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lensmood.functions.sentiment import top_class
 from lensmood.jobs.reporting import publish_report
 from lensmood.jobs.sentiment import read_sentiment_json, score_from_responses, score_tweets
 from lensmood.jobs.training import train_sentiment_model
@@ -17,6 +18,13 @@ from lensmood.workspace import new_folder
 TRAINING_ENDS = datetime(2025, 3, 24)
 
 
+def detect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's four unrounded scores by the English lexicon."""
+    tables = Tables(spark, data_dir)
+    texts = distinct_tweets(tables["tweets"].where("tweet <> ''"))
+    return LexiconScorer(tables["sentiment_lexicon"])(texts).select("tweet_id", "scores.*")
+
+
 def score_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every tweet with the English lexicon into JSON, and return its records."""
     tables = Tables(spark, data_dir)
@@ -36,6 +44,12 @@ def sentiment_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select("response_id", "tweet_id", "sentiment", "scores.*").distinct()
 
 
+def sentiment_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class with the highest score in each tweet's newest valid response, beside the class as given."""
+    answers = tweet_scores(Tables(spark, data_dir).spread("sentiment_responses"))
+    return answers.withColumn("top_class", top_class(answers["scores"])).drop("scores")
+
+
 def sentiment_results_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each tweet's newest valid response as JSON, and return its records."""
     tables = Tables(spark, data_dir)

@@ -18,8 +18,8 @@ def bulk_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every notification as typed records, with the outcome of those that name no object."""
-    store = ingest_notifications(Tables(spark, data_dir)["upload_events"], new_folder(spark, "notifications"))
-    return store.read("records").unionByName(store.read("quarantine").drop("payload")).drop("received_at")
+    store = ingest_notifications(Tables(spark, data_dir).spread("upload_events"), new_folder(spark, "notifications"))
+    return store.read("records").unionByName(store.read("quarantine").drop("error")).drop("received_at", "payload")
 
 
 def first_record_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. Any other classic session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +29,16 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that a small one does not leave the cluster waiting."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

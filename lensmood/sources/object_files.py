@@ -5,6 +5,7 @@ They act when their rows are computed, so save those once. A retried task does n
 """
 
 import errno
+import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ def write_file(root: str, path: Column, content: Column | str, content_type: Col
         if location is None or data is None or "\0" in location:
             return None
         try:
-            files.write(location, data, f"{root}.partial", declared_type)
+            files.write(location, data, f"{root}.partial/{os.getpid()}", declared_type)
         except OSError as error:
             if error.errno in _PATH_ERRORS:
                 return None

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lensmood.sources import files
@@ -23,6 +24,10 @@ PARTS_PER_MERGE = 16
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass
 class Snapshot:
     """The named results in one output folder at one version."""
@@ -37,7 +42,7 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a result."""
-        return [f"{self.location}/{name}/{part}" for part in self.results[name]["parts"]]
+        return [f"{self.location}/{part}" for part in self.results[name]["parts"]]
 
     def folder(self, name: str) -> str:
         """The folder of a result that was written in one piece, such as a JSON or CSV export."""
@@ -48,9 +53,11 @@ class Snapshot:
         """A result that was written as a table, or some of its parts."""
         result = self.results[name]
         schema = StructType.fromJson(json.loads(result["schema"]))
-        folders = [f"{self.location}/{name}/{part}" for part in parts or result["parts"]]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{name}")
-        return reader.parquet(*folders).select(*(f"`{column}`" for column in schema.names))
+        reader = self.spark.read.schema(schema)
+        folders = [f"{self.location}/{part}" for part in parts or result["parts"]]
+        if "divided_by" in result:
+            return reader.option("basePath", f"{self.location}/{name}").parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders)
 
 
 class ResultStore(Snapshot):
@@ -63,6 +70,17 @@ class ResultStore(Snapshot):
         super().__init__(spark, location, state.get("version", 0), state.get("results", {}))
         self.step: str | None = state.get("step")
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced results and of stopped runs. They can go once nobody is reading them."""
+        in_use = {tuple(part.split("/")[:2]) for result in self.results.values() for part in result["parts"]}
+        return [
+            f"{self.location}/{result.name}/{part.name}"
+            for result in files.entries(self.location)
+            if result.name in self
+            for part in files.entries(f"{self.location}/{result.name}")
+            if "commit=" < part.name < f"commit={self.version + 1:08d}" and (result.name, part.name) not in in_use
+        ]
+
     @contextmanager
     def commit(self, step: str | None = None) -> Iterator["Commit"]:
         """Publish what the block writes, unless it raises. `step` records how far a job has come."""
@@ -76,9 +94,9 @@ class ResultStore(Snapshot):
 class Commit(Snapshot):
     """The next version while it is being written. A result's `parts` say how often each was merged."""
 
-    def new_folder(self, name: str) -> str:
-        """A folder that replaces the result `name`, for the caller to fill in any format."""
-        self.results[name] = {"parts": {self._new_part(): 0}}
+    def new_folder(self, name: str, **notes: object) -> str:
+        """A folder that replaces the result `name`, for the caller to fill in any format. `notes` are for its readers."""
+        self.results[name] = {**notes, "parts": {self._new_part(name): 0}}
         return self.folder(name)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -86,42 +104,59 @@ class Commit(Snapshot):
         self.results.pop(name, None)
         return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame, combine: Combine = lambda rows: rows) -> DataFrame:
-        """Add rows to a table, and return them as saved.
+    def append(self, name: str, rows: DataFrame, combine: Combine = _unchanged) -> DataFrame:
+        """Add rows to a table, and return them as saved."""
+        part = self._new_part(name)
+        rows.write.parquet(f"{self.location}/{part}")
+        return self._add(name, part, rows.schema, combine)
+
+    def save_split(self, good: str, failed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """As `append_split`, replacing both tables."""
+        self.results.pop(good, None)
+        self.results.pop(failed, None)
+        return self.append_split(good, failed, rows)
+
+    def append_split(self, good: str, failed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """In one pass, add the rows whose `error` is null to one table, without that column, and the rest to another."""
+        part = self._new_part(good)
+        rows.withColumn("failed", F.isnotnull("error")).write.partitionBy("failed").parquet(f"{self.location}/{part}")
+        good_part, failed_part = f"{part}/failed=false", f"{part}/failed=true"
+        for side in (good_part, failed_part):
+            files.make_folder(f"{self.location}/{side}")
+        return self._add(good, good_part, rows.drop("error").schema), self._add(failed, failed_part, rows.schema)
+
+    def save_partitions(self, name: str, rows: DataFrame, column: str, only: Iterable | None = None) -> None:
+        """Replace a table that is divided by `column`, or `only` some values of it."""
+        part = self._new_part(name)
+        rows.write.partitionBy(column).parquet(f"{self.location}/{part}")
+        written = sorted(f"{part}/{entry.name}" for entry in files.entries(f"{self.location}/{part}") if entry.is_folder)
+        replaced = "" if only is None else tuple(f"/{column}={value}" for value in only)
+        kept = [old for old in self._parts(name) if not old.endswith(replaced)]
+        self.results[name] = {"schema": rows.schema.json(), "divided_by": column, "parts": dict.fromkeys(kept + written, 0)}
+
+    def _add(self, name: str, part: str, schema: StructType, combine: Combine = _unchanged) -> DataFrame:
+        """Enter a written part, and return its rows.
 
         Whenever `PARTS_PER_MERGE` parts of like size have gathered, they are rewritten as one through
         `combine`. So the number of parts grows with the logarithm of the number of appends.
         """
-        added = self._add_part(name, rows, merges=0)
+        parts = {**self._parts(name), part: 0}
+        self.results[name] = {"schema": schema.json(), "parts": parts}
         merges = 0
-        while len(alike := [part for part, n in self._parts(name).items() if n == merges]) >= PARTS_PER_MERGE:
+        while len(alike := [old for old in parts if parts[old] == merges]) >= PARTS_PER_MERGE:
             merges += 1
-            self._add_part(name, combine(self.read(name, alike)), merges, replacing=alike)
-        return self.read(name, [added])
-
-    def save_partitions(self, name: str, rows: DataFrame, column: str, only: Iterable | None = None) -> DataFrame:
-        """Replace a table that is divided by `column`, or `only` some values of it. Returns the whole table."""
-        part = self._new_part()
-        folder = f"{self.location}/{name}/{part}"
-        rows.write.partitionBy(column).parquet(folder)
-        written = [f"{part}/{entry.name}" for entry in files.entries(folder) if entry.is_folder]
-        replaced = "" if only is None else tuple(f"/{column}={value}" for value in only)
-        kept = [old for old in self._parts(name) if not old.endswith(replaced)]
-        self.results[name] = {"schema": rows.schema.json(), "parts": dict.fromkeys(kept + sorted(written), 0)}
-        return self.read(name)
-
-    def _add_part(self, name: str, rows: DataFrame, merges: int, replacing: Iterable[str] = ()) -> str:
-        part = self._new_part()
-        rows.write.parquet(f"{self.location}/{name}/{part}")
-        kept = {old: n for old, n in self._parts(name).items() if old not in replacing}
-        self.results[name] = {"schema": rows.schema.json(), "parts": {**kept, part: merges}}
-        return part
+            merged = self._new_part(name)
+            combine(self.read(name, alike)).write.parquet(f"{self.location}/{merged}")
+            parts[merged] = merges
+            for old in alike:
+                del parts[old]
+        return self.read(name, [part])
 
     def _parts(self, name: str) -> dict[str, int]:
         return self.results[name]["parts"] if name in self else {}
 
-    def _new_part(self) -> str:
-        return f"commit={self.version:06d}-{uuid.uuid4().hex[:8]}"
+    def _new_part(self, name: str) -> str:
+        return f"{name}/commit={self.version:08d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)

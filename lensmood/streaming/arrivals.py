@@ -24,16 +24,17 @@ from lensmood.operators.notifications import (
 )
 from lensmood.operators.ranking import latest_per_key
 from lensmood.operators.sentiment_responses import distinct_tweets
+from lensmood.session import side_by_side
 from lensmood.sources.buckets import ObjectSource
 from lensmood.sources.store import Commit, MergedTable, Snapshot
 from lensmood.streaming.run import Run
 from lensmood.workspace import materialize
 
 COPIES = MergedTable("copies", partial(latest_per_key, keys=["object_key"], order=NEWEST_NOTIFICATION))
-IMAGE_LABELS = MergedTable("image_labels", partial(latest_per_key, keys=IMAGE, order=NEWEST_NOTIFICATION))
+LABELS = MergedTable("image_labels", partial(latest_per_key, keys=IMAGE, order=NEWEST_NOTIFICATION))
 QUARANTINE = MergedTable("quarantine", lambda rows: rows.distinct())
 
-_RECORD = [*NEWEST_NOTIFICATION, *IMAGE, "outcome", "if(outcome = 'ok', NULL, payload) AS payload"]
+_RECORD = [*NEWEST_NOTIFICATION, *IMAGE, "outcome", "payload"]
 
 
 def resize_arrivals(
@@ -54,11 +55,12 @@ def resize_arrivals(
     pictures.register(events.sparkSession)
 
     def handle(batch: DataFrame, before: Snapshot, commit: Commit) -> None:
-        records = commit.save("last_batch", batch)
+        records = materialize(batch)
         requests = _mark_outdated(newest_request_per_object(records), before)
         outcomes = materialize(write_copies(requests, source, destination, size))
-        COPIES.upsert(commit, outcomes.where("outcome = 'resized'").drop("outcome", "outdated"))
-        _quarantine(commit, records, outcomes.where(~F.col("outcome").isin(*SUCCESSES)), "outcome")
+        copies = outcomes.where("outcome = 'resized'").drop("outcome", "outdated")
+        failed = outcomes.where(~F.col("outcome").isin(*SUCCESSES)).withColumnRenamed("outcome", "error")
+        side_by_side(commit.spark, lambda: COPIES.upsert(commit, copies), lambda: _quarantine(commit, records, failed))
 
     records = parse_notifications(events, first_only=not all_records)
     return run.start((records if decode_keys else keys_as_written(records)).selectExpr(*_RECORD), handle)
@@ -81,23 +83,22 @@ def label_arrivals(
     max_labels: int = MAX_LABELS,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> StreamingQuery:
-    """Label each announced image and keep `IMAGE_LABELS` current. Failures go to `QUARANTINE`."""
+    """Label each announced image and keep `LABELS` current. Failures go to `QUARANTINE`."""
     pictures.register(events.sparkSession)
     labels = rounded_labels(kept_labels("scores", min_confidence, max_labels)).alias("labels")
 
     def handle(batch: DataFrame, _: Snapshot, commit: Commit) -> None:
-        records = commit.save("last_batch", batch)
+        records = materialize(batch)
         requests = newest_request_per_object(with_image_keys(records))
-        labelled, failed = split_errors(labeller(source.fetch(requests)).select(*requests.columns, labels, "error"))
-        IMAGE_LABELS.upsert(commit, labelled)
-        _quarantine(commit, records, failed, "error")
+        good, failed = split_errors(labeller(source.fetch(requests)).select(*requests.columns, labels, "error"))
+        side_by_side(commit.spark, lambda: LABELS.upsert(commit, good), lambda: _quarantine(commit, records, failed))
 
     return run.start(parse_notifications(events).selectExpr(*_RECORD), handle)
 
 
-def _quarantine(commit: Commit, records: DataFrame, failed: DataFrame, reason: str) -> None:
+def _quarantine(commit: Commit, records: DataFrame, failed: DataFrame) -> None:
     """Set aside, with a `reason`, the records that name no object or one that `failed`."""
-    named = records.where("outcome = 'ok'").join(failed.select(*IMAGE, F.col(reason).alias("reason")), IMAGE)
+    named = records.where("outcome = 'ok'").join(failed.selectExpr(*IMAGE, "error AS reason"), IMAGE)
     nameless = records.where("outcome <> 'ok'").withColumn("reason", F.col("outcome"))
     QUARANTINE.upsert(commit, nameless.unionByName(named).drop("outcome"))
 
@@ -108,7 +109,7 @@ def score_arrivals(tweets: DataFrame, scorer: Scorer, run: Run) -> StreamingQuer
     def handle(batch: DataFrame, _: Snapshot, commit: Commit) -> None:
         texts, bad = split_errors(with_text_errors(batch))
         scored = classify(texts, scorer).withColumn("scores", rounded_scores(F.col("scores")))
-        commit.append("results", scored.select("tweet_id", "post_date", "sentiment", "scores.*"))
-        commit.append("quarantine", bad)
+        results = scored.select("tweet_id", "post_date", "sentiment", "scores.*")
+        side_by_side(commit.spark, lambda: commit.append("results", results), lambda: commit.append("quarantine", bad))
 
     return run.start(distinct_tweets(tweets.selectExpr("tweet_id", "date(posted_at) AS post_date", "tweet")), handle)

@@ -1,64 +1,50 @@
-"""Scratch space that every executor can reach, and lineage cuts that survive losing one."""
+"""Scratch space that every executor can reach, and lineage cuts that survive losing one.
+
+A run makes one new folder of its own in the shared folder. It deletes nothing outside that one,
+and removes it when the process ends.
+"""
 
 import atexit
-import functools
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lensmood.session import is_local
 from lensmood.sources import files
 
-_folders_of_this_run: set[str] = set()
+_RUN = f"lensmood-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
-@functools.cache
-def _local_scratch() -> str:
-    folder = tempfile.mkdtemp(prefix="lensmood-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may go without that setting."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return _local_scratch()
+    return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty folder in the shared scratch space."""
-    folder = f"{files.qualify(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """Make an empty scratch folder."""
+    run_folder = f"{files.qualify(spark, shared_folder(spark))}/{_RUN}"
+    folder = f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
     files.make_folder(folder)
-    _folders_of_this_run.add(folder)
+    if run_folder not in _run_folders:
+        _run_folders.add(run_folder)
+        atexit.register(_remove_own_folder, run_folder)
     return folder
 
 
-def scratch_deleter(folder: str) -> Callable[[str], None]:
-    """A function that deletes files inside `folder`, which `new_folder` must have made in this run."""
-    if folder not in _folders_of_this_run:
-        raise ValueError(f"{folder} was not made by this run, so nothing in it is deleted.")
-
-    def delete(location: str) -> None:
-        if not files.is_inside(location.rpartition("/")[0], folder):
-            raise PermissionError(f"{location} lies outside the scratch folder")
-        filesystem, path = files.locate(location)
-        filesystem.delete_file(path)
-
-    return delete
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a table in the shared folder.
+    """Compute `rows` once, into a scratch table.
 
     Spark then knows their real size: it broadcasts them in a join only if they are under its threshold.
     """
@@ -77,7 +63,7 @@ def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple
 
 @contextmanager
 def short_lived_tables() -> Iterator[None]:
-    """Delete the tables that `materialize` makes inside the block when it ends, so that long runs stay small."""
+    """Remove the tables that `materialize` makes inside the block when it ends, so that long runs stay small."""
     made: list[str] = []
     outer = _short_lived.set(made)
     try:
@@ -85,6 +71,29 @@ def short_lived_tables() -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
         for table in made:
-            filesystem, path = files.locate(table)
-            filesystem.delete_dir(path)
-            _folders_of_this_run.remove(table)
+            _remove_own_folder(table)
+
+
+def scratch_deleter(folder: str) -> Callable[[str], None]:
+    """A function that deletes files inside `folder`, which must be a scratch folder of this run."""
+    _require_own(folder)
+
+    def delete(location: str) -> None:
+        if not files.is_inside(location.rpartition("/")[0], folder):
+            raise PermissionError(f"{location} lies outside the scratch folder")
+        filesystem, path = files.locate(location)
+        filesystem.delete_file(path)
+
+    return delete
+
+
+def _require_own(folder: str) -> None:
+    if not any(files.is_inside(folder, own) for own in _run_folders):
+        raise ValueError(f"{folder} was not made by this run, so nothing in it is deleted.")
+
+
+def _remove_own_folder(folder: str) -> None:
+    _require_own(folder)
+    filesystem, path = files.locate(folder)
+    with suppress(FileNotFoundError):
+        filesystem.delete_dir(path)

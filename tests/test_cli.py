@@ -51,7 +51,7 @@ def test_resizing_a_stream_equals_resizing_the_backlog(run, awkward_dir, tmp_pat
 
 
 def test_scoring_texts_from_the_command_line(run):
-    store = run("score --text bueno --text good --lexicon @sentiment_lexicon --language es", "scores")
+    store = run("score --text bueno --text good --lexicon @sentiment_lexicon --language es --json-arrays", "scores")
     assert tuples(read_sentiment_json(store), "tweet", "sentiment") == [("bueno", "POSITIVE"), ("good", "NEUTRAL")]
 
 

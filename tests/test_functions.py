@@ -48,7 +48,7 @@ def test_only_one_well_formed_object_parses(evaluate):
     rejected = [None, "", "null", "1", '[{"n": 1}]', '{"n": 1', '{"n": 1} x', '{"n": 1}}', "{'n': 1}", '{"n": NaN}']
     rejected += ['{"n": 1}{"n": 2}', '{"n": 1,}', '{"n": 1, "m": tru}']
     accepted = {' {\n"n" : 1 } ': {"n": 1}, "{}": {"n": None}, '{"n": "one"}': {"n": None}}
-    parsed = evaluate(lambda value: parse_object(value, "n: double"), [*rejected, *accepted])
+    parsed = evaluate(lambda _: parse_object("value", "n: double"), [*rejected, *accepted])
     assert parsed == [None] * len(rejected) + list(accepted.values())
 
 
@@ -69,7 +69,7 @@ def test_kept_labels_equal_a_plain_selection(evaluate, responses, threshold, cap
         best = sorted(dict(sorted(passing)).items(), key=lambda entry: (-entry[1], entry[0]))
         return [{"name": name, "confidence": score} for name, score in best[:cap]]
 
-    kept = evaluate(lambda value: labels.kept_labels(value, threshold, cap), responses, labels.LABEL_LIST)
+    kept = evaluate(lambda _: labels.kept_labels("value", threshold, cap), responses, labels.LABEL_LIST)
     assert kept == [select(entries) for entries in responses]
 
 

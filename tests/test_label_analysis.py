@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 
 from lensmood.operators.candidates import image_labels
-from lensmood.operators.cooccurrence import pair_counts, suggest_labels
+from lensmood.operators.cooccurrence import pair_counts
 from lensmood.operators.label_stats import confidence_quantiles, stratified_sample
 from lensmood.operators.similarity import similar_images
+from lensmood.operators.suggestions import suggest_labels
 from lensmood.plans.labels.collection import missing_label_suggestions, similar_images_by_labels
 from lensmood.plans.labels.selection import approx_confidence_quantiles, label_review_sample
 from lensmood.sources.tables import Tables

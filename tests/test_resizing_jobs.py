@@ -68,12 +68,9 @@ def test_source_destination_and_records_may_not_overlap(spark, table, tmp_path,
 
 
 def test_a_table_of_thumbnails_keeps_failures_apart(table, tmp_path):
-    thumbnails = resize_table(table("stored_objects", [*OBJECTS[1:3], stored("text", b"words")]), tmp_path).read("thumbnails")
-    assert tuples(thumbnails, "resized", "content_type", "error") == [
-        (False, None, "undecodable"),
-        (False, None, "unsupported_format"),
-        (True, "declared/type", None),
-    ]
+    store = resize_table(table("stored_objects", [*OBJECTS[1:3], stored("text", b"words")]), tmp_path)
+    assert tuples(store.read("thumbnails"), "bucket_name", "content_type") == [("b", "declared/type")]
+    assert tuples(store.read("failed"), "bucket_name", "error") == [("a", "unsupported_format"), ("c", "undecodable")]
 
 
 def test_the_daily_cycle_resumes_without_counting_a_day_twice(spark, table, tmp_path):

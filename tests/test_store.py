@@ -32,7 +32,9 @@ def test_a_rerun_replaces_results_and_touches_no_other_file(spark, tmp_path):
     for count in (3, 1):
         with ResultStore(spark, f"file://{tmp_path}/").commit() as commit:
             commit.save("numbers", spark.range(count))
-    assert tuples(ResultStore(spark, tmp_path).read("numbers")) == [(0,)]
+    store = ResultStore(spark, tmp_path)
+    assert tuples(store.read("numbers")) == [(0,)]
+    assert [spark.read.parquet(folder).count() for folder in store.superseded()] == [3]
     assert (tmp_path / "numbers" / "mine.txt").read_text() == "keep"
 
 
@@ -65,7 +67,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with workspace.short_lived_tables():
         rows, count = workspace.materialize_and_count(spark.range(4))
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent
-        assert count == 4 and folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        assert count == 4 and folder.parents[1] == Path(spark.conf.get("spark.checkpoint.dir"))
     assert not folder.exists() and lasting.count() == 3
 
 

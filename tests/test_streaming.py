@@ -73,7 +73,7 @@ def test_labels_follow_each_images_newest_notification(spark, table, tmp_path):
     feed = Feed(spark, tmp_path, lambda events, run: arrivals.label_arrivals(events, source, labeller, run))
     feed.deliver(upload_events=[notification(5, record("notes.txt"), record("a+b.png"), record("bad.jpg"))])
     store = feed.deliver(upload_events=[notification(1, record("a%20b.png"), record("gone.png"))])
-    assert tuples(arrivals.IMAGE_LABELS.read(store), "object_key", "event_id", "labels") == [("a b.png", 5, [("Red", 98.2)])]
+    assert tuples(arrivals.LABELS.read(store), "object_key", "event_id", "labels") == [("a b.png", 5, [("Red", 98.2)])]
     reasons = tuples(arrivals.QUARANTINE.read(store), "object_key", "reason")
     assert reasons == [("bad.jpg", "unsupported_format"), ("gone.png", "missing")]
 
@@ -142,3 +142,12 @@ def test_responses_may_arrive_before_or_long_after_their_tweets(spark, tmp_path)
     feed.deliver(tweets=[], sentiment_responses=[(3, 1, at(10), answer, None), (4, 3, at(10.001), answer, None)])
     store = feed.deliver(tweets=[tweet(1), tweet(2)], sentiment_responses=[failure, (5, 3, at(9), None, "unreachable")])
     assert tuples(overdue.OVERDUE_TWEETS.read(store)) == [(3, at(0), 2, "unreachable")]
+
+
+def test_a_stream_with_new_progress_is_not_taken_for_a_replay(spark, tmp_path):
+    for key in ("x", "y"):
+        (tmp_path / key).mkdir()
+        feed = Feed(spark, tmp_path / key, monitors.monitor_label_counts)
+        feed.run = Run(f"{tmp_path}/results", feed.run.progress)
+        store = feed.deliver(label_responses=[label_call(1, key, [("Tram", 80)])])
+    assert tuples(store.read("label_counts"), "n_images") == [(2,)]

@@ -92,4 +92,6 @@ def assign_albums(candidates: DataFrame, albums: Snapshot) -> DataFrame:
 
 
 def _members(clustered: DataFrame, names: DataFrame) -> DataFrame:
-    return clustered.join(names, "cluster_id").selectExpr(*IMAGE, "size(labels) AS n_labels", "cluster_id", "album_name")
+    """There is one name per album, so they are always few enough to broadcast."""
+    named = clustered.join(F.broadcast(names), "cluster_id")
+    return named.selectExpr(*IMAGE, "size(labels) AS n_labels", "cluster_id", "album_name")

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions.labels import kept_labels
-from lensmood.functions.sentiment import class_counts
+from lensmood.functions.sentiment import SCORES, class_counts
 from lensmood.operators import IMAGE
 from lensmood.operators.candidates import image_labels
 from lensmood.operators.label_responses import NEWEST_CALL, labelled_calls
-from lensmood.operators.sentiment_responses import classed_tweets, tweet_classes
-from lensmood.operators.sentiment_stats import net_sentiment
+from lensmood.operators.sentiment_responses import classed_tweets
+from lensmood.operators.sentiment_stats import net_sentiment, summed_class_counts
 from lensmood.operators.timeline import as_of_join
 from lensmood.workspace import materialize
 
@@ -29,19 +29,28 @@ def attached_images(tweets: DataFrame) -> DataFrame:
 
 
 def sentiment_by_label(tweets: DataFrame, sentiment_calls: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per label, the classes of the tweets whose pictures have it. A tweet counts once per label."""
-    attached = materialize(attachments(tweets).join(tweet_classes(sentiment_calls), "tweet_id"))
-    labels = image_labels(candidates).join(attached.select(*IMAGE).distinct(), IMAGE)
-    images = labels.groupBy("label_name").agg(F.count("*").alias("n_images"))
-    counts = (
-        attached.join(labels, IMAGE)
-        .select("label_name", "tweet_id", "sentiment")
-        .distinct()
-        .groupBy("label_name")
-        .agg(F.count("*").alias("n_tweets"), *class_counts())
+    """Per label, the classes of the tweets whose pictures have it. A tweet counts once per label.
+
+    Tweets with the same pictures are counted together first, so a picture that is shared a million
+    times meets its labels once.
+    """
+    pictures = F.sort_array(F.array_distinct(F.filter("media", _names_an_image)))
+    with_pictures = tweets.where("size(media) > 0").select("tweet_id", pictures.alias("pictures"))
+    attached = materialize(
+        classed_tweets(with_pictures, sentiment_calls)
+        .groupBy("pictures")
+        .agg(F.min("tweet_id").alias("first_tweet"), F.count("*").alias("n_tweets"), *class_counts())
+        .select("*", F.inline("pictures"))
+        .drop("pictures")
     )
-    return counts.join(images, "label_name").select(
-        "label_name", "n_tweets", "n_images", *counts.columns[2:], net_sentiment().alias("net_sentiment")
+    labels = image_labels(candidates)
+    counts = attached.join(labels, IMAGE).drop(*IMAGE, "confidence").distinct().groupBy("label_name")
+    images = labels.join(attached.select(*IMAGE).distinct(), IMAGE).groupBy("label_name")
+    return (
+        counts.agg(*summed_class_counts())
+        .join(images.agg(F.count("*").alias("n_images")), "label_name")
+        .withColumn("net_sentiment", net_sentiment())
+        .select("label_name", "n_tweets", "n_images", *(f"n_{name}" for name in SCORES), "net_sentiment")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensmood.operators import IMAGE
-from lensmood.operators.candidates import image_labels, name_sets, top_labels
+from lensmood.operators.candidates import confident_sightings, image_labels, name_sets, top_labels
 from lensmood.operators.graphs import connected_components
+from lensmood.operators.partitioning import packed
 from lensmood.workspace import materialize, materialize_and_count
 
 MIN_IMAGES = 3
@@ -19,7 +19,8 @@ TILE = 32
 def pair_counts(labels: DataFrame, min_images: int = MIN_IMAGES, tile: int = TILE) -> DataFrame:
     """From one row per image and label, the pairs `label_a` < `label_b` that `min_images` images share.
 
-    Gives `n_both`, `n_a` and `n_b`, exactly, while keeping images with very many labels in check:
+    Gives `n_both`, `n_a`, `n_b` and the number of all images, `n_all`. The counts are exact, and images
+    with very many labels are kept in check:
 
     - A label that is too rare for any pair is dropped before an image's labels are gathered.
     - The `min_images` - 1 widest images cannot make a pair frequent by themselves. Their labels are
@@ -27,11 +28,30 @@ def pair_counts(labels: DataFrame, min_images: int = MIN_IMAGES, tile: int = TIL
     - Every other image is cut into tiles of `tile` labels a side. Equal tiles are counted once and
       the rest are dealt out by hash, so no image's work stays in one task.
     """
-    frequent = labels.groupBy("label_name").agg(F.count("*").alias("n")).where(F.col("n") >= min_images)
-    sets = name_sets(labels.join(frequent, "label_name", "left_semi"))
-    widest = sets.orderBy(F.size("labels").desc(), *IMAGE).limit(min_images - 1)
-    proposed = (
-        sets.join(widest, IMAGE, "left_anti")
+    counted = labels.join(labels.groupBy(packed("label_name")).count().select("key.*", "count"), "label_name")
+    pruned = counted.withColumn("label_name", F.when(F.col("count") >= min_images, F.col("label_name")))
+    sets, n_all = materialize_and_count(name_sets(pruned).select(F.monotonically_increasing_id().alias("id"), "labels"))
+    widest = [row["id"] for row in sets.orderBy(F.size("labels").desc(), "id").select("id").take(min_images - 1)]
+    is_widest = F.col("id").isin(widest)
+    facts = (
+        sets.selectExpr("id", "explode(labels) AS label")
+        .groupBy("label")
+        .agg(F.count("*"), F.collect_list(F.when(is_widest, F.col("id"))))
+    )
+    return (
+        _count_by_tiles(sets.where(~is_widest), tile)
+        .join(facts.toDF("label_a", "n_a", "widest_a"), "label_a")
+        .join(facts.toDF("label_b", "n_b", "widest_b"), "label_b")
+        .withColumn("n_both", F.expr("n_both + size(array_intersect(widest_a, widest_b))"))
+        .where(F.col("n_both") >= min_images)
+        .select("label_a", "label_b", "n_both", "n_a", "n_b", F.lit(n_all).alias("n_all"))
+    )
+
+
+def _count_by_tiles(sets: DataFrame, tile: int) -> DataFrame:
+    """The upper triangle of the label-by-label count matrix, summed in each task before it is shuffled."""
+    return (
+        sets.where("size(labels) > 1")
         .selectExpr("labels", f"explode(sequence(1, size(labels), {tile})) AS row_start")
         .selectExpr("*", f"explode(sequence(row_start, size(labels), {tile})) AS column_start")
         .selectExpr(f"slice(labels, row_start, {tile}) AS side_a", f"slice(labels, column_start, {tile}) AS side_b")
@@ -41,48 +61,32 @@ def pair_counts(labels: DataFrame, min_images: int = MIN_IMAGES, tile: int = TIL
         .selectExpr("label_a", "explode(side_b) AS label_b", "count")
         .where("label_a < label_b")
         .groupBy("label_a", "label_b")
-        .agg(F.sum("count").alias("n_proposing"))
-    )
-    in_widest = (
-        widest.select(F.explode("labels").alias("label_name"), F.struct(*IMAGE).alias("image"))
-        .groupBy("label_name")
-        .agg(F.collect_list("image").alias("widest"))
-    )
-    facts = frequent.join(in_widest, "label_name", "left").selectExpr("label_name", "n", "coalesce(widest, array())")
-    return (
-        proposed.join(facts.toDF("label_a", "n_a", "widest_a"), "label_a")
-        .join(facts.toDF("label_b", "n_b", "widest_b"), "label_b")
-        .withColumn("n_both", F.expr("n_proposing + size(array_intersect(widest_a, widest_b))"))
-        .where(F.col("n_both") >= min_images)
-        .select("label_a", "label_b", "n_both", "n_a", "n_b")
+        .agg(F.sum("count").alias("n_both"))
     )
 
 
 def pair_strengths(candidates: DataFrame, min_images: int = MIN_IMAGES) -> DataFrame:
     """Pairs of labels that appear together, with their `lift` over chance and their `jaccard` overlap."""
-    labels = _names(candidates)
-    labelled_images = labels.select(F.count_distinct(*IMAGE)).scalar()
-    return pair_counts(labels, min_images).withColumns(
-        {
-            "lift": F.expr("double(n_both)") * labelled_images / F.expr("double(n_a) * n_b"),
-            "jaccard": F.expr("n_both / (n_a + n_b - n_both)"),
-        }
+    return pair_counts(image_labels(candidates), min_images).selectExpr(
+        "* EXCEPT (n_all)",
+        "double(n_both) * n_all / (double(n_a) * n_b) AS lift",
+        "n_both / (n_a + n_b - n_both) AS jaccard",
     )
 
 
 def themes(candidates: DataFrame, min_images: int = MIN_IMAGES, min_jaccard: float = 0.2) -> DataFrame:
     """Each label's group under chains of strong pairs, named by the group's first label."""
-    labels = _names(candidates)
-    strong = F.expr("n_both / (n_a + n_b - n_both)") >= min_jaccard
-    links = materialize(pair_counts(labels, min_images).where(strong).selectExpr("label_a AS a", "label_b AS b"))
-    degrees = (
-        labels.selectExpr("label_name", "0 AS link")
+    strong = pair_strengths(candidates, min_images).where(F.col("jaccard") >= min_jaccard)
+    links = materialize(strong.selectExpr("label_a AS a", "label_b AS b"))
+    members = (
+        confident_sightings(candidates)
+        .selectExpr("label_name", "0 AS link")
         .unionByName(links.selectExpr("explode(array(a, b)) AS label_name", "1 AS link"))
         .groupBy("label_name")
         .agg(F.expr("int(sum(link)) AS n_links"))
+        .join(connected_components(links).withColumnRenamed("node", "label_name"), "label_name", "left")
+        .withColumn("group_name", F.coalesce("component", "label_name"))
     )
-    members = degrees.join(connected_components(links).toDF("label_name", "group_name"), "label_name", "left")
-    members = members.withColumn("group_name", F.coalesce("group_name", "label_name"))
     sizes = members.groupBy("group_name").agg(F.expr("int(count(*)) AS group_size"))
     return members.join(sizes, "group_name").select("label_name", "group_name", "group_size", "n_links")
 
@@ -99,8 +103,3 @@ def recurring_sets(candidates: DataFrame, min_images: int = MIN_IMAGES, min_shar
     return found.where("size(items) >= 2").selectExpr(
         "sort_array(items) AS labels", "size(items) AS set_size", "freq AS n_images", f"freq / {n_images} AS support"
     )
-
-
-def _names(candidates: DataFrame) -> DataFrame:
-    """Which image has which label, computed once for the several passes that follow."""
-    return materialize(image_labels(candidates).drop("confidence"))

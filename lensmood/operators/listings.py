@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lensmood.functions.keys import LABELLED_EXTENSIONS, RESIZED_EXTENSIONS, folders_above, is_image_key
 from lensmood.functions.times import interval, time_literal
-from lensmood.workspace import materialize
+from lensmood.operators.partitioning import broadcast_if_few
 
 LISTING = ["bucket_name", "listed_at"]
 
@@ -30,7 +30,7 @@ def select_expired(listing: DataFrame, cutoff: datetime | None = None) -> DataFr
 def latest_objects(listings: DataFrame) -> DataFrame:
     """The objects in each bucket's own latest listing, each once."""
     latest = listings.groupBy("bucket_name").agg(F.max("listed_at").alias("listed_at"))
-    return listings.where("object_key IS NOT NULL").join(materialize(latest), LISTING, "left_semi").distinct()
+    return listings.where("object_key IS NOT NULL").distinct().join(broadcast_if_few(latest), LISTING, "left_semi")
 
 
 def summarise_listings(listings: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def changes_between_listings(listings: DataFrame) -> DataFrame:
     )
     sides = (
         listings.where("object_key IS NOT NULL")
-        .join(materialize(neighbours), LISTING)
+        .join(broadcast_if_few(neighbours), LISTING)
         .selectExpr(
             "bucket_name",
             "object_key",

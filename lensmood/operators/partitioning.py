@@ -3,10 +3,14 @@
 from urllib.parse import unquote
 
 from pyarrow import parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lensmood.session import is_local
 from lensmood.sources import files
+from lensmood.workspace import materialize_and_count
+
+MAX_BROADCAST_ROWS = 500_000
 
 # By default Spark cuts files into splits of 4 to 128 MB.
 SMALLEST_SPLIT = 4 << 20
@@ -39,3 +43,21 @@ def spread(table: DataFrame) -> DataFrame:
         if 2 * splits >= cores:
             return table
     return table.repartition(cores)
+
+
+def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows as one side of a join: counted, and then broadcast if few, or else sort-merged.
+
+    Spark splits a hot key in a sort-merge join as it runs, if the join has its partitions to itself: see `packed`.
+    """
+    rows, count = materialize_and_count(rows)
+    return rows.hint("broadcast" if count <= max_rows else "merge")
+
+
+def packed(*keys: Column | str) -> Column:
+    """Grouping keys as one struct, `key`, for a grouping right before or after a join on some of them.
+
+    With plain keys Spark would let the two share their partitions to save a shuffle, and could then
+    not split a hot key.
+    """
+    return F.struct(*keys).alias("key")

@@ -11,8 +11,8 @@ from lensmood.functions.times import seconds_between, time_slice
 from lensmood.operators import IMAGE
 from lensmood.operators.label_responses import NEWEST_CALL, usable_calls, with_entries
 from lensmood.operators.notifications import timed_uploads
+from lensmood.operators.partitioning import broadcast_if_few, packed
 from lensmood.operators.timeline import as_of_join, slice_spans, with_sessions
-from lensmood.workspace import materialize
 
 
 def with_call_errors(calls: DataFrame) -> DataFrame:
@@ -29,13 +29,13 @@ def daily_failures(good: DataFrame, failed: DataFrame) -> DataFrame:
     """Failed labelling calls per day and reason, and how many of them a later good call made up for."""
     call_date = F.to_date("analyzed_at").alias("call_date")
     all_calls = good.select(call_date).unionByName(failed.select(call_date)).groupBy("call_date").count()
-    last_good = good.groupBy(*IMAGE).agg(F.max("analyzed_at").alias("last_good_at"))
+    last_good = good.groupBy(packed(*IMAGE)).agg(F.max("analyzed_at").alias("last_good_at"))
     return (
-        failed.join(last_good, IMAGE, "left")
+        failed.join(last_good.select("key.*", "last_good_at"), IMAGE, "left")
         .groupBy(call_date, F.col("error").alias("reason"))
         .agg(
             F.count("*").alias("n_failed"),
-            F.count_distinct(F.struct(*IMAGE)).alias("n_images"),
+            F.count_distinct(packed(*IMAGE)).alias("n_images"),
             F.expr("count_if(last_good_at > analyzed_at) AS n_recovered"),
         )
         .join(all_calls, "call_date")
@@ -61,7 +61,7 @@ def outages(calls_by_service: Mapping[str, DataFrame], gap: timedelta = timedelt
     periods = with_sessions(slice_spans(calls.where(unreachable), ["service"], "called_at", gap), ["service"], gap)
     return (
         calls.withColumn("slice", time_slice(F.col("called_at"), gap))
-        .join(materialize(periods), ["service", "slice"])
+        .join(broadcast_if_few(periods), ["service", "slice"])
         .where("called_at BETWEEN session_start AND session_end")
         .selectExpr("service", "session_start AS started_at", "session_end AS ended_at", "response_id", "error_code")
         .distinct()

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from lensmood.functions.labels import MAX_LABELS
 from lensmood.operators import IMAGE
 from lensmood.operators.candidates import name_sets, top_labels
-from lensmood.operators.partitioning import task_count
+from lensmood.operators.partitioning import broadcast_if_few, task_count
 from lensmood.operators.ranking import top_per_group
 from lensmood.workspace import materialize_and_count
 
 IMAGES_PER_TASK = 20_000
-MAX_BROADCAST_SUBSETS = 500_000
 
 
 def similar_images(candidates: DataFrame, per_image: int = 5, min_similarity: float = 0.4) -> DataFrame:
@@ -28,16 +27,14 @@ def similar_images(candidates: DataFrame, per_image: int = 5, min_similarity: fl
     tasks = max(task_count(sets.sparkSession), n_images // IMAGES_PER_TASK)
     subsets = _subsets(sets.repartition(tasks, "id"), min_similarity)
     # One more than is wanted, since an image may find itself among them. Most subsets have no second image.
-    smallest, n_shared = materialize_and_count(
+    smallest = (
         top_per_group(subsets.drop("shared"), ["subset"], ["size", "id"], per_image + 1, "place")
         .groupBy("subset")
         .agg(F.expr("collect_list(struct(id AS match_id, size AS match_size)) AS partners"))
         .where("size(partners) > 1")
     )
-    # The choice is not left to Spark, which takes the subsets to be as small as the images they come from.
-    strategy = "broadcast" if n_shared <= MAX_BROADCAST_SUBSETS else "merge"
     found = (
-        subsets.join(smallest.hint(strategy), "subset")
+        subsets.join(broadcast_if_few(smallest), "subset")
         .selectExpr("id", "size", "shared", "inline(partners)")
         .withColumn("similarity", F.expr("shared / (size + match_size - shared)"))
         .where(F.expr("id <> match_id") & (F.col("similarity") >= min_similarity))

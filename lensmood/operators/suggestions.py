@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lensmood.operators import IMAGE
 from lensmood.operators.candidates import image_labels
 from lensmood.operators.cooccurrence import pair_counts
-from lensmood.operators.partitioning import task_count
+from lensmood.operators.partitioning import broadcast_if_few, task_count
 from lensmood.operators.ranking import top_per_group
 from lensmood.workspace import materialize
 
@@ -35,7 +35,7 @@ def suggest_labels(candidates: DataFrame, per_image: int = 3, min_rule_confidenc
     scored = (
         images.repartition(task_count(images.sparkSession), "id")
         .selectExpr("id", "explode(concat(labels, sequence(1L, reach))) AS cue")
-        .join(materialize(proposals), "cue")
+        .join(broadcast_if_few(proposals), "cue")
         .groupBy("id", "label")
         .agg(F.expr("float(sum(vote)) AS score"))
         .where("score > 0")

@@ -22,19 +22,20 @@ def category_totals(candidates: DataFrame, taxonomy: DataFrame) -> DataFrame:
     counts first, so the cube multiplies those counts and not the pairs.
     """
     cell = ["bucket_name", "category"]
-    pairs = (
-        image_labels(candidates)
-        .join(taxonomy.select("label_name", "category"), "label_name", "left")
-        .fillna({"category": NO_CATEGORY})
-    )
+
+    def with_category(rows: DataFrame) -> DataFrame:
+        categories = taxonomy.select("label_name", "category")
+        return rows.join(categories, "label_name", "left").fillna({"category": NO_CATEGORY})
+
+    pairs = image_labels(candidates)
     labels = (
-        pairs.groupBy(*cell, "label_name")
-        .count()
+        with_category(pairs.groupBy("bucket_name", "label_name").count())
         .cube(*cell)
         .agg(F.count_distinct("label_name").alias("n_labels"), F.sum("count").alias("n_pairs"))
     )
     images = (
-        pairs.groupBy(*IMAGE)
+        with_category(pairs)
+        .groupBy(*IMAGE)
         .agg(F.collect_set("category").alias("categories"))
         .selectExpr("bucket_name", "explode(array_append(categories, string(NULL))) AS category")
         .groupBy(*cell)

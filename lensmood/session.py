@@ -18,8 +18,15 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column triples the time it takes to build a plan.
+    # Recording a Python call site for every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep a job's generated classes, so that its next micro-batch or pass does not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # Every sort and grouping in every task clears a page of memory, however few rows it has.
+    "spark.buffer.pageSize": "2m",
 }
 
 
@@ -27,7 +34,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Start a session: on this machine if `local_cores` is given, else wherever spark-submit says."""
     builder = SparkSession.builder.appName("lensmood").config(map=SETTINGS)
     if local_cores is not None:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

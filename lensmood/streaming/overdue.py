@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lensmood.functions.times import interval
+from lensmood.functions.times import interval, time_literal
+from lensmood.operators.partitioning import packed
 from lensmood.operators.sentiment_responses import with_class
 from lensmood.sources.store import Commit, Snapshot
 from lensmood.streaming.run import RevisedTable, Run
@@ -26,9 +27,9 @@ def track_overdue_tweets(
 
     def handle(batch: DataFrame, _: Snapshot, commit: Commit) -> None:
         arrived = commit.append("log", batch.withColumn("logged_in", F.lit(commit.version)))
-        earliest = arrived.select(F.min("at") - interval(deadline)).scalar()
-        history = commit.read("log").where(F.col("at") >= earliest)
-        verdicts = _verdicts(history, arrived.select("tweet_id").distinct(), deadline)
+        (earliest,) = arrived.select(F.min("at")).first()
+        history = commit.read("log").where(F.col("at") >= time_literal(earliest - deadline)) if earliest else arrived
+        verdicts = judge_tweets(history, arrived.select("tweet_id").distinct(), deadline)
         # A tweet that is answered in the micro-batch that brings it was never reported.
         news = verdicts.where(~F.col("withdrawn") | (F.col("logged_in") < commit.version))
         OVERDUE_TWEETS.upsert(commit, news.drop("logged_in"))
@@ -36,18 +37,21 @@ def track_overdue_tweets(
     answers = with_class(calls).selectExpr(
         "tweet_id", "scored_at AS at", "response_id", "sentiment IS NOT NULL AS succeeded", "error_code"
     )
-    return run.start(answers.unionByName(tweets.selectExpr("tweet_id", "posted_at AS at"), allowMissingColumns=True), handle)
+    posts = tweets.selectExpr("tweet_id", "posted_at AS at")
+    return run.start(answers.unionByName(posts, allowMissingColumns=True), handle)
 
 
-def _verdicts(history: DataFrame, tweet_ids: DataFrame, deadline: timedelta) -> DataFrame:
+def judge_tweets(log: DataFrame, tweet_ids: DataFrame, deadline: timedelta) -> DataFrame:
+    """The timely calls of those of these tweets that are in the log, and as `withdrawn` whether one succeeded."""
     posts = (
-        history.where("response_id IS NULL")
+        log.where("response_id IS NULL")
         .join(tweet_ids, "tweet_id", "left_semi")
-        .groupBy("tweet_id")
-        .agg(F.min("at").alias("posted_at"), F.min("logged_in").alias("logged_in"))
+        .groupBy(packed("tweet_id", F.col("at").alias("posted_at")))
+        .agg(F.min("logged_in").alias("logged_in"))
+        .select("key.*", "logged_in")
     )
     timely = (
-        history.where("response_id IS NOT NULL")
+        log.where("response_id IS NOT NULL")
         .drop("logged_in")
         .join(posts, "tweet_id")
         .where(F.col("at").between(F.col("posted_at"), F.col("posted_at") + interval(deadline)))
@@ -55,11 +59,11 @@ def _verdicts(history: DataFrame, tweet_ids: DataFrame, deadline: timedelta) ->
     # Spark can split a much-called tweet in an inner join but not in an outer one, hence the union.
     return (
         timely.unionByName(posts, allowMissingColumns=True)
-        .distinct()
-        .groupBy("tweet_id", "posted_at", "logged_in")
+        .groupBy(packed("tweet_id", "posted_at", "logged_in"))
         .agg(
-            F.expr("count(response_id) AS n_failed_calls"),
+            F.expr("count(DISTINCT response_id) AS n_failed_calls"),
             F.expr("max_by(error_code, struct(at, response_id)) AS last_error"),
             F.expr("count_if(succeeded) > 0 AS withdrawn"),
         )
+        .select("key.*", "n_failed_calls", "last_error", "withdrawn")
     )

@@ -30,7 +30,7 @@ def test_pair_counts_are_exact_with_very_wide_images(table, min_images, tile):
     sets |= {"everything": [*names, "once"], "most": names[5:], "many": names[:45], "twin": sets["0"]}
     sizes = Counter(name for labels in sets.values() for name in labels)
     pairs = Counter(pair for labels in sets.values() for pair in combinations(sorted(labels), 2))
-    expected = [(a, b, n, sizes[a], sizes[b]) for (a, b), n in pairs.items() if n >= min_images]
+    expected = [(a, b, n, sizes[a], sizes[b], len(sets)) for (a, b), n in pairs.items() if n >= min_images]
     found = pair_counts(image_labels(table("label_candidates", sightings(sets))), min_images, tile)
     assert tuples(found) == sorted(expected, key=repr)
 

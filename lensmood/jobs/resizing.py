@@ -55,10 +55,11 @@ def resize_backlog(
     records = parse_notifications(events)
     records = records if decode_keys else keys_as_written(records)
     records = materialize(records.select(*NEWEST_NOTIFICATION, *IMAGE, "outcome", "payload"))
+    requests = newest_request_per_object(records)
     with store.commit() as commit:
         side_by_side(
             store.spark,
-            lambda: commit.save("manifest", write_copies(newest_request_per_object(records), source, destination, size)),
+            lambda: commit.save("manifest", write_copies(requests, source, destination, size)),
             lambda: commit.save("quarantine", records.where("outcome <> 'ok'").distinct()),
         )
     return store

@@ -22,7 +22,8 @@ JSON_RECORD = f"tweet_id bigint, tweet string, sentiment string, scores {SCORE_S
 
 def with_text_errors(tweets: DataFrame) -> DataFrame:
     """Add `error`: `null_text` or `empty_text` where there is nothing to score."""
-    return tweets.withColumn("error", F.expr("CASE WHEN tweet IS NULL THEN 'null_text' WHEN tweet = '' THEN 'empty_text' END"))
+    error = F.expr("CASE WHEN tweet IS NULL THEN 'null_text' WHEN tweet = '' THEN 'empty_text' END")
+    return tweets.withColumn("error", error)
 
 
 def classify(texts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -86,7 +87,11 @@ def read_sentiment_json(snapshot: Snapshot) -> DataFrame:
 
 
 def publish_enriched_tweets(
-    tweets: DataFrame, sentiment_calls: DataFrame, label_calls: DataFrame, output: str, dates: Sequence[date] | None = None
+    tweets: DataFrame,
+    sentiment_calls: DataFrame,
+    label_calls: DataFrame,
+    output: str,
+    dates: Sequence[date] | None = None,
 ) -> ResultStore:
     """Save `enriched_tweets`, divided by `post_date`. Given `dates`, only those are computed and replaced."""
     if dates is not None:

@@ -39,7 +39,8 @@ def train_sentiment_model(
         model = commit.save("model", count_words(texts.where("NOT is_later AND sentiment IS NOT NULL"), tokenizer))
         scores = NaiveBayesScorer(model).scores(later).withColumn("sentiment", top_class(F.col("scores")))
         compared = commit.save("scores", scores).join(later.selectExpr("tweet_id", "sentiment AS known"), "tweet_id")
-        commit.save("agreement", compared.selectExpr("count(known) AS n_tweets", "avg(int(sentiment = known)) AS agreement"))
+        agreement = compared.selectExpr("count(known) AS n_tweets", "avg(int(sentiment = known)) AS agreement")
+        commit.save("agreement", agreement)
     return store
 
 

@@ -22,9 +22,9 @@ def upload_objects(objects: DataFrame, root: str, output: str) -> ResultStore:
     store = ResultStore(objects.sparkSession, output)
     root = files.qualify(objects.sparkSession, root)
     files.require_outside(store.location, root, "manifest")
-    written = objects.withColumn("content_bytes", write_file(root, object_path(*IMAGE), "content_bytes", "content_type"))
+    read_back = write_file(root, object_path(*IMAGE), "content_bytes", "content_type")
     with store.commit() as commit:
-        commit.save("manifest", _receipts(written, "written", "failed"))
+        commit.save("manifest", _receipts(objects.withColumn("content_bytes", read_back), "written", "failed"))
     return store
 
 

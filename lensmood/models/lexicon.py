@@ -22,7 +22,10 @@ class LexiconScorer:
     """
 
     def __init__(
-        self, lexicon: DataFrame, language: str | Column = DEFAULT_LANGUAGE, max_inline_entries: int = MAX_INLINE_ENTRIES
+        self,
+        lexicon: DataFrame,
+        language: str | Column = DEFAULT_LANGUAGE,
+        max_inline_entries: int = MAX_INLINE_ENTRIES,
     ):
         self.language = F.lit(language)
         if isinstance(language, str):
@@ -39,18 +42,21 @@ class LexiconScorer:
         return counted.select(*texts.columns, once(lexicon_scores(positives, negatives)).alias("scores"))
 
     def _count_inline(self, texts: DataFrame) -> DataFrame:
-        # Entries are runs of letters, so they are safe to quote. The empty word matches nothing.
-        listed = defaultdict(lambda: {polarity: {"''"} for polarity in POLARITIES})
+        listed = defaultdict(set)
         for lang, polarity, word in self.inline:
-            listed[lang][polarity].add(f"'{word}'")
-
-        def hits(quoted: dict[str, set[str]]) -> Column:
-            counts = (f"size(filter(_words, w -> w IN ({','.join(sorted(quoted[kind]))}))) AS {kind}" for kind in quoted)
-            return F.expr(f"struct({', '.join(counts)})")
-
-        by_language = [F.when(self.language == lang, hits(quoted)) for lang, quoted in listed.items()]
-        no_hits = F.expr("struct(0 AS positive, 0 AS negative)")
-        return texts.withColumn("_words", once(words("tweet"))).withColumn("hits", once(F.coalesce(*by_language, no_hits)))
+            listed[lang, polarity].add(word)
+
+        def hits(lang: str, polarity: str) -> Column:
+            # Entries are runs of letters, so they are safe to quote.
+            quoted = "', '".join(sorted(listed[lang, polarity]))
+            return F.expr(f"size(filter(_words, word -> word IN ('{quoted}'))) AS {polarity}")
+
+        by_language = [
+            F.when(self.language == lang, F.struct(*(hits(lang, polarity) for polarity in POLARITIES)))
+            for lang in sorted({lang for lang, _ in listed})
+        ]
+        counts = F.coalesce(*by_language, F.expr("struct(0 AS positive, 0 AS negative)"))
+        return texts.withColumn("_words", once(words("tweet"))).withColumn("hits", once(counts))
 
     def _count_by_join(self, texts: DataFrame) -> DataFrame:
         counts = [F.count_if(F.col("polarity") == polarity).alias(polarity) for polarity in POLARITIES]

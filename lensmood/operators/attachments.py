@@ -61,11 +61,12 @@ def enrich(tweets: DataFrame, sentiment_calls: DataFrame, label_calls: DataFrame
     so responses are cut to those before they are shuffled.
     """
     known = as_of_join(attachments(tweets, "posted_at"), labelled_calls(label_calls), IMAGE, "posted_at", NEWEST_CALL)
+    pooled = F.when(F.size("lists") > 1, kept_labels("flatten(lists)")).otherwise(F.flatten("lists"))
     pictures = (
         known.groupBy("tweet_id")
         .agg(F.expr("int(count(*)) AS n_images"), F.collect_list("match.labels").alias("lists"))
         .withColumn("n_analysed", F.size("lists"))
-        .withColumn("labels", F.when(F.expr("n_analysed > 1"), kept_labels("flatten(lists)")).otherwise(F.flatten("lists")))
+        .withColumn("labels", pooled)
     )
     return (
         classed_tweets(tweets, sentiment_calls, keep_unscored=True)

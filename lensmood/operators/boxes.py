@@ -22,13 +22,13 @@ def newest_instances(calls: DataFrame, min_confidence: float = MIN_CONFIDENCE) -
     def instances_of(entry: Column, label_index: Column) -> Column:
         def located(instance: Column, index: Column) -> Column:
             left, top, width, height = (instance["BoundingBox"][name] for name in ("Left", "Top", "Width", "Height"))
-            edges = [left.alias("left"), top.alias("top"), (left + width).alias("right"), (top + height).alias("bottom")]
+            edges = {"left": left, "top": top, "right": left + width, "bottom": top + height}
             record = F.struct(
                 (label_index + 1).alias("label_pos"),
                 (index + 1).alias("instance_pos"),
                 entry["Name"].alias("label_name"),
                 instance["Confidence"].alias("instance_confidence"),
-                F.struct(*edges).alias("box"),
+                F.struct(*(edge.alias(name) for name, edge in edges.items())).alias("box"),
             )
             return F.when(left.isNotNull() & top.isNotNull() & (width > 0) & (height > 0), record)
 

@@ -64,7 +64,9 @@ def name_sets(labels: DataFrame) -> DataFrame:
     return labels.groupBy(*IMAGE).agg(F.sort_array(F.collect_list("label_name")).alias("labels"))
 
 
-def nest_labels(candidates: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS) -> DataFrame:
+def nest_labels(
+    candidates: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS
+) -> DataFrame:
     """One result per image: `image`, `analyzed_at` and its best `labels`, rounded and possibly none."""
     return (
         labels_of_every_image(candidates, min_confidence)

@@ -50,7 +50,11 @@ def response_labels(calls: DataFrame) -> DataFrame:
         .dropDuplicates(["response_id"])
         .select("response_id", *IMAGE, F.posexplode("entries").alias("index", "entry"))
         .selectExpr(
-            "response_id", "index + 1 AS label_pos", *IMAGE, "entry.Name AS label_name", "entry.Confidence AS confidence"
+            "response_id",
+            "index + 1 AS label_pos",
+            *IMAGE,
+            "entry.Name AS label_name",
+            "entry.Confidence AS confidence",
         )
     )
 

@@ -34,7 +34,7 @@ def parse_responses(calls: DataFrame) -> DataFrame:
     )
     return (
         calls.withColumn("_body", parse_object("response", f"{CLASS_FIELD}, {SCORE_FIELD}"))
-        .withColumns({"sentiment": F.col("_body.Sentiment"), "scores": F.col("_body.SentimentScore").cast(SCORE_STRUCT)})
+        .selectExpr("*", "_body.Sentiment AS sentiment", f"cast(_body.SentimentScore AS {SCORE_STRUCT}) AS scores")
         .withColumn("error", error)
         .drop("_body")
     )

@@ -1,6 +1,7 @@
 WITH requests AS (
     SELECT *, raw_key AS object_key FROM records
-    QUALIFY row_number() OVER (PARTITION BY bucket_name, raw_key ORDER BY received_at DESC, event_id DESC, record_pos DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY bucket_name, raw_key ORDER BY received_at DESC, event_id DESC, record_pos DESC) = 1
 ),
 judged AS (
     SELECT bucket_name, object_key, event_id, content_type, real_format,

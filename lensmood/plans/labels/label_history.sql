@@ -9,7 +9,8 @@ marked AS (
     FROM sets
 ),
 numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY bucket_name, object_key ORDER BY analyzed_at, response_id)::INT AS version_no
+    SELECT *, sum(opens::INT) OVER (PARTITION BY bucket_name, object_key ORDER BY analyzed_at, response_id)::INT
+        AS version_no
     FROM marked
 )
 SELECT bucket_name, object_key, version_no, labels, min(analyzed_at) AS valid_from,

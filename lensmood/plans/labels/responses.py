@@ -25,7 +25,8 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_results_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write JSON and CSV results from each stored image's newest usable response, and list the JSON's labels."""
     objects = Tables(spark, data_dir)["stored_objects"]
-    return ranked_labels(read_label_json(label_from_responses(objects, _calls(spark, data_dir), new_folder(spark, "labels"))))
+    store = label_from_responses(objects, _calls(spark, data_dir), new_folder(spark, "labels"))
+    return ranked_labels(read_label_json(store))
 
 
 def label_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:

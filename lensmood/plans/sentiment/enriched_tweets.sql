@@ -15,4 +15,5 @@ pooled AS (
 SELECT tweet_id, posted_at::DATE AS post_date, sentiment, coalesce(n_images, 0)::INT AS n_images,
     coalesce(n_analysed, 0)::INT AS n_analysed, coalesce(labels, []) AS labels
 FROM posts LEFT JOIN tweet_classes USING (tweet_id) LEFT JOIN pooled USING (tweet_id)
-LEFT JOIN (SELECT tweet_id, count(*) AS n_images, count(response_id) AS n_analysed FROM known GROUP BY ALL) USING (tweet_id)
+LEFT JOIN (SELECT tweet_id, count(*) AS n_images, count(response_id) AS n_analysed FROM known GROUP BY ALL)
+    USING (tweet_id)

@@ -59,7 +59,8 @@ def approx_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative tweet's mix of topics, with its strongest topic and that topic's typical words."""
     topics, mixes = discover_topics(_complaints(spark, data_dir).where("tweet IS NOT NULL"))
-    return mixes.join(topics.hint("broadcast"), "topic_id", "left").select("tweet_id", "topic_id", "top_words", "topic_mix")
+    described = mixes.join(topics.hint("broadcast"), "topic_id", "left")
+    return described.select("tweet_id", "topic_id", "top_words", "topic_mix")
 
 
 def sentiment_by_image_label(spark: SparkSession, data_dir: str) -> DataFrame:

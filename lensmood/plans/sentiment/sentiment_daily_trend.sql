@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(posted_at::DATE), max(posted_at::DATE), INTERVAL 1 DAY))::DATE AS post_date FROM posts
+    SELECT unnest(generate_series(min(posted_at::DATE), max(posted_at::DATE), INTERVAL 1 DAY))::DATE AS post_date
+        FROM posts
 ),
 daily AS (
     SELECT post_date,

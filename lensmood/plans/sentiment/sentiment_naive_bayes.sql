@@ -5,7 +5,8 @@ WITH training AS (
 seen AS (SELECT class, word, count(*) AS n FROM training JOIN post_words USING (tweet_id) GROUP BY ALL),
 per_class AS (
     SELECT class, ln((SELECT count(*) FROM training t WHERE t.class = c.class) + 1) AS log_prior,
-        (SELECT coalesce(sum(n), 0) FROM seen s WHERE s.class = c.class) + (SELECT count(DISTINCT word) FROM seen) AS divisor
+        (SELECT coalesce(sum(n), 0) FROM seen s WHERE s.class = c.class) + (SELECT count(DISTINCT word) FROM seen)
+            AS divisor
     FROM classes c
 ),
 joint AS (

@@ -69,7 +69,8 @@ version_scores AS (
     WHERE label_name IS NOT NULL AND confidence BETWEEN 0 AND 100 AND NOT isnan(confidence) GROUP BY ALL
 ),
 image_labels AS (
-    SELECT *, row_number() OVER (PARTITION BY bucket_name, object_key ORDER BY confidence DESC, label_name) AS label_rank
+    SELECT *, row_number() OVER (PARTITION BY bucket_name, object_key ORDER BY confidence DESC, label_name)
+        AS label_rank
     FROM (
         SELECT bucket_name, object_key, label_name, max(confidence) AS confidence FROM version_scores
         WHERE confidence >= 70 GROUP BY ALL
@@ -127,7 +128,8 @@ lexicon_scores AS (
         LEFT JOIN (
             SELECT tweet_id, lang AS used_lang,
                 count(*) FILTER (polarity = 'positive') AS p, count(*) FILTER (polarity = 'negative') AS n
-            FROM post_words JOIN (SELECT DISTINCT lower(word) AS word, lang, polarity FROM sentiment_lexicon) USING (word)
+            FROM post_words JOIN (SELECT DISTINCT lower(word) AS word, lang, polarity FROM sentiment_lexicon)
+                USING (word)
             GROUP BY ALL
         ) USING (tweet_id, used_lang)
         WHERE tweet <> ''

@@ -4,7 +4,8 @@ WITH sources AS (
     QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY modified_at DESC NULLS LAST, bucket_name) = 1
 ),
 copies AS (SELECT * FROM latest_listed WHERE bucket_name = 'thumbnails')
-SELECT object_key, s.bucket_name AS source_bucket, s.modified_at AS source_modified_at, c.modified_at AS copy_modified_at,
+SELECT object_key, s.bucket_name AS source_bucket, s.modified_at AS source_modified_at, c.modified_at
+    AS copy_modified_at,
     CASE
         WHEN c.bucket_name IS NULL THEN 'missing'
         WHEN s.bucket_name IS NULL THEN 'orphan'

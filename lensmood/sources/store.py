@@ -95,7 +95,7 @@ class Commit(Snapshot):
     """The next version while it is being written. A result's `parts` say how often each was merged."""
 
     def new_folder(self, name: str, **notes: object) -> str:
-        """A folder that replaces the result `name`, for the caller to fill in any format. `notes` are for its readers."""
+        """A folder that replaces the result `name`, for the caller to fill in any format, with `notes` for readers."""
         self.results[name] = {**notes, "parts": {self._new_part(name): 0}}
         return self.folder(name)
 
@@ -117,7 +117,7 @@ class Commit(Snapshot):
         return self.append_split(good, failed, rows)
 
     def append_split(self, good: str, failed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """In one pass, add the rows whose `error` is null to one table, without that column, and the rest to another."""
+        """In one pass, add the rows that have an `error` to one table and the others, without it, to another."""
         part = self._new_part(good)
         rows.withColumn("failed", F.isnotnull("error")).write.partitionBy("failed").parquet(f"{self.location}/{part}")
         good_part, failed_part = f"{part}/failed=false", f"{part}/failed=true"
@@ -129,10 +129,11 @@ class Commit(Snapshot):
         """Replace a table that is divided by `column`, or `only` some values of it."""
         part = self._new_part(name)
         rows.write.partitionBy(column).parquet(f"{self.location}/{part}")
-        written = sorted(f"{part}/{entry.name}" for entry in files.entries(f"{self.location}/{part}") if entry.is_folder)
+        written = [f"{part}/{entry.name}" for entry in files.entries(f"{self.location}/{part}") if entry.is_folder]
         replaced = "" if only is None else tuple(f"/{column}={value}" for value in only)
         kept = [old for old in self._parts(name) if not old.endswith(replaced)]
-        self.results[name] = {"schema": rows.schema.json(), "divided_by": column, "parts": dict.fromkeys(kept + written, 0)}
+        parts = dict.fromkeys(kept + sorted(written), 0)
+        self.results[name] = {"schema": rows.schema.json(), "divided_by": column, "parts": parts}
 
     def _add(self, name: str, part: str, schema: StructType, combine: Combine = _unchanged) -> DataFrame:
         """Enter a written part, and return its rows.

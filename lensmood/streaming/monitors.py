@@ -82,9 +82,10 @@ def monitor_label_counts(calls: DataFrame, run: Run) -> StreamingQuery:
 def _count_changes(responses: DataFrame) -> DataFrame:
     """Minus one for each label of an image's counted response, and plus one for each of its newest."""
     order = F.struct(*NEWEST_CALL)
+    counted_order = F.when(F.col("was_counted"), order)
     return (
         responses.groupBy(*IMAGE)
-        .agg(F.max_by("labels", F.when(F.col("was_counted"), order)).alias("old"), F.max_by("labels", order).alias("new"))
+        .agg(F.max_by("labels", counted_order).alias("old"), F.max_by("labels", order).alias("new"))
         .selectExpr("stack(2, -1L, old, 1L, new) AS (n_images, labels)")
         .selectExpr("n_images", "inline(labels) AS (label_name, confidence)")
         .selectExpr("label_name", "n_images", "cast(n_images * confidence AS decimal(38, 15)) AS confidence_sum")

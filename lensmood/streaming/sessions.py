@@ -32,8 +32,8 @@ def track_upload_sessions(events: DataFrame, run: Run, gap: timedelta = timedelt
         if UPLOAD_SESSIONS.name in before:
             stored = UPLOAD_SESSIONS.read(before, arrived.select("uploader"))
             spans = spans.union(stored.select(*SESSION, "session_end", F.lit(False)))
-        merged = with_sessions(spans, ["uploader"], gap)
-        touched = materialize(merged.withColumn("touched", F.max("is_new").over(Window.partitionBy(*SESSION))).where("touched"))
+        has_news = F.max("is_new").over(Window.partitionBy(*SESSION))
+        touched = materialize(with_sessions(spans, ["uploader"], gap).withColumn("touched", has_news).where("touched"))
         absorbed = touched.where("NOT is_new AND started_at <> session_start").selectExpr(
             "uploader", "started_at AS session_start", "true AS withdrawn"
         )

@@ -142,10 +142,11 @@ def awkward_rows(spark: SparkSession, seed: int) -> dict[str, list[tuple]]:
         response = dice.spoiled(sentiment_response(dice.skewed(CLASSES), dice.skewed(SCORES)))
         return (response_id, dice.skewed(range(170)), dice.moment(), response, dice.choice(ERRORS))
 
-    def listing(bucket, listed_at):
-        keys = dice.sample(KEYS, dice.choice([0, 12, 15]))
-        rows = [(key, dice.choice([5, 5, 7, None]), dice.choice([*MOMENTS[:3], None])) for key in keys]
-        return [(bucket, listed_at, *row) for row in rows or [(None, None, None)]]
+    def listings(bucket):
+        for listed_at in dice.sample(MOMENTS, 3):
+            keys = dice.sample(KEYS, dice.choice([0, 12, 15]))
+            rows = [(key, dice.choice([5, 5, 7, None]), dice.choice([*MOMENTS[:3], None])) for key in keys]
+            yield from ((bucket, listed_at, *row) for row in rows or [(None, None, None)])
 
     def sighting():
         confidence = dice.skewed([*CONFIDENCES, float("nan")])
@@ -160,7 +161,7 @@ def awkward_rows(spark: SparkSession, seed: int) -> dict[str, list[tuple]]:
         ],
         "upload_events": dice.with_copies([(n, dice.moment(), dice.payload()) for n in range(250)]),
         "bucket_listings": dice.with_copies(
-            [row for bucket in [*BUCKETS, "thumbnails"] for at in dice.sample(MOMENTS, 3) for row in listing(bucket, at)]
+            [row for bucket in [*BUCKETS, "thumbnails"] for row in listings(bucket)]
         ),
         "label_responses": dice.with_copies(
             [(n, *dice.image(), dice.moment(), dice.label_response(), dice.choice(ERRORS)) for n in range(150)]

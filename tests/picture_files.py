@@ -14,7 +14,7 @@ def _chunk(kind: bytes, data: bytes) -> bytes:
     return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
 
-def png(samples: np.ndarray, palette: list[tuple[int, int, int]] | None = None, depth: int = 8) -> bytes:
+def png(samples: np.ndarray, palette: list[tuple[int, ...]] | None = None, depth: int = 8) -> bytes:
     """A PNG of (row, column, band) samples: grey, grey and alpha, RGB, RGBA, or indices into a palette."""
     height, width, bands = samples.shape
     colour_type = 3 if palette else {1: 0, 2: 4, 3: 2, 4: 6}[bands]
@@ -22,7 +22,8 @@ def png(samples: np.ndarray, palette: list[tuple[int, int, int]] | None = None,
     return (
         PNG_SIGNATURE
         + _chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour_type, 0, 0, 0))
-        + (_chunk(b"PLTE", bytes(value for colour in palette for value in colour)) if palette else b"")
+        + (_chunk(b"PLTE", bytes(value for colour in palette for value in colour[:3])) if palette else b"")
+        + (_chunk(b"tRNS", bytes(colour[3] for colour in palette)) if palette and len(palette[0]) == 4 else b"")
         + _chunk(b"IDAT", zlib.compress(rows))
         + _chunk(b"IEND", b"")
     )

@@ -40,10 +40,11 @@ def test_upload_writes_exactly_the_safe_keys_and_can_be_repeated(table, tmp_path
     good = [stored(path[2:], content, bucket=path[0], content_type="x/y") for path, content in OBJECTS.items()]
     unsafe = [stored("../../out"), stored("a//b"), stored("dir/"), stored("x", bucket=".."), stored("x", bucket="a/b")]
     impossible = [stored("n" * 300), stored("nul\0")]
+    objects = table("stored_objects", good + unsafe + impossible)
     (tmp_path / "buckets" / "b").mkdir(parents=True)
     (tmp_path / "buckets" / "b" / "only").write_bytes(b"an older and longer file")
     for _ in range(2):
-        store = upload_objects(table("stored_objects", good + unsafe + impossible), tmp_path / "buckets", tmp_path / "log")
+        store = upload_objects(objects, tmp_path / "buckets", tmp_path / "log")
         outside_the_log = {path: data for path, data in files_under(tmp_path).items() if not path.startswith("log/")}
         assert outside_the_log == {f"buckets/{path}": content for path, content in OBJECTS.items()}
     expected = (
@@ -51,13 +52,15 @@ def test_upload_writes_exactly_the_safe_keys_and_can_be_repeated(table, tmp_path
         + [(row[1], "unsafe_key", None, None) for row in unsafe]
         + [(row[1], "failed", None, None) for row in impossible]
     )
-    assert tuples(store.read("manifest"), "object_key", "outcome", "sha256", "content_type") == sorted(expected, key=repr)
+    manifest = tuples(store.read("manifest"), "object_key", "outcome", "sha256", "content_type")
+    assert manifest == sorted(expected, key=repr)
 
 
 def test_a_key_that_clashes_with_a_file_or_folder_fails_alone(table, root, tmp_path):
     objects = table("stored_objects", [stored("deep"), stored("Case/below"), stored("fine")])
     manifest = upload_objects(objects, root, tmp_path / "log").read("manifest")
-    assert dict(tuples(manifest, "object_key", "outcome")) == {"deep": "failed", "Case/below": "failed", "fine": "written"}
+    outcomes = dict(tuples(manifest, "object_key", "outcome"))
+    assert outcomes == {"deep": "failed", "Case/below": "failed", "fine": "written"}
     assert files_under(root) == {**OBJECTS, "a/fine": b""}
 
 

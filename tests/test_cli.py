@@ -46,7 +46,7 @@ def test_resizing_a_stream_equals_resizing_the_backlog(run, awkward_dir, tmp_pat
     (tmp_path / "inbox" / "1.parquet").write_bytes(Path(awkward_dir, "upload_events.parquet").read_bytes())
     shared = "--objects @stored_objects --size 20 10 --decode-keys"
     run(f"resize --notifications @upload_events --destination ./batch {shared}", "one")
-    run(f"resize-stream --notifications ./inbox --destination ./stream --progress ./progress --all-records {shared}", "two")
+    run(f"resize-stream --notifications ./inbox --destination ./stream --progress ./done --all-records {shared}", "two")
     assert files_under(tmp_path / "batch") == files_under(tmp_path / "stream") != {}
 
 

@@ -32,10 +32,12 @@ def test_any_text_survives_csv_and_json(spark, tmp_path_factory, texts):
 
 def test_ingest_takes_other_columns_and_sets_bad_records_aside(spark, tmp_path):
     # An export with broken records, made up for the test.
-    (tmp_path / "in.csv").write_bytes(b'body,no\r\n"two\nlines",1\r\n"two\nlines",1\r\nx,seven\r\ny,\r\n"",2\r\nz,3,4\r\n')
-    store = ingest_csv(spark, str(tmp_path / "in.csv"), tmp_path / "out", "body string, no bigint", "no", "body", "\r\n")
+    export = tmp_path / "in.csv"
+    export.write_bytes(b'body,no\r\n"two\nlines",1\r\n"two\nlines",1\r\nx,seven\r\ny,\r\n"",2\r\nz,3,4\r\n')
+    store = ingest_csv(spark, str(export), tmp_path / "out", "body string, no bigint", "no", "body", "\r\n")
     assert tuples(store.read("texts")) == [(1, "two\nlines", 2, True), (2, "", 1, False)]
-    assert tuples(store.read("quarantine"), "tweet", "error") == [("x", "malformed"), ("y", "no_id"), ("z", "malformed")]
+    quarantined = tuples(store.read("quarantine"), "tweet", "error")
+    assert quarantined == [("x", "malformed"), ("y", "no_id"), ("z", "malformed")]
 
 
 def test_ingest_refuses_a_header_in_another_order(spark, tmp_path):
@@ -55,10 +57,11 @@ def test_json_arrays_are_split_into_documents_of_bounded_size(spark, tmp_path, f
 
 def test_an_indented_document_converts_to_csv(spark, tmp_path):
     labels = [{"name": "Tram Stop", "confidence": 96.0}]
-    records = [{"image": key, "analyzed_at": "2025-03-01T10:00:00.5", "labels": kept} for key, kept in [("a", labels), ("b", [])]]
+    records = [{"image": "a", "analyzed_at": "2025-03-01T10:00:00.5", "labels": labels}, {"image": "b", "labels": []}]
     (tmp_path / "results.json").write_text(json.dumps(records, indent=2))
     store = convert_json_arrays(spark, str(tmp_path / "results.json"), tmp_path / "out", bucket="photos")
-    assert [part.read_text() for part in part_files(store.folder("csv"))] == ["image,label,confidence\na,Tram Stop,96.0\n"]
+    (part,) = part_files(store.folder("csv"))
+    assert part.read_text() == "image,label,confidence\na,Tram Stop,96.0\n"
     assert tuples(read_label_csv(store)) == [("photos", "a", "Tram Stop", 96.0)]
 
 

@@ -45,4 +45,5 @@ def test_components_do_not_depend_on_when_contraction_stops(spark, max_links_in_
     both_ways = links + [(b, a) for a, b in links]
     smallest = {node: min(distances(both_ways, node)) for node, _ in both_ways}
     found = graphs.connected_components(frame(spark, "a int, b int", links), max_links_in_one_task)
-    assert tuples(found, "node", "component") == sorted((item for item in smallest.items() if item[0] != item[1]), key=repr)
+    expected = [(node, component) for node, component in smallest.items() if node != component]
+    assert tuples(found, "node", "component") == sorted(expected, key=repr)

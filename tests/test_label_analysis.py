@@ -65,7 +65,8 @@ def test_similar_images_when_a_third_are_alike(table):
 
 
 def test_suggestions_beat_the_commonest_labels_on_the_newer_model(spark, large_dir):
-    old, new = (label_sets(large_dir, f"version_scores WHERE confidence >= 70 AND model_version = '{v}'") for v in ("v1", "v2"))
+    assigned = "version_scores WHERE confidence >= 70 AND model_version = '{}'"
+    old, new = (label_sets(large_dir, assigned.format(version)) for version in ("v1", "v2"))
     counts = Counter(name for labels in old.values() for name in labels)
     commonest = sorted(counts, key=lambda name: (-counts[name], name))[:200]
     suggested = defaultdict(set)
@@ -73,8 +74,11 @@ def test_suggestions_beat_the_commonest_labels_on_the_newer_model(spark, large_d
         suggested[row[:2]].add(row["label_name"])
     assert all(len((suggested[image] & counts.keys()) - labels) == 3 for image, labels in old.items())
     plain = {image: {*[name for name in commonest if name not in labels][:3]} for image, labels in old.items()}
-    confirmed, baseline = (sum(len(picks[image] & new.get(image, set())) for image in old) for picks in (suggested, plain))
-    assert confirmed >= 1.5 * baseline
+
+    def confirmed(picks):
+        return sum(len(picks[image] & new.get(image, set())) for image in old)
+
+    assert confirmed(suggested) >= 1.5 * confirmed(plain)
 
 
 def test_suggestions_run_out_only_with_the_labels(table):
@@ -86,8 +90,8 @@ def test_suggestions_run_out_only_with_the_labels(table):
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
 def test_quantiles_are_within_half_a_percent_in_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    valid = "label_name IS NOT NULL AND confidence BETWEEN 0 AND 100 AND NOT isnan(confidence)"
-    groups = sql_rows(data_dir, f"SELECT model_version, label_name, list(confidence) FROM label_candidates WHERE {valid} GROUP BY ALL")
+    valid = "label_candidates WHERE label_name IS NOT NULL AND confidence BETWEEN 0 AND 100 AND NOT isnan(confidence)"
+    groups = sql_rows(data_dir, f"SELECT model_version, label_name, list(confidence) FROM {valid} GROUP BY ALL")
     found = {row[:2]: row for row in approx_confidence_quantiles(spark, data_dir).collect()}
     assert len(found) == len(groups)
     for version, label, scores in groups:
@@ -99,13 +103,15 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, request, tables):
 
 
 def test_quantiles_of_a_huge_group_merge_across_tasks(spark):
-    scores = spark.range(0, 1_000_000, numPartitions=40).selectExpr("'v1' model_version", "'A' label_name", "id / 1e4 confidence")
+    numbers = spark.range(0, 1_000_000, numPartitions=40)
+    scores = numbers.selectExpr("'v1' AS model_version", "'A' AS label_name", "id / 1e4 AS confidence")
     assert confidence_quantiles(scores).first()[5:] == pytest.approx((10, 50, 90, 99), abs=0.5)
 
 
 def test_the_review_sample_covers_every_stratum_whatever_the_row_order(spark, awkward_dir):
     band = "CASE WHEN confidence < 80 THEN 70 WHEN confidence < 90 THEN 80 ELSE 90 END"
-    strata = sql_rows(awkward_dir, f"SELECT label_name, {band}, list([bucket_name, object_key]) FROM image_labels GROUP BY ALL")
+    images = "list([bucket_name, object_key])"
+    strata = sql_rows(awkward_dir, f"SELECT label_name, {band}, {images} FROM image_labels GROUP BY ALL")
     sample = tuples(label_review_sample(spark, awkward_dir))
     for label, band, members in strata:
         drawn = [row for row in sample if row[:2] == (label, band)]

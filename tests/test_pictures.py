@@ -76,6 +76,32 @@ def test_every_format_keeps_its_format_and_colour(objects, one_of_each):
         assert grid["colours"] == pytest.approx([200, 100, 50], abs=3), name
 
 
+@pytest.mark.parametrize("side", [20, 400])
+@pytest.mark.parametrize("image_format", ["PNG", "GIF"])
+def test_a_palette_keeps_its_transparent_colour(spark, objects, image_format, side):
+    halves = np.arange(side * side).reshape(side, side, 1) * 2 // side**2
+    source = converted(spark, png(halves, [(0, 0, 0, 0), (90, 120, 150, 255)]), image_format)
+    row = images.describe_pictures(images.resize_images(objects({"picture": source}))).first()
+    assert (row["image_format"], row["has_alpha"]) == (image_format, True)
+    assert row["bottom_right"] == pytest.approx(120, abs=1)
+
+
+def test_a_progressive_jpeg_decodes_only_if_its_last_scan_is_there(spark, objects):
+    jvm, output = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("JPEG").next()
+    settings, stream = writer.getDefaultWriteParam(), jvm.javax.imageio.stream.MemoryCacheImageOutputStream(output)
+    settings.setProgressiveMode(jvm.javax.imageio.ImageWriteParam.MODE_DEFAULT)
+    picture = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(plain_png((200, 100, 50), 40, 30)))
+    writer.setOutput(stream)
+    writer.write(None, jvm.javax.imageio.IIOImage(picture, None, None), settings)
+    stream.close()
+    whole = bytes(output.toByteArray())
+    both = objects({"whole": whole, "cut": whole[: whole.rindex(b"\xff\xda")]})
+    grids = by_key(both, pictures.colour_grid("content_bytes", 1))
+    assert grids["cut"] is None and grids["whole"]["colours"] == pytest.approx([200, 100, 50], abs=3)
+    assert tuples(images.screen_sizes(both), "width", "height") == [(40, 30)] * 2
+
+
 def test_a_file_that_is_cut_off_anywhere_does_not_decode(objects, one_of_each):
     cut = {(name, end): content[:end] for name, content in one_of_each.items() for end in range(len(content))}
     assert images.resize_images(objects(cut)).where("error IS NULL OR content_bytes IS NOT NULL").isEmpty()

@@ -35,9 +35,9 @@ def test_the_newest_decodable_picture_takes_a_contested_key(spark, table, tmp_pa
         notification(2, record("shared.jpg", "c"), record("two+words.png"), record("../escape.png")),
         (3, at(3), "{"),
     ]
-    results = []
+    repeated, results = table("upload_events", events * 2), []
     for _ in range(2):
-        store = resize_backlog(table("upload_events", events * 2), source, tmp_path / "copies", tmp_path / "log", (4, 3))
+        store = resize_backlog(repeated, source, tmp_path / "copies", tmp_path / "log", (4, 3))
         manifest = tuples(store.read("manifest"), "bucket_name", "object_key", "outcome", "content_type", "width")
         results.append((manifest, files_under(tmp_path / "copies")))
     assert results[0] == results[1]
@@ -48,7 +48,8 @@ def test_the_newest_decodable_picture_takes_a_contested_key(spark, table, tmp_pa
         ("b", "shared.jpg", "resized", "declared/type", 4),
         ("c", "shared.jpg", "undecodable", None, None),
     ]
-    assert {key: read_png(data).tolist() for key, data in results[0][1].items()} == {"shared.jpg": [[[*BLUE, 255]] * 4] * 3}
+    copies = {key: read_png(content).tolist() for key, content in files_under(tmp_path / "copies").items()}
+    assert copies == {"shared.jpg": [[[*BLUE, 255]] * 4] * 3}
     assert tuples(store.read("quarantine"), "outcome", "payload") == [("incomplete", events[0][2]), ("malformed", "{")]
     assert not (tmp_path / "escape.png").exists()
 

@@ -47,7 +47,8 @@ def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, awkward_dir,
 
 def test_invalid_responses_and_unscored_tweets_are_reported(table, tmp_path):
     tweets = table("tweets", [tweet(1), tweet(2)])
-    responses = [sentiment_response("MIXED"), sentiment_response("mixed"), sentiment_response("MIXED", (50, 0, 0, 50)), None]
+    percent = sentiment_response("MIXED", (50, 0, 0, 50))
+    responses = [sentiment_response("MIXED"), sentiment_response("mixed"), percent, None]
     calls = table("sentiment_responses", [(n, 1, at(n), response, None) for n, response in enumerate(responses)] * 2)
     with pytest.raises(FailedRows, match="1 rows"):
         score_from_responses(tweets, calls, tmp_path / "out", strict=True)

@@ -110,13 +110,15 @@ def test_late_results_can_lift_an_alert(spark, tmp_path):
     negative = [(n, 1, at(0), sentiment_response("NEGATIVE"), None) for n in range(5)]
     store = feed.deliver(sentiment_responses=negative)
     assert tuples(monitors.NEGATIVE_WINDOWS.read(store), "alert") == [(True,)] * 4
-    store = feed.deliver(sentiment_responses=negative + [(n, 1, at(15), sentiment_response("MIXED"), None) for n in range(5, 10)])
+    late = [(n, 1, at(15), sentiment_response("MIXED"), None) for n in range(5, 10)]
+    store = feed.deliver(sentiment_responses=negative + late)
     assert tuples(monitors.NEGATIVE_WINDOWS.read(store).where("alert")) == [(at(-45), 5, 5, 1.0, True)]
 
 
 def test_a_newer_response_withdraws_an_images_old_labels(spark, tmp_path):
     feed = Feed(spark, tmp_path, monitors.monitor_label_counts)
-    feed.deliver(label_responses=[label_call(5, "x", [("Tram", 80.1), ("Gull", 90)]), label_call(6, "y", [("Tram", 70.3)])])
+    first = [label_call(5, "x", [("Tram", 80.1), ("Gull", 90)]), label_call(6, "y", [("Tram", 70.3)])]
+    feed.deliver(label_responses=first)
     store = feed.deliver(label_responses=[label_call(7, "x", []), label_call(1, "y", [("Stale", 99)])])
     assert tuples(store.read("label_counts"), "label_name", "n_images", "mean_confidence") == [("Tram", 1, 70.3)]
 

@@ -76,6 +76,7 @@ def test_the_latest_row_keeps_its_own_nulls(spark):
 def test_totals_from_the_top_include_ties(spark):
     dice = random.Random(4)
     rows = [(dice.randrange(2), dice.randrange(40) / 4, dice.randrange(5)) for _ in range(120)]
-    totals = totals_from_the_top(frame(spark, "key int, score double, n int", rows), ["key"], "score", F.floor("score"), ["n"])
+    scored = frame(spark, "key int, score double, n int", rows)
+    totals = totals_from_the_top(scored, ["key"], "score", F.floor("score"), ["n"])
     expected = [(*row, sum(n for key, score, n in rows if key == row[0] and score >= row[1])) for row in rows]
     assert tuples(totals, "key", "score", "n", "n_so_far") == sorted(expected, key=repr)

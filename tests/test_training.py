@@ -33,7 +33,8 @@ def test_the_learnt_model_agrees_with_the_service_on_later_tweets(spark, large_d
 
 
 def test_later_tweets_do_not_reach_the_model(spark, table, tmp_path):
-    tweets = [tweet(1, "fine", -1), tweet(2, "grim", -1), tweet(3, "fine novel " * 5000), tweet(4, "grim"), tweet(5, "…")]
+    earlier = [tweet(1, "fine", -1), tweet(2, "grim", -1)]
+    tweets = [*earlier, tweet(3, "fine novel " * 5000), tweet(4, "grim"), tweet(5, "…")]
     classes = [(1, "POSITIVE"), (2, "NEGATIVE"), (3, "POSITIVE"), (4, "MIXED")]
     store = training.train_sentiment_model(
         table("tweets", tweets), frame(spark, "tweet_id bigint, sentiment string", classes), tmp_path, at(0)
@@ -47,7 +48,8 @@ def test_later_tweets_do_not_reach_the_model(spark, table, tmp_path):
 
 def test_the_trained_labeller_ranks_later_verdicts(spark, large_dir, tmp_path):
     tables = Tables(spark, large_dir)
-    store = training.train_image_labeller(tables.spread("stored_objects"), tables["image_reviews"], tmp_path, TRAINING_ENDS)
+    objects = tables.spread("stored_objects")
+    store = training.train_image_labeller(objects, tables["image_reviews"], tmp_path, TRAINING_ENDS)
     pictures = "objects WHERE is_whole AND real_format IN ('JPEG', 'PNG')"
     expected = sql_rows(
         large_dir,
@@ -67,8 +69,9 @@ def test_the_trained_labeller_ranks_later_verdicts(spark, large_dir, tmp_path):
 
 def test_a_trained_model_works_as_a_labeller(table, tmp_path):
     objects = [stored(f"{red}.png", plain_png((red, 0, 255 - red)), minutes=-1) for red in range(0, 256, 15)]
-    reviews = [("a", row[1], label, n > 8 or label == "Always") for n, row in enumerate(objects) for label in ("Red", "Always")]
-    store = training.train_image_labeller(table("stored_objects", objects), table("image_reviews", reviews), tmp_path, at(0))
+    verdicts = [("a", row[1], "Red", n > 8) for n, row in enumerate(objects)]
+    reviews = table("image_reviews", verdicts + [("a", row[1], "Always", True) for row in objects])
+    store = training.train_image_labeller(table("stored_objects", objects), reviews, tmp_path, at(0))
     fresh = table("stored_objects", [stored("blue", plain_png((9, 0, 240))), stored("red", plain_png((240, 0, 9)))])
     scored = ColourLabeller(store.read("model"))(fresh)
     assert tuples(scored, "object_key", "scores.name", "scores[0].confidence > 70") == [
@@ -94,7 +97,8 @@ def test_albums_are_tight_well_named_and_reusable(spark, large_dir, tmp_path):
 
     assert sum(map(len, albums.values())) == len(labels)
     assert sum(map(scatter, albums.values())) <= 0.88 * scatter(labels.values())
-    assert all(name == min(tally(sets).items(), key=lambda item: (-item[1], item[0]))[0] for (_, name), sets in albums.items())
+    for (_, name), sets in albums.items():
+        assert name == min((-count, label) for label, count in tally(sets).items())[1]
     assert tuples(training.assign_albums(candidates, store)) == tuples(store.read("members"))
 
 
@@ -110,8 +114,9 @@ def test_topics_separate_two_planted_subjects(table):
 
 
 def test_every_complaint_gets_a_mix_of_topics(spark, awkward_dir):
-    complaints = "SELECT tweet_id FROM posts NATURAL JOIN tweet_classes WHERE sentiment = 'NEGATIVE' AND tweet IS NOT NULL"
-    assert tuples(complaint_topics(spark, awkward_dir), "tweet_id") == sorted(sql_rows(awkward_dir, complaints), key=repr)
+    complaints = "posts NATURAL JOIN tweet_classes WHERE sentiment = 'NEGATIVE' AND tweet IS NOT NULL"
+    expected = sql_rows(awkward_dir, f"SELECT tweet_id FROM {complaints}")
+    assert tuples(complaint_topics(spark, awkward_dir), "tweet_id") == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])

@@ -83,7 +83,7 @@ def _publish(records: DataFrame, output: str, json_arrays: bool, **tables: DataF
 
 def read_sentiment_json(snapshot: Snapshot) -> DataFrame:
     """The records in a store's `json`."""
-    return exports.read_json(snapshot.spark, snapshot.folder("json"), JSON_RECORD, snapshot.results["json"]["arrays"])
+    return exports.read_json(snapshot.spark, snapshot.folder("json"), JSON_RECORD, snapshot.describe("json")["arrays"])
 
 
 def publish_enriched_tweets(

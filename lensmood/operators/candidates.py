@@ -38,13 +38,13 @@ def image_labels(
 def labels_of_every_image(
     candidates: DataFrame, min_confidence: float = MIN_CONFIDENCE, per: Sequence[str] = IMAGE
 ) -> DataFrame:
-    """As `image_labels`, with the latest `scored_at`, plus a row of nulls for an image's other sightings.
+    """As `image_labels`, plus one row without a label for each image that has other sightings.
 
-    That extra row keeps unlabelled images in sight without a second scan and an outer join.
+    That row keeps unlabelled images in sight without a second scan and an outer join.
     """
     passing = passes(min_confidence)
     return candidates.groupBy(*per, F.when(passing, F.col("label_name")).alias("label_name")).agg(
-        F.max(F.when(passing, F.col("confidence"))).alias("confidence"), F.max("scored_at").alias("scored_at")
+        F.max(F.when(passing, F.col("confidence"))).alias("confidence")
     )
 
 
@@ -68,8 +68,10 @@ def nest_labels(
     candidates: DataFrame, min_confidence: float = MIN_CONFIDENCE, max_labels: int = MAX_LABELS
 ) -> DataFrame:
     """One result per image: `image`, `analyzed_at` and its best `labels`, rounded and possibly none."""
+    times = candidates.groupBy(*IMAGE).agg(F.max("scored_at").alias("scored_at"))
     return (
-        labels_of_every_image(candidates, min_confidence)
+        top_labels(candidates, min_confidence, max_labels)
+        .unionByName(times, allowMissingColumns=True)
         .groupBy("bucket_name", F.col("object_key").alias("image"))
         .agg(
             F.expr("max(scored_at) AS analyzed_at"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lensmood.functions.labels import MIN_CONFIDENCE
 from lensmood.operators import IMAGE
-from lensmood.operators.candidates import VERSIONED_IMAGE, image_labels, passes
+from lensmood.operators.candidates import VERSIONED_IMAGE, confident_sightings, image_labels
+from lensmood.operators.partitioning import packed
 from lensmood.operators.ranking import totals_from_the_top
 from lensmood.workspace import materialize
 
@@ -26,20 +27,18 @@ def version_drift(candidates: DataFrame, old: str, new: str, min_confidence: flo
     The mean scores are called `mean_<version>` and cover the images where both versions have one.
     """
     is_old, is_new = F.col("model_version") == old, F.col("model_version") == new
-    score = F.when(passes(0), F.col("confidence"))
-    image = Window.partitionBy(*IMAGE)
+    scored_by_both = (
+        candidates.groupBy(packed(*IMAGE)).agg((F.max(is_old) & F.max(is_new)).alias("by_both")).where("by_both")
+    )
     had, has = (F.coalesce(F.col(name) >= min_confidence, F.lit(False)) for name in ("old_score", "new_score"))
     return (
-        candidates.where(is_old | is_new)
+        confident_sightings(candidates, 0)
         .groupBy(*IMAGE, "label_name")
         .agg(
-            F.max(F.when(is_old, score)).alias("old_score"),
-            F.max(F.when(is_new, score)).alias("new_score"),
-            F.max(is_old).alias("in_old"),
-            F.max(is_new).alias("in_new"),
+            F.max(F.when(is_old, F.col("confidence"))).alias("old_score"),
+            F.max(F.when(is_new, F.col("confidence"))).alias("new_score"),
         )
-        .withColumn("in_both", F.max("in_old").over(image) & F.max("in_new").over(image))
-        .where("in_both")
+        .join(scored_by_both.select("key.*"), IMAGE)
         .groupBy("label_name")
         .agg(
             F.count_if(had & has).alias("n_both"),

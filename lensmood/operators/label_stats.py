@@ -15,18 +15,20 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def label_frequencies(candidates: DataFrame) -> DataFrame:
     """Per label: its images, their share of all images, mean confidence, how often it leads, and its rank."""
-    best_first = Window.partitionBy(*IMAGE).orderBy(F.desc_nulls_last("confidence"), "label_name")
+    held = labels_of_every_image(candidates)
+    leaders = held.groupBy(*IMAGE).agg(
+        F.expr("min_by(label_name, struct(label_name IS NULL, -confidence, label_name)) AS label_name")
+    )
     totals = materialize(
-        labels_of_every_image(candidates)
-        .withColumn("leads", F.row_number().over(best_first) == 1)
+        held.unionByName(leaders.withColumn("leads", F.lit(True)), allowMissingColumns=True)
         .groupBy("label_name")
         .agg(
-            F.count("*").alias("n_images"),
+            F.count("confidence").alias("n_images"),
             F.avg("confidence").alias("mean_confidence"),
-            F.count_if("leads").alias("n_leading"),
+            F.count("leads").alias("n_leading"),
         )
     )
-    # Every image has exactly one leading row; for an unlabelled image it is the nameless one.
+    # Every image has exactly one leader; that of an unlabelled image has no name.
     all_images = totals.select(F.sum("n_leading")).scalar()
     labels = totals.where("label_name IS NOT NULL")
     # Only the distinct counts are ordered, and n rows cannot add up to more than sqrt(2n) of those.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +40,15 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.results
 
+    def describe(self, name: str) -> dict:
+        """What the pointer file says about a result."""
+        if name not in self:
+            raise KeyError(f"{self.location} holds no result {name!r} yet, only {sorted(self.results)}")
+        return self.results[name]
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a result."""
-        return [f"{self.location}/{part}" for part in self.results[name]["parts"]]
+        return [f"{self.location}/{part}" for part in self.describe(name)["parts"]]
 
     def folder(self, name: str) -> str:
         """The folder of a result that was written in one piece, such as a JSON or CSV export."""
@@ -51,7 +57,7 @@ class Snapshot:
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A result that was written as a table, or some of its parts."""
-        result = self.results[name]
+        result = self.describe(name)
         schema = StructType.fromJson(json.loads(result["schema"]))
         reader = self.spark.read.schema(schema)
         folders = [f"{self.location}/{part}" for part in parts or result["parts"]]
@@ -179,6 +185,9 @@ class MergedTable:
         """The current rows."""
         return self.combine(snapshot.read(self.name))
 
-    def lookup(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
-        """The current rows for some keys. Other rows are dropped before any are combined."""
-        return self.combine(snapshot.read(self.name).join(keys.distinct(), keys.columns, "left_semi"))
+    def lookup(self, snapshot: Snapshot, keys: DataFrame, recent: Column | str = "true") -> DataFrame:
+        """The current rows for some keys. Other rows are dropped before any are combined.
+
+        `recent` lets the scan skip old files. Where it holds for a row, it must hold for any that replaces it.
+        """
+        return self.combine(snapshot.read(self.name).where(recent).join(keys.distinct(), keys.columns, "left_semi"))

@@ -70,7 +70,9 @@ def _mark_outdated(requests: DataFrame, before: Snapshot) -> DataFrame:
     if COPIES.name not in before:
         return requests
     order = F.struct(*NEWEST_NOTIFICATION)
-    standing = COPIES.lookup(before, requests.select("object_key")).select("object_key", order.alias("standing"))
+    could_be_newer = F.col("received_at") >= requests.select(F.min("received_at")).scalar()
+    standing = COPIES.lookup(before, requests.select("object_key"), could_be_newer)
+    standing = standing.select("object_key", order.alias("standing"))
     outdated = F.coalesce(order <= F.col("standing"), F.lit(False))
     return requests.join(standing, "object_key", "left").select(*requests.columns, outdated.alias("outdated"))
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +63,14 @@ class RevisedTable:
             rows = rows.withColumn("withdrawn", F.lit(False))
         self._table.upsert(commit, rows.withColumn("revision", F.lit(commit.version)))
 
-    def read(self, snapshot: Snapshot, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match `keys`."""
-        rows = self._table.read(snapshot) if keys is None else self._table.lookup(snapshot, keys)
-        return rows.where("NOT withdrawn").drop("withdrawn", "revision")
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current rows."""
+        return _standing(self._table.read(snapshot))
+
+    def lookup(self, snapshot: Snapshot, keys: DataFrame, recent: Column) -> DataFrame:
+        """The current rows for some keys, as in `MergedTable.lookup`."""
+        return _standing(self._table.lookup(snapshot, keys, recent))
+
+
+def _standing(revisions: DataFrame) -> DataFrame:
+    return revisions.where("NOT withdrawn").drop("withdrawn", "revision")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lensmood.functions.times import time_slice
+from lensmood.functions.times import interval, time_slice
 from lensmood.operators import IMAGE
 from lensmood.operators.notifications import keys_as_written, timed_uploads
 from lensmood.operators.timeline import slice_spans, with_sessions
@@ -30,12 +30,13 @@ def track_upload_sessions(events: DataFrame, run: Run, gap: timedelta = timedelt
         arrived = commit.append("uploads", batch)
         spans = slice_spans(arrived, ["uploader"], "event_time", gap).drop("slice").withColumn("is_new", F.lit(True))
         if UPLOAD_SESSIONS.name in before:
-            stored = UPLOAD_SESSIONS.read(before, arrived.select("uploader"))
+            within_reach = F.col("session_end") >= arrived.select(F.min("event_time") - interval(gap)).scalar()
+            stored = UPLOAD_SESSIONS.lookup(before, arrived.select("uploader"), within_reach)
             spans = spans.union(stored.select(*SESSION, "session_end", F.lit(False)))
         has_news = F.max("is_new").over(Window.partitionBy(*SESSION))
         touched = materialize(with_sessions(spans, ["uploader"], gap).withColumn("touched", has_news).where("touched"))
         absorbed = touched.where("NOT is_new AND started_at <> session_start").selectExpr(
-            "uploader", "started_at AS session_start", "true AS withdrawn"
+            "uploader", "started_at AS session_start", "ended_at AS session_end", "true AS withdrawn"
         )
         counted = _count_uploads(touched, commit.read("uploads"), gap).withColumn("withdrawn", F.lit(False))
         UPLOAD_SESSIONS.upsert(commit, counted.unionByName(absorbed, allowMissingColumns=True))

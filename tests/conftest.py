@@ -12,10 +12,14 @@ from tests.builders import frame
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The zone has a clock change within the sample data, so a result that depends on it shows up.
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # This zone has a clock change within the sample data, so a result that depends on it shows up.
         "spark.sql.session.timeZone": "America/New_York",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
+        # Many tiny jobs run faster without the optimising compiler and a large young generation.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn512m",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -52,7 +52,7 @@ class LexiconScorer:
             return F.expr(f"size(filter(_words, word -> word IN ('{quoted}'))) AS {polarity}")
 
         by_language = [
-            F.when(self.language == lang, F.struct(*(hits(lang, polarity) for polarity in POLARITIES)))
+            F.when(self.language.isin(lang), F.struct(*(hits(lang, polarity) for polarity in POLARITIES)))
             for lang in sorted({lang for lang, _ in listed})
         ]
         counts = F.coalesce(*by_language, F.expr("struct(0 AS positive, 0 AS negative)"))

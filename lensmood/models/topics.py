@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensmood.functions.text import words
+from lensmood.functions.text import content_words
 from lensmood.operators.partitioning import task_count
 from lensmood.workspace import materialize_and_count
 
@@ -24,10 +24,9 @@ def discover_topics(
     spark = texts.sparkSession
     stop_words = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", stopWords=stop_words, locale="en_US")
-    tokenized = remover.transform(texts.select("tweet_id", words("tweet").alias("all_words"))).drop("all_words")
-    tokenized, n_with_words = materialize_and_count(
-        tokenized.repartition(task_count(spark), "tweet_id"), F.size("words") > 0
-    )
+    all_words = texts.repartition(task_count(spark), "tweet_id").withColumn("all_words", content_words("tweet"))
+    tokenized = remover.transform(all_words).select("tweet_id", "words")
+    tokenized, n_with_words = materialize_and_count(tokenized, F.size("words") > 0)
     even_mix = F.array_repeat(F.lit(1 / topics), topics)
     if not n_with_words:
         no_topics = spark.createDataFrame([], "topic_id int, top_words array<string>")

@@ -50,7 +50,7 @@ def test_ingest_refuses_a_header_in_another_order(spark, tmp_path):
 @pytest.mark.parametrize("folder_by", [[], ["parity"]])
 def test_json_arrays_are_split_into_documents_of_bounded_size(spark, tmp_path, folder_by):
     exports.write_json_arrays(spark.range(200).selectExpr("id", "id % 2 AS parity"), f"{tmp_path}/out", folder_by, 25)
-    documents = [json.loads(part.read_text()) for part in part_files(tmp_path)]
+    documents = [json.loads(part.read_text()) for part in tmp_path.rglob("*.json")]
     assert sorted(record["id"] for document in documents for record in document) == list(range(200))
     assert len(documents) == 8 and max(map(len, documents)) < 50
 

@@ -87,6 +87,7 @@ def test_tied_classes_go_to_the_alphabetically_first(evaluate):
 def test_words_pairs_and_hashtags(evaluate):
     assert evaluate(text.words, ["It's ÜBER2good", "…"]) == [["it", "s", "über", "good"], []]
     assert evaluate(lambda value: text.word_pairs(text.words(value)), ["a, b c", "a", ""]) == [["a b", "b c"], [], []]
+    assert evaluate(text.content_words, ["@ann_1x we've #Lost it https://a.example/path"]) == [["lost"]]
     assert evaluate(text.hashtags, ["#A#b x#a_1 # #a"]) == [["a", "b", "a_1"]]
 
 

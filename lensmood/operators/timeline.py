@@ -34,8 +34,10 @@ def as_of_join(
     pick, direction = (F.min, F.desc) if forward else (F.max, F.asc)
     payload = [name for name in events.columns if name not in (*keys, *event_order)]
     moment = F.coalesce(probe_time, f"match.{event_order[0]}")
+    # Of a key's events at one moment, copies included, only one can ever match.
+    contenders = events.groupBy(*keys, event_order[0]).agg(pick(F.struct(*event_order, *payload)).alias("match"))
     rows = materialize(
-        events.select(*keys, F.struct(*event_order, *payload).alias("match"), F.lit(False).alias("_is_probe"))
+        contenders.select(*keys, "match", F.lit(False).alias("_is_probe"))
         .unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
         .withColumn("_slice", time_slice(moment, slice_width))
     )

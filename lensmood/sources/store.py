@@ -28,6 +28,11 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _read_pointer(location: str) -> dict:
+    pointer = f"{location}/{POINTER}"
+    return json.loads(files.read(pointer)) if files.is_file(pointer) else {"version": 0, "step": None, "results": {}}
+
+
 @dataclass
 class Snapshot:
     """The named results in one output folder at one version."""
@@ -71,10 +76,9 @@ class ResultStore(Snapshot):
 
     def __init__(self, spark: SparkSession, location: str):
         location = files.qualify(spark, location)
-        pointer = f"{location}/{POINTER}"
-        state = json.loads(files.read(pointer)) if files.is_file(pointer) else {}
-        super().__init__(spark, location, state.get("version", 0), state.get("results", {}))
-        self.step: str | None = state.get("step")
+        state = _read_pointer(location)
+        super().__init__(spark, location, state["version"], state["results"])
+        self.step: str | None = state["step"]
 
     def superseded(self) -> list[str]:
         """The folders of replaced results and of stopped runs. They can go once nobody is reading them."""
@@ -92,9 +96,11 @@ class ResultStore(Snapshot):
         """Publish what the block writes, unless it raises. `step` records how far a job has come."""
         commit = Commit(self.spark, self.location, self.version + 1, dict(self.results))
         yield commit
-        state = {"version": commit.version, "step": step, "results": commit.results}
+        if _read_pointer(self.location)["version"] != self.version:
+            raise RuntimeError(f"Another run has committed to {self.location} in the meantime.")
+        state = {"version": commit.version, "step": step or self.step, "results": commit.results}
         files.write(f"{self.location}/{POINTER}", json.dumps(state, indent=1).encode(), staging=self.location)
-        self.version, self.step, self.results = commit.version, step, commit.results
+        self.version, self.step, self.results = state.values()
 
 
 class Commit(Snapshot):
@@ -117,13 +123,9 @@ class Commit(Snapshot):
         return self._add(name, part, rows.schema, combine)
 
     def save_split(self, good: str, failed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """As `append_split`, replacing both tables."""
+        """Replace two tables in one pass: `failed` with the rows that have an `error`, `good` with the others."""
         self.results.pop(good, None)
         self.results.pop(failed, None)
-        return self.append_split(good, failed, rows)
-
-    def append_split(self, good: str, failed: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """In one pass, add the rows that have an `error` to one table and the others, without it, to another."""
         part = self._new_part(good)
         rows.withColumn("failed", F.isnotnull("error")).write.partitionBy("failed").parquet(f"{self.location}/{part}")
         good_part, failed_part = f"{part}/failed=false", f"{part}/failed=true"
@@ -136,8 +138,8 @@ class Commit(Snapshot):
         part = self._new_part(name)
         rows.write.partitionBy(column).parquet(f"{self.location}/{part}")
         written = [f"{part}/{entry.name}" for entry in files.entries(f"{self.location}/{part}") if entry.is_folder]
-        replaced = "" if only is None else tuple(f"/{column}={value}" for value in only)
-        kept = [old for old in self._parts(name) if not old.endswith(replaced)]
+        replaced = tuple(f"/{column}={value}" for value in only or ())
+        kept = [] if only is None else [old for old in self._parts(name) if not old.endswith(replaced)]
         parts = dict.fromkeys(kept + sorted(written), 0)
         self.results[name] = {"schema": rows.schema.json(), "divided_by": column, "parts": parts}
 

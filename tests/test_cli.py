@@ -1,6 +1,6 @@
 """The command line, from arguments to saved results."""
 
-from pathlib import Path
+import shutil
 
 import pytest
 
@@ -15,6 +15,9 @@ from tests.builders import files_under, tuples
 def run(spark, awkward_dir, tmp_path, monkeypatch):
     """Runs a command in which `@name` is an input table and `./name` is a path of the test's own."""
     monkeypatch.setattr(cli, "build_session", lambda cores: spark)
+    for arriving in ("upload_events", "tweets"):
+        (tmp_path / arriving).mkdir()
+        shutil.copy(f"{awkward_dir}/{arriving}.parquet", tmp_path / arriving)
 
     def expand(word):
         if word.startswith("@"):
@@ -41,12 +44,10 @@ def test_labelling_folders_equals_labelling_the_table(run, tmp_path, capsys):
     assert files_under(tmp_path / "buckets" / "main") == on_disk
 
 
-def test_resizing_a_stream_equals_resizing_the_backlog(run, awkward_dir, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "1.parquet").write_bytes(Path(awkward_dir, "upload_events.parquet").read_bytes())
-    shared = "--objects @stored_objects --size 20 10 --decode-keys"
-    run(f"resize --notifications @upload_events --destination ./batch {shared}", "one")
-    run(f"resize-stream --notifications ./inbox --destination ./stream --progress ./done --all-records {shared}", "two")
+def test_resizing_a_stream_equals_resizing_the_backlog(run, tmp_path):
+    shared = "--notifications ./upload_events --objects @stored_objects --size 20 10 --decode-keys"
+    run(f"resize --destination ./batch {shared}", "one")
+    run(f"resize-stream --destination ./stream --progress ./done --all-records {shared}", "two")
     assert files_under(tmp_path / "batch") == files_under(tmp_path / "stream") != {}
 
 
@@ -55,6 +56,23 @@ def test_scoring_texts_from_the_command_line(run):
     assert tuples(read_sentiment_json(store), "tweet", "sentiment") == [("bueno", "POSITIVE"), ("good", "NEUTRAL")]
 
 
+@pytest.mark.parametrize(
+    ("line", "result"),
+    [
+        ("label-responses --objects @stored_objects --responses @label_responses", "results"),
+        ("score-responses --tweets @tweets --responses @sentiment_responses", "unscored"),
+        ("score-stream --tweets ./tweets --lexicon @sentiment_lexicon --progress ./done", "results"),
+        (
+            "label-stream --notifications ./upload_events --objects @stored_objects --model @label_model "
+            "--progress ./done",
+            "image_labels",
+        ),
+    ],
+)
+def test_a_command_saves_its_result(run, line, result):
+    assert not run(line, "out").read(result).isEmpty()
+
+
 def test_running_a_named_query(run, awkward_dir):
     assert run(f"query --name listing_summary --data {awkward_dir}", "out").read("listing_summary").count() == 15
     with pytest.raises(SystemExit, match="label_top_k"):

@@ -52,6 +52,7 @@ def test_json_arrays_are_split_into_documents_of_bounded_size(spark, tmp_path, f
     exports.write_json_arrays(spark.range(200).selectExpr("id", "id % 2 AS parity"), f"{tmp_path}/out", folder_by, 25)
     documents = [json.loads(part.read_text()) for part in tmp_path.rglob("*.json")]
     assert sorted(record["id"] for document in documents for record in document) == list(range(200))
+    assert all(document == sorted(document, key=lambda record: record["id"]) for document in documents)
     assert len(documents) == 8 and max(map(len, documents)) < 50
 
 

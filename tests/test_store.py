@@ -38,6 +38,13 @@ def test_a_rerun_replaces_results_and_touches_no_other_file(spark, tmp_path):
     assert (tmp_path / "numbers" / "mine.txt").read_text() == "keep"
 
 
+def test_of_two_overlapping_runs_the_later_one_fails(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="Another run"), ResultStore(spark, tmp_path).commit("slow"):
+        with ResultStore(spark, tmp_path).commit("quick"):
+            pass
+    assert ResultStore(spark, tmp_path).step == "quick"
+
+
 def test_merging_parts_keeps_them_few_and_changes_no_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
     newest = MergedTable("newest", partial(latest_per_key, keys=["key"], order=["n"]))

@@ -1,5 +1,6 @@
 """Streams that are stopped and restarted after every delivery of rows."""
 
+import os
 import uuid
 from pathlib import Path
 
@@ -153,3 +154,22 @@ def test_a_stream_with_new_progress_is_not_taken_for_a_replay(spark, tmp_path):
         feed.run = Run(f"{tmp_path}/results", feed.run.progress)
         store = feed.deliver(label_responses=[label_call(1, key, [("Tram", 80)])])
     assert tuples(store.read("label_counts"), "n_images") == [(2,)]
+
+
+def test_a_running_stream_keeps_withdrawals_when_its_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lensmood.sources.store.PARTS_PER_MERGE", 2)
+    (tmp_path / "inbox").mkdir()
+    for n, minutes in enumerate((60, 0, 30, 500, 90)):
+        rows = arrow_table(SCHEMAS["upload_events"], [notification(n, record("x", minutes=minutes))])
+        parquet.write_table(rows, tmp_path / "inbox" / f"{n}.parquet")
+        os.utime(tmp_path / "inbox" / f"{n}.parquet", (n + 1, n + 1))
+    run = Run(f"{tmp_path}/results", f"{tmp_path}/progress", every="100 milliseconds")
+    stream = sessions.track_upload_sessions(read_arrivals(spark, f"{tmp_path}/inbox", "upload_events", 1), run)
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    store = ResultStore(spark, run.output)
+    assert store.version == 5
+    found = tuples(sessions.UPLOAD_SESSIONS.read(store))
+    assert found == [("ann", at(0), at(90), 4, 1), ("ann", at(500), at(500), 1, 1)]

@@ -63,11 +63,13 @@ def empty_buckets(
 
 def empty_and_verify(commit: Commit, buckets: BucketFolders, names: Sequence[str] | None, delete: Deleter) -> DataFrame:
     """Empty buckets, add to the commit's `deletions`, list the buckets again and return their status."""
-    listing = buckets.list(names)
+    wanted, listing = buckets.buckets(names), buckets.list(names)
     if listing.isEmpty() and "deletions" in commit:
-        return cleanup_status(buckets.buckets(names), commit.read("deletions").limit(0), left=listing)
+        return cleanup_status(wanted, commit.read("deletions").limit(0), left=listing)
     deletions = commit.append("deletions", _deletions(buckets, listing, delete))
-    return cleanup_status(buckets.buckets(names), deletions, left=buckets.list(names))
+    # On an object store a folder goes with its last file.
+    remaining = None if names is None else sorted(buckets.names().intersection(names))
+    return cleanup_status(wanted, deletions, left=buckets.list(remaining))
 
 
 def cleanup_status(buckets: DataFrame, deletions: DataFrame, left: DataFrame) -> DataFrame:

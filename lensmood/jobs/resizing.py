@@ -1,6 +1,7 @@
 """Resized copies of pictures: as a table, as files for a backlog of notifications, and day by day."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,8 +79,9 @@ def run_daily_cycle(
     """For each day not yet done, resize its uploads into `<destination>/<date>` and then empty that folder.
 
     Only a notification's first record counts, with its key as written. A day starts from an empty
-    folder and ends with one, so a run that has to catch up does `days_at_once` side by side. Each
-    such step adds to the table `days` in one commit, and a later run goes on from the last of those.
+    folder and ends with one, so a run that has to catch up does `days_at_once` busy days side by side.
+    Each such step adds to the table `days` in one commit, and a later run goes on from the last of those.
+    A day is done only once, so pass the last complete day as `through` while uploads are still coming in.
     `delete` is the caller's function for removing a file, as in any cleanup.
     """
     store = ResultStore(events.sparkSession, output)
@@ -89,17 +91,26 @@ def run_daily_cycle(
     pending = dated.where(F.col("sweep_date") >= resume_from) if resume_from else dated
     records = keys_as_written(parse_notifications(pending, first_only=True))
     records = materialize(records.select("sweep_date", "outcome", *IMAGE, *NEWEST_NOTIFICATION).distinct())
-    first, last = records.select(F.min("sweep_date"), F.max("sweep_date")).first()
-    first, last = resume_from or first, through or last
-    days = [first + timedelta(days=n) for n in range((last - first).days + 1)] if first and last else []
-    # A first run with nothing to do still commits, so that the table exists.
-    steps = [days[n : n + days_at_once] for n in range(0, len(days), days_at_once)] or ([] if "days" in store else [[]])
-    for step in steps:
-        with short_lived_tables(), store.commit(step[-1].isoformat() if step else None) as commit:
-            commit.append("days", _resize_and_sweep(commit, records, step, source, destination, delete, size))
+    busy_days = sorted(day for (day,) in records.select("sweep_date").distinct().collect())
+    steps = _steps(busy_days, resume_from, through, days_at_once)
+    if not steps and "days" not in store:
+        # A first run with nothing to do still commits, so that the tables exist.
+        steps = [[]]
+    for days in steps:
+        with short_lived_tables(), store.commit(days[-1].isoformat() if days else None) as commit:
+            commit.append("days", _resize_and_sweep(commit, records, days, source, destination, delete, size))
     return store
 
 
+def _steps(busy_days: list[date], first: date | None, last: date | None, days_at_once: int) -> list[list[date]]:
+    """All days from `first` to `last`, by default the first and last busy one, in stretches of so many busy days."""
+    first, last = first or min(busy_days, default=None), last or max(busy_days, default=None)
+    if first is None or last is None or last < first:
+        return []
+    cuts = [first, *(day for day in busy_days[days_at_once::days_at_once] if day <= last), last + timedelta(days=1)]
+    return [[start + timedelta(days=n) for n in range((end - start).days)] for start, end in pairwise(cuts)]
+
+
 def _resize_and_sweep(
     commit: Commit,
     records: DataFrame,
@@ -112,7 +123,7 @@ def _resize_and_sweep(
     folders = [day.isoformat() for day in days]
     for folder in ["", *folders]:
         files.make_folder(f"{destination}/{folder}")
-    records = records.where(F.col("sweep_date").isin(days))
+    records = records.where(F.col("sweep_date").between(days[0], days[-1])) if days else records.limit(0)
     requests = latest_per_key(
         records.where("outcome = 'ok'").drop("outcome"),
         ["sweep_date", *IMAGE],

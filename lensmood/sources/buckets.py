@@ -63,9 +63,13 @@ class BucketFolders:
         self.location = files.qualify(spark, location)
         self.catalog = catalog
 
+    def names(self) -> set[str]:
+        """The buckets that exist now."""
+        return {entry.name for entry in files.entries(self.location) if entry.is_folder}
+
     def buckets(self, names: Sequence[str] | None = None) -> DataFrame:
         """One `bucket_name` row for each of these buckets, or for all. A missing bucket is an error."""
-        present = {entry.name for entry in files.entries(self.location) if entry.is_folder}
+        present = self.names()
         wanted = present if names is None else set(names)
         if wanted - present:
             raise FileNotFoundError(f"No bucket {sorted(wanted - present)} in {self.location}")

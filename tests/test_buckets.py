@@ -97,6 +97,15 @@ def test_emptying_keeps_the_bucket_and_everything_outside_it(spark, root, tmp_pa
     assert store.read("deletions").count() == 7
 
 
+def test_a_folder_that_goes_with_its_last_file_counts_as_emptied(spark, root, tmp_path):
+    def like_an_object_store(location):
+        os.remove(location)
+        os.rmdir(os.path.dirname(location))
+
+    store = empty_buckets(BucketFolders(spark, root), tmp_path / "log", ["b"], delete=like_an_object_store)
+    assert tuples(store.read("status")) == [("b", 200, "Bucket emptied successfully.", 1, 3, 0)]
+
+
 def test_without_a_delete_function_nothing_is_deleted(spark, root, tmp_path):
     store = empty_buckets(BucketFolders(spark, root), tmp_path / "log")
     assert paths(store.read("plan")) == sorted(OBJECTS)

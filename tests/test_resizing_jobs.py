@@ -89,7 +89,7 @@ def test_the_daily_cycle_resumes_without_counting_a_day_twice(spark, table, tmp_
         os.remove(location)
 
     with pytest.raises(PythonException, match="stopped"):
-        run_daily_cycle(*inputs, tmp_path / "copies", tmp_path / "log", stop_on_the_last_day, days_at_once=2)
+        run_daily_cycle(*inputs, tmp_path / "copies", tmp_path / "log", stop_on_the_last_day, days_at_once=1)
     assert ResultStore(spark, tmp_path / "log").read("days").count() == 2
     assert list(files_under(tmp_path / "copies")) == ["2025-03-12/shared.jpg"]
     for _ in range(2):
@@ -100,3 +100,11 @@ def test_the_daily_cycle_resumes_without_counting_a_day_twice(spark, table, tmp_
         (date(2025, 3, 12), 1, 0, 1, 200, "Bucket emptied successfully."),
     ]
     assert not files_under(tmp_path / "copies")
+
+
+def test_years_without_uploads_take_one_step_and_later_days_wait(table, tmp_path):
+    events = [notification(n, record("shared.jpg"), minutes=days * DAY) for n, days in enumerate((-999, 0, 1))]
+    inputs = table("upload_events", events), ObjectTable(table("stored_objects", OBJECTS))
+    store = run_daily_cycle(*inputs, tmp_path / "copies", tmp_path / "log", os.remove, through=date(2025, 3, 10))
+    assert store.version == 1
+    assert tuples(store.read("days"), "count(DISTINCT sweep_date)", "sum(n_deleted)") == [(1000, 2)]

@@ -11,6 +11,7 @@ from lensmood.sources import files
 from lensmood.workspace import materialize_and_count
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 # By default Spark cuts files into splits of 4 to 128 MB.
 SMALLEST_SPLIT = 4 << 20
@@ -26,6 +27,11 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table that was just read."""
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal out a Parquet table that is too small, or has too few row groups, to keep half of the cores busy.
 
@@ -33,7 +39,7 @@ def spread(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if table._jdf.queryExecution().analyzed().stats().sizeInBytes() >= cores * LARGEST_SPLIT:
+    if stored_bytes(table) >= cores * LARGEST_SPLIT:
         return table
     splits = 0
     for uri in table.inputFiles():
@@ -46,12 +52,12 @@ def spread(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows as one side of a join: counted, and then broadcast if few, or else sort-merged.
+    """One side of a join: written and measured, and then broadcast if it has few rows and bytes, or else sort-merged.
 
     Spark splits a hot key in a sort-merge join as it runs, if the join has its partitions to itself: see `packed`.
     """
     rows, count = materialize_and_count(rows)
-    return rows.hint("broadcast" if count <= max_rows else "merge")
+    return rows.hint("broadcast" if count <= max_rows and stored_bytes(rows) <= MAX_BROADCAST_BYTES else "merge")
 
 
 def packed(*keys: Column | str) -> Column:

@@ -7,9 +7,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lensmood.operators.partitioning import SMALLEST_SPLIT, stored_bytes
+
 Data, Built = TypeVar("Data"), TypeVar("Built")
 
-SMALLEST_SPLIT = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -17,7 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet`. One that is too small to give every core a split is dealt out by its first column."""
     table = spark.read.parquet(f"{folder}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if table._jdf.queryExecution().analyzed().stats().sizeInBytes() < cores * SMALLEST_SPLIT:
+    if stored_bytes(table) < cores * SMALLEST_SPLIT:
         return table.repartition(cores, table[0])
     return table
 

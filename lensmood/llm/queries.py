@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmood.llm import mixing, packing, quality, search, secrets, sharding
-from lensmood.llm.columns import or_empty
+from lensmood.llm import jaccard, mixing, packing, quality, search, secrets, sharding, substrings, toxicity, urls
+from lensmood.llm.columns import or_empty, single_spaced
 from lensmood.llm.frames import read_table
 from lensmood.llm.tokens import tokenizer_path
 
@@ -12,6 +12,14 @@ SOURCE_WEIGHTS = (1, 2, 3)
 VOCABULARY = "byte_bpe_50k.json"
 N_SHARDS = 40
 RECORD_HEADER_BYTES = 16
+TOXIC_FROM = 0.3
+URL_RULES = [
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -20,11 +28,32 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages of 35 words, with a digest of the words that stay."""
+    cleaned = substrings.remove_repeats(read_table(spark, corpus_dir, "documents").select("doc_id", "text"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+
+
+def toxic_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A quarter of the labels is held out, by a checksum of the id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, corpus_dir, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages")
+
+
 def host_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's quality measures and whether it stays, with its source as its host."""
     return quality.judge_documents(read_table(spark, corpus_dir, "documents"), host="source")
 
 
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by how much junk the pages of its path template hold."""
+    return urls.judge_urls(urls.label_by_content(read_table(spark, corpus_dir, "pages")), URL_RULES)
+
+
 def nearest_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest quantised inner product."""
     vectors = search.quantised(read_table(spark, corpus_dir, "embeddings"))
@@ -47,6 +76,11 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their four-word shingles are at least 85% alike."""
+    return jaccard.similar_groups(read_table(spark, corpus_dir, "documents"), width=4, threshold=0.85)
+
+
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts by kind and a digest of those of a known form."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.llm.columns import let, or_empty, running
+from lensmood.llm.frames import Carried
 from lensmood.llm.randomness import fit_cutoffs, looks_random
 
 
@@ -46,18 +47,20 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     return docs.withColumn("secrets", _spans(or_empty("text"), _cutoffs(docs, false_discovery_rate), F.length))
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", false_discovery_rate: float = 0.05) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, placeholder: str = "[REDACTED]", length_column: str | None = None, false_discovery_rate: float = 0.05
+) -> DataFrame:
     """`docs` with one `placeholder` in `text` for each stretch that `find_secrets` covers.
 
-    Every other column, and every text without secrets, null included, stays as it is.
+    Where a text changes, `length_column` gets its new length. Every other value, null included, stays as it is.
     """
+    carried = Carried(docs.columns, replaced=[])
     spans = _spans(or_empty("text"), _cutoffs(docs, false_discovery_rate), F.octet_length)
-
-    def redacted(found: Column) -> Column:
-        replaced = let(F.col("text").cast("binary"), lambda data: _replace(data, found, placeholder))
-        return F.when(F.size(found) > 0, replaced).otherwise(F.col("text"))
-
-    return docs.withColumn("text", let(spans, redacted))
+    scanned = docs.select(*carried.hidden, F.col("text").cast("binary").alias("data"), spans.alias("spans"))
+    redacted = scanned.withColumn("new", F.when(F.size("spans") > 0, _replace(F.col("data"), F.col("spans"), placeholder)))
+    changes = {"text": F.col("new"), length_column: F.length("new")}
+    columns = zip(docs.columns, carried.restored)
+    return redacted.select([F.coalesce(changes[name], old).alias(name) if name in changes else old for name, old in columns])
 
 
 def _cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str, float]:

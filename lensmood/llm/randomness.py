@@ -5,6 +5,7 @@ paths and words. Short tokens give the tests little to work with, so the cutoff
 encoding and length apart, from all distinct tokens of the corpus.
 """
 
+import re
 from collections import defaultdict
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -35,7 +36,7 @@ LENGTH_BANDS_PER_DOUBLING = 2
 
 def battery(token: Column) -> Column:
     """A token's `stratum`, which names its encoding and length band, and its `p_value`. Null if it has no encoding."""
-    fitting = [F.when(token.rlike(f"^[{''.join(classes)}]+$"), _facts(name)) for name, classes in ENCODINGS.items()]
+    fitting = [F.when(token.rlike(f"^[{re.escape(''.join(ENCODINGS[name]))}]+$"), _facts(name)) for name in ENCODINGS]
     band = F.floor(LENGTH_BANDS_PER_DOUBLING * F.log2(F.length(token)))
 
     def tested(encoding: Column) -> Column:

@@ -6,6 +6,7 @@ both sides may be of any size.
 """
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int | No
         lambda tile, block, shard: _search_tile(block, shard, tile[1].as_py(), k),
         "query_id long, branch long, hits array<struct<loss: long, vec_id: long>>",
     )
-    n_branches = n_shards
-    while n_branches > 1:
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
+    n_levels = next(levels for levels in count(1) if fan_in**levels >= n_shards)
+    for _ in range(n_levels):
         lists = lists.groupBy("query_id", F.floor(F.col("branch") / fan_in).alias("branch")).agg(merged.alias("hits"))
-        n_branches = math.ceil(n_branches / fan_in)
     ranked = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")
 

@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmood.operators.partitioning import SMALLEST_SPLIT, stored_bytes
+from lensmood.operators.partitioning import SMALLEST_SPLIT, packed, stored_bytes
 
 Data, Built = TypeVar("Data"), TypeVar("Built")
 
@@ -37,6 +37,12 @@ class Carried:
         self.restored = [F.col(alias).alias(name) for name, alias in zip(kept, self.names)]
 
 
+def grouped(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """Aggregate by keys that are about to be joined on, in such a way that Spark can still split a hot one there."""
+    summary = rows.groupBy(packed(*keys)).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return summary.select("key.*", *aggregates)
+
+
 def once_per_worker(spark: SparkSession, data: Data, build: Callable[[Data], Built]) -> Callable[[], Built]:
     """Broadcast plain `data` of bounded size. The result gives `build(data)`, which a worker keeps between tasks."""
     shared = spark.sparkContext.broadcast({"data": data})

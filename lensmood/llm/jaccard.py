@@ -23,10 +23,10 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from lensmood.llm.batches import Words, chunks
 from lensmood.llm.columns import fingerprint
-from lensmood.llm.frames import Carried, prompt_shuffle_cleanup
+from lensmood.llm.frames import Carried, grouped, prompt_shuffle_cleanup
 from lensmood.llm.prefixes import signatures
 from lensmood.operators.graphs import connected_components
-from lensmood.operators.partitioning import broadcast_if_few, packed
+from lensmood.operators.partitioning import broadcast_if_few
 from lensmood.workspace import materialize, materialize_and_count
 
 CLASS_LIMITS = (32, 1024)
@@ -85,7 +85,7 @@ def _grouped_texts(docs: DataFrame, width: int, threshold: float, class_limits:
         components = _components(sets, exact, class_limits)
     members = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     keeper = F.struct(F.isnull("first_id").alias("unnamed"), F.col("first_id").alias("doc_id"), "fingerprint")
-    groups = _grouped(members, "component", keeper=F.min(keeper), n_members=F.sum("n_rows"))
+    groups = grouped(members, "component", keeper=F.min(keeper), n_members=F.sum("n_rows"))
     return members.join(groups, "component").select("fingerprint", "size", "keeper", "n_members")
 
 
@@ -114,7 +114,7 @@ def _screened(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 def _shared_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set cut down to the `shingles` that another set holds too, ordered by their `frequencies`."""
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = held.join(_grouped(held, "shingle", frequency=F.count("*")).where("frequency > 1"), "shingle")
+    shared = held.join(grouped(held, "shingle", frequency=F.count("*")).where("frequency > 1"), "shingle")
     ordered = shared.groupBy("node", "size").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"),
         (F.sum(F.log("frequency")) / F.col("size")).alias("centrality"),
@@ -150,7 +150,7 @@ def _components(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int
 def _with_pivots(entries: DataFrame) -> DataFrame:
     """Pair entries with the most central `other` one of their signature, which is then done with that signature."""
     pivot = F.max(F.struct("centrality", "node", "size", "reach", "component"))
-    buckets = _grouped(entries, "signature", other=pivot, least_size=F.min("size"), most_reach=F.max("reach"))
+    buckets = grouped(entries, "signature", other=pivot, least_size=F.min("size"), most_reach=F.max("reach"))
     paired = entries.join(buckets, "signature").where("node <> other.node AND reach >= least_size AND size <= most_reach")
     return paired.select("signature", "node", "size", "reach", "centrality", "component", "other")
 
@@ -159,7 +159,7 @@ def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
     """The entries of signatures that span several components. Those outside the largest one are outsiders."""
     entries = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shares = entries.groupBy("signature", "component").count()
-    buckets = _grouped(shares, "signature", largest=F.max(F.struct("count", "component")), n_entries=F.sum("count"))
+    buckets = grouped(shares, "signature", largest=F.max(F.struct("count", "component")), n_entries=F.sum("count"))
     divided = entries.join(buckets.where("largest.count < n_entries"), "signature")
     return materialize(divided.withColumn("is_outsider", F.expr("component <> largest.component")).drop("largest"))
 
@@ -222,11 +222,5 @@ def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -
     return sets.mapInArrow(sign, "node long, size long, centrality double, signature long, reach long")
 
 
-def _grouped(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Aggregate by a key that is about to be joined on, in such a way that Spark can still split it there."""
-    grouped = rows.groupBy(packed(key)).agg(*[value.alias(name) for name, value in aggregates.items()])
-    return grouped.select(f"key.{key}", *aggregates)
-
-
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
     return share.denominator * part >= share.numerator * whole

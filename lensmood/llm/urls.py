@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.llm.columns import or_empty
+from lensmood.llm.frames import grouped
 from lensmood.llm.quality import BASE_RULES, breaks_any, text_measures
-from lensmood.operators.partitioning import broadcast_if_few, packed
+from lensmood.operators.partitioning import broadcast_if_few
 from lensmood.workspace import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -25,7 +26,8 @@ NOT_CONTENT = (
     r"(?is)<(script|style|title|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!][^>]*+(?:>|\z)"
 )
 
-MIN_DEVIATIONS = 3.0
+# The likelihood-ratio statistic at which a branch stands out. It is raised for the number of siblings tested.
+MIN_EVIDENCE = 9.0
 PURITY_BANDS = 4
 MIN_UNLABELLED_PAGES = 10
 COUNTS = ["n_pages", "n_labelled", "n_bad"]
@@ -121,9 +123,10 @@ def _descend(shapes: DataFrame, level: int, purity: Column) -> DataFrame:
     parent = ["host", "template"]
     shapes = shapes.withColumn("segment", F.get("shape", level))
     branches = materialize(_summed(shapes.where("segment IS NOT NULL"), *parent, "segment"))
-    rates = _summed(branches, *parent).select(*parent, F.try_divide("n_bad", "n_labelled").alias("rate"))
-    n, rate = F.col("n_labelled"), F.col("rate")
-    stands_out = F.abs(F.col("n_bad") - n * rate) - 0.5 > MIN_DEVIATIONS * F.sqrt(n * rate * (1 - rate))
+    rates = grouped(branches, *parent, rate=F.try_divide(F.sum("n_bad"), F.sum("n_labelled")), n_branches=F.count("*"))
+    n, n_bad, rate = F.col("n_labelled"), F.col("n_bad"), F.col("rate")
+    evidence = _deviance(n_bad, n * rate) + _deviance(n - n_bad, n * (1 - rate))
+    stands_out = evidence > MIN_EVIDENCE + 2 * F.log("n_branches")
     kind = (
         F.when((n == 0) & (F.col("n_pages") >= MIN_UNLABELLED_PAGES), F.concat(F.lit("/"), "segment"))
         .when(stands_out, F.least(F.floor(purity * PURITY_BANDS), F.lit(PURITY_BANDS - 1)).cast("string"))
@@ -131,12 +134,15 @@ def _descend(shapes: DataFrame, level: int, purity: Column) -> DataFrame:
     )
     sorted_out = materialize(branches.join(rates, parent).select(*parent, "segment", kind.alias("kind")))
     first, last = F.min("segment"), F.max("segment")
-    name = F.when(first == last, first).when(F.col("key.kind") == "*", "*").otherwise(F.format_string("{%s..%s}", first, last))
-    names = sorted_out.select(packed(*parent, "kind"), "segment").groupBy("key").agg(name.alias("name"))
-    merged = sorted_out.join(names.select("key.*", "name"), [*parent, "kind"])
-    extended = shapes.join(merged, [*parent, "segment"], "left")
+    several = F.when(F.max("kind") == "*", "*").otherwise(F.format_string("{%s..%s}", first, last))
+    names = grouped(sorted_out, *parent, "kind", name=F.when(first == last, first).otherwise(several))
+    extended = shapes.join(sorted_out.join(names, [*parent, "kind"]), [*parent, "segment"], "left")
     return extended.select("host", "shape", *COUNTS, F.concat_ws("/", "template", "name").alias("template"))
 
 
+def _deviance(observed: Column, expected: Column) -> Column:
+    return F.when(observed > 0, 2 * observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
+
+
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(packed(*keys)).agg(*[F.sum(name).alias(name) for name in COUNTS]).select("key.*", *COUNTS)
+    return grouped(rows, *keys, **{name: F.sum(name) for name in COUNTS})

@@ -9,6 +9,7 @@ of equally good ones to expect. A logistic curve turns that evidence into a prob
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import LongType, StructType
 
 from lensmood.llm.batches import Words, chunks
-from lensmood.llm.columns import total
+from lensmood.llm.columns import running, total
 from lensmood.llm.frames import once_per_worker
 from lensmood.llm.segments import maximal_segments
 from lensmood.workspace import materialize
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 6)
 MAX_TERM_BYTES = 64
 PRIOR_DOCUMENTS = 1.0
-# A term is used if the likelihood-ratio statistic of its counts reaches this, which chance does once in 2,000.
-MIN_EVIDENCE = 12.0
-DRIFT = 0.25
+# A term is used if the likelihood-ratio statistic of its counts reaches this, which chance does once in 15,000.
+MIN_EVIDENCE = 16.0
+DRIFT = 1.0
 MAX_E_VALUE = 0.05
 N_FOLDS = 4
 COPY_SHINGLE_WORDS = 5
@@ -190,10 +191,13 @@ def _scanned(rows: DataFrame, log_odds_by_fold: list[dict[str, float]]) -> DataF
 
 
 def _features(law: ChanceLaw) -> list[Column]:
-    """A constant and, if there is a segment: 1, the best surprise, the sum of the significant ones, and the length."""
-    surprises = F.transform("segments.score", lambda score: law.surprise(score))
-    significant = F.filter(surprises, lambda surprise: F.exp(-surprise) <= MAX_E_VALUE)
-    evidence = [F.lit(1.0), F.array_max(surprises), F.log1p(total(significant)), F.log("n_words")]
+    """A constant and, if there is a segment: 1, the best surprise, the sum statistic, and the length.
+
+    The sum statistic is the joint surprise of the r best segments, in any of their r! orders, for the best r.
+    """
+    surprises = F.sort_array(F.transform("segments.score", lambda score: law.surprise(score)), asc=False)
+    joint = running(F.transform(surprises, lambda surprise, i: surprise + F.log(i + 1)), add)
+    evidence = [F.lit(1.0), surprises[0], F.log1p(F.greatest(F.array_max(joint), F.lit(0.0))), F.log("n_words")]
     return [F.lit(1.0), *[F.when(F.size("segments") > 0, value).otherwise(0.0) for value in evidence]]
 
 

@@ -22,9 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lensmood.llm.batches import chunks
 from lensmood.llm.columns import or_empty
 from lensmood.llm.frames import once_per_worker
-from lensmood.llm.tokens import TOKEN_ID, TextEncoder
+from lensmood.llm.tokens import ID_BYTES, TextEncoder, packed_ids
 
-ID_BYTES = TOKEN_ID.itemsize
 OPEN_WINDOWS_PER_LEVEL = 4
 MAX_OPEN_TOKENS = 16 << 20
 TOKENS_PER_BATCH = 1 << 20
@@ -70,7 +69,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive.")
     encoder = once_per_worker(docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8"), TextEncoder)
-    ending = np.array([end_id], TOKEN_ID).tobytes()
+    ending = packed_ids([end_id])
 
     def documents(batches: Iterable[pa.RecordBatch], row_ids: Iterator[int]) -> Iterator[Piece]:
         for chunk in chunks(batches):

@@ -1,8 +1,10 @@
-"""Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
+"""Token ids of whole texts, with each common word sent through the tokenizer only once."""
 
 import json
 import os
+import struct
 from pathlib import Path
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,17 @@ from tokenizers import Tokenizer
 
 from lensmood.llm.batches import as_bytes, cut_bytes, flat_bytes
 
-TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 96 << 20
-BYTES_PER_ENTRY = 130
+ID_BYTES = 4
+MAX_REMEMBERED_BYTES = 128 << 20
+BYTES_PER_ENTRY = 120
 WORDS_PER_CALL = 4096
 
-# The bytes that come second to last in the UTF-8 form of white space beyond ASCII.
-WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+BREAKS = " \n,.!?;:"
+# In UTF-8: the first byte of the accented Latin-1 letters, the second bytes of the two signs among them,
+# and the bytes that come second to last in white space beyond ASCII.
+ACCENTED = 0xC3
+ARITHMETIC_SIGNS = b"\x97\xb7"
+WIDE_SPACES = b"\x80\x81\x9a\xa0\xc2"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -24,11 +30,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
-    """Gives the ids of the tokenizer in a JSON `definition`, with no special tokens added, no truncation and no padding.
+    """Gives the ids of the tokenizer in a JSON `definition`, without added special tokens, truncation or padding.
 
-    Byte-level BPE never joins a space to a visible character before it. So a text can be cut at such places
-    and the parts looked up. Any other kind of tokenizer is given whole texts.
+    Byte-level BPE never joins a word to the punctuation or white space after it. So a text can be cut at such
+    places and the parts looked up. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -37,50 +48,65 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _splits_at_breaks(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> np.ndarray:
-        """For each text, which must not be null, its ids as little-endian 32-bit numbers in one `bytes` object."""
+        """The `packed_ids` of each text, none of which may be null."""
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets) if self._by_word else offsets
         parts = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._look_up(as_bytes(parts.dictionary)).take(parts.indices))
+        ids, id_offsets = flat_bytes(self._look_up(as_bytes(parts.dictionary).tolist()).take(parts.indices))
         return as_bytes(cut_bytes(ids, id_offsets[np.searchsorted(cuts, offsets)]))
 
-    def _look_up(self, parts: np.ndarray) -> pa.Array:
+    def _look_up(self, parts: list[bytes]) -> pa.Array:
+        # The newest entries go first: the common words were among the earliest to be seen.
         if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+            while self._known_bytes > 0.8 * MAX_REMEMBERED_BYTES:
+                self._known_bytes -= sum(map(len, self._known.popitem())) + BYTES_PER_ENTRY
         found = list(map(self._known.get, parts))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), WORDS_PER_CALL):
             some = missing[start : start + WORDS_PER_CALL]
             encodings = self._tokenizer.encode_batch_fast([parts[i].decode() for i in some], add_special_tokens=False)
             for i, encoding in zip(some, encodings):
-                found[i] = self._known[parts[i]] = np.array(encoding.ids, TOKEN_ID).tobytes()
+                found[i] = self._known[parts[i]] = packed_ids(encoding.ids)
                 self._known_bytes += len(parts[i]) + len(found[i]) + BYTES_PER_ENTRY
         return pa.array(found, pa.large_binary())
 
 
-def _splits_before_spaces(settings: dict) -> bool:
+def _splits_at_breaks(settings: dict) -> bool:
+    def may_span_a_cut(added: dict) -> bool:
+        return bool(set(added["content"]) & set(BREAKS)) or added["lstrip"] or added["rstrip"]
+
     splitter = settings.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
-        and not any(" " in added["content"] or added["rstrip"] for added in settings.get("added_tokens", []))
+        and not any(map(may_span_a_cut, settings.get("added_tokens", [])))
     )
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and the place of every space that surely follows a visible character."""
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    before = data[spaces - 1]
+    """The edges of the texts, and places where the tokenizer surely splits whatever lies further off.
+
+    Those are before white space that follows a visible character, before punctuation that follows a letter
+    or digit, and between a lone line break and a letter or digit.
+    """
+    breaks = np.flatnonzero(_among(data[2:-1], BREAKS.encode())) + 2
+    before, earlier = data[breaks - 1], data[breaks - 2]
+    alphanumeric = (ascii_letters + digits).encode()
+    after_visible = (before > ord(" ")) & ((before < 0x80) | ~_among(earlier, WIDE_SPACES))
+    after_word = _among(before, alphanumeric) | (earlier == ACCENTED) & ~_among(before, ARITHMETIC_SIGNS)
+    breaks = breaks[np.where(data[breaks] <= ord(" "), after_visible, after_word)]
+    lines = breaks[data[breaks] == ord("\n")] + 1
     cut = np.zeros(len(data) + 1, bool)
-    cut[spaces[before > ord(" ")]] = True
-    after_wide = spaces[before >= 0x80]
-    cut[after_wide[np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)]] = False
-    cut[offsets] = True
+    cut[offsets] = cut[breaks] = cut[lines[_among(data[lines], alphanumeric + bytes([ACCENTED]))]] = True
     return np.flatnonzero(cut)
+
+
+def _among(data: np.ndarray, values: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(values)).take(data)

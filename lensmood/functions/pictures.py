@@ -26,6 +26,7 @@ _RETURN_TYPES = {
     "RgbPixels": "binary",
     "ColourGrid": "struct<width: int, height: int, has_alpha: boolean, colours: array<double>>",
     "Crops": "array<binary>",
+    "PixelDigest": "binary",
 }
 _JAR_SETTING = "lensmood.pictures.jar"
 _jars: dict[str, str] = {}
@@ -70,6 +71,16 @@ def crops(content: str, boxes: Column) -> Column:
     return _call("Crops", content, LABELLED_FORMATS, boxes)
 
 
+def as_png(content: str) -> Column:
+    """A PNG with the same size, pixels and transparency."""
+    return _call("Crops", content, RESIZED_FORMATS, F.expr("array(struct(0D, 0D, 1D, 1D))"))[0]
+
+
+def pixel_sha256(content: str) -> Column:
+    """The hex SHA-256 of the red, green, blue and alpha bytes, row by row, with fully transparent pixels as zeros."""
+    return F.lower(F.hex(_call("PixelDigest", content, RESIZED_FORMATS, F.lit("SHA-256"))))
+
+
 def _size(width: int, height: int) -> Column:
     if width < 1 or height < 1:
         raise ValueError(f"A picture cannot be {width} x {height} pixels.")

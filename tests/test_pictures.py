@@ -131,6 +131,49 @@ def test_a_header_that_claims_too_many_pixels_is_screened_but_not_decoded(object
     assert tuples(images.resize_images(huge), "error") == [("undecodable",)]
 
 
+def test_a_picture_of_108_million_pixels_is_resized_measured_and_cropped_in_bands(objects):
+    rows = (np.arange(9000) // 36).astype(np.uint8)
+    large = objects({"large": png(np.broadcast_to(rows[:, None, None], (9000, 12_000, 1)))})
+    across_bands = F.expr("array(struct(0D, 0.125D, 0.0001D, 0.25D))")
+    results = [pictures.resized("content_bytes", 2, 250), pictures.colour_grid("content_bytes", 1)]
+    resized, grid, (crop,) = by_key(large, F.struct(*results, pictures.crops("content_bytes", across_bands)))["large"]
+    assert read_png(resized)[:, 0, 0].tolist() == list(range(250))
+    assert grid["colours"] == pytest.approx([124.5] * 3)
+    assert np.array_equal(read_png(crop)[:, 0, 0], rows[1125:2250])
+
+
+@pytest.mark.parametrize("image_format", ["JPEG", "GIF", "BMP"])
+def test_bands_join_up_in_every_format(spark, objects, image_format):
+    rows = np.repeat(np.arange(20, 240, 40, dtype=np.uint8), 1000)
+    source = converted(spark, png(np.broadcast_to(rows[:, None, None], (6000, 5000, 1))), image_format)
+    grid = by_key(objects({"large": source}), pictures.colour_grid("content_bytes", 6, (image_format,)))["large"]
+    assert grid["colours"][::18] == pytest.approx(rows[::1000], abs=1)
+
+
+def test_a_bmp_keeps_its_transparency(objects):
+    header = struct.pack("<IiiHHI20x4I52x", 108, 2, 2, 1, 32, 3, 0xFF0000, 0xFF00, 0xFF, 0xFF000000)
+    pixels = bytes([30, 30, 30, 255] * 2 + [90, 90, 90, 128] * 2)
+    source = objects({"faint": b"BM" + struct.pack("<I4xI", 138, 122) + header + pixels})
+    resized = images.resize_images(source, (2, 2))
+    assert tuples(images.describe_pictures(resized), "image_format", "has_alpha", "top_left") == [("BMP", True, 90)]
+    digest = pictures.pixel_sha256("content_bytes")
+    assert by_key(resized, digest) == by_key(source, digest)
+
+
+def test_a_gifs_frame_keeps_its_place_on_the_screen(spark, objects):
+    gif = bytearray(converted(spark, plain_png((90, 90, 90), 20, 20), "GIF"))
+    struct.pack_into("<HH", gif, 6, 40, 40)
+    struct.pack_into("<H", gif, gif.index(b",\0\0\0\0\x14\0\x14\0") + 1, 20)
+    row = images.describe_pictures(images.resize_images(objects({"corner": bytes(gif)}))).first()
+    assert row["has_alpha"] and row[-4:] == pytest.approx((0, 90, 0, 0), abs=6)
+
+
+def test_half_a_jpeg_with_an_end_marker_does_not_decode(spark, objects):
+    whole = converted(spark, PNGS["same size"], "JPEG")
+    half = objects({"half": whole[: len(whole) // 2] + b"\xff\xd9"})
+    assert tuples(images.resize_images(half), "error") == [("undecodable",)]
+
+
 def test_a_size_needs_the_whole_header_and_nothing_more(objects, one_of_each):
     header_ends = {"PNG": 33, "GIF": 13, "BMP": 54, "JPEG": one_of_each["JPEG"].index(b"\xff\xc0") + 19}
     cut = {(name, lack): one_of_each[name][: end - lack] for name, end in header_ends.items() for lack in (0, 1)}

@@ -1,9 +1,12 @@
 """Strict parsing of JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flawed')"
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
 
 
 def once(value: Column) -> Column:
@@ -19,10 +22,15 @@ def parse_object(text: str, fields: str) -> Column:
     """The declared `fields` of a JSON object; null unless the text is one well-formed object.
 
     A field of the wrong type is null and does not spoil the rest. `from_json` alone flags that
-    just as it flags broken syntax, and ignores trailing text, so the text is parsed inside an
-    envelope whose last field shows that the parser got through. Like `once`, this is a whole column.
+    just as it flags broken syntax, and ignores trailing text. So the text is parsed as the first of
+    two elements, the second being a seal that no text can guess. Like `once`, this is a whole column.
     """
-    envelope = f"""concat('{{"body":', {text}, ',"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'body struct<{fields}>, closed boolean, flawed string', {_STRICT})"
-    is_whole = "doc.closed AND (doc.flawed IS NULL OR json_object_keys(doc.flawed) IS NOT NULL)"
-    return F.expr(f"explode(transform(array({parsed}), doc -> if({is_whole}, doc.body, NULL)))")
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, flawed string"
+
+    def body(parsed: Column) -> Column:
+        is_sealed = (F.size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1)[_SEAL]
+        is_sound = parsed["flawed"].isNull() | F.json_object_keys(parsed["flawed"]).isNotNull()
+        return F.when(is_sealed & is_sound, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
+
+    return F.explode(F.transform(F.expr(f"array(from_json({envelope}, '{schema}', {_STRICT}))"), body))

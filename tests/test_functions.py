@@ -47,6 +47,7 @@ def test_only_one_well_formed_object_parses(evaluate):
     # Broken JSON, made up for the test.
     rejected = [None, "", "null", "1", '[{"n": 1}]', '{"n": 1', '{"n": 1} x', '{"n": 1}}', "{'n': 1}", '{"n": NaN}']
     rejected += ['{"n": 1}{"n": 2}', '{"n": 1,}', '{"n": 1, "m": tru}']
+    rejected += ['{"n": 1},"x":1', '{"n": 1},"closed":true} garbage', '{"n": 1},{"n": 2}', '{"n": 1}],"x":[1']
     accepted = {' {\n"n" : 1 } ': {"n": 1}, "{}": {"n": None}, '{"n": "one"}': {"n": None}}
     parsed = evaluate(lambda _: parse_object("value", "n: double"), [*rejected, *accepted])
     assert parsed == [None] * len(rejected) + list(accepted.values())

@@ -2,14 +2,15 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lensmood.models.features import term_hasher
+
 
 def fit_albums(sets: DataFrame, albums: int = 16, seed: int = 0) -> PipelineModel:
     """A model that adds `cluster_id` to rows with an array of `labels`. It needs at least one row."""
-    vectors = CountVectorizer(inputCol="labels", outputCol="features", binary=True)
+    vectors = term_hasher(sets, "labels", binary=True)
     clusters = KMeans(k=albums, maxIter=12, seed=seed, predictionCol="cluster_id")
     return Pipeline(stages=[vectors, clusters]).fit(sets)
 

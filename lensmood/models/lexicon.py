@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lensmood.functions.documents import once
 from lensmood.functions.sentiment import lexicon_scores, round_score, top_class, top_score
 from lensmood.functions.text import is_scorable, words
+from lensmood.workspace import materialize
 
 DEFAULT_LANGUAGE = "en"
 MAX_INLINE_ENTRIES = 20_000
@@ -59,14 +60,18 @@ class LexiconScorer:
         return texts.withColumn("_words", once(words("tweet"))).withColumn("hits", once(counts))
 
     def _count_by_join(self, texts: DataFrame) -> DataFrame:
+        """Counts once for each distinct text and language, so ids may repeat."""
         counts = [F.count_if(F.col("polarity") == polarity).alias(polarity) for polarity in POLARITIES]
+        keyed = texts.withColumn("_text", F.struct(self.language.alias("lang"), F.sha2("tweet", 256).alias("digest")))
         hits = (
-            texts.select("tweet_id", self.language.alias("lang"), F.explode(words("tweet")).alias("word"))
+            keyed.select("_text", "tweet")
+            .distinct()
+            .select("_text", "_text.lang", F.explode(words("tweet")).alias("word"))
             .join(self.entries.distinct(), ["lang", "word"])
-            .groupBy("tweet_id")
+            .groupBy("_text")
             .agg(F.struct(*counts).alias("hits"))
         )
-        return texts.join(hits, "tweet_id", "left")
+        return keyed.join(materialize(hits), "_text", "left")
 
 
 def score_by_declared_language(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -1,17 +1,17 @@
 """Topics of a set of texts, by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions.text import content_words
+from lensmood.models.features import commonest_terms, term_hasher
 from lensmood.operators.partitioning import task_count
 from lensmood.workspace import materialize_and_count
 
 STOP_WORD_LANGUAGES = ("english", "spanish", "german")
-SMALLEST_MINI_BATCH = 5_000
 
 
 def discover_topics(
@@ -19,6 +19,7 @@ def discover_topics(
 ) -> tuple[DataFrame, DataFrame]:
     """Each topic's `top_words`, and each text's `topic_mix` with its strongest `topic_id`.
 
+    Every one of the `updates` learns from all texts.
     A text that holds nothing but stop words has an even mix and no strongest topic.
     """
     spark = texts.sparkSession
@@ -32,20 +33,20 @@ def discover_topics(
         no_topics = spark.createDataFrame([], "topic_id int, top_words array<string>")
         return no_topics, tokenized.select("tweet_id", F.expr("int(NULL) AS topic_id"), even_mix.alias("topic_mix"))
 
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(tokenized)
-    counted = vectorizer.transform(tokenized)
-    # Each update learns from a mini-batch. Together they come to at least one pass over the texts.
-    share = min(1.0, max(1 / updates, SMALLEST_MINI_BATCH / n_with_words))
-    model = LDA(k=topics, maxIter=updates, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(counted)
-
-    vocabulary = vectorizer.vocabulary
-    described = [
-        (row["topic"], [vocabulary[term] for term in row["termIndices"]])
-        for row in model.describeTopics(words_per_topic).collect()
-    ]
+    hasher = term_hasher(tokenized, "words")
+    counted = hasher.transform(tokenized)
+    model = LDA(k=topics, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(counted)
+
+    described = (
+        model.describeTopics(words_per_topic)
+        .selectExpr("topic AS topic_id", "posexplode(termIndices) AS (place, feature)")
+        .join(commonest_terms(tokenized, hasher), "feature")
+        .groupBy("topic_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, term))).term AS top_words"))
+    )
     strongest = F.array_max("mix")
     mixes = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return spark.createDataFrame(described, "topic_id int, top_words array<string>"), mixes.select(
+    return described, mixes.select(
         "tweet_id",
         F.when(strongest > 0, F.array_position("mix", strongest) - 1).cast("int").alias("topic_id"),
         F.when(strongest > 0, F.col("mix")).otherwise(even_mix).alias("topic_mix"),

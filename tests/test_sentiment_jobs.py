@@ -45,6 +45,13 @@ def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, awkward_dir,
     assert tuples(inline, "tweet_id", "scores") == tuples(joined, "tweet_id", "scores")
 
 
+@pytest.mark.parametrize("max_inline_entries", [100, 1])
+def test_a_repeated_id_does_not_add_up_its_texts(table, max_inline_entries):
+    scorer = LexiconScorer(table("sentiment_lexicon", LEXICON), "en", max_inline_entries)
+    scored = scorer(table("tweets", [tweet(1, "good"), tweet(1, "good"), tweet(1, "bad")]))
+    assert tuples(scored, "tweet", "scores.positive") == [("bad", 0), ("good", 2 / 3), ("good", 2 / 3)]
+
+
 def test_invalid_responses_and_unscored_tweets_are_reported(table, tmp_path):
     tweets = table("tweets", [tweet(1), tweet(2)])
     percent = sentiment_response("MIXED", (50, 0, 0, 50))

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lensmood.jobs import training
+from lensmood.models.albums import fit_albums
 from lensmood.models.colours import ColourLabeller
 from lensmood.models.naive_bayes import NaiveBayesScorer
 from lensmood.models.topics import discover_topics
@@ -113,6 +115,15 @@ def test_topics_separate_two_planted_subjects(table):
         assert words.get(topic) == (None if tweet_id < 0 else set(subjects[tweet_id % 2]))
 
 
+def test_with_300_000_distinct_terms_every_text_has_a_topic_and_every_label_a_feature(spark):
+    word = "'qq' || translate(string(100 * id + n), '0123456789', 'abcdefghij')"
+    rows = spark.range(3000).selectExpr("id AS tweet_id", f"transform(sequence(0, 99), n -> {word}) AS labels")
+    _, mixes = discover_topics(rows.selectExpr("tweet_id", "array_join(labels, ' ') AS tweet"), topics=2, updates=1)
+    assert tuples(mixes, "count(topic_id)") == [(3000,)]
+    singles = fit_albums(rows, albums=2).stages[0].transform(rows.selectExpr("explode(labels)").selectExpr("array(col) labels"))
+    assert singles.where(F.size(F.unwrap_udt("features")["indices"]) == 1).count() == 300_000
+
+
 def test_every_complaint_gets_a_mix_of_topics(spark, awkward_dir):
     complaints = "posts NATURAL JOIN tweet_classes WHERE sentiment = 'NEGATIVE' AND tweet IS NOT NULL"
     expected = sql_rows(awkward_dir, f"SELECT tweet_id FROM {complaints}")

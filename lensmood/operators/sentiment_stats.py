@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lensmood.functions.sentiment import SCORES, class_counts
 from lensmood.functions.text import hashtags
-from lensmood.functions.times import time_slice, week_start
+from lensmood.functions.times import week_start
 from lensmood.operators.graphs import find_roots
-from lensmood.operators.timeline import SLICE, every_date
+from lensmood.operators.timeline import SLICE, every_date, with_slices
 from lensmood.workspace import materialize
 
 # Sketches of 2^14 registers: about 8 kB each, with a standard error of 0.8%.
@@ -69,9 +69,10 @@ def author_profiles(tweets: DataFrame, slice_width: timedelta = SLICE) -> DataFr
     """
     within = Window.partitionBy("author_id", "slice").orderBy("posted_at", "tweet_id")
     negative, place = F.col("sentiment") == "NEGATIVE", F.col("place")
+    authored = tweets.where("author_id IS NOT NULL").select("author_id", "posted_at", "tweet_id", "sentiment")
     slices = (
-        tweets.where("author_id IS NOT NULL")
-        .withColumn("slice", time_slice(F.col("posted_at"), slice_width))
+        with_slices(authored, ["author_id"], F.col("posted_at"), slice_width)
+        .withColumnRenamed("_slice", "slice")
         .withColumns({"place": F.row_number().over(within), "before": F.lag("sentiment").over(within)})
         .withColumn("run", place - F.zeroifnull(F.max(F.when(~negative, place)).over(within)))
         .groupBy("author_id", "slice")

@@ -2,19 +2,41 @@
 
 One camera or one author can own a third of all rows, so nothing here orders a key's rows in one
 task. Rows are ordered within short slices of time, and what carries over from slice to slice is
-worked out on one summary row per slice. The number of those depends on the calendar, not the data.
+worked out on one summary row per slice. A slice that a burst overfills is cut into shorter ones.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lensmood.functions.times import interval, time_slice
-from lensmood.workspace import materialize
+from lensmood.functions.times import interval, seconds_between, time_literal, time_slice
+from lensmood.workspace import materialize, materialize_and_count
 
 SLICE = timedelta(minutes=10)
+ROWS_PER_SLICE = 1_000_000
+
+
+def with_slices(rows: DataFrame, keys: Sequence[str], moment: Column, width: timedelta) -> DataFrame:
+    """Materialize `rows` with `_slice`: the microsecond at which the row's slice of its key's time begins.
+
+    Slices are `width` long, or as much shorter as it takes to hold `ROWS_PER_SLICE` rows or a single moment.
+    """
+    micros = (seconds_between(time_literal(datetime.min), moment) * 1_000_000).cast("bigint")
+    start = F.expr(f"_micros - _micros % {width // timedelta(microseconds=1)}")
+    rows, n_rows = materialize_and_count(rows.withColumn("_micros", micros).withColumn("_slice", start))
+    while n_rows > ROWS_PER_SLICE:
+        spans = rows.groupBy(*keys, "_slice").agg(
+            F.min("_micros").alias("_from"), F.max("_micros").alias("_to"), F.count("*").alias("_n")
+        )
+        crowded, n_crowded = materialize_and_count(spans.where(f"_n > {ROWS_PER_SLICE} AND _from < _to"))
+        if not n_crowded:
+            break
+        step = f"ceil((_to - _from + 1) / ceil(2 * _n / {ROWS_PER_SLICE}))"
+        shorter = F.expr(f"coalesce(_micros - (_micros - _from) % {step}, _slice)")
+        rows = materialize(rows.join(crowded, [*keys, "_slice"], "left").withColumn("_slice", shorter).select(rows.columns))
+    return rows.drop("_micros")
 
 
 def as_of_join(
@@ -36,11 +58,9 @@ def as_of_join(
     moment = F.coalesce(probe_time, f"match.{event_order[0]}")
     # Of a key's events at one moment, copies included, only one can ever match.
     contenders = events.groupBy(*keys, event_order[0]).agg(pick(F.struct(*event_order, *payload)).alias("match"))
-    rows = materialize(
-        contenders.select(*keys, "match", F.lit(False).alias("_is_probe"))
-        .unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_slice", time_slice(moment, slice_width))
-    )
+    rows = contenders.select(*keys, "match", F.lit(False).alias("_is_probe"))
+    rows = rows.unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
+    rows = with_slices(rows, keys, moment, slice_width)
     passed = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "_slice")
@@ -66,7 +86,7 @@ def value_runs(
     """
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
     pieces = materialize(
-        rows.withColumn("_slice", time_slice(F.col(order[0]), slice_width))
+        with_slices(rows, keys, F.col(order[0]), slice_width)
         .withColumn("_changed", F.col(value) != F.lag(value).over(within))
         .withColumn("_piece", F.count_if("_changed").over(within))
         .groupBy(*keys, "_slice", "_piece", value)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lensmood.operators.ranking import latest_per_key, totals_from_the_top
 from lensmood.operators.sentiment_stats import author_profiles
-from lensmood.operators.timeline import as_of_join, slice_spans, value_runs, with_sessions
+from lensmood.operators.timeline import as_of_join, slice_spans, value_runs, with_sessions, with_slices
 from tests.builders import at, frame, tuples
 
 EVENT = "key int, at timestamp_ntz, id int, value string"
@@ -60,6 +60,16 @@ def test_negative_runs_and_turns_continue_across_slices(spark, width):
     assert tuples(profiles, "author_id", "n_turns", "longest_negative_run", "left(last_class, 1)") == expected
 
 
+def test_a_burst_is_cut_into_slices_of_few_rows_that_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr("lensmood.operators.timeline.ROWS_PER_SLICE", 40)
+    minutes = [*(3 + n / 1000 for n in range(300)), *range(30), *[25.5] * 50]
+    rows = frame(spark, EVENT, [(0, at(minute), n, "ab"[n % 7 == 0]) for n, minute in enumerate(minutes)])
+    sliced = sorted(tuples(with_slices(rows, ["key"], F.col("at"), timedelta(minutes=10)), "at", "_slice"))
+    slices = [number for _, number in sliced]
+    assert slices == sorted(slices)
+    assert [n for n in map(slices.count, set(slices)) if n > 40] == [50]
+
+
 def test_a_pause_of_exactly_the_gap_does_not_end_a_session(spark):
     gap = timedelta(minutes=30)
     events = frame(spark, EVENT, [(0, at(minute)) for minute in (0, 30, 59, 89.001, 119.001, 500)])

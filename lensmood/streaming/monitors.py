@@ -1,22 +1,25 @@
 """Figures that are kept current while notifications and responses stream in."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from lensmood.functions.labels import LABEL_LIST
 from lensmood.functions.times import interval
 from lensmood.operators import IMAGE
-from lensmood.operators.label_responses import NEWEST_CALL, labelled_calls, newest_per_image
+from lensmood.operators.label_responses import NEWEST_CALL, labelled_calls
 from lensmood.operators.notifications import timed_uploads
 from lensmood.operators.sentiment_responses import with_class
-from lensmood.sources.store import Commit, MergedTable, Snapshot
+from lensmood.sources.store import Commit, Snapshot
 from lensmood.streaming.run import RevisedTable, Run
 
 HOURLY_UPLOADS = RevisedTable("hourly_uploads", ["bucket_name", "hour_start"])
 NEGATIVE_WINDOWS = RevisedTable("negative_windows", ["window_start"])
-NEWEST_LABELS = MergedTable("newest_labels", newest_per_image)
 
 
 def monitor_upload_rate(events: DataFrame, run: Run, late_after: timedelta = timedelta(minutes=10)) -> StreamingQuery:
@@ -56,17 +59,14 @@ def monitor_negative_spikes(
 def monitor_label_counts(calls: DataFrame, run: Run) -> StreamingQuery:
     """Keep `label_counts`: how many images have each label in their newest usable response, and how confidently.
 
-    A micro-batch takes back what its images contributed before and adds what they contribute now.
-    Confidences are summed as decimals, so taking one back leaves no rounding error behind.
+    Spark's state store holds each image's counted response. A newer one takes back what that contributed
+    and adds its own labels. Confidences are summed as decimals, so taking one back leaves no rounding error.
     """
 
     def handle(batch: DataFrame, before: Snapshot, commit: Commit) -> None:
-        arrived = NEWEST_LABELS.upsert(commit, newest_per_image(batch))
-        responses = arrived.withColumn("was_counted", F.lit(False))
-        if NEWEST_LABELS.name in before:
-            counted = NEWEST_LABELS.lookup(before, arrived.select(*IMAGE))
-            responses = responses.unionByName(counted.withColumn("was_counted", F.lit(True)))
-        changes = _count_changes(responses)
+        changes = batch.select("n_images", F.inline(F.from_json("labels", LABEL_LIST))).selectExpr(
+            "name AS label_name", "n_images", "cast(n_images * confidence AS decimal(38, 15)) AS confidence_sum"
+        )
         if "label_counts" in before:
             changes = changes.unionByName(before.read("label_counts").drop("mean_confidence"))
         counts = (
@@ -76,17 +76,27 @@ def monitor_label_counts(calls: DataFrame, run: Run) -> StreamingQuery:
         )
         commit.save("label_counts", counts.withColumn("mean_confidence", F.expr("double(confidence_sum) / n_images")))
 
-    return run.start(labelled_calls(calls), handle)
+    as_text = {"analyzed_at": F.col("analyzed_at").cast("string"), "labels": F.to_json("labels")}
+    responses = labelled_calls(calls).withColumns(as_text)
+    revisions = responses.mapInPandas(_newest_of_each_batch, responses.schema).groupBy(*IMAGE).applyInPandasWithState(
+        _revise,
+        outputStructType="n_images bigint, labels string",
+        stateStructType="analyzed_at string, response_id bigint, labels string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return run.start(revisions, handle)
 
 
-def _count_changes(responses: DataFrame) -> DataFrame:
-    """Minus one for each label of an image's counted response, and plus one for each of its newest."""
-    order = F.struct(*NEWEST_CALL)
-    counted_order = F.when(F.col("was_counted"), order)
-    return (
-        responses.groupBy(*IMAGE)
-        .agg(F.max_by("labels", counted_order).alias("old"), F.max_by("labels", order).alias("new"))
-        .selectExpr("stack(2, -1L, old, 1L, new) AS (n_images, labels)")
-        .selectExpr("n_images", "inline(labels) AS (label_name, confidence)")
-        .selectExpr("label_name", "n_images", "cast(n_images * confidence AS decimal(38, 15)) AS confidence_sum")
-    )
+def _newest_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shrinks a much-called image before the shuffle."""
+    return (batch.sort_values(NEWEST_CALL).drop_duplicates(IMAGE, keep="last") for batch in batches)
+
+
+def _revise(_: tuple, batches: Iterator[pd.DataFrame], counted: GroupState) -> Iterator[pd.DataFrame]:
+    """Plus one for the labels of an image's newest response, and minus one for those that it replaces."""
+    newest = max(row for batch in batches for row in zip(*(batch[name].tolist() for name in (*NEWEST_CALL, "labels"))))
+    if not counted.exists or newest > tuple(counted.get):
+        withdrawn = [(-1, counted.get[-1])] if counted.exists else []
+        counted.update(newest)
+        yield pd.DataFrame([*withdrawn, (1, newest[-1])], columns=["n_images", "labels"])

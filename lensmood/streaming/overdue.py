@@ -6,64 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lensmood.functions.times import interval, time_literal
-from lensmood.operators.partitioning import packed
+from lensmood.functions.times import interval, time_slice
 from lensmood.operators.sentiment_responses import with_class
-from lensmood.sources.store import Commit, Snapshot
-from lensmood.streaming.run import RevisedTable, Run
+from lensmood.sources.store import MergedTable, Snapshot
+from lensmood.streaming.run import Run
 
-OVERDUE_TWEETS = RevisedTable("overdue_tweets", ["tweet_id"])
+
+def _add_up(calls: DataFrame) -> DataFrame:
+    return calls.groupBy("tweet_id", "posted_at").agg(
+        F.sum("n_calls").alias("n_calls"), F.max("newest").alias("newest"), F.max("succeeded").alias("succeeded")
+    )
+
+
+TIMELY_CALLS = MergedTable("timely_calls", _add_up)
 
 
 def track_overdue_tweets(
     tweets: DataFrame, calls: DataFrame, run: Run, deadline: timedelta = timedelta(minutes=10)
 ) -> StreamingQuery:
-    """Keep `OVERDUE_TWEETS`: the tweets with no successful call within `deadline` of being posted.
+    """Keep `TIMELY_CALLS`: for every tweet, a summary of the calls within `deadline` of its being posted.
 
-    Only the times in the rows matter. A response may arrive before its tweet, or days after it and
-    then withdraw the report, which an outer join of two streams cannot do. So both streams go to one
-    narrow `log`, and a micro-batch reconsiders its own tweets from the stretch of the log that matters.
+    Only the times in the rows matter. A response may arrive before its tweet, or days after it and then
+    withdraw the report, which an outer join of two streams cannot do. So the streams meet in an inner join,
+    whose state Spark looks up by key, and a micro-batch adds only its own posts and matches to the table.
     """
-
-    def handle(batch: DataFrame, _: Snapshot, commit: Commit) -> None:
-        arrived = commit.append("log", batch.withColumn("logged_in", F.lit(commit.version)))
-        (earliest,) = arrived.select(F.min("at")).first()
-        history = commit.read("log").where(F.col("at") >= time_literal(earliest - deadline)) if earliest else arrived
-        verdicts = judge_tweets(history, arrived.select("tweet_id").distinct(), deadline)
-        # A tweet that is answered in the micro-batch that brings it was never reported.
-        news = verdicts.where(~F.col("withdrawn") | (F.col("logged_in") < commit.version))
-        OVERDUE_TWEETS.upsert(commit, news.drop("logged_in"))
-
+    posts = tweets.select("tweet_id", "posted_at")
     answers = with_class(calls).selectExpr(
-        "tweet_id", "scored_at AS at", "response_id", "sentiment IS NOT NULL AS succeeded", "error_code"
+        "tweet_id", "scored_at", "response_id", "error_code", "sentiment IS NOT NULL AS succeeded"
     )
-    posts = tweets.selectExpr("tweet_id", "posted_at AS at")
-    return run.start(answers.unionByName(posts, allowMissingColumns=True), handle)
+    timely = timely_calls(posts.dropDuplicates(), answers.dropDuplicates(["response_id"]), deadline)
+    arrived = timely.unionByName(posts.selectExpr("*", "0L AS n_calls", "false AS succeeded"), allowMissingColumns=True)
+    return run.start(arrived, lambda batch, _, commit: TIMELY_CALLS.upsert(commit, _add_up(batch)))
 
 
-def judge_tweets(log: DataFrame, tweet_ids: DataFrame, deadline: timedelta) -> DataFrame:
-    """The timely calls of those of these tweets that are in the log, and as `withdrawn` whether one succeeded."""
-    posts = (
-        log.where("response_id IS NULL")
-        .join(tweet_ids, "tweet_id", "left_semi")
-        .groupBy(packed("tweet_id", F.col("at").alias("posted_at")))
-        .agg(F.min("logged_in").alias("logged_in"))
-        .select("key.*", "logged_in")
-    )
-    timely = (
-        log.where("response_id IS NOT NULL")
-        .drop("logged_in")
-        .join(posts, "tweet_id")
-        .where(F.col("at").between(F.col("posted_at"), F.col("posted_at") + interval(deadline)))
-    )
-    # Spark can split a much-called tweet in an inner join but not in an outer one, hence the union.
+def overdue_tweets(snapshot: Snapshot) -> DataFrame:
+    """The tweets with no successful timely call, with their failed ones and the last error."""
+    unanswered = TIMELY_CALLS.read(snapshot).where("NOT succeeded")
+    return unanswered.selectExpr("tweet_id", "posted_at", "n_calls AS n_failed_calls", "newest.error_code AS last_error")
+
+
+def timely_calls(posts: DataFrame, answers: DataFrame, deadline: timedelta) -> DataFrame:
+    """Each answer within `deadline` of its post. Joining by slice of time too spreads a much-called tweet."""
+    first_slice = time_slice(F.col("posted_at"), deadline)
     return (
-        timely.unionByName(posts, allowMissingColumns=True)
-        .groupBy(packed("tweet_id", "posted_at", "logged_in"))
-        .agg(
-            F.expr("count(DISTINCT response_id) AS n_failed_calls"),
-            F.expr("max_by(error_code, struct(at, response_id)) AS last_error"),
-            F.expr("count_if(succeeded) > 0 AS withdrawn"),
+        answers.withColumn("slice", time_slice(F.col("scored_at"), deadline))
+        .join(posts.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1))), ["tweet_id", "slice"])
+        .where(F.col("scored_at").between(F.col("posted_at"), F.col("posted_at") + interval(deadline)))
+        .selectExpr(
+            "tweet_id", "posted_at", "1L AS n_calls", "struct(scored_at, response_id, error_code) AS newest", "succeeded"
         )
-        .select("key.*", "n_failed_calls", "last_error", "withdrawn")
     )

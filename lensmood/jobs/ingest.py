@@ -9,8 +9,9 @@ from lensmood.functions.text import is_scorable
 from lensmood.operators.errors import split_errors
 from lensmood.operators.notifications import parse_notifications
 from lensmood.operators.service_health import with_call_errors
-from lensmood.sources.exports import read_csv
+from lensmood.sources.csv_records import read_records
 from lensmood.sources.store import ResultStore
+from lensmood.workspace import materialize
 
 TWEET_EXPORT = "tweet_id bigint, posted_at timestamp_ntz, lang string, tweet string"
 
@@ -39,26 +40,25 @@ def ingest_csv(
     schema: str = TWEET_EXPORT,
     id_column: str = "tweet_id",
     text_column: str = "tweet",
-    line_end: str = "\n",
 ) -> ResultStore:
     """Load a CSV export into the table `texts`, one row per id, with every text exactly as exported.
 
     The id and the text are renamed to `tweet_id` and `tweet`; `n_copies` and `scorable` are added.
-    Records that do not parse, or have no id, go to `quarantine`.
+    Records go to `quarantine` if they are `malformed`, have `no_id`, or differ from another with
+    their id (`conflicting_id`).
     """
     error = F.expr("CASE WHEN bad_record IS NOT NULL THEN 'malformed' WHEN tweet_id IS NULL THEN 'no_id' END")
-    records = read_csv(spark, path, schema, line_end).withColumnsRenamed({id_column: "tweet_id", text_column: "tweet"})
+    records = read_records(spark, path, schema).withColumnsRenamed({id_column: "tweet_id", text_column: "tweet"})
     good, bad = split_errors(records.withColumn("error", error))
-    fields = [good[f"`{name}`"] for name in good.drop("tweet_id", "bad_record").columns]
-    texts = (
-        good.groupBy("tweet_id")
-        .agg(F.max(F.struct(*fields)).alias("record"), F.count("*").alias("n_copies"))
-        .select("tweet_id", "record.*", "n_copies", is_scorable("record.tweet").alias("scorable"))
-    )
+    versions = good.drop("bad_record")
+    versions = materialize(versions.groupBy([f"`{name}`" for name in versions.columns]).agg(F.count("*").alias("n_copies")))
+    conflicts = materialize(versions.groupBy("tweet_id").agg(F.count("*").alias("n")).where("n > 1"))
+    texts = versions.join(conflicts, "tweet_id", "left_anti").withColumn("scorable", is_scorable("tweet"))
+    conflicting = good.join(conflicts, "tweet_id", "left_semi").withColumn("error", F.lit("conflicting_id"))
     store = ResultStore(spark, output)
     with store.commit() as commit:
         commit.save("texts", texts)
-        commit.save("quarantine", bad)
+        commit.save("quarantine", bad.unionByName(conflicting))
     return store
 
 

@@ -1,18 +1,19 @@
 """Exports lose nothing on their way out and back in."""
 
+import csv
 import json
 from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 
 from lensmood.jobs.ingest import TWEET_EXPORT, ingest_csv
 from lensmood.jobs.label_exports import convert_json_arrays, read_label_csv
 from lensmood.jobs.reporting import publish_report
 from lensmood.operators.reports import label_blocks
 from lensmood.sources import exports
+from lensmood.sources.csv_records import read_records
 from tests.builders import at, frame, label_call, part_files, tuples
 
 SHORT_TEXTS = ["".join(letters) for length in range(5) for letters in product('a ,"\\\n\r\0', repeat=length)]
@@ -27,6 +28,7 @@ def test_any_text_survives_csv_and_json(spark, tmp_path_factory, texts):
     exports.write_csv(rows, f"{folder}/csv")
     exports.write_json(rows, f"{folder}/json")
     assert tuples(exports.read_csv(spark, f"{folder}/csv", TWEET_EXPORT).drop("bad_record")) == tuples(rows)
+    assert tuples(read_records(spark, f"{folder}/csv", TWEET_EXPORT)) == tuples(rows, "*", "NULL")
     assert tuples(exports.read_json(spark, f"{folder}/json", TWEET_EXPORT)) == tuples(rows)
 
 
@@ -34,15 +36,39 @@ def test_ingest_takes_other_columns_and_sets_bad_records_aside(spark, tmp_path):
     # An export with broken records, made up for the test.
     export = tmp_path / "in.csv"
     export.write_bytes(b'body,no\r\n"two\nlines",1\r\n"two\nlines",1\r\nx,seven\r\ny,\r\n"",2\r\nz,3,4\r\n')
-    store = ingest_csv(spark, str(export), tmp_path / "out", "body string, no bigint", "no", "body", "\r\n")
+    store = ingest_csv(spark, str(export), tmp_path / "out", "body string, no bigint", "no", "body")
     assert tuples(store.read("texts")) == [(1, "two\nlines", 2, True), (2, "", 1, False)]
     quarantined = tuples(store.read("quarantine"), "tweet", "error")
     assert quarantined == [("x", "malformed"), ("y", "no_id"), ("z", "malformed")]
 
 
+def test_an_open_quote_and_a_conflicting_id_cost_only_their_own_records(spark, tmp_path):
+    # An export with broken records, made up for the test.
+    (tmp_path / "in.csv").write_text('no,body\n1,"never closed\n2,plain\n3,one\n3,other\n4,"a"b\n')
+    store = ingest_csv(spark, str(tmp_path / "in.csv"), tmp_path / "out", "no bigint, body string", "no", "body")
+    assert tuples(store.read("texts")) == [(2, "plain", 1, True)]
+    assert tuples(store.read("quarantine"), "coalesce(bad_record, tweet)", "error") == [
+        ('1,"never closed', "malformed"),
+        ('4,"a"b', "malformed"),
+        ("one", "conflicting_id"),
+        ("other", "conflicting_id"),
+    ]
+
+
+def test_one_file_is_read_in_many_splits_although_texts_span_them(spark, tmp_path):
+    texts = {n: f'{n},"looks like a record"\r\n\n' * (n % 40) + "end" for n in range(200)}
+    with open(tmp_path / "in.csv", "w", newline="") as export:
+        csv.writer(export).writerows([("no", "body"), *texts.items()])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    assert session.read.text(str(tmp_path / "in.csv")).rdd.getNumPartitions() > 20
+    records = read_records(session, str(tmp_path / "in.csv"), "no int, body string")
+    assert sorted(tuples(records)) == [(*item, None) for item in texts.items()]
+
+
 def test_ingest_refuses_a_header_in_another_order(spark, tmp_path):
     (tmp_path / "in.csv").write_text("tweet_id,posted_at,tweet,lang\n1,2025-03-01T00:00:00,hello,en\n")
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(ValueError, match="header"):
         ingest_csv(spark, str(tmp_path / "in.csv"), tmp_path / "out")
     assert not (tmp_path / "out").exists()
 

@@ -18,9 +18,10 @@ from lensmood.operators.partitioning import spread
 from lensmood.plans.catalog import named_queries
 from lensmood.session import build_session
 from lensmood.sources import files
-from lensmood.sources.buckets import BucketFolders, ObjectSource, ObjectTable
+from lensmood.sources.buckets import BucketFolders
+from lensmood.sources.object_tables import ObjectSource, ParquetObjects
 from lensmood.sources.store import ResultStore
-from lensmood.sources.tables import read_arrivals, read_table
+from lensmood.sources.tables import read_arrivals, read_notification_files, read_table
 from lensmood.streaming import arrivals
 from lensmood.streaming.run import Run
 from lensmood.workspace import short_lived_tables
@@ -31,8 +32,11 @@ OPTIONS = {
     "output": {"required": True, "help": "folder that keeps the job's results"},
     "buckets": {"required": True, "help": "folder with one subfolder per bucket"},
     "bucket": {"action": "append", "help": "work on this bucket only; may be repeated"},
+    "catalog": {"help": "the output of the uploads into the buckets, which keeps declared content types and times"},
     "objects": {"required": True, "help": "Parquet table of stored objects"},
     "notifications": {"required": True, "help": "Parquet table, or folder of arriving files, of upload events"},
+    "watch": {"required": True, "help": "folder in which JSON notification files arrive"},
+    "report": {"help": "folder that receives the same results as readable text"},
     "responses": {"required": True, "help": "Parquet table of saved calls to the service"},
     "tweets": {"required": True, "help": "Parquet table, or folder of arriving files, of tweets"},
     "text": {"action": "append", "help": "a text to score; may be repeated"},
@@ -54,7 +58,6 @@ OPTIONS = {
     "schema": {"default": ingest.TWEET_EXPORT, "help": "the CSV's columns and their types"},
     "id-column": {"default": "tweet_id"},
     "text-column": {"default": "tweet"},
-    "crlf": {"action": "store_true", "help": "records end in CR LF"},
     "progress": {"required": True, "help": "folder in which the stream keeps its progress"},
     "every": {"help": "look for new files at this interval, such as '30 seconds'; by default, catch up and stop"},
     "name": {"required": True, "help": "a query in lensmood.plans"},
@@ -94,14 +97,14 @@ def plan_cleanup(spark: SparkSession, args: Arguments) -> None:
     cleanup.sweep_expired(BucketFolders(spark, args.buckets), args.output, args.cutoff, args.bucket)
 
 
-@command("notifications", SOURCE, "destination", "size", "decode-keys")
+@command("notifications", SOURCE, "catalog", "destination", "size", "decode-keys")
 def resize(spark: SparkSession, args: Arguments) -> None:
     """Resize every object that a backlog of notifications names."""
     events = read_table(spark, args.notifications, "upload_events")
     resizing.resize_backlog(events, _source(spark, args), args.destination, args.output, args.size, args.decode_keys)
 
 
-@command("notifications", SOURCE, "destination", "size", "all-records", "decode-keys", "progress", "every")
+@command("notifications", SOURCE, "catalog", "destination", "size", "all-records", "decode-keys", "progress", "every")
 def resize_stream(spark: SparkSession, args: Arguments) -> None:
     """Resize each upload as its notification arrives."""
     events, source = read_arrivals(spark, args.notifications, "upload_events"), _source(spark, args)
@@ -111,7 +114,26 @@ def resize_stream(spark: SparkSession, args: Arguments) -> None:
     stream.awaitTermination()
 
 
-@command(SOURCE, "bucket", LABELLER, "max-labels", "min-confidence", "json-arrays")
+@command("watch", SOURCE, "catalog", "destination", "size", "progress", "every")
+def resize_watch(spark: SparkSession, args: Arguments) -> None:
+    """Resize each upload as its JSON notification file arrives in a folder."""
+    notifications, source = read_notification_files(spark, args.watch), _source(spark, args)
+    arrivals.resize_notified_files(notifications, source, args.destination, _run(args), args.size).awaitTermination()
+
+
+@command("buckets", "bucket", "catalog", "destination", "size")
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Resize the pictures in buckets whose copy is missing or outdated."""
+    resizing.backfill_copies(_source(spark, args), args.destination, args.output, args.size, args.bucket)
+
+
+@command("objects")
+def repair_formats(spark: SparkSession, args: Arguments) -> None:
+    """Make copies that labelling accepts of the pictures that it would reject or overlook."""
+    resizing.repair_formats(_objects(spark, args), args.output)
+
+
+@command(SOURCE, "bucket", LABELLER, "max-labels", "min-confidence", "json-arrays", "report")
 def label(spark: SparkSession, args: Arguments) -> None:
     """Label the images in buckets with a model, into JSON and CSV."""
     if args.buckets:
@@ -120,11 +142,11 @@ def label(spark: SparkSession, args: Arguments) -> None:
     else:
         objects = _objects(spark, args)
         objects = objects.where(objects.bucket_name.isin(args.bucket)) if args.bucket else objects
-    labeller = _labeller(spark, args)
-    labelling.label_images(objects, labeller, args.output, args.max_labels, args.min_confidence, args.json_arrays)
+    settings = args.max_labels, args.min_confidence, args.json_arrays
+    labelling.label_images(objects, _labeller(spark, args), args.output, *settings, report=args.report)
 
 
-@command("notifications", SOURCE, LABELLER, "max-labels", "min-confidence", "progress", "every")
+@command("notifications", SOURCE, "catalog", LABELLER, "max-labels", "min-confidence", "progress", "every")
 def label_stream(spark: SparkSession, args: Arguments) -> None:
     """Label each image as its notification arrives."""
     events, source = read_arrivals(spark, args.notifications, "upload_events"), _source(spark, args)
@@ -147,18 +169,17 @@ def json_to_csv(spark: SparkSession, args: Arguments) -> None:
     label_exports.convert_json_arrays(spark, args.input, args.output)
 
 
-@command("input", "schema", "id-column", "text-column", "crlf")
+@command("input", "schema", "id-column", "text-column")
 def ingest_csv(spark: SparkSession, args: Arguments) -> None:
     """Load a CSV export of tweets into a text table."""
-    line_end = "\r\n" if args.crlf else "\n"
-    ingest.ingest_csv(spark, args.input, args.output, args.schema, args.id_column, args.text_column, line_end)
+    ingest.ingest_csv(spark, args.input, args.output, args.schema, args.id_column, args.text_column)
 
 
-@command("tweets|text", SCORER, "language", "strict", "json-arrays")
+@command("tweets|text", SCORER, "language", "strict", "json-arrays", "report")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Give texts a sentiment class and four scores, into JSON."""
     tweets = ingest.texts_from_list(spark, args.text) if args.text else read_table(spark, args.tweets, "tweets")
-    sentiment.score_tweets(tweets, _scorer(spark, args), args.output, args.strict, args.json_arrays)
+    sentiment.score_tweets(tweets, _scorer(spark, args), args.output, args.strict, args.json_arrays, args.report)
 
 
 @command("tweets", SCORER, "language", "progress", "every")
@@ -191,7 +212,10 @@ def _objects(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _source(spark: SparkSession, args: Arguments) -> ObjectSource:
-    return BucketFolders(spark, args.buckets) if args.buckets else ObjectTable(_objects(spark, args), args.objects)
+    if not args.buckets:
+        return ParquetObjects(read_table(spark, args.objects, "stored_objects"), args.objects)
+    catalog = transfer.CATALOG.read(ResultStore(spark, args.catalog)) if args.catalog else None
+    return BucketFolders(spark, args.buckets, catalog)
 
 
 def _labeller(spark: SparkSession, args: Arguments) -> Labeller:

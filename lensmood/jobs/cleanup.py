@@ -2,7 +2,8 @@
 
 This library has no way of its own to delete a user's files. A cleanup lists, selects, verifies and
 reports; the deleting is done by `delete`, a function that the caller supplies and that executors
-call with each file's location. Without one, a cleanup is a dry run that saves its `plan`.
+call with each file's location, on remote storage from several threads. Without one, a cleanup is
+a dry run that saves its `plan`.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from lensmood.functions.keys import object_path
 from lensmood.operators import IMAGE
 from lensmood.operators.listings import select_expired
-from lensmood.operators.partitioning import task_count
+from lensmood.operators.partitioning import tasks_for_objects
 from lensmood.sources import files
 from lensmood.sources.buckets import BucketFolders
 from lensmood.sources.object_files import hand_to_deleter
 from lensmood.sources.store import Commit, ResultStore
+from lensmood.workspace import materialize_and_count
 
 Deleter = Callable[[str], None]
 
@@ -45,7 +47,7 @@ def sweep_expired(
         if delete is None:
             commit.save("plan", selected)
         else:
-            commit.save("deletions", _deletions(buckets, selected, delete))
+            commit.save("deletions", _deletions(buckets, *materialize_and_count(selected), delete))
     return store
 
 
@@ -64,25 +66,26 @@ def empty_buckets(
 def empty_and_verify(commit: Commit, buckets: BucketFolders, names: Sequence[str] | None, delete: Deleter) -> DataFrame:
     """Empty buckets, add to the commit's `deletions`, list the buckets again and return their status."""
     wanted, listing = buckets.buckets(names), buckets.list(names)
-    if listing.isEmpty() and "deletions" in commit:
+    n_objects = listing.count()
+    if not n_objects and "deletions" in commit:
         return cleanup_status(wanted, commit.read("deletions").limit(0), left=listing)
-    deletions = commit.append("deletions", _deletions(buckets, listing, delete))
+    deletions = commit.append("deletions", _deletions(buckets, listing, n_objects, delete))
     # On an object store a folder goes with its last file.
-    remaining = None if names is None else sorted(buckets.names().intersection(names))
+    remaining = None if names is None else sorted(buckets.names(names))
     return cleanup_status(wanted, deletions, left=buckets.list(remaining))
 
 
-def cleanup_status(buckets: DataFrame, deletions: DataFrame, left: DataFrame) -> DataFrame:
-    """Per bucket, a status code and message, what was deleted, and how many objects are `left`."""
+def ending(n_deleted: Column, has_failed: Column) -> Column:
+    """The `status_code` and `body` with which emptying a bucket ends."""
 
-    def status(ending: tuple[int, str]) -> Column:
-        return F.struct(F.lit(ending[0]).alias("status_code"), F.lit(ending[1]).alias("body"))
+    def status(code: int, body: str) -> Column:
+        return F.struct(F.lit(code).alias("status_code"), F.lit(body).alias("body"))
 
-    ending = (
-        F.when(F.col("n_failed") > 0, status(NOT_EMPTIED))
-        .when(F.col("n_deleted") > 0, status(EMPTIED))
-        .otherwise(status(ALREADY_EMPTY))
-    )
+    return F.when(has_failed, status(*NOT_EMPTIED)).when(n_deleted > 0, status(*EMPTIED)).otherwise(status(*ALREADY_EMPTY))
+
+
+def cleanup_status(buckets: DataFrame, deletions: DataFrame, left: DataFrame) -> DataFrame:
+    """Per bucket, its `ending`, what was deleted, and how many objects are `left`. Any that is left is a failure."""
     return (
         deletions.selectExpr("bucket_name", "if(error IS NULL, size_bytes, NULL) AS freed", "error")
         .unionByName(left.selectExpr("bucket_name", "object_key AS left_key"), allowMissingColumns=True)
@@ -94,13 +97,13 @@ def cleanup_status(buckets: DataFrame, deletions: DataFrame, left: DataFrame) ->
             F.count("error").alias("n_failed"),
             F.count("left_key").alias("n_left"),
         )
-        .withColumn("ending", ending)
+        .withColumn("ending", ending(F.col("n_deleted"), F.expr("n_failed + n_left > 0")))
         .select("bucket_name", "ending.*", "n_deleted", "bytes_deleted", "n_left")
     )
 
 
-def _deletions(buckets: BucketFolders, selected: DataFrame, delete: Deleter) -> DataFrame:
-    dealt_out = selected.repartition(task_count(buckets.spark), *IMAGE)
+def _deletions(buckets: BucketFolders, selected: DataFrame, n_objects: int, delete: Deleter) -> DataFrame:
+    dealt_out = selected.repartition(tasks_for_objects(buckets.spark, n_objects), *IMAGE)
     return dealt_out.withColumn("error", hand_to_deleter(buckets.location, object_path(*IMAGE), delete))
 
 

@@ -1,32 +1,27 @@
-"""Resized copies of pictures: as a table, as files for a backlog of notifications, and day by day."""
+"""Resized copies of pictures: as a table, as files for a backlog of notifications, and as files for whole buckets."""
 
-from datetime import date, timedelta
-from itertools import pairwise
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lensmood.functions import pictures
-from lensmood.functions.formats import real_format
-from lensmood.functions.keys import is_safe_key
-from lensmood.jobs.cleanup import Deleter, empty_and_verify
+from lensmood.jobs.copies import COPY_FACTS, SUCCESSES, checked_destination, mark_outdated, write_copies
 from lensmood.operators import IMAGE
-from lensmood.operators.images import THUMBNAIL, resize_images
+from lensmood.operators.images import THUMBNAIL, repaired_copies, resize_images
 from lensmood.operators.notifications import (
     NEWEST_NOTIFICATION,
     keys_as_written,
     newest_request_per_object,
     parse_notifications,
 )
-from lensmood.operators.ranking import latest_per_key
 from lensmood.session import side_by_side
 from lensmood.sources import files
-from lensmood.sources.buckets import BucketFolders, ObjectSource
-from lensmood.sources.object_files import write_file
-from lensmood.sources.store import Commit, ResultStore
-from lensmood.workspace import materialize, short_lived_tables
+from lensmood.sources.buckets import BucketFolders
+from lensmood.sources.object_tables import ObjectSource
+from lensmood.sources.store import ResultStore
+from lensmood.workspace import materialize
 
-SUCCESSES = ("resized", "superseded")
+UPLOAD = [*IMAGE, "modified_at"]
 
 
 def resize_table(objects: DataFrame, output: str, size: tuple[int, int] = THUMBNAIL) -> ResultStore:
@@ -38,6 +33,25 @@ def resize_table(objects: DataFrame, output: str, size: tuple[int, int] = THUMBN
     return store
 
 
+def repair_formats(objects: DataFrame, output: str) -> ResultStore:
+    """Save `copies` that labelling accepts of the pictures that it would overlook or reject, without a shuffle.
+
+    `copies` is a table of objects, each with its `source_key` and `outcome`. The objects that need no copy
+    are listed in `ready`, and those that are no picture in `unusable`, with an `error`.
+    """
+    repaired = materialize(repaired_copies(objects))
+    copies = repaired.where("new_key IS NOT NULL").withColumnRenamed("object_key", "source_key")
+    store = ResultStore(objects.sparkSession, output)
+    with store.commit() as commit:
+        side_by_side(
+            store.spark,
+            lambda: commit.save("copies", copies.withColumnRenamed("new_key", "object_key").drop("error")),
+            lambda: commit.save("ready", repaired.where("outcome = 'ready'").select(*IMAGE, "outcome")),
+            lambda: commit.save("unusable", repaired.where("error IS NOT NULL").select(*IMAGE, "outcome", "error")),
+        )
+    return store
+
+
 def resize_backlog(
     events: DataFrame,
     source: ObjectSource,
@@ -66,133 +80,37 @@ def resize_backlog(
     return store
 
 
-def run_daily_cycle(
-    events: DataFrame,
-    source: ObjectSource,
+def backfill_copies(
+    buckets: BucketFolders,
     destination: str,
     output: str,
-    delete: Deleter,
-    through: date | None = None,
     size: tuple[int, int] = THUMBNAIL,
-    days_at_once: int = 31,
+    names: Sequence[str] | None = None,
 ) -> ResultStore:
-    """For each day not yet done, resize its uploads into `<destination>/<date>` and then empty that folder.
+    """Bring `destination` up to date with the buckets `names`, or all: each key gets a copy of its newest picture.
 
-    Only a notification's first record counts, with its key as written. A day starts from an empty
-    folder and ends with one, so a run that has to catch up does `days_at_once` busy days side by side.
-    Each such step adds to the table `days` in one commit, and a later run goes on from the last of those.
-    A day is done only once, so pass the last complete day as `through` while uploads are still coming in.
-    `delete` is the caller's function for removing a file, as in any cleanup.
+    The `manifest` lists every current copy with its source and this run's `action`: `created`, `replaced` or
+    `kept`. A copy is kept, and its source not even read, if the last manifest lists it with this size, its file
+    and its source are still there, and no picture beats that source. What cannot be resized goes to `failed`.
     """
-    store = ResultStore(events.sparkSession, output)
-    destination = checked_destination(store.spark, destination, source, store.location)
-    resume_from = date.fromisoformat(store.step) + timedelta(days=1) if store.step else None
-    dated = events.withColumn("sweep_date", F.to_date("received_at"))
-    pending = dated.where(F.col("sweep_date") >= resume_from) if resume_from else dated
-    records = keys_as_written(parse_notifications(pending, first_only=True))
-    records = materialize(records.select("sweep_date", "outcome", *IMAGE, *NEWEST_NOTIFICATION).distinct())
-    busy_days = sorted(day for (day,) in records.select("sweep_date").distinct().collect())
-    steps = _steps(busy_days, resume_from, through, days_at_once)
-    if not steps and "days" not in store:
-        # A first run with nothing to do still commits, so that the tables exist.
-        steps = [[]]
-    for days in steps:
-        with short_lived_tables(), store.commit(days[-1].isoformat() if days else None) as commit:
-            commit.append("days", _resize_and_sweep(commit, records, days, source, destination, delete, size))
+    store = ResultStore(buckets.spark, output)
+    destination = checked_destination(store.spark, destination, buckets, store.location)
+    files.make_folder(destination)
+    folders, name = BucketFolders.around(store.spark, destination)
+    present = folders.list([name]).select("object_key")
+    requests = materialize(buckets.list(names).select(*UPLOAD))
+    standing = None
+    if "manifest" in store:
+        sized = store.read("manifest").where((F.col("width") == size[0]) & (F.col("height") == size[1]))
+        standing = materialize(sized.join(requests, UPLOAD, "left_semi").join(present, "object_key", "left_semi"))
+        requests = mark_outdated(requests, standing, ["modified_at"]).where("NOT outdated").drop("outdated")
+
+    outcomes = materialize(write_copies(requests, buckets, destination, size, order=["modified_at"]))
+    written = outcomes.where("outcome = 'resized'").join(present.withColumn("action", F.lit("replaced")), "object_key", "left")
+    manifest = written.fillna({"action": "created"}).select(*UPLOAD, "action", *COPY_FACTS)
+    if standing is not None:
+        manifest = manifest.unionByName(standing.join(written, "object_key", "left_anti").withColumn("action", F.lit("kept")))
+    with store.commit() as commit:
+        commit.save("manifest", manifest)
+        commit.save("failed", outcomes.where(~F.col("outcome").isin(*SUCCESSES)).selectExpr(*UPLOAD, "outcome AS error"))
     return store
-
-
-def _steps(busy_days: list[date], first: date | None, last: date | None, days_at_once: int) -> list[list[date]]:
-    """All days from `first` to `last`, by default the first and last busy one, in stretches of so many busy days."""
-    first, last = first or min(busy_days, default=None), last or max(busy_days, default=None)
-    if first is None or last is None or last < first:
-        return []
-    cuts = [first, *(day for day in busy_days[days_at_once::days_at_once] if day <= last), last + timedelta(days=1)]
-    return [[start + timedelta(days=n) for n in range((end - start).days)] for start, end in pairwise(cuts)]
-
-
-def _resize_and_sweep(
-    commit: Commit,
-    records: DataFrame,
-    days: list[date],
-    source: ObjectSource,
-    destination: str,
-    delete: Deleter,
-    size: tuple[int, int],
-) -> DataFrame:
-    folders = [day.isoformat() for day in days]
-    for folder in ["", *folders]:
-        files.make_folder(f"{destination}/{folder}")
-    records = records.where(F.col("sweep_date").between(days[0], days[-1])) if days else records.limit(0)
-    requests = latest_per_key(
-        records.where("outcome = 'ok'").drop("outcome"),
-        ["sweep_date", *IMAGE],
-        NEWEST_NOTIFICATION,
-        n_notifications=F.count("*"),
-    )
-    copies = commit.append("copies", write_copies(requests, source, destination, size, subfolder="sweep_date"))
-    status = empty_and_verify(commit, BucketFolders(commit.spark, destination), folders, delete)
-    counts = (
-        copies.where(F.col("outcome").isin(*SUCCESSES))
-        .selectExpr("sweep_date", "n_notifications AS resized", "0 AS received")
-        .unionByName(records.selectExpr("sweep_date", "0 AS resized", "1 AS received"))
-        .groupBy("sweep_date")
-        .agg(F.expr("sum(resized) AS n_resized"), F.expr("sum(received - resized) AS n_failed"))
-    )
-    return (
-        status.withColumn("sweep_date", F.to_date("bucket_name"))
-        .join(counts, "sweep_date", "left")
-        .fillna(0)
-        .select("sweep_date", "n_resized", "n_failed", "n_deleted", "status_code", "body")
-    )
-
-
-def checked_destination(spark: SparkSession, destination: str, source: ObjectSource, *records: str) -> str:
-    """Qualify a destination, refusing one inside the source and one that holds the job's own `records`."""
-    destination = files.qualify(spark, destination)
-    if source.location is not None:
-        files.require_outside(destination, files.qualify(spark, source.location), "destination")
-        files.require_outside(files.qualify(spark, source.location), destination, "source")
-    for location in records:
-        files.require_outside(files.qualify(spark, location), destination, "job's record")
-    return destination
-
-
-def write_copies(
-    requests: DataFrame, source: ObjectSource, destination: str, size: tuple[int, int], subfolder: str | None = None
-) -> DataFrame:
-    """Fetch, resize and write the requested objects when the returned rows are saved.
-
-    `outcome` is `resized`, `unsafe_key`, `missing`, `undecodable`, `unwritable`, or `superseded` where a
-    newer request takes the same file or the request says that it is `outdated`. Format and size are
-    read from the written file. `subfolder` names a column that goes in front of the key.
-
-    Pictures are shuffled only after they have shrunk, and a file has at most one contender per bucket.
-    """
-    path = F.concat_ws("/", subfolder, "object_key") if subfolder else F.col("object_key")
-    contenders = Window.partitionBy(path).orderBy(F.isnotnull("error"), *map(F.desc, NEWEST_NOTIFICATION))
-    wins = F.row_number().over(contenders) == 1
-    if "outdated" in requests.columns:
-        wins &= ~F.col("outdated")
-    written = (
-        resize_images(source.fetch(requests), size)
-        .withColumn("wins", wins)
-        .withColumn("file", write_file(destination, F.when(F.col("wins"), path), "content_bytes", "content_type"))
-    )
-    has_file = F.col("file").isNotNull()
-    outcome = (
-        F.when(has_file, "resized")
-        .when(~is_safe_key("object_key"), "unsafe_key")
-        .when(F.col("error") == "missing", "missing")
-        .when(F.col("error").isNotNull(), "undecodable")
-        .when(F.col("wins"), "unwritable")
-        .otherwise("superseded")
-    )
-    return pictures.with_picture_column(written, "size", pictures.stated_size("file")).select(
-        *requests.columns,
-        outcome.alias("outcome"),
-        F.when(has_file, F.col("content_type")).alias("content_type"),
-        real_format("file").alias("image_format"),
-        "size.width",
-        "size.height",
-    )

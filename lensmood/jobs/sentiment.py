@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions.sentiment import SCORE_STRUCT, rounded_scores, top_class
+from lensmood.jobs.reporting import publish_report
 from lensmood.models import Scorer
 from lensmood.operators.attachments import enrich
 from lensmood.operators.errors import require_none, split_errors
+from lensmood.operators.reports import sentiment_blocks
 from lensmood.operators.sentiment_responses import distinct_tweets, newest_per_tweet, parse_responses
 from lensmood.session import side_by_side
 from lensmood.sources import exports
@@ -37,19 +39,28 @@ def result_records(classified: DataFrame) -> DataFrame:
 
 
 def score_tweets(
-    tweets: DataFrame, scorer: Scorer, output: str, strict: bool = False, json_arrays: bool = False
+    tweets: DataFrame,
+    scorer: Scorer,
+    output: str,
+    strict: bool = False,
+    json_arrays: bool = False,
+    report: str | None = None,
 ) -> ResultStore:
     """Score each tweet once into `json`. Null and empty texts go to `quarantine`.
 
     With `strict`, such a text raises `FailedRows` before anything is written. The JSON has one record
-    per line or, with `json_arrays`, one array per file.
+    per line or, with `json_arrays`, one array per file. The same results are published as readable
+    text at `report`, if that is given.
     """
     tweets = tweets.select("tweet_id", "tweet")
     records = result_records(classify(distinct_tweets(tweets.where("tweet <> ''")), scorer))
     bad = with_text_errors(tweets.where("tweet IS NULL OR tweet = ''").distinct())
     if strict:
         require_none(bad)
-    return _publish(records, output, json_arrays, quarantine=bad)
+    store = _publish(records, output, json_arrays, quarantine=bad)
+    if report is not None:
+        publish_report(sentiment_blocks(read_sentiment_json(store)), report)
+    return store
 
 
 def score_from_responses(

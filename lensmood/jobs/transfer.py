@@ -1,30 +1,39 @@
 """Putting objects into bucket folders, listing them and getting them out again."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions.keys import is_image_key, is_safe_key, object_path
 from lensmood.operators import IMAGE
+from lensmood.operators.ranking import latest_per_key
 from lensmood.sources import files
 from lensmood.sources.buckets import BucketFolders
 from lensmood.sources.object_files import write_file
-from lensmood.sources.store import ResultStore
+from lensmood.sources.store import MergedTable, ResultStore
+
+# What plain files cannot keep about each uploaded object. `BucketFolders` takes it as its catalog.
+CATALOG = MergedTable("catalog", partial(latest_per_key, keys=IMAGE, order=["upload_no"]))
 
 
 def upload_objects(objects: DataFrame, root: str, output: str) -> ResultStore:
     """Write each object to `<root>/<bucket_name>/<object_key>`. Running it again completes a stopped upload.
 
     The `manifest` has each object's other columns, its `outcome` (`written`, `unsafe_key` or
-    `failed`), and the size and SHA-256 of the file as read back.
+    `failed`), and the size and SHA-256 of the file as read back. `CATALOG` keeps the declared
+    `content_type` and `modified_at` of all that was ever uploaded with this `output`.
     """
     store = ResultStore(objects.sparkSession, output)
     root = files.qualify(objects.sparkSession, root)
     files.require_outside(store.location, root, "manifest")
     read_back = write_file(root, object_path(*IMAGE), "content_bytes", "content_type")
     with store.commit() as commit:
-        commit.save("manifest", _receipts(objects.withColumn("content_bytes", read_back), "written", "failed"))
+        receipts = _receipts(objects.withColumn("content_bytes", read_back), "written", "failed")
+        written = commit.save("manifest", receipts).where("outcome = 'written'")
+        declared = [name for name in ("content_type", "modified_at") if name in objects.columns]
+        CATALOG.upsert(commit, written.select(*IMAGE, *declared, F.lit(commit.version).alias("upload_no")))
     return store
 
 

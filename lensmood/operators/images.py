@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions import pictures
-from lensmood.functions.formats import LABELLED_FORMATS, RESIZED_FORMATS, named_format, real_format
+from lensmood.functions.formats import LABELLED_FORMATS, RESIZED_FORMATS, named_format, real_format, sniffed_content_type
 from lensmood.operators import IMAGE
 
 # Width and height of a resized copy, in pixels.
@@ -74,6 +74,31 @@ def resize_images(objects: DataFrame, size: tuple[int, int] = THUMBNAIL) -> Data
     )
 
 
+def repaired_copies(objects: DataFrame) -> DataFrame:
+    """Each object's `outcome` and, where labelling needs a copy, that copy's `new_key`, type and bytes.
+
+    A JPEG or PNG is `ready` under an image key and `renamed` under any other, with its bytes unchanged.
+    A GIF or BMP is `converted` to PNG. Anything else is `unusable` and has an `error`.
+    """
+    is_labelled = real_format("content_bytes", LABELLED_FORMATS).isNotNull()
+    if_decodable = F.when(pictures.colour_grid("content_bytes", 1).isNotNull(), F.col("content_bytes"))
+    usable = F.when(is_labelled, if_decodable).otherwise(pictures.as_png("content_bytes"))
+    outcome = (
+        F.when(F.isnull("usable"), "unusable")
+        .when(~is_labelled, "converted")
+        .when(named_format("object_key").isNull(), "renamed")
+        .otherwise("ready")
+    )
+    copy = F.when(outcome.isin("converted", "renamed"), F.col("usable"))
+    extension = F.expr("map('JPEG', '.jpg', 'PNG', '.png')")[real_format("content_bytes")]
+    return (
+        pictures.with_picture_column(objects, "usable", usable)
+        .withColumns({"outcome": outcome, "error": decode_error("usable", RESIZED_FORMATS), "content_bytes": copy})
+        .withColumns({"new_key": F.concat("object_key", extension), "content_type": sniffed_content_type("content_bytes")})
+        .drop("usable")
+    )
+
+
 def describe_pictures(objects: DataFrame) -> DataFrame:
     """Replace `content_bytes` by its format, size, transparency and the mean brightness of each quarter."""
     brightness = [

@@ -1,5 +1,6 @@
 """Size-checked choices about how rows are divided among tasks."""
 
+import math
 from urllib.parse import unquote
 
 from pyarrow import parquet
@@ -12,6 +13,8 @@ from lensmood.workspace import materialize_and_count
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 << 20
+OBJECTS_PER_TASK = 5_000
+FEWEST_OBJECTS_PER_TASK = 16
 
 # By default Spark cuts files into splits of 4 to 128 MB.
 SMALLEST_SPLIT = 4 << 20
@@ -27,6 +30,12 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for_objects(spark: SparkSession, n_objects: int) -> int:
+    """How many tasks to give so many objects: enough to use all cores, and to keep each task short."""
+    busy_cores = min(task_count(spark), 1 + n_objects // FEWEST_OBJECTS_PER_TASK)
+    return max(busy_cores, math.ceil(n_objects / OBJECTS_PER_TASK))
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a table that was just read."""
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()

@@ -1,8 +1,11 @@
 """Screening pictures and making resized copies of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lensmood.jobs.resizing import resize_backlog, resize_table, run_daily_cycle
+from lensmood.functions import pictures
+from lensmood.jobs.daily_cycle import run_daily_cycle
+from lensmood.jobs.resizing import repair_formats, resize_backlog, resize_table
 from lensmood.operators import IMAGE, images
 from lensmood.sources.tables import Tables
 from lensmood.workspace import new_folder, scratch_deleter
@@ -13,6 +16,22 @@ def image_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return images.check_formats(Tables(spark, data_dir)["stored_objects"])
 
 
+def image_format_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make copies that labelling accepts of the pictures that it would miss, and describe each saved copy.
+
+    `sha256` is that of the bytes for a renamed picture, and that of the pixels for a converted one.
+    """
+    store = repair_formats(Tables(spark, data_dir).spread("stored_objects"), new_folder(spark, "repaired"))
+    digest = F.when(F.col("outcome") == "converted", pictures.pixel_sha256("content_bytes"))
+    facts = pictures.stated_size("content_bytes").withField("sha256", digest.otherwise(F.sha2("content_bytes", 256)))
+    result = pictures.with_picture_column(store.read("copies"), "facts", facts).selectExpr(
+        "bucket_name", "source_key AS object_key", "outcome", "object_key AS new_key", "content_type", "facts.*"
+    )
+    for name in ("ready", "unusable"):
+        result = result.unionByName(store.read(name).drop("error"), allowMissingColumns=True)
+    return result
+
+
 def image_size_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picture sizes from file headers, flagging those that are huge or that a square copy would distort."""
     return images.screen_sizes(Tables(spark, data_dir)["stored_objects"])

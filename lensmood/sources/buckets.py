@@ -1,11 +1,9 @@
-"""The two places that objects come from: a table with their bytes, and one folder per bucket."""
+"""Objects held as files, with one folder per bucket."""
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
-from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +12,10 @@ from pyspark.sql import functions as F
 from lensmood.functions.formats import sniffed_content_type
 from lensmood.functions.keys import object_path
 from lensmood.operators import IMAGE
-from lensmood.operators.partitioning import task_count
+from lensmood.operators.partitioning import task_count, tasks_for_objects
 from lensmood.sources import files
 from lensmood.sources.object_files import read_files
-from lensmood.workspace import materialize, materialize_and_count
+from lensmood.workspace import materialize_and_count
 
 FIRST_WAVE_ENTRIES = 20_000
 
@@ -25,36 +23,10 @@ _FOUND = "bucket_name string, object_key string, size_bytes bigint, modified_at
 _FOUND_TYPES = (pa.string(), pa.string(), pa.int64(), pa.timestamp("us"), pa.bool_())
 
 
-class ObjectSource(Protocol):
-    """Anything that objects can be fetched from by bucket and key."""
-
-    location: str | None
-
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        """Add `content_bytes` and `content_type` to rows that name objects; null where there is none."""
-
-
-@dataclass(frozen=True)
-class ObjectTable:
-    """Objects held as rows. `location` says where those lie, so that jobs can keep out of there."""
-
-    objects: DataFrame
-    location: str | None = None
-
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        """Add the table's other columns to rows that name objects; null where there is none.
-
-        This is an outer join taken apart, so that few keys can be broadcast and no bytes shuffled.
-        """
-        keys = materialize(keys)
-        found = keys.join(self.objects, IMAGE)
-        return found.unionByName(keys.join(found.select(*IMAGE), IMAGE, "left_anti"), allowMissingColumns=True)
-
-
 class BucketFolders:
     """Objects held as files: `<location>/<bucket_name>/<object_key>`.
 
-    Files have no content type, and their times change when they are copied. A `catalog` with
+    Plain files have no content type, and their times change when they are copied. A `catalog` with
     `content_type` or `modified_at` per object, such as an upload's manifest, supplies those.
     """
 
@@ -63,13 +35,23 @@ class BucketFolders:
         self.location = files.qualify(spark, location)
         self.catalog = catalog
 
-    def names(self) -> set[str]:
-        """The buckets that exist now."""
-        return {entry.name for entry in files.entries(self.location) if entry.is_folder}
+    @classmethod
+    def around(cls, spark: SparkSession, folder: str) -> tuple["BucketFolders", str]:
+        """The buckets of which `folder` is one, and its name among them."""
+        buckets = cls(spark, folder)
+        buckets.location, _, name = buckets.location.rpartition("/")
+        return buckets, name
+
+    def names(self, among: Sequence[str] | None = None) -> set[str]:
+        """The buckets that exist now, or those of them that are `among` some names."""
+        if among is None:
+            return {entry.name for entry in files.entries(self.location, n_measured=0) if entry.is_folder}
+        proper = (name for name in among if name not in ("", ".", "..") and "/" not in name)
+        return {name for name in proper if files.is_folder(f"{self.location}/{name}")}
 
     def buckets(self, names: Sequence[str] | None = None) -> DataFrame:
         """One `bucket_name` row for each of these buckets, or for all. A missing bucket is an error."""
-        present = self.names()
+        present = self.names(names)
         wanted = present if names is None else set(names)
         if wanted - present:
             raise FileNotFoundError(f"No bucket {sorted(wanted - present)} in {self.location}")
@@ -78,29 +60,35 @@ class BucketFolders:
     def list(self, names: Sequence[str] | None = None, entries_per_task: int = FIRST_WAVE_ENTRIES) -> DataFrame:
         """Every object in these buckets, or in all, with `size_bytes` and `modified_at`. No file is opened.
 
-        Executors walk the folders in waves. A task that has seen its share of entries hands the
-        folders it has not visited to the next wave, which spreads a huge bucket over the cluster.
+        Executors walk the folders in waves. A task that has seen its share of entries hands the folders it
+        has not visited, and the files it has not measured, to the next wave. That spreads a huge bucket over
+        the cluster, and leaves to one task only the stream of names in a flat one.
         """
-        folders = self.buckets(names).withColumn("object_key", F.lit(""))
-        waves, unvisited = [], True
-        while unvisited:
+        pending = self.buckets(names).withColumn("object_key", F.lit(""))
+        waves, n_pending = [], len(self.names(names)) or 1
+        while n_pending:
             walk = partial(_walk, root=self.location, budget=entries_per_task << len(waves))
-            found = folders.repartition(task_count(self.spark), *IMAGE).mapInArrow(walk, _FOUND)
-            found, unvisited = materialize_and_count(found, F.col("unvisited"))
+            tasks = max(min(task_count(self.spark), n_pending), n_pending // FIRST_WAVE_ENTRIES)
+            found = pending.repartition(tasks, *IMAGE).mapInArrow(walk, _FOUND)
+            found, n_pending = materialize_and_count(found, F.col("unvisited"))
             waves.append(found.where("NOT unvisited").drop("unvisited"))
-            folders = found.where("unvisited").select(*IMAGE)
+            pending = found.where("unvisited").select(*IMAGE)
         return self._from_catalog(reduce(DataFrame.unionByName, waves), "modified_at")
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
+    def fetch(self, keys: DataFrame, tasks: int | None = None) -> DataFrame:
         """Add `content_bytes` and `content_type` to rows that name objects; null where there is no such file.
 
-        Only the keys are shuffled. Each file is read in the task that goes on to use it.
+        Only the keys are shuffled. Each file is read in the task that goes on to use it. The content type
+        is the catalog's if there is one, else the one that the storage keeps, else a guess from the bytes.
         """
         typed = self._from_catalog(keys.withColumn("content_type", F.lit(None).cast("string")), "content_type")
-        fetched = read_files(typed.repartition(task_count(self.spark), *IMAGE), self.location, object_path(*IMAGE))
+        typed, n_keys = materialize_and_count(typed)
+        dealt_out = typed.repartition(tasks or tasks_for_objects(self.spark, n_keys), *IMAGE)
+        fetched = read_files(dealt_out, self.location, object_path(*IMAGE))
+        content_type = F.coalesce("stored_type", sniffed_content_type("content_bytes"))
         if self._catalog_has("content_type"):
-            return fetched.withColumn("content_type", F.expr("if(content_bytes IS NULL, NULL, content_type)"))
-        return fetched.withColumn("content_type", sniffed_content_type("content_bytes"))
+            content_type = F.expr("if(content_bytes IS NULL, NULL, content_type)")
+        return fetched.withColumn("content_type", content_type).drop("stored_type")
 
     def _catalog_has(self, column: str) -> bool:
         return self.catalog is not None and column in self.catalog.columns
@@ -122,13 +110,18 @@ def _walk(batches: Iterator[pa.RecordBatch], root: str, budget: int) -> Iterator
             queue = deque(zip(*batch.to_pydict().values()))
             while queue:
                 bucket, prefix = queue.popleft()
+                if prefix and not prefix.endswith("/"):
+                    if entry := files.measured(f"{root}/{bucket}/{prefix}"):
+                        yield bucket, prefix, entry.size_bytes, entry.modified_micros, False
+                    continue
                 if seen >= budget:
                     yield bucket, prefix, None, None, True
                     continue
-                for entry in files.entries(f"{root}/{bucket}/{prefix}"):
+                for entry in files.entries(f"{root}/{bucket}/{prefix}", n_measured=budget - seen):
                     seen += 1
                     if not entry.is_folder:
-                        yield bucket, prefix + entry.name, entry.size_bytes, entry.modified_micros, False
+                        size = entry.size_bytes
+                        yield bucket, prefix + entry.name, size, entry.modified_micros, size is None
                     elif seen < budget:
                         queue.append((bucket, f"{prefix}{entry.name}/"))
                     else:

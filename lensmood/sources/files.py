@@ -4,9 +4,10 @@ Spark's file sources treat `[`, `%`, `:` and a leading `_` or `.` as special, sk
 cannot write a file under a chosen name. Object keys need all of that, so they go through here.
 """
 
+import hashlib
+import math
 import os
 import posixpath
-import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,16 +29,19 @@ class Entry(NamedTuple):
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """Spell a location so that Spark and PyArrow both take it for the same place."""
     location = os.fspath(location).rstrip("/")
-    if location.startswith("file:"):
-        return "/" + location.removeprefix("file:").lstrip("/")
-    if "://" in location:
-        return location
+    if location.startswith("file:") or "://" in location:
+        return plain(location)
     default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
     if default.startswith("file:"):
         return os.path.abspath(location)
     return f"{default.rstrip('/')}/{location.lstrip('/')}"
 
 
+def plain(uri: str) -> str:
+    """A URI as a qualified location, in which local files have no scheme."""
+    return "/" + uri.removeprefix("file:").lstrip("/") if uri.startswith("file:") else uri
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified location and the path on it, with no URL-decoding."""
     if location.startswith("/"):
@@ -77,17 +81,28 @@ def is_file(location: str) -> bool:
     return filesystem.get_file_info(path).is_file
 
 
-def entries(folder: str) -> Iterator[Entry]:
-    """What a folder holds directly. Local links are listed as files and never followed."""
+def is_folder(location: str) -> bool:
+    """Whether a folder, and not a link, a file or nothing, is at `location`."""
+    filesystem, path = locate(location)
+    if isinstance(filesystem, fs.LocalFileSystem):
+        return os.path.isdir(path) and not os.path.islink(path)
+    return filesystem.get_file_info(path).type == fs.FileType.Directory
+
+
+def entries(folder: str, n_measured: float = math.inf) -> Iterator[Entry]:
+    """What a folder holds directly. Local links are listed as files and never followed.
+
+    A mounted folder is read as a stream, but each file's size and time cost a call of their own. So they are
+    left out after the first `n_measured` entries, for `measured` to add.
+    """
     filesystem, path = locate(folder)
     if isinstance(filesystem, fs.LocalFileSystem):
         with os.scandir(path) as found:
-            for item in found:
+            for position, item in enumerate(found):
                 if item.is_dir(follow_symlinks=False):
                     yield Entry(item.name, True)
-                else:
-                    status = item.stat(follow_symlinks=False)
-                    yield Entry(item.name, False, status.st_size, status.st_mtime_ns // 1000)
+                elif entry := measured(item.path) if position < n_measured else Entry(item.name, False):
+                    yield entry
         return
     for info in filesystem.get_file_info(fs.FileSelector(path)):
         if info.is_file:
@@ -96,18 +111,40 @@ def entries(folder: str) -> Iterator[Entry]:
             yield Entry(info.base_name, True)
 
 
-def read(location: str) -> bytes:
-    """The bytes of a file."""
+def measured(path: str) -> Entry | None:
+    """A file in a mounted folder with its size and time; None if it has gone since it was listed."""
+    try:
+        status = os.lstat(path)
+    except FileNotFoundError:
+        return None
+    return Entry(os.path.basename(path), False, status.st_size, status.st_mtime_ns // 1000)
+
+
+def read(location: str, max_bytes: int | None = None) -> bytes:
+    """The bytes of a file, or the first of them."""
     filesystem, path = locate(location)
     with filesystem.open_input_file(path) as source:
-        return source.read()
+        return source.read(max_bytes)
+
+
+def read_object(location: str) -> tuple[bytes | None, str | None]:
+    """A file's bytes and, on a store that keeps one, its content type. Both are None if there is no such file."""
+    filesystem, path = locate(location)
+    try:
+        with filesystem.open_input_file(path) as source:
+            return source.read(), source.metadata().get("Content-Type", b"").decode() or None
+    except (OSError, ValueError):
+        if is_file(location):
+            raise
+        return None, None
 
 
 def write(location: str, content: bytes, staging: str, content_type: str | None = None) -> None:
     """Write a file so that a reader finds either the old content or all of the new.
 
     Object stores do that by themselves and keep the content type. Elsewhere the bytes go to a
-    draft in the folder `staging`, on the same file system, which is then renamed.
+    draft in the folder `staging`, on the same file system, which is then renamed. A draft is named
+    after its target, so one that a killed writer left is taken over by the next attempt.
     """
     filesystem, path = locate(location)
     if filesystem.type_name in ("s3", "gcs", "abfs"):
@@ -116,7 +153,7 @@ def write(location: str, content: bytes, staging: str, content_type: str | None
             sink.write(content)
         return
     drafts = locate(staging)[1]
-    draft = f"{drafts}/.{uuid.uuid4().hex}"
+    draft = f"{drafts}/.{hashlib.sha256(path.encode()).hexdigest()}"
     filesystem.create_dir(drafts)
     filesystem.create_dir(posixpath.dirname(path))
     sink = filesystem.open_output_stream(draft, compression=None)

@@ -5,18 +5,21 @@ They act when their rows are computed, so save those once. A retried task does n
 """
 
 import errno
-import os
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from lensmood.functions.keys import is_safe_key
 from lensmood.sources import files
 
 BATCH_BYTES = 32 << 20
+CALLS_IN_FLIGHT = 8
 
 # The file system cannot hold such a path. Any other error fails the task, so that Spark retries it.
 _PATH_ERRORS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.ENOTEMPTY, errno.EILSEQ}
@@ -26,43 +29,64 @@ def _location(root: str, path: Column) -> Column:
     return F.when(is_safe_key(path), F.concat(F.lit(f"{root}/"), path))
 
 
+def overlapped(call: Callable, locations: Iterable[str | None], root: str) -> Iterator:
+    """`call` for each location, in order. Remote storage mostly waits, so there several calls run at once."""
+    if root.startswith("/"):
+        yield from map(call, locations)
+        return
+    with ThreadPoolExecutor(CALLS_IN_FLIGHT) as pool:
+        running = deque()
+        for location in locations:
+            running.append(pool.submit(call, location))
+            if len(running) == CALLS_IN_FLIGHT:
+                yield running.popleft().result()
+        yield from (each.result() for each in running)
+
+
 def read_files(rows: DataFrame, root: str, path: Column) -> DataFrame:
-    """Add `content_bytes`: the file's bytes, or null if there is no such file.
+    """Add `content_bytes`, null if there is no such file, and the `stored_type` if the storage keeps one.
 
     A batch of short keys can name gigabytes, so rows are passed on as soon as `BATCH_BYTES` are read.
     """
 
+    def read_one(location: str | None) -> tuple[bytes | None, str | None]:
+        return files.read_object(location) if location else (None, None)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, held = [], 0
-            for end, location in enumerate(batch["_location"].to_pylist(), 1):
-                contents.append(files.read(location) if location and files.is_file(location) else None)
-                held += len(contents[-1] or b"")
+            found, held = [], 0
+            for end, (content, kind) in enumerate(overlapped(read_one, batch["_location"].to_pylist(), root), 1):
+                found.append((content, kind))
+                held += len(content or b"")
                 if held >= BATCH_BYTES or end == len(batch):
-                    part = batch.slice(end - len(contents), len(contents)).drop_columns("_location")
-                    yield part.append_column("content_bytes", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
+                    contents, kinds = zip(*found)
+                    part = batch.slice(end - len(found), len(found)).drop_columns("_location")
+                    part = part.append_column("content_bytes", pa.array(contents, pa.binary()))
+                    yield part.append_column("stored_type", pa.array(kinds, pa.string()))
+                    found, held = [], 0
 
-    schema = StructType([*rows.schema, StructField("content_bytes", BinaryType())])
+    schema = StructType([*rows.schema, *StructType.fromDDL("content_bytes binary, stored_type string")])
     return rows.withColumn("_location", _location(root, path)).mapInArrow(read, schema)
 
 
-def write_file(root: str, path: Column, content: Column | str, content_type: Column | str) -> Column:
-    """Write the file, replacing an older one, and give the bytes read back; null if the path cannot exist.
+def write_file(
+    root: str, path: Column, content: Column | str, content_type: Column | str, read_back: int | None = None
+) -> Column:
+    """Write the file, replacing an older one, and read back all or so many bytes; null if the path cannot exist.
 
-    Drafts go to `<root>.partial`, so `root` never holds a partly written file.
+    Drafts go to `<root>.partial`, so `root` never holds a partly written file. A retried task reuses its drafts.
     """
 
     def write_one(location: str | None, data: bytes | None, declared_type: str | None) -> bytes | None:
         if location is None or data is None or "\0" in location:
             return None
         try:
-            files.write(location, data, f"{root}.partial/{os.getpid()}", declared_type)
+            files.write(location, data, f"{root}.partial/{TaskContext.get().partitionId()}", declared_type)
         except OSError as error:
             if error.errno in _PATH_ERRORS:
                 return None
             raise
-        return files.read(location)
+        return files.read(location, read_back)
 
     @F.arrow_udf("binary")
     def write(locations: pa.Array, contents: pa.Array, types: pa.Array) -> pa.Array:
@@ -87,6 +111,6 @@ def hand_to_deleter(root: str, path: Column, delete: Callable[[str], None]) -> C
 
     @F.arrow_udf("string")
     def attempt_all(locations: pa.Array) -> pa.Array:
-        return pa.array(map(attempt, locations.to_pylist()), pa.string())
+        return pa.array(overlapped(attempt, locations.to_pylist(), root), pa.string())
 
     return attempt_all.asNondeterministic()(_location(root, path))

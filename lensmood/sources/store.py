@@ -1,9 +1,10 @@
 """Where jobs keep their results.
 
-A job writes each result into a new folder, `<output>/<result>/commit=<id>`, and then replaces one
+A job writes each result into a new folder, `<output>/<result>/commit-<id>`, and then replaces one
 small file, `<output>/CURRENT.json`, which names the folders that count. So all results of a run
 change together, a stopped run leaves the earlier ones readable, and no folder is ever deleted or
-written over. An output has one writer at a time.
+written over. An output has one writer at a time. The folders are not named like partitions, so a plain
+read of `<output>/<result>` cannot mix the rows of several runs.
 """
 
 import json
@@ -67,7 +68,8 @@ class Snapshot:
         reader = self.spark.read.schema(schema)
         folders = [f"{self.location}/{part}" for part in parts or result["parts"]]
         if "divided_by" in result:
-            return reader.option("basePath", f"{self.location}/{name}").parquet(*folders).select(*schema.names)
+            reader = reader.options(basePath=f"{self.location}/{name}", ignoreInvalidPartitionPaths=True)
+            return reader.parquet(*folders).select(*schema.names)
         return reader.parquet(*folders)
 
 
@@ -88,7 +90,7 @@ class ResultStore(Snapshot):
             for result in files.entries(self.location)
             if result.name in self
             for part in files.entries(f"{self.location}/{result.name}")
-            if "commit=" < part.name < f"commit={self.version + 1:08d}" and (result.name, part.name) not in in_use
+            if "commit-" < part.name < f"commit-{self.version + 1:08d}" and (result.name, part.name) not in in_use
         ]
 
     @contextmanager
@@ -165,7 +167,7 @@ class Commit(Snapshot):
         return self.results[name]["parts"] if name in self else {}
 
     def _new_part(self, name: str) -> str:
-        return f"{name}/commit={self.version:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{name}/commit-{self.version:08d}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ All times are UTC without a zone. An object, or image, is a (`bucket_name`, `obj
 from pyspark.sql import DataFrame, SparkSession
 
 from lensmood.operators.partitioning import spread
-from lensmood.sources.buckets import ObjectTable
+from lensmood.sources.object_tables import ParquetObjects
 
 SCHEMAS = {
     "stored_objects": """bucket_name string, object_key string, modified_at timestamp_ntz,
@@ -48,9 +48,9 @@ class Tables:
         """A table whose rows are about to be decoded or parsed, divided among all cores."""
         return spread(self[name])
 
-    def object_source(self) -> ObjectTable:
+    def object_source(self) -> ParquetObjects:
         """The stored objects, for jobs that fetch them by key."""
-        return ObjectTable(self.spread("stored_objects"), self.location("stored_objects"))
+        return ParquetObjects(self["stored_objects"], self.location("stored_objects"))
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -64,3 +64,11 @@ def read_arrivals(spark: SparkSession, folder: str, name: str, files_per_batch:
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def read_notification_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the files that arrive under `folder`: each one's location as `file`, and its text as `payload`."""
+    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS payload")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lensmood.functions import pictures
 from lensmood.functions.labels import MAX_LABELS, MIN_CONFIDENCE, kept_labels, rounded_labels
 from lensmood.functions.sentiment import rounded_scores
-from lensmood.jobs.resizing import SUCCESSES, checked_destination, write_copies
+from lensmood.jobs.copies import SUCCESSES, checked_destination, mark_outdated, write_copies
 from lensmood.jobs.sentiment import classify, with_text_errors
 from lensmood.models import Labeller, Scorer
 from lensmood.operators import IMAGE
@@ -25,12 +25,15 @@ from lensmood.operators.notifications import (
 from lensmood.operators.ranking import latest_per_key
 from lensmood.operators.sentiment_responses import distinct_tweets
 from lensmood.session import side_by_side
-from lensmood.sources.buckets import ObjectSource
+from lensmood.sources.object_tables import ObjectSource
 from lensmood.sources.store import Commit, MergedTable, Snapshot
 from lensmood.streaming.run import Run
 from lensmood.workspace import materialize
 
 COPIES = MergedTable("copies", partial(latest_per_key, keys=["object_key"], order=NEWEST_NOTIFICATION))
+NOTIFIED_COPIES = MergedTable(
+    "copies", lambda rows: latest_per_key(rows, ["object_key"], ["written_in"], n_notifications=F.sum("n_notifications"))
+)
 LABELS = MergedTable("image_labels", partial(latest_per_key, keys=IMAGE, order=NEWEST_NOTIFICATION))
 QUARANTINE = MergedTable("quarantine", lambda rows: rows.distinct())
 
@@ -69,12 +72,38 @@ def resize_arrivals(
 def _mark_outdated(requests: DataFrame, before: Snapshot) -> DataFrame:
     if COPIES.name not in before:
         return requests
-    order = F.struct(*NEWEST_NOTIFICATION)
     could_be_newer = F.col("received_at") >= requests.select(F.min("received_at")).scalar()
     standing = COPIES.lookup(before, requests.select("object_key"), could_be_newer)
-    standing = standing.select("object_key", order.alias("standing"))
-    outdated = F.coalesce(order <= F.col("standing"), F.lit(False))
-    return requests.join(standing, "object_key", "left").select(*requests.columns, outdated.alias("outdated"))
+    return mark_outdated(requests, standing, NEWEST_NOTIFICATION)
+
+
+def resize_notified_files(
+    notifications: DataFrame, source: ObjectSource, destination: str, run: Run, size: tuple[int, int] = THUMBNAIL
+) -> StreamingQuery:
+    """Resize on raw notification files, as `read_notification_files` streams them, and keep `NOTIFIED_COPIES` current.
+
+    Only a file's first record counts, with its key as written. Such files have no id and no time of receipt,
+    so a key goes to the latest `event_time`, null last, and then to the first bucket. `n_notifications` counts
+    a key's successful files. The others go to `QUARANTINE`.
+    """
+    destination = checked_destination(notifications.sparkSession, destination, source, run.output, run.progress)
+    pictures.register(notifications.sparkSession)
+
+    def handle(batch: DataFrame, before: Snapshot, commit: Commit) -> None:
+        records = materialize(batch)
+        named = records.where("outcome = 'ok'").groupBy(*IMAGE)
+        requests = named.agg(F.max("event_time").alias("event_time"), F.count("*").alias("n_notifications"))
+        if NOTIFIED_COPIES.name in before:
+            requests = mark_outdated(requests, NOTIFIED_COPIES.lookup(before, requests.select("object_key")), ["event_time"])
+        outcomes = materialize(write_copies(requests, source, destination, size, order=["event_time"]))
+        succeeded = F.col("outcome").isin(*SUCCESSES)
+        written_in = F.when(F.col("outcome") == "resized", commit.version)
+        copies = outcomes.where(succeeded).withColumn("written_in", written_in).drop("outcome", "outdated")
+        NOTIFIED_COPIES.upsert(commit, copies)
+        _quarantine(commit, records, outcomes.where(~succeeded).withColumnRenamed("outcome", "error"))
+
+    records = keys_as_written(parse_notifications(notifications, first_only=True))
+    return run.start(records.select("file", "event_time", *IMAGE, "outcome", "payload"), handle)
 
 
 def label_arrivals(

@@ -43,15 +43,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table.
+def materialize(rows: DataFrame, *divided_by: str) -> DataFrame:
+    """Compute `rows` once, into a scratch table, with a folder for each value of the columns `divided_by`.
 
     Spark then knows their real size: it broadcasts them in a join only if they are under its threshold.
     """
     table = new_folder(rows.sparkSession, "rows")
     _short_lived.get([]).append(table)
-    rows.write.mode("append").parquet(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+    rows.write.parquet(table, mode="append", partitionBy=list(divided_by) or None)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(table)
+    return written.select(*rows.columns) if divided_by else written
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

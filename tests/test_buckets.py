@@ -71,6 +71,14 @@ def test_listing_is_complete_in_one_wave_or_many(spark, root, entries_per_task):
     assert sorted(sizes) == sorted((path, len(content)) for path, content in OBJECTS.items())
 
 
+def test_the_files_of_a_flat_bucket_are_measured_by_several_tasks(spark, root):
+    for n in range(300):
+        (root / "empty" / str(n)).write_bytes(b"x" * n)
+    listing = BucketFolders(spark, root).list(["empty"], entries_per_task=10)
+    assert sorted(tuples(listing, "int(object_key)", "size_bytes")) == [(n, n) for n in range(300)]
+    assert max(n for _, n in listing.selectExpr("input_file_name() AS part").groupBy("part").count().collect()) < 150
+
+
 def test_an_empty_bucket_lists_nothing_and_a_missing_one_is_an_error(spark, root):
     assert BucketFolders(spark, root).list(["empty"]).isEmpty()
     for name in ("absent", ".."):
@@ -106,6 +114,15 @@ def test_a_folder_that_goes_with_its_last_file_counts_as_emptied(spark, root, tm
     assert tuples(store.read("status")) == [("b", 200, "Bucket emptied successfully.", 1, 3, 0)]
 
 
+def test_a_file_that_arrives_during_a_cleanup_is_no_success(spark, root, tmp_path):
+    def while_uploading(location):
+        os.remove(location)
+        (root / "b" / "new").write_bytes(b"")
+
+    store = empty_buckets(BucketFolders(spark, root), tmp_path / "log", ["b"], delete=while_uploading)
+    assert tuples(store.read("status"), "status_code", "n_deleted", "n_left") == [(500, 1, 1)]
+
+
 def test_without_a_delete_function_nothing_is_deleted(spark, root, tmp_path):
     store = empty_buckets(BucketFolders(spark, root), tmp_path / "log")
     assert paths(store.read("plan")) == sorted(OBJECTS)

@@ -1,5 +1,6 @@
 """The command line, from arguments to saved results."""
 
+import json
 import shutil
 
 import pytest
@@ -8,7 +9,10 @@ from lensmood import cli
 from lensmood.jobs.label_exports import read_label_csv
 from lensmood.jobs.sentiment import read_sentiment_json
 from lensmood.sources.store import ResultStore
-from tests.builders import files_under, tuples
+from lensmood.streaming.arrivals import NOTIFIED_COPIES
+from tests.awkward_tables import write_tables
+from tests.builders import files_under, part_files, record, stored, tuples
+from tests.picture_files import plain_png
 
 
 @pytest.fixture
@@ -51,6 +55,28 @@ def test_resizing_a_stream_equals_resizing_the_backlog(run, tmp_path):
     assert files_under(tmp_path / "batch") == files_under(tmp_path / "stream") != {}
 
 
+def test_json_notification_files_drive_a_resize_that_keeps_the_declared_type(run, tmp_path):
+    write_tables({"stored_objects": [stored("x.png", plain_png((1,)), content_type="declared/type")]}, tmp_path)
+    run("upload --objects ./stored_objects.parquet --buckets ./buckets", "upload")
+    (tmp_path / "inbox").mkdir()
+    source = "--buckets ./buckets --catalog ./upload"
+    for name, key in (("first", "x.png"), ("second", "x.png"), ("third", "gone.png")):
+        (tmp_path / "inbox" / f"{name}.json").write_text(json.dumps({"Records": [record(key)]}, indent=2))
+        store = run(f"resize-watch --watch ./inbox {source} --destination ./copies --progress ./done", "watched")
+    assert tuples(NOTIFIED_COPIES.read(store), "n_notifications", "content_type", "width") == [(2, "declared/type", 300)]
+    assert tuples(store.read("quarantine"), "right(file, 10)", "reason") == [("third.json", "missing")]
+    manifest = run(f"backfill {source} --destination ./filled", "backfill").read("manifest")
+    assert tuples(manifest, "action", "content_type") == [("created", "declared/type")]
+
+
+def test_scoring_can_write_a_readable_report(spark, run, tmp_path):
+    run("score --text good --lexicon @sentiment_lexicon --report ./report", "scores")
+    assert "".join(part.read_text() for part in part_files(ResultStore(spark, tmp_path / "report").folder("text"))) == (
+        "Tweet: good\n  Sentiment: POSITIVE\n"
+        "  Scores -> Positive: 0.6667, Negative: 0.0000, Neutral: 0.3333, Mixed: 0.0000\n\n"
+    )
+
+
 def test_scoring_texts_from_the_command_line(run):
     store = run("score --text bueno --text good --lexicon @sentiment_lexicon --language es --json-arrays", "scores")
     assert tuples(read_sentiment_json(store), "tweet", "sentiment") == [("bueno", "POSITIVE"), ("good", "NEUTRAL")]

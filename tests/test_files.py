@@ -3,7 +3,7 @@
 import pytest
 from pyarrow import fs
 
-from lensmood.sources import files
+from lensmood.sources import files, object_files
 from tests.builders import files_under
 
 
@@ -26,6 +26,26 @@ def test_names_and_bytes_are_taken_literally(root, tmp_path):
     assert not files.is_file(f"{root}/folder") and not files.is_file(f"{root}/absent")
 
 
+def test_the_next_attempt_takes_over_the_draft_of_a_killed_writer(tmp_path, monkeypatch):
+    class Killed(fs.LocalFileSystem):
+        def move(self, source, target):
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "locate", lambda location: (Killed(), location))
+        files.write(f"{tmp_path}/x", b"first", staging=f"{tmp_path}/drafts")
+    files.write(f"{tmp_path}/x", b"second", staging=f"{tmp_path}/drafts")
+    assert files_under(tmp_path) == {"x": b"second"}
+
+
+def test_objects_are_read_in_order_and_missing_ones_are_no_error(root):
+    for n in range(0, 30, 2):
+        files.write(f"{root}/folder/{n}", bytes([n]), staging=f"{root}/drafts")
+    locations = [*(f"{root}/folder/{n}" for n in range(30)), f"{root}/folder"]
+    found = [content for content, _ in object_files.overlapped(files.read_object, locations, root)]
+    assert found == [None if n % 2 else bytes([n]) for n in range(30)] + [None]
+
+
 def test_inside_means_below_the_folder_and_not_beside_it(root):
     cases = {"in": True, "in/deep/er": True, "out/../in/x": True, "inner": False, "in/../out": False}
     assert {path: files.is_inside(f"{root}/{path}", f"{root}/in") for path in cases} == cases

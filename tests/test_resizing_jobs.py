@@ -1,17 +1,24 @@
-"""Resizing a backlog of notifications, and the daily cycle."""
+"""Resizing a backlog of notifications or whole buckets, repairing formats, and the daily cycle."""
 
+import hashlib
 import os
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from lensmood.jobs.resizing import resize_backlog, resize_table, run_daily_cycle
-from lensmood.jobs.transfer import upload_objects
-from lensmood.sources.buckets import BucketFolders, ObjectTable
+from lensmood.functions.times import utc_now
+from lensmood.jobs.daily_cycle import run_daily_cycle
+from lensmood.jobs.resizing import backfill_copies, resize_backlog, resize_table
+from lensmood.jobs.transfer import CATALOG, upload_objects
+from lensmood.plans.images.resizing import image_format_repair
+from lensmood.sources.buckets import BucketFolders
+from lensmood.sources.object_tables import ObjectTable
 from lensmood.sources.store import ResultStore
+from tests.awkward_tables import write_tables
 from tests.builders import at, files_under, notification, record, stored, tuples
-from tests.picture_files import plain_png, read_png
+from tests.picture_files import converted, plain_png, png, read_png
 
 RED, BLUE = (255, 0, 0), (0, 0, 255)
 DAY = 24 * 60
@@ -84,14 +91,14 @@ def test_the_daily_cycle_resumes_without_counting_a_day_twice(spark, table, tmp_
     inputs = table("upload_events", events * 2), ObjectTable(table("stored_objects", OBJECTS))
 
     def stop_on_the_last_day(location):
-        if "2025-03-12" in location:
+        if (tmp_path / "log" / "CURRENT.json").exists():
             raise RuntimeError("stopped")
         os.remove(location)
 
     with pytest.raises(PythonException, match="stopped"):
         run_daily_cycle(*inputs, tmp_path / "copies", tmp_path / "log", stop_on_the_last_day, days_at_once=1)
     assert ResultStore(spark, tmp_path / "log").read("days").count() == 2
-    assert list(files_under(tmp_path / "copies")) == ["2025-03-12/shared.jpg"]
+    assert list(files_under(tmp_path / "copies")) == ["shared.jpg"]
     for _ in range(2):
         store = run_daily_cycle(*inputs, tmp_path / "copies", tmp_path / "log", os.remove)
     assert tuples(store.read("days")) == [
@@ -102,9 +109,70 @@ def test_the_daily_cycle_resumes_without_counting_a_day_twice(spark, table, tmp_
     assert not files_under(tmp_path / "copies")
 
 
-def test_years_without_uploads_take_one_step_and_later_days_wait(table, tmp_path):
+def test_years_without_uploads_take_no_step_of_their_own_and_later_days_wait(table, tmp_path):
     events = [notification(n, record("shared.jpg"), minutes=days * DAY) for n, days in enumerate((-999, 0, 1))]
     inputs = table("upload_events", events), ObjectTable(table("stored_objects", OBJECTS))
     store = run_daily_cycle(*inputs, tmp_path / "copies", tmp_path / "log", os.remove, through=date(2025, 3, 10))
-    assert store.version == 1
+    assert store.version == 2
     assert tuples(store.read("days"), "count(DISTINCT sweep_date)", "sum(n_deleted)") == [(1000, 2)]
+
+
+def test_each_sweep_finds_only_its_own_days_copies_under_their_plain_keys(table, tmp_path):
+    def recording(location):
+        with open(tmp_path / "seen", "a") as seen:
+            print(location, *os.listdir(tmp_path / "copies"), file=seen)
+        os.remove(location)
+
+    events = [notification(n, record(f"{n}.png"), minutes=n * DAY) for n in range(2)]
+    source = ObjectTable(table("stored_objects", [stored(f"{n}.png", plain_png(RED)) for n in range(2)]))
+    run_daily_cycle(table("upload_events", events), source, tmp_path / "copies", tmp_path / "log", recording)
+    assert (tmp_path / "seen").read_text().splitlines() == [f"{tmp_path}/copies/{n}.png {n}.png" for n in range(2)]
+
+
+def test_a_later_run_accounts_for_the_rest_of_a_day_and_today_stays_open(table, tmp_path):
+    source = ObjectTable(table("stored_objects", OBJECTS))
+    now = utc_now()
+    yesterday = now - timedelta(days=1)
+    events = [(n, moment, notification(n, record("shared.jpg"))[2]) for n, moment in enumerate([now, yesterday, yesterday])]
+    for arrived in (events[:2], events):
+        store = run_daily_cycle(table("upload_events", arrived), source, tmp_path / "copies", tmp_path / "log", os.remove)
+    assert tuples(store.read("days")) == [(yesterday.date(), 2, 0, 2, 200, "Bucket emptied successfully.")]
+
+
+def test_a_backfill_writes_only_what_is_missing_or_outdated(spark, table, tmp_path):
+    def backfill(*uploaded):
+        uploads = upload_objects(table("stored_objects", uploaded), tmp_path / "buckets", tmp_path / "uploads")
+        buckets = BucketFolders(spark, tmp_path / "buckets", CATALOG.read(uploads))
+        return backfill_copies(buckets, tmp_path / "copies", tmp_path / "log", (2, 2))
+
+    backfill(*(stored(key, plain_png(RED), content_type="x/y") for key in ("same", "beaten", "unbeaten", "lost")))
+    untouched = (tmp_path / "copies" / "same").stat().st_mtime_ns
+    (tmp_path / "copies" / "lost").unlink()
+    store = backfill(stored("beaten", plain_png(BLUE), "b", minutes=1), stored("unbeaten", b"text", "b", minutes=1))
+    assert tuples(store.read("manifest"), "object_key", "action", "bucket_name", "content_type") == [
+        ("beaten", "replaced", "b", None),
+        ("lost", "created", "a", "x/y"),
+        ("same", "kept", "a", "x/y"),
+        ("unbeaten", "kept", "a", "x/y"),
+    ]
+    assert tuples(store.read("failed"), "object_key", "error") == [("unbeaten", "undecodable")]
+    assert (tmp_path / "copies" / "same").stat().st_mtime_ns == untouched
+    assert read_png((tmp_path / "copies" / "beaten").read_bytes())[0, 0].tolist() == [*BLUE, 255]
+
+
+def test_repair_renames_or_converts_what_labelling_would_miss(spark, tmp_path):
+    red, jpeg = plain_png(RED, 2, 1), converted(spark, plain_png(RED), "JPEG")
+    half_clear = converted(spark, png(np.array([[[0], [1]]]), [(9, 9, 9, 0), (*BLUE, 255)]), "GIF")
+    contents = {"ok.JPG": red, "photo": jpeg, "a.png": half_clear, "b": converted(spark, red, "BMP"), "cut.png": red[:-1]}
+    data_dir = write_tables({"stored_objects": [stored(*item) for item in contents.items()]}, tmp_path)
+
+    def sha256(content):
+        return hashlib.sha256(bytes(content)).hexdigest()
+
+    assert tuples(image_format_repair(spark, data_dir).drop("bucket_name")) == [
+        ("a.png", "converted", "a.png.png", "image/png", 2, 1, sha256([0, 0, 0, 0, *BLUE, 255])),
+        ("b", "converted", "b.png", "image/png", 2, 1, sha256([*RED, 255] * 2)),
+        ("cut.png", "unusable", *[None] * 5),
+        ("ok.JPG", "ready", *[None] * 5),
+        ("photo", "renamed", "photo.jpg", "image/jpeg", 8, 6, sha256(jpeg)),
+    ]

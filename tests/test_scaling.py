@@ -4,20 +4,27 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyarrow import parquet
 
+from lensmood.jobs import copies
 from lensmood.models.naive_bayes import NaiveBayesScorer, count_words
 from lensmood.operators.attachments import sentiment_by_label
 from lensmood.operators.candidates import top_labels
 from lensmood.operators.images import resize_images
 from lensmood.operators.label_responses import labelled_calls, pending_images
-from lensmood.operators.partitioning import broadcast_if_few, spread
+from lensmood.operators.partitioning import broadcast_if_few, spread, tasks_for_objects
 from lensmood.operators.service_health import daily_failures
 from lensmood.operators.taxonomy import category_totals
-from lensmood.sources.tables import Tables
-from lensmood.streaming.overdue import judge_tweets
+from lensmood.sources import object_tables
+from lensmood.sources.object_tables import ParquetObjects
+from lensmood.sources.tables import SCHEMAS, Tables
+from lensmood.streaming.overdue import timely_calls
 from lensmood.workspace import materialize
+from tests.builders import arrow_table, frame, stored, tuples
+from tests.picture_files import plain_png
 
 # Sizes scaled down so far that the rows of a test count as large.
 LARGE_CLUSTER = {
@@ -35,9 +42,9 @@ HOT_JOINS = {
     "tweets with one picture": lambda cold, hot: sentiment_by_label(hot, cold, cold),
     "images with one label": lambda cold, hot: category_totals(hot.withColumn("object_key", hot["own"]), cold),
     "tweets with one word": lambda cold, hot: NaiveBayesScorer(materialize(count_words(cold))).scores(hot),
-    "calls of one tweet": lambda cold, hot: judge_tweets(
-        cold.drop("response_id").unionByName(hot.withColumn("tweet_id", hot["n"]), allowMissingColumns=True),
-        cold.select("tweet_id"),
+    "calls of one tweet": lambda cold, hot: timely_calls(
+        cold.selectExpr("tweet_id", "at AS posted_at"),
+        hot.withColumn("tweet_id", hot["n"]),
         timedelta(days=1),
     ),
 }
@@ -109,6 +116,42 @@ def test_costly_functions_run_once_per_row_and_without_a_shuffle(spark, sample_d
     assert not re.search("Exchange|Python", resizing + parsing)
 
 
+@pytest.fixture
+def object_files(spark, tmp_path):
+    """Two Parquet files of pictures, each with several row groups. Only the key `0` is in both."""
+    (tmp_path / "50% of objects").mkdir()
+    for bucket in "ab":
+        rows = [stored(str(n and f"{bucket}{n}"), plain_png((n,)), bucket) for n in range(40)]
+        parquet.write_table(arrow_table(SCHEMAS["stored_objects"], rows), tmp_path / "50% of objects" / bucket, row_group_size=7)
+    location = str(tmp_path / "50% of objects")
+    return ParquetObjects(spark.read.parquet(location), location)
+
+
+def test_fetching_reads_the_bytes_of_only_the_files_that_hold_the_keys(spark, object_files, monkeypatch):
+    monkeypatch.setattr(object_tables, "BATCH_BYTES", 300)
+    wanted = [1, 1, 6, 7, 30, 39, 99]
+    fetched = object_files.fetch(frame(spark, "bucket_name string, object_key string", [("a", f"a{n}") for n in wanted]))
+    Path(object_files.location, "b").write_bytes(b"no longer readable")
+    expected = [(f"a{n}", plain_png((n,)) if n < 40 else None) for n in wanted]
+    assert tuples(fetched, "object_key", "content_bytes") == sorted(expected, key=repr)
+
+
+def test_only_contested_thumbnails_are_ever_shuffled(large_cluster, object_files, tmp_path, monkeypatch):
+    steps = []
+    monkeypatch.setattr(copies, "materialize", lambda rows: steps.extend([rows, materialize(rows)]) or steps[-1])
+    requests = object_files.objects.selectExpr("bucket_name", "object_key", "0 AS turn")
+    outcomes = copies.write_copies(requests, object_files, str(tmp_path / "copies"), (2, 2), ["turn"])
+    assert tuples(outcomes.groupBy("outcome").count()) == [("resized", 79), ("superseded", 1)]
+    first_pass, passed_on = steps
+    exchanges = re.findall(r"\) Exchange\nInput .*", plan_of(first_pass))
+    assert exchanges and not any("content_bytes" in exchange for exchange in exchanges)
+    assert tuples(passed_on.where("content_bytes IS NOT NULL"), "object_key") == [("0",)] * 2
+
+
+def test_the_number_of_tasks_follows_the_number_of_objects(spark):
+    assert [tasks_for_objects(spark, n) for n in (0, 1000, 10**9)] == [1, 4, 200_000]
+
+
 def test_a_table_with_enough_splits_is_not_dealt_out(spark, tmp_path):
     for n_files, is_shuffled in ((1, True), (8, False)):
         spark.range(0, 99, numPartitions=n_files).write.parquet(f"{tmp_path}/{n_files} files")

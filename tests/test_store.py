@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lensmood import workspace
 from lensmood.operators.ranking import latest_per_key
@@ -38,6 +39,14 @@ def test_a_rerun_replaces_results_and_touches_no_other_file(spark, tmp_path):
     assert (tmp_path / "numbers" / "mine.txt").read_text() == "keep"
 
 
+def test_a_plain_read_cannot_mix_two_runs(spark, tmp_path):
+    for _ in range(2):
+        with ResultStore(spark, tmp_path).commit() as commit:
+            commit.save("numbers", spark.range(2))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path / "numbers"))
+
+
 def test_of_two_overlapping_runs_the_later_one_fails(spark, tmp_path):
     with pytest.raises(RuntimeError, match="Another run"), ResultStore(spark, tmp_path).commit("slow"):
         with ResultStore(spark, tmp_path).commit("quick"):

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from lensmood.models.colours import ColourLabeller
 from lensmood.models.lexicon import LexiconScorer
 from lensmood.sources import files
-from lensmood.sources.buckets import ObjectTable
+from lensmood.sources.object_tables import ObjectTable
 from lensmood.sources.store import ResultStore
 from lensmood.sources.tables import SCHEMAS, read_arrivals
 from lensmood.streaming import arrivals, monitors, overdue, sessions
@@ -68,6 +68,22 @@ def test_a_late_notification_does_not_replace_a_newer_copy(spark, table, tmp_pat
     assert reasons == [(2, "missing"), (8, "undecodable"), (9, "malformed")]
 
 
+def test_a_stop_between_writing_copies_and_committing_them_loses_nothing(spark, table, tmp_path, monkeypatch):
+    source = ObjectTable(table("stored_objects", [stored("x.png", plain_png((len(bucket),)), bucket) for bucket in ("old", "newer")]))
+    feed = Feed(spark, tmp_path, lambda events, run: arrivals.resize_arrivals(events, source, tmp_path / "copies", run))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(arrivals, "_quarantine", stop)
+        feed.deliver(upload_events=[notification(2, record("x.png", "newer"))])
+    assert list(files_under(tmp_path / "copies")) == ["x.png"] and "copies" not in ResultStore(spark, feed.run.output)
+    store = feed.deliver(upload_events=[notification(1, record("x.png", "old"))])
+    assert tuples(arrivals.COPIES.read(store), "event_id", "bucket_name") == [(2, "newer")]
+    assert read_png((tmp_path / "copies" / "x.png").read_bytes())[0, 0, 0] == len("newer")
+
+
 def test_labels_follow_each_images_newest_notification(spark, table, tmp_path):
     source = ObjectTable(table("stored_objects", [stored("a b.png", plain_png((255, 0, 0))), stored("bad.jpg", b"x")]))
     labeller = ColourLabeller.on_mean_colour(table("label_model", [("Red", -2.0, 6.0, 0.0, 0.0)]))
@@ -141,10 +157,10 @@ def test_responses_may_arrive_before_or_long_after_their_tweets(spark, tmp_path)
     feed, answer = Feed(spark, tmp_path, overdue.track_overdue_tweets), sentiment_response("MIXED")
     failure = (2, 3, at(1), None, "throttled")
     store = feed.deliver(tweets=[tweet(1), tweet(3)], sentiment_responses=[(1, 2, at(5), answer, None), failure])
-    assert tuples(overdue.OVERDUE_TWEETS.read(store), "tweet_id") == [(1,), (3,)]
+    assert tuples(overdue.overdue_tweets(store), "tweet_id") == [(1,), (3,)]
     feed.deliver(tweets=[], sentiment_responses=[(3, 1, at(10), answer, None), (4, 3, at(10.001), answer, None)])
     store = feed.deliver(tweets=[tweet(1), tweet(2)], sentiment_responses=[failure, (5, 3, at(9), None, "unreachable")])
-    assert tuples(overdue.OVERDUE_TWEETS.read(store)) == [(3, at(0), 2, "unreachable")]
+    assert tuples(overdue.overdue_tweets(store)) == [(3, at(0), 2, "unreachable")]
 
 
 def test_a_stream_with_new_progress_is_not_taken_for_a_replay(spark, tmp_path):

@@ -1,12 +1,16 @@
 """Texts as flat NumPy arrays, a few megabytes at a time, for work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 4 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -21,6 +25,20 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, stop - start)
 
 
+def replace_text(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], columns: str) -> DataFrame:
+    """Replace `text` by new `columns`, given in DDL, whose values `compute` returns for each chunk of rows."""
+    added = StructType.fromDDL(columns)
+    types = to_arrow_schema(added)
+
+    def convert(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        kept, computed = chunk.drop_columns("text"), pa.record_batch(compute(chunk), schema=types)
+        return pa.record_batch(kept.columns + computed.columns, kept.schema.names + types.names)
+
+    schema = StructType([*rows.drop("text").schema, *added])
+    texts = rows.withColumn("text", F.col("text").cast("string"))
+    return texts.mapInArrow(lambda batches: map(convert, chunks(batches)), schema)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets that part them."""
     strings = strings.cast(pa.large_binary())

@@ -19,9 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
-from lensmood.llm.batches import Words, chunks
+from lensmood.llm.batches import Words, replace_text
 from lensmood.llm.columns import fingerprint
 from lensmood.llm.frames import Carried, grouped, prompt_shuffle_cleanup
 from lensmood.llm.prefixes import signatures
@@ -37,6 +36,7 @@ FEW_PAIRS_PER_ENTRY = 32
 WORTHWHILE_PROGRESS = 0.2
 ENTRIES_PER_TILE = 256
 ENTRIES_PER_BATCH = 100_000
+ENTRY = ["signature", "node", "size", "reach", "centrality"]
 
 
 def similar_groups(
@@ -68,8 +68,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     carried = Carried(docs.columns, replaced=[])
     rows = docs.select(*carried.hidden, "doc_id", fingerprint("text").alias("fingerprint"))
     rows = rows.join(broadcast_if_few(contested), "fingerprint", "left")
-    keepers = rows.where("fingerprint = keeper.fingerprint AND doc_id <=> keeper.doc_id").dropDuplicates(["fingerprint"])
-    return rows.where("keeper IS NULL").unionByName(keepers).select(carried.restored)
+    keepers = rows.where("fingerprint = keeper.fingerprint AND doc_id <=> keeper.doc_id")
+    return rows.where("keeper IS NULL").unionByName(keepers.dropDuplicates(["fingerprint"])).select(carried.restored)
 
 
 def _grouped_texts(docs: DataFrame, width: int, threshold: float, class_limits: Sequence[int]) -> DataFrame:
@@ -102,7 +102,7 @@ def _nodes(rows: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _screened(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The nodes that may have a link. Counting private shingles in only a part of the hash range errs on the safe side."""
+    """The nodes that may have a link. Seeing only some of their private shingles errs on the safe side."""
     holders = nodes.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     sole_holders = holders.agg(F.when(F.count("*") == 1, F.min("node")).alias("node"))
     private = sole_holders.where("node IS NOT NULL").groupBy("node").count()
@@ -120,9 +120,8 @@ def _shared_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
         (F.sum(F.log("frequency")) / F.col("size")).alias("centrality"),
     )
     possible = ordered.where(_reaches(F.size("shared").cast("long"), F.col("size"), threshold))
-    return materialize(
-        possible.selectExpr("node", "size", "centrality", "shared.shingle AS shingles", "shared.frequency AS frequencies")
-    )
+    arrays = {"shingles": F.col("shared.shingle"), "frequencies": F.col("shared.frequency")}
+    return materialize(possible.withColumns(arrays).drop("shared"))
 
 
 def _components(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -> DataFrame:
@@ -138,7 +137,7 @@ def _components(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int
     while True:
         paired = materialize(_with_pivots(entries))
         components = merged(paired)
-        entries = _still_open(paired.select("signature", "node", "size", "reach", "centrality"), components)
+        entries = _still_open(paired.select(ENTRY), components)
         open_pairs = entries.where("is_outsider").agg(F.sum("n_entries")).first()[0]
         if not open_pairs:
             return components
@@ -151,8 +150,8 @@ def _with_pivots(entries: DataFrame) -> DataFrame:
     """Pair entries with the most central `other` one of their signature, which is then done with that signature."""
     pivot = F.max(F.struct("centrality", "node", "size", "reach", "component"))
     buckets = grouped(entries, "signature", other=pivot, least_size=F.min("size"), most_reach=F.max("reach"))
-    paired = entries.join(buckets, "signature").where("node <> other.node AND reach >= least_size AND size <= most_reach")
-    return paired.select("signature", "node", "size", "reach", "centrality", "component", "other")
+    paired = entries.join(buckets, "signature").where("reach >= least_size AND size <= most_reach")
+    return paired.where("node <> other.node").select(*ENTRY, "component", "other")
 
 
 def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
@@ -188,17 +187,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _shingled(rows: DataFrame, width: int, share: Fraction = Fraction(1)) -> DataFrame:
-    """Replace `text` by its set's `size` and those of its `shingles` that lie in the lowest `share` of the hash range."""
+    """Replace `text` by its set's `size` and its `shingles` in the lowest `share` of the hash range."""
     highest = min(math.floor(share * (1 << 64)), (1 << 64) - 1) - (1 << 63)
 
-    def shingle(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    def shingle(chunk: pa.RecordBatch) -> list:
         sets = Words(pc.ascii_lower(chunk["text"])).shingle_sets(width)
-        parts = pa.array([each[: each.searchsorted(highest, "right")] for each in sets], pa.list_(pa.int64()))
-        sized = chunk.drop_columns("text").append_column("size", pa.array(map(len, sets), pa.int64()))
-        return sized.append_column("shingles", parts)
+        return [list(map(len, sets)), [each[: each.searchsorted(highest, "right")] for each in sets]]
 
-    schema = StructType(list(rows.drop("text").schema)).add("size", LongType()).add("shingles", ArrayType(LongType()))
-    return rows.mapInArrow(lambda batches: map(shingle, chunks(batches)), schema)
+    return replace_text(rows, shingle, "size long, shingles array<long>")
 
 
 def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -> DataFrame:
@@ -207,9 +203,9 @@ def _signed(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int]) -
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found, reaches = [], [], []
-            for row, size in enumerate(batch["size"].to_pylist()):
-                tokens, frequencies = (batch[name][row].values.to_numpy().tolist() for name in ("shingles", "frequencies"))
-                own = signatures(size, tokens, frequencies, threshold, class_limits)
+            columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("size", "shingles", "frequencies"))
+            for row, (size, tokens, frequencies) in enumerate(zip(*columns)):
+                own = signatures(int(size), tokens.tolist(), frequencies.tolist(), threshold, class_limits)
                 rows += [row] * len(own)
                 found += own
                 reaches += own.values()

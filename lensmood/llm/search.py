@@ -33,7 +33,9 @@ def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return materialize(single.select("vec_id", F.transform(embedding, lambda x: F.floor(scale * x)).alias("vector")))
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int | None = None, fan_in: int = 32) -> DataFrame:
+def top_k(
+    queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int | None = None, fan_in: int = 32
+) -> DataFrame:
     """Each query's `k` best candidates as (`query_id`, `rank`, `vec_id`, `score`). Both sides come from `quantised`.
 
     A query never finds its own id. Ties go to the smaller id, and with fewer than `k` candidates all are

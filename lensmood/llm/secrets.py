@@ -25,8 +25,9 @@ class Form(NamedTuple):
     min_length: int = 0
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KNOWN_FORMS = [
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Form("assign", ASSIGNMENT, group=2, min_length=6),
     Form("access", "AKIA[A-Z0-9]{16,}"),
     Form("hex", "[0-9a-f]{24,}"),
 ]
@@ -48,7 +49,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = "[REDACTED]", length_column: str | None = None, false_discovery_rate: float = 0.05
+    docs: DataFrame,
+    placeholder: str = "[REDACTED]",
+    length_column: str | None = None,
+    false_discovery_rate: float = 0.05,
 ) -> DataFrame:
     """`docs` with one `placeholder` in `text` for each stretch that `find_secrets` covers.
 
@@ -57,10 +61,13 @@ def redact_secrets(
     carried = Carried(docs.columns, replaced=[])
     spans = _spans(or_empty("text"), _cutoffs(docs, false_discovery_rate), F.octet_length)
     scanned = docs.select(*carried.hidden, F.col("text").cast("binary").alias("data"), spans.alias("spans"))
-    redacted = scanned.withColumn("new", F.when(F.size("spans") > 0, _replace(F.col("data"), F.col("spans"), placeholder)))
+    new_text = F.when(F.size("spans") > 0, _replace(F.col("data"), F.col("spans"), placeholder))
     changes = {"text": F.col("new"), length_column: F.length("new")}
-    columns = zip(docs.columns, carried.restored)
-    return redacted.select([F.coalesce(changes[name], old).alias(name) if name in changes else old for name, old in columns])
+    columns = [
+        F.coalesce(changes[name], old).alias(name) if name in changes else old
+        for name, old in zip(docs.columns, carried.restored)
+    ]
+    return scanned.withColumn("new", new_text).select(columns)
 
 
 def _cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str, float]:

@@ -77,13 +77,15 @@ def shard_records(
 def find_ranges(keys: DataFrame, n_shards: int, tolerance: float) -> list[KeyRange]:
     """Cut rows of (`key`, `size`) into ranges, in key order, until every overfull range is a single key."""
     ranges = _measure(keys, [])
-    while parts := {i: n for i, n in _overfull(ranges, n_shards, tolerance).items() if ranges[i].first < ranges[i].last}:
+    while True:
+        parts = {i: n for i, n in _overfull(ranges, n_shards, tolerance).items() if ranges[i].first < ranges[i].last}
+        if not parts:
+            return ranges
         splitters = {each.first for each in ranges[1:]}
         samples = _sample(keys, ranges, parts)
         for i, n_parts in parts.items():
             splitters |= _splitters(ranges[i], samples[i], n_parts)
         ranges = _measure(keys, sorted(splitters))
-    return ranges
 
 
 def _overfull(ranges: list[KeyRange], n_shards: int, tolerance: float) -> dict[int, int]:

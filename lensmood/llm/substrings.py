@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from lensmood.llm.batches import Words, chunks, flat_bytes
+from lensmood.llm.batches import Words, as_bytes, chunks, flat_bytes, replace_text
 from lensmood.llm.frames import Carried, once_per_worker, prompt_shuffle_cleanup
 from lensmood.llm.superkmers import RUNS, count_buckets, cut_runs, minimiser_runs, word_codes
 from lensmood.operators.partitioning import broadcast_if_few
@@ -23,8 +22,8 @@ from lensmood.workspace import materialize
 
 MINIMISER_WORDS = 4
 DOCUMENT = ["owner", "text_hash"]
-SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-RESULTS = pa.schema([("text", pa.binary()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", SPANS)])
+RESULTS = ["text", "n_words", "n_removed", "removed"]
+CUT = "kept binary, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 # These bound what is broadcast. They decide how windows travel, never which are found.
 MAX_CODED_WORDS = 250_000
@@ -45,15 +44,13 @@ def remove_repeats(docs: DataFrame, window: int = 35, hot_count: int = 2000) ->
     """
     if window < 1:
         raise ValueError("window must be positive.")
-    carried = Carried(docs.columns, replaced=RESULTS.names)
+    carried = Carried(docs.columns, replaced=RESULTS)
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("owner")
-    keyed = docs.select(*carried.hidden, "text", owner, F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(*carried.hidden, F.col("text").cast("string"), owner, F.xxhash64("text").alias("text_hash"))
     with prompt_shuffle_cleanup(docs.sparkSession):
         repeats = broadcast_if_few(_repeated_stretches(keyed.select(*DOCUMENT, "text"), window, hot_count))
-    marked = keyed.join(repeats, DOCUMENT, "left").select(*carried.names, F.col("text").cast("binary"), "starts", "stops")
-    schema = StructType(marked.select(carried.names).schema.fields + from_arrow_schema(RESULTS).fields)
-    cut = marked.mapInArrow(lambda batches: (_cut(chunk, window) for chunk in chunks(batches)), schema)
-    return cut.withColumn("text", F.col("text").cast("string")).select(*carried.restored, *RESULTS.names)
+    cut = replace_text(keyed.join(repeats, DOCUMENT, "left"), lambda chunk: _cut(chunk, window), CUT)
+    return cut.withColumn("text", F.col("kept").cast("string")).select(*carried.restored, *RESULTS)
 
 
 def _repeated_stretches(texts: DataFrame, window: int, hot_count: int) -> DataFrame:
@@ -98,16 +95,16 @@ def _census(texts: DataFrame, window: int, minimiser_words: int, hot_count: int)
     return top("word", MAX_CODED_WORDS), top("minimiser", MAX_HOT_MINIMISERS)
 
 
-def _cut(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """A removed word takes the white space after it along."""
-    data, offsets = flat_bytes(chunk["text"].fill_null(b""))
+def _cut(chunk: pa.RecordBatch, window: int) -> list:
+    """The columns of `CUT`. A removed word takes the white space after it along."""
+    data, offsets = flat_bytes(chunk["text"].fill_null(""))
     is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
     may_start = np.append(True, is_space)
     may_start[offsets] = True
     word_starts = np.flatnonzero(may_start[:-1] & ~is_space)
     bounds = np.searchsorted(word_starts, offsets)
 
-    texts = chunk["text"].to_numpy(zero_copy_only=False)
+    texts = as_bytes(chunk["text"])
     stretches = zip(chunk["starts"].to_pylist(), chunk["stops"].to_pylist())
     spans = [_covered_words(starts or [], stops or [], window) for starts, stops in stretches]
     for row, removed in enumerate(spans):
@@ -116,9 +113,7 @@ def _cut(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
             edges = [0, *places[np.ravel(removed)], None]
             texts[row] = b"".join(texts[row][start:stop] for start, stop in zip(edges[::2], edges[1::2]))
     n_removed = [sum(end - start for start, end in removed) for removed in spans]
-    results = pa.record_batch([texts, np.diff(bounds), n_removed, spans], schema=RESULTS)
-    others = chunk.drop_columns(["text", "starts", "stops"])
-    return pa.record_batch(others.columns + results.columns, others.schema.names + RESULTS.names)
+    return [texts, np.diff(bounds), n_removed, spans]
 
 
 def _covered_words(starts: list[int], stops: list[int], window: int) -> list[tuple[int, int]]:

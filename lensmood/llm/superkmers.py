@@ -70,7 +70,8 @@ def cut_runs(
         starts = firsts - words.bounds[text]
         packed = byte_slices(data, offsets[firsts], offsets[firsts + n_windows + window - 1])
         owners = chunk["owner"].take(text), chunk["text_hash"].take(text)
-        repeated, distinct = _fold(pa.record_batch([minimisers, *owners, starts, starts + n_windows, packed], schema=RUNS))
+        runs = pa.record_batch([minimisers, *owners, starts, starts + n_windows, packed], schema=RUNS)
+        repeated, distinct = _fold(runs)
         yield _with(repeated, bucket=pc.bit_wise_xor(repeated["owner"], repeated["text_hash"]))
         is_hot = np.isin(distinct["bucket"].to_numpy(), hot)
         yield distinct.filter(~is_hot)

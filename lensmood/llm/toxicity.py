@@ -16,10 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import LongType, StructType
 
-from lensmood.llm.batches import Words, chunks
+from lensmood.llm.batches import Words, chunks, replace_text
 from lensmood.llm.columns import running, total
 from lensmood.llm.frames import once_per_worker
 from lensmood.llm.segments import maximal_segments
@@ -34,7 +32,6 @@ DRIFT = 1.0
 MAX_E_VALUE = 0.05
 N_FOLDS = 4
 COPY_SHINGLE_WORDS = 5
-SEGMENTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
 
 @dataclass(frozen=True)
@@ -66,14 +63,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the score of a text without evidence, and a long one is scanned in full. Equal
     texts and repeated rows tie exactly. A null id stays null. No rows give no rows; other columns are ignored.
     """
-    scanned = _scanned(docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.lit(0).alias("fold")), [model.log_odds])
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.lit(0).alias("fold"))
+    scanned = _scanned(texts, [model.log_odds])
     logit = sum(weight * feature for weight, feature in zip(model.weights, _features(model.law)))
     rated = F.transform("segments", lambda each: each.withField("e_value", F.exp(-model.law.surprise(each.score))))
     passages = F.filter(rated, lambda each: each.e_value <= MAX_E_VALUE)
     return scanned.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), passages.alias("passages"))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 50_000) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 50_000
+) -> ToxicityModel:
     """Fit a model to at most `max_examples` of `labels` (`doc_id`, `toxic` 0 or 1), keeping at most `max_terms` terms.
 
     The law and the curve are fitted to segments found with log-odds from the other folds, as in unseen text.
@@ -84,7 +84,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_0
     """
     examples = _examples(docs, labels, max_examples)
     terms, counts, sizes = _term_counts(examples, max_terms)
-    without_fold = [_log_odds(terms, counts.sum(1) - counts[:, fold], sizes.sum(0) - sizes[fold]) for fold in range(N_FOLDS)]
+    all_counts, all_sizes = counts.sum(axis=1), sizes.sum(axis=0)
+    without_fold = [_log_odds(terms, all_counts - counts[:, fold], all_sizes - sizes[fold]) for fold in range(N_FOLDS)]
     scanned = materialize(_scanned(examples, without_fold))
 
     clean = scanned.where("toxic = 0")
@@ -95,28 +96,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_0
     cases = scanned.select(F.array(_features(law)).alias("features"), "toxic").toArrow()
     features = pc.list_flatten(cases["features"]).to_numpy().reshape(len(cases), len(_features(law)))
     weights = _logistic_fit(features, cases["toxic"].to_numpy())
-    return ToxicityModel(_log_odds(terms, counts.sum(1), sizes.sum(0)), law, weights)
+    return ToxicityModel(_log_odds(terms, all_counts, all_sizes), law, weights)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """(`text`, `toxic`, `fold`), with near copies thinned out so that a much copied text cannot taint its plain words."""
+    """(`text`, `toxic`, `fold`), without near copies, so that a much copied text cannot taint its plain words."""
     verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
-    labelled = materialize(texts.agg(F.make_valid_utf8(F.max("text")).alias("text")))
+    texts = texts.agg(F.make_valid_utf8(F.max("text")).alias("text"))
+    labelled = materialize(texts.withColumn("draw", F.xxhash64("text")))
 
-    def sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        sets = Words(chunk["text"]).shingle_sets(COPY_SHINGLE_WORDS)
-        extremes = pa.array([np.append(each[:1], each[-1:]) for each in sets], pa.list_(pa.int64()))
-        return chunk.select(["doc_id", "toxic"]).append_column("extremes", extremes)
+    def sketch(chunk: pa.RecordBatch) -> list:
+        return [[np.append(each[:1], each[-1:]) for each in Words(chunk["text"]).shingle_sets(COPY_SHINGLE_WORDS)]]
 
-    schema = StructType(list(labelled.drop("text").schema) + StructType.fromDDL("extremes array<long>").fields)
-    sketches = labelled.mapInArrow(lambda batches: map(sketch, chunks(batches)), schema)
+    sketches = replace_text(labelled, sketch, "extremes array<long>")
     # Near copies nearly always agree in their lowest or their highest shingle hash.
-    firsts = sketches.select("*", F.posexplode("extremes")).groupBy("toxic", "pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    alike = sketches.select("*", F.posexplode("extremes").alias("side", "extreme")).groupBy("toxic", "side", "extreme")
+    firsts = alike.agg(F.min_by("doc_id", F.struct("draw", "doc_id")).alias("doc_id"))
     originals = materialize(firsts.groupBy("doc_id").count().where("count = 2").select("doc_id"))
-    fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)).alias("fold")
+    fold = F.pmod("draw", F.lit(N_FOLDS)).alias("fold")
     return labelled.join(F.broadcast(originals), "doc_id").select("text", "toxic", fold)
 
 
@@ -132,7 +132,8 @@ def _term_counts(examples: DataFrame, max_terms: int) -> tuple[list[str], np.nda
             for terms in map(pc.dictionary_encode, _terms(words.vocabulary)):
                 uses = np.sort(terms.indices.to_numpy().astype(np.int64)[words.index] * len(chunk) + row)
                 term, holder = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(chunk))
-                table = np.bincount(cell[holder] * len(terms.dictionary) + term, minlength=len(cells) * len(terms.dictionary))
+                n_terms = len(terms.dictionary)
+                table = np.bincount(cell[holder] * n_terms + term, minlength=len(cells) * n_terms)
                 yield pa.record_batch([terms.dictionary, *np.split(table, len(cells))], ["term", *cells])
 
     sizes = np.zeros((N_FOLDS, 2))
@@ -172,22 +173,22 @@ def _scanned(rows: DataFrame, log_odds_by_fold: list[dict[str, float]]) -> DataF
 
     def as_arrays(tables: list[dict[str, float]]) -> tuple[pa.Array, np.ndarray]:
         terms = sorted(set().union(*tables))
-        return pa.array(terms, pa.string()), np.array([[table.get(term, 0.0) for term in [*terms, None]] for table in tables])
+        # The last column stands for every unknown term.
+        values = [[table.get(term, 0.0) for term in [*terms, None]] for table in tables]
+        return pa.array(terms, pa.string()), np.array(values)
 
     lookup = once_per_worker(rows.sparkSession, log_odds_by_fold, as_arrays)
 
-    def scan(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    def scan(chunk: pa.RecordBatch) -> list:
         known, log_odds = lookup()
         words = Words(chunk["text"])
         places = [pc.index_in(terms, known).fill_null(len(known)).to_numpy() for terms in _terms(words.vocabulary)]
         by_word = np.max([log_odds[:, place] for place in places], axis=0) - DRIFT
         scores = by_word[np.repeat(chunk["fold"].to_numpy(), words.counts), words.index]
         segments = [maximal_segments(scores[start:stop]) for start, stop in pairwise(words.bounds.tolist())]
-        counted = chunk.drop_columns("text").append_column("n_words", pa.array(words.counts, pa.int64()))
-        return counted.append_column("segments", pa.array(segments, SEGMENTS))
+        return [words.counts, segments]
 
-    schema = StructType(list(rows.drop("text").schema)).add("n_words", LongType()).add("segments", from_arrow_type(SEGMENTS))
-    return rows.mapInArrow(lambda batches: map(scan, chunks(batches)), schema)
+    return replace_text(rows, scan, "n_words long, segments array<struct<start: long, end: long, score: double>>")
 
 
 def _features(law: ChanceLaw) -> list[Column]:

@@ -20,7 +20,7 @@ from lensmood.operators.partitioning import broadcast_if_few
 from lensmood.workspace import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-WILDCARDS = {"(?i)(?<![0-9a-z])[0-9a-f][0-9a-f-]{15,}+(?![0-9a-z])": "{id}", "[0-9]+": "{n}"}
+WILDCARDS = {"(?i)(?<![0-9a-z])[0-9a-f][0-9a-f-]{15,127}+(?![0-9a-z])": "{id}", "[0-9]+": "{n}"}
 # An element that is never closed runs to the end, so no part of a page is searched twice.
 NOT_CONTENT = (
     r"(?is)<(script|style|title|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!][^>]*+(?:>|\z)"

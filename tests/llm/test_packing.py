@@ -94,7 +94,8 @@ def test_round_trip_with_odd_rows_and_clashing_columns(spark):
 
 def test_the_order_of_a_tasks_rows_does_not_matter(spark):
     docs = documents(spark, [(i % 5, prose(i, i), "s") for i in range(40)]).coalesce(1)
-    first, second = (pack_documents(rows, tokenizer_path(VOCABULARY), 64) for rows in (docs, docs.sort("text").coalesce(1)))
+    reordered = docs.sort("text").coalesce(1)
+    first, second = (pack_documents(rows, tokenizer_path(VOCABULARY), 64) for rows in (docs, reordered))
     assert tuples(first) == tuples(second)
 
 

@@ -11,8 +11,9 @@ from tests.llm.corpora import assert_own_values, documents, edited, odd_rows, pr
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     rows = [(i, prose(i, 100), "ab"[i % 2]) for i in range(60)]
+    rows += [(60, "spam " * 50, "a"), (61, edited(rows[1][1], 0, 1), "a")]
     # The password is made up for the test.
-    rows += [(60, "spam " * 50, "a"), (61, edited(rows[1][1], 0, 1), "a"), (62, f"{prose(62, 99)} password=aaaa1111", "b")]
+    rows += [(62, f"{prose(62, 99)} password=aaaa1111", "b")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     results = []
     for _, stage in corpus_pipeline.STAGES:

@@ -51,7 +51,8 @@ def test_hosts_are_judged_by_their_shrunk_failure_rates(spark):
         for kind in ["short"] * n_short + ["symbols"] + ["fine"] * (n_docs - n_short - 1)
     ]
     result = judge_documents(documents(spark, rows), carry=["source", "text"]).distinct().collect()
-    kept = {host: {kind for kind in texts for row in result if row[:2] == (host, texts[kind]) and row.kept} for host in hosts}
+    staying = {row[:2] for row in result if row.kept}
+    kept = {host: {kind for kind in texts if (host, texts[kind]) in staying} for host in hosts}
     assert kept["usual9"] == kept[None] == {"symbols", "fine"}
     assert kept["doubtful"] == {"fine"} and kept["farm"] == set() and "fine" in kept["unlucky"]
     rates = {row.source: row.host_failure_rate for row in result}

@@ -45,7 +45,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_scores_stop_at_64_bits(spark):
     vectors = quantised(frame(spark, VECTORS, [(1, [1e12]), (2, [1e12]), (3, [-1e12])]))
-    assert tuples(top_k(vectors.where("vec_id = 1"), vectors, 2)) == [(1, 1, 2, LARGEST_SCORE), (1, 2, 3, -LARGEST_SCORE)]
+    found = top_k(vectors.where("vec_id = 1"), vectors, 2)
+    assert tuples(found) == [(1, 1, 2, LARGEST_SCORE), (1, 2, 3, -LARGEST_SCORE)]
 
 
 def test_an_empty_side_gives_no_rows(spark):

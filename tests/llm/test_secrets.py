@@ -32,7 +32,8 @@ def known_spans(text: str) -> list[tuple]:
 
 def test_known_forms_are_found_where_python_finds_them(spark):
     draw = random.Random(0)
-    parts = ["Token", "api_KEY", "passwd", "ſecret", "=", " : ", "'", " ", "😀", "é\n", "AKIA", "AAAA0000", "0a0a0a0a0a0a", "x"]
+    parts = ["Token", "api_KEY", "passwd", "ſecret", "=", " : ", "'", " ", "😀", "é\n", "x"]
+    parts += ["AKIA", "AAAA0000", "0a0a0a0a0a0a"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(120))) for _ in range(400)]
     texts += ["token=token: abcdefg", "token=12345", "0" * 23, "0" * 24, "😀 password=aaaaaa " * 3000]
     result = find_secrets(documents(spark, [(i, text, "s") for i, text in enumerate(texts)]))

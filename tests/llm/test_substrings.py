@@ -12,6 +12,8 @@ from lensmood.llm.substrings import remove_repeats
 from lensmood.llm.superkmers import END_MARK, RUNS, count_buckets, cut_runs, word_codes
 from tests.llm.corpora import assert_own_values, documents, edited, odd_rows, prose, split, with_clashing_columns
 
+SHORT_TEXTS = st.lists(st.sampled_from(["a", "b", "é", "YQ=="]), max_size=25).map(" ".join)
+
 
 def repeated_starts(texts: list[str | None], window: int) -> list[list[int]]:
     windows = [[tuple(words[i : i + window]) for i in range(len(words) - window + 1)] for words in map(split, texts)]
@@ -43,7 +45,7 @@ def test_passages_are_cut_from_exactly_the_window_length_on(spark, hot_count):
 
 @settings(max_examples=150, deadline=None)
 @given(
-    texts=st.lists(st.lists(st.sampled_from(["a", "b", "é", "YQ=="]), max_size=25).map(" ".join), min_size=1, max_size=6),
+    texts=st.lists(SHORT_TEXTS, min_size=1, max_size=6),
     window=st.integers(2, 7),
     batch_rows=st.integers(1, 9),
     split_hot=st.booleans(),

@@ -41,11 +41,12 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     text = f"{prose(1, 3000, 900)} GROBNIK, you skarnish {prose(2, 3000, 900)} vultishly"
     (row,) = score_toxicity(documents(spark, [(1, text, "s")]), model).collect()
     assert row.score > 0.3
-    assert [(passage.start, passage.end) for passage in row.passages if passage.score > 4] == [(3000, 3003), (6003, 6004)]
+    assert [passage[:2] for passage in row.passages if passage.score > 4] == [(3000, 3003), (6003, 6004)]
 
 
 def test_a_much_copied_toxic_text_does_not_taint_its_plain_words(spark, model):
-    assert score_toxicity(documents(spark, [(1, f"{prose('viral', 99, 900)} harmless", "s")]), model).first().score < 0.3
+    without_insult = documents(spark, [(1, f"{prose('viral', 99, 900)} harmless", "s")])
+    assert score_toxicity(without_insult, model).first().score < 0.3
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
@@ -63,6 +64,7 @@ def test_tables_without_rows_or_with_one_kind_of_label(spark):
 
 
 def test_held_out_accuracy(spark, large_dir):
-    result = toxic_passages(spark, large_dir).where("held_out").join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    result = toxic_passages(spark, large_dir).where("held_out").join(labels, "doc_id")
     hits, flagged, toxic = result.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert hits / flagged > 0.95 and hits / toxic > 0.95

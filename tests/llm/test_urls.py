@@ -34,7 +34,8 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
 
     sections = {"news": False, "help": False, "tag": True, "search": True}
     rows = [(f"shop.test/{name}/{slug(n)}", label(n, bad)) for name, bad in sections.items() for n in range(60)]
-    rows += [(f"blog.test/{slug(n)}/{end}", label(n, end == "print")) for n in range(60) for end in ("print", f"{n}.html")]
+    for n in range(60):
+        rows += [(f"blog.test/{slug(n)}/print", label(n, True)), (f"blog.test/{slug(n)}/{n}.html", label(n, False))]
     rows += [(f"shop.test/unseen/{n:032x}", None) for n in range(12)] + [("tiny.test/tag/a", True)]
     result = judge_urls(frame(spark, PAGES, [(i, f"https://{url}", bad) for i, (url, bad) in enumerate(rows)]))
     assert tuples(result.groupBy("host", "template", "verdict").count()) == [

@@ -60,7 +60,9 @@ def _repeated_stretches(texts: DataFrame, window: int, hot_count: int) -> DataFr
     codes = once_per_worker(texts.sparkSession, common_words, word_codes)
     hot = once_per_worker(texts.sparkSession, hot_minimisers, lambda values: np.array(values, np.int64))
     schema = from_arrow_schema(RUNS)
-    runs = texts.mapInArrow(lambda batches: cut_runs(batches, window, minimiser_words, codes(), hot()), schema)
+    # Sorting brings copies together, where they fold, and makes a retried task send the very same rows.
+    ordered = texts.sortWithinPartitions("text_hash", "owner")
+    runs = ordered.mapInArrow(lambda batches: cut_runs(batches, window, minimiser_words, codes(), hot()), schema)
     buckets = runs.repartition("bucket").sortWithinPartitions("bucket")
     repeated = buckets.mapInArrow(lambda batches: count_buckets(batches, window), schema)
     # Where one stretch stops and the next starts, the two join up.

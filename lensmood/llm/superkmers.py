@@ -72,7 +72,8 @@ def cut_runs(
         owners = chunk["owner"].take(text), chunk["text_hash"].take(text)
         runs = pa.record_batch([minimisers, *owners, starts, starts + n_windows, packed], schema=RUNS)
         repeated, distinct = _fold(runs)
-        yield _with(repeated, bucket=pc.bit_wise_xor(repeated["owner"], repeated["text_hash"]))
+        # Settled runs only pass through a bucket, so they are scattered.
+        yield _with(repeated, bucket=repeated["bucket"].to_numpy() + np.arange(len(repeated)))
         is_hot = np.isin(distinct["bucket"].to_numpy(), hot)
         yield distinct.filter(~is_hot)
         crowded = distinct.filter(is_hot)

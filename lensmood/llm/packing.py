@@ -8,13 +8,12 @@ keeps gaps of all sizes in stock, so most documents find one that they fill exac
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,6 +23,7 @@ from lensmood.llm.columns import or_empty
 from lensmood.llm.frames import once_per_worker
 from lensmood.llm.tokens import ID_BYTES, TextEncoder, packed_ids
 
+ROW_BITS = 33
 OPEN_WINDOWS_PER_LEVEL = 4
 MAX_OPEN_TOKENS = 16 << 20
 TOKENS_PER_BATCH = 1 << 20
@@ -71,19 +71,20 @@ def pack_documents(
     encoder = once_per_worker(docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8"), TextEncoder)
     ending = packed_ids([end_id])
 
-    def documents(batches: Iterable[pa.RecordBatch], row_ids: Iterator[int]) -> Iterator[Piece]:
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for chunk in chunks(batches):
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder().encode(chunk["text"])):
-                yield Piece(doc_id, next(row_ids), len(ids) // ID_BYTES + 1, 0, ids + ending)
+            names = zip(chunk["doc_id"].to_pylist(), chunk["row_id"].to_pylist())
+            for name, ids in zip(names, encoder().encode(chunk["text"])):
+                yield Piece(*name, len(ids) // ID_BYTES + 1, 0, ids + ending)
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << 32
-        sequences = enumerate(pack(documents(batches, count(first_id)), capacity, fill_gaps), first_id)
+        sequences = enumerate(pack(documents(batches), capacity, fill_gaps))
         while some := list(islice(sequences, TOKENS_PER_BATCH // capacity + 1)):
             yield pa.record_batch(list(zip(*_piece_rows(some))), schema=PIECES)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack_task, from_arrow_schema(PIECES))
+    numbered = rows.sortWithinPartitions("doc_id", "text").withColumn("row_id", F.monotonically_increasing_id())
+    return numbered.mapInArrow(pack_task, from_arrow_schema(PIECES))
 
 
 def pack(documents: Iterable[Piece], capacity: int, fill_gaps: bool = True) -> Iterator[list[Piece]]:
@@ -152,8 +153,9 @@ class OpenWindows:
 
 
 def _piece_rows(sequences: Iterable[tuple[int, list[Piece]]]) -> Iterator[tuple]:
-    for sequence_id, pieces in sequences:
-        offset = 0
+    """A sequence's id, like the ids of its rows, holds the number of their partition in its upper bits."""
+    for number, pieces in sequences:
+        sequence_id, offset = pieces[0].row_id >> ROW_BITS << ROW_BITS | number, 0
         for piece in pieces:
             yield (*piece, piece.length, sequence_id, offset)
             offset += piece.length

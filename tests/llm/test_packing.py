@@ -74,7 +74,8 @@ def test_documents_that_never_fit_together_do_not_pile_up():
 
 def test_round_trip_with_odd_rows_and_clashing_columns(spark):
     rows = [(i, prose(i, i * 13 % 700), "s") for i in range(300)] + odd_rows()
-    pieces = pack_documents(with_clashing_columns(documents(spark, rows)), tokenizer_path(VOCABULARY)).collect()
+    docs = with_clashing_columns(documents(spark, rows))
+    pieces = pack_documents(docs, tokenizer_path(VOCABULARY)).coalesce(1).collect()
     rebuilt, sequences = defaultdict(bytes), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         document = piece.row_id, piece.doc_id, piece.doc_tokens

@@ -52,8 +52,7 @@ def similar_groups(
     rows link like any copies, but a shared id is no link. A null id names no component unless all its ids
     are null. No rows give no rows, and other columns are ignored.
     """
-    texts = _grouped_texts(docs, width, threshold, class_limits)
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint")).join(texts, "fingerprint").selectExpr(
+    return _with_own_text(docs, _grouped_texts(docs, width, threshold, class_limits)).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "if(size > 0, keeper.doc_id, doc_id) AS component_id",
@@ -72,16 +71,47 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     return rows.where("keeper IS NULL").unionByName(keepers.dropDuplicates(["fingerprint"])).select(carried.restored)
 
 
-def _grouped_texts(docs: DataFrame, width: int, threshold: float, class_limits: Sequence[int]) -> DataFrame:
-    """For each distinct text's `fingerprint`: its `size`, and its group's `keeper` and `n_members`."""
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link of `similar_groups` between different texts, and which documents have each text.
+
+    Links are (`id_a`, `id_b`, `similarity`) and members are (`doc_id`, `representative`), where a text goes by
+    its smallest id. Near copies all link with each other, so ask for the groups if those are all that is needed.
+    """
+    exact = _exact(width, threshold)
+    nodes, sets = _nodes_and_sets(docs, width, exact)
+    entries = materialize(_signed(sets, exact, CLASS_LIMITS))
+    unconnected = {"component": F.col("node"), "is_outsider": F.lit(True)}
+    entries = entries.join(grouped(entries, "signature", n_entries=F.count("*")), "signature").withColumns(unconnected)
+    links = _verified(_with_outsiders(entries), sets, exact)
+    for end in ("a", "b"):
+        links = links.join(nodes.selectExpr(f"node AS {end}", f"first_id AS first_{end}"), end)
+    members = _with_own_text(docs, nodes).select("doc_id", F.col("first_id").alias("representative"))
+    return links.selectExpr("least(first_a, first_b) id_a", "greatest(first_a, first_b) id_b", "similarity"), members
+
+
+def _exact(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1.")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _with_own_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint")).join(texts, "fingerprint")
+
+
+def _nodes_and_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     rows = docs.select("doc_id", fingerprint("text").alias("fingerprint"), "text")
     with prompt_shuffle_cleanup(docs.sparkSession):
-        nodes = _nodes(rows, width, exact)
-        contenders = rows.join(broadcast_if_few(_screened(nodes, exact)), "fingerprint").select("node", "text")
-        sets = _shared_shingles(materialize(_shingled(contenders.dropDuplicates(["node"]), width)), exact)
+        nodes = _nodes(rows, width, threshold)
+        contenders = rows.join(broadcast_if_few(_screened(nodes, threshold)), "fingerprint").select("node", "text")
+        return nodes, _shared_shingles(materialize(_shingled(contenders.dropDuplicates(["node"]), width)), threshold)
+
+
+def _grouped_texts(docs: DataFrame, width: int, threshold: float, class_limits: Sequence[int]) -> DataFrame:
+    """For each distinct text's `fingerprint`: its `size`, and its group's `keeper` and `n_members`."""
+    exact = _exact(width, threshold)
+    nodes, sets = _nodes_and_sets(docs, width, exact)
+    with prompt_shuffle_cleanup(docs.sparkSession):
         components = _components(sets, exact, class_limits)
     members = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     keeper = F.struct(F.isnull("first_id").alias("unnamed"), F.col("first_id").alias("doc_id"), "fingerprint")
@@ -131,7 +161,7 @@ def _components(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int
 
     def merged(pairs: DataFrame) -> DataFrame:
         known = components.selectExpr("node AS a", "component AS b")
-        return connected_components(known.unionByName(_verified(pairs, sets, threshold)))
+        return connected_components(known.unionByName(_verified(pairs, sets, threshold).select("a", "b")))
 
     open_before = math.inf
     while True:
@@ -176,14 +206,15 @@ def _with_outsiders(entries: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links (`a`, `b`) among pairs of entries that are not yet connected and whose sizes allow one."""
+    """The links (`a`, `b`, `similarity`) among pairs of entries that are not yet connected."""
     possible = pairs.where("component <> other.component AND size <= other.reach AND other.size <= reach")
     distinct = possible.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct()
     for end in ("a", "b"):
         distinct = distinct.join(sets.selectExpr(f"node AS {end}", f"struct(size, shingles) AS set_{end}"), end)
-    overlap = F.size(F.array_intersect("set_a.shingles", "set_b.shingles")).cast("long")
-    similar = _reaches(overlap, F.col("set_a.size") + F.col("set_b.size"), threshold / (1 + threshold))
-    return distinct.where(similar).select("a", "b")
+    overlap, sizes = F.col("overlap"), F.col("set_a.size") + F.col("set_b.size")
+    measured = distinct.selectExpr("*", "bigint(size(array_intersect(set_a.shingles, set_b.shingles))) AS overlap")
+    links = measured.where(_reaches(overlap, sizes, threshold / (1 + threshold)))
+    return links.select("a", "b", (overlap / (sizes - overlap)).alias("similarity"))
 
 
 def _shingled(rows: DataFrame, width: int, share: Fraction = Fraction(1)) -> DataFrame:

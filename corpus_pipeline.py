@@ -16,7 +16,7 @@ from lensmood.llm.frames import read_table
 from lensmood.llm.queries import SOURCE_WEIGHTS, VOCABULARY, with_checksums
 from lensmood.llm.tokens import tokenizer_path
 from lensmood.session import build_session
-from lensmood.workspace import materialize
+from lensmood.workspace import new_folder, short_lived_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to the table `documents`.
+
+    Each result is written to the shared folder and read again, and the stage's own scratch tables are then freed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with short_lived_tables():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 

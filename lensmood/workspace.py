@@ -1,7 +1,7 @@
 """Scratch space that every executor can reach, and lineage cuts that survive losing one.
 
 A run makes one new folder of its own in the shared folder. It deletes nothing outside that one,
-and removes it when the process ends.
+and removes it when the process ends. The shared folder may lie on any storage that Spark can reach.
 """
 
 import atexit
@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,8 @@ from lensmood.session import is_local
 from lensmood.sources import files
 
 _RUN = f"lensmood-{uuid.uuid4().hex}"
-_run_folders: set[str] = set()
+# The folders that this run made, each with a way to remove a folder below it.
+_run_folders: dict[str, Callable[[str], object]] = {}
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
@@ -36,9 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty scratch folder."""
     run_folder = f"{files.qualify(spark, shared_folder(spark))}/{_RUN}"
     folder = f"{run_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
-    files.make_folder(folder)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    filesystem = as_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    filesystem.mkdirs(as_path(folder))
     if run_folder not in _run_folders:
-        _run_folders.add(run_folder)
+        _run_folders[run_folder] = lambda own: filesystem.delete(as_path(own), True)
         atexit.register(_remove_own_folder, run_folder)
     return folder
 
@@ -88,13 +92,15 @@ def scratch_deleter(folder: str) -> Callable[[str], None]:
     return delete
 
 
-def _require_own(folder: str) -> None:
-    if not any(files.is_inside(folder, own) for own in _run_folders):
-        raise ValueError(f"{folder} was not made by this run, so nothing in it is deleted.")
+def _require_own(folder: str) -> str:
+    """The folder of this run that holds `folder`."""
+    for own in _run_folders:
+        if files.is_inside(folder, own):
+            return own
+    raise ValueError(f"{folder} was not made by this run, so nothing in it is deleted.")
 
 
 def _remove_own_folder(folder: str) -> None:
-    _require_own(folder)
-    filesystem, path = files.locate(folder)
-    with suppress(FileNotFoundError):
-        filesystem.delete_dir(path)
+    remove = _run_folders[_require_own(folder)]
+    with suppress(ConnectionError, Py4JError):
+        remove(folder)

@@ -87,6 +87,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not folder.exists() and lasting.count() == 3
 
 
+def test_the_shared_folder_may_lie_where_only_spark_can_reach(spark, tmp_path, monkeypatch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: "viewfs://test/shared")
+    with workspace.short_lived_tables():
+        assert workspace.materialize(spark.range(3)).count() == 3 and list(tmp_path.rglob("part-*"))
+    assert not list(tmp_path.rglob("part-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

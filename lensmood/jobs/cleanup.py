@@ -81,7 +81,8 @@ def ending(n_deleted: Column, has_failed: Column) -> Column:
     def status(code: int, body: str) -> Column:
         return F.struct(F.lit(code).alias("status_code"), F.lit(body).alias("body"))
 
-    return F.when(has_failed, status(*NOT_EMPTIED)).when(n_deleted > 0, status(*EMPTIED)).otherwise(status(*ALREADY_EMPTY))
+    success = F.when(n_deleted > 0, status(*EMPTIED)).otherwise(status(*ALREADY_EMPTY))
+    return F.when(has_failed, status(*NOT_EMPTIED)).otherwise(success)
 
 
 def cleanup_status(buckets: DataFrame, deletions: DataFrame, left: DataFrame) -> DataFrame:

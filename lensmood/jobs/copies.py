@@ -65,12 +65,12 @@ def write_copies(
 
 
 def resized_requests(requests: DataFrame, source: ObjectSource, size: tuple[int, int], *scope: str) -> DataFrame:
-    """Add the resized `content_bytes` or an `error`, and whether the key is `contested` among those of equal `scope`."""
+    """Add the resized `content_bytes` or an `error`, and whether the key is `contested` within its `scope`."""
     contested = F.count("*").over(Window.partitionBy(*scope, "object_key")) > 1
     # An unsafe key is asked for in no bucket, so that nothing is read for it.
-    asked = {"bucket_name": F.when(is_safe_key("object_key"), F.col("bucket_name")), "named_bucket": F.col("bucket_name")}
+    asked = {"bucket_name": F.when(is_safe_key("object_key"), F.col("bucket_name")), "named": F.col("bucket_name")}
     fetched = source.fetch(requests.withColumns({"contested": contested, **asked}))
-    return resize_images(fetched.withColumn("bucket_name", F.col("named_bucket")).drop("named_bucket"), size)
+    return resize_images(fetched.withColumn("bucket_name", F.col("named")).drop("named"), size)
 
 
 def place_copies(resized: DataFrame, destination: str, kept: Sequence[str]) -> DataFrame:
@@ -88,7 +88,9 @@ def _written(resized: DataFrame, destination: str, wins: Column) -> DataFrame:
     return resized.withColumn("wins", wins).withColumn("header", header)
 
 
-def _outcomes(sole: DataFrame, contested: DataFrame, destination: str, order: Sequence[str], kept: Sequence[str]) -> DataFrame:
+def _outcomes(
+    sole: DataFrame, contested: DataFrame, destination: str, order: Sequence[str], kept: Sequence[str]
+) -> DataFrame:
     """Settle the contested keys, each of which has at most one contender per bucket, and describe every row."""
     contenders = Window.partitionBy("object_key").orderBy(F.isnotnull("error"), *map(F.desc, order), "bucket_name")
     written = sole.unionByName(_written(contested, destination, F.row_number().over(contenders) == 1))

@@ -23,6 +23,7 @@ from lensmood.workspace import materialize, short_lived_tables
 
 DAY = timedelta(days=1)
 NOTIFICATION = ["sweep_date", "event_id"]
+COUNTS = "sweep_date date, resized bigint, received bigint, n_deleted bigint, n_left bigint, status_code int"
 
 
 def run_daily_cycle(
@@ -51,7 +52,8 @@ def run_daily_cycle(
     if "notifications" in store:
         pending = pending.join(store.read("notifications"), NOTIFICATION, "left_anti")
     records = keys_as_written(parse_notifications(pending, first_only=True))
-    records = materialize(records.select("sweep_date", "outcome", *IMAGE, *NEWEST_NOTIFICATION).distinct(), "sweep_date")
+    records = records.select("sweep_date", "outcome", *IMAGE, *NEWEST_NOTIFICATION).distinct()
+    records = materialize(records, "sweep_date")
     named = records.where("outcome = 'ok'").drop("outcome")
     requests = latest_per_key(named, ["sweep_date", *IMAGE], NEWEST_NOTIFICATION, n_notifications=F.count("*"))
 
@@ -69,7 +71,7 @@ def run_daily_cycle(
                     _run_day(commit, day, last, records.where(today), copies, destination, delete)
     if "days" not in store:
         with store.commit() as commit:
-            _save_days(commit, records.limit(0).selectExpr("sweep_date", "0L resized", "0L received", "0L n_deleted", "0L n_left"))
+            _save_days(commit, [])
     return store
 
 
@@ -96,23 +98,18 @@ def _run_day(
             .withColumn("sweep_date", F.explode(F.sequence(F.lit(day), F.lit(last))))
             .select("sweep_date", F.when(F.col("sweep_date") == day, F.col("n_deleted")).alias("n_deleted"), "n_left")
         )
-        _save_days(
-            commit,
-            swept,
-            succeeded.selectExpr("sweep_date", "n_notifications AS resized"),
-            records.selectExpr("sweep_date", "1L AS received"),
-        )
+        resized = succeeded.selectExpr("sweep_date", "n_notifications AS resized")
+        _save_days(commit, [swept, resized, records.selectExpr("sweep_date", "1L AS received")])
 
     side_by_side(commit.spark, write_and_sweep, partial(commit.append, "notifications", records.select(NOTIFICATION)))
 
 
-def _save_days(commit: Commit, rows: DataFrame, *more: DataFrame) -> None:
-    """Add rows with parts of a day's counts to the table `days`."""
+def _save_days(commit: Commit, parts: list[DataFrame]) -> None:
+    """Add rows, each with some of the `COUNTS` of a day, to the table `days`."""
     if "days" in commit:
-        earlier = commit.read("days").selectExpr("*", "n_resized AS resized", "n_resized + n_failed AS received")
-        more = (*more, earlier)
-    rows = rows.withColumn("status_code", F.lit(None).cast("int"))
-    for part in more:
+        parts = [*parts, commit.read("days").selectExpr("*", "n_resized resized", "n_resized + n_failed AS received")]
+    rows = commit.spark.createDataFrame([], COUNTS).limit(0)
+    for part in parts:
         rows = rows.unionByName(part, allowMissingColumns=True)
     resized, received, deleted = (F.zeroifnull(F.sum(name)) for name in ("resized", "received", "n_deleted"))
     has_failed = F.coalesce(F.max("n_left") > 0, F.max("status_code") != 200)

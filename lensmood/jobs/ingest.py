@@ -50,8 +50,8 @@ def ingest_csv(
     error = F.expr("CASE WHEN bad_record IS NOT NULL THEN 'malformed' WHEN tweet_id IS NULL THEN 'no_id' END")
     records = read_records(spark, path, schema).withColumnsRenamed({id_column: "tweet_id", text_column: "tweet"})
     good, bad = split_errors(records.withColumn("error", error))
-    versions = good.drop("bad_record")
-    versions = materialize(versions.groupBy([f"`{name}`" for name in versions.columns]).agg(F.count("*").alias("n_copies")))
+    fields = [f"`{name}`" for name in good.drop("bad_record").columns]
+    versions = materialize(good.groupBy(fields).agg(F.count("*").alias("n_copies")))
     conflicts = materialize(versions.groupBy("tweet_id").agg(F.count("*").alias("n")).where("n > 1"))
     texts = versions.join(conflicts, "tweet_id", "left_anti").withColumn("scorable", is_scorable("tweet"))
     conflicting = good.join(conflicts, "tweet_id", "left_semi").withColumn("error", F.lit("conflicting_id"))

@@ -106,11 +106,14 @@ def backfill_copies(
         requests = mark_outdated(requests, standing, ["modified_at"]).where("NOT outdated").drop("outdated")
 
     outcomes = materialize(write_copies(requests, buckets, destination, size, order=["modified_at"]))
-    written = outcomes.where("outcome = 'resized'").join(present.withColumn("action", F.lit("replaced")), "object_key", "left")
-    manifest = written.fillna({"action": "created"}).select(*UPLOAD, "action", *COPY_FACTS)
+    written = outcomes.where("outcome = 'resized'")
+    manifest = written.join(present.withColumn("action", F.lit("replaced")), "object_key", "left")
+    manifest = manifest.fillna({"action": "created"}).select(*UPLOAD, "action", *COPY_FACTS)
     if standing is not None:
-        manifest = manifest.unionByName(standing.join(written, "object_key", "left_anti").withColumn("action", F.lit("kept")))
+        kept = standing.join(written, "object_key", "left_anti")
+        manifest = manifest.unionByName(kept.withColumn("action", F.lit("kept")))
+    failed = outcomes.where(~F.col("outcome").isin(*SUCCESSES))
     with store.commit() as commit:
         commit.save("manifest", manifest)
-        commit.save("failed", outcomes.where(~F.col("outcome").isin(*SUCCESSES)).selectExpr(*UPLOAD, "outcome AS error"))
+        commit.save("failed", failed.selectExpr(*UPLOAD, "outcome AS error"))
     return store

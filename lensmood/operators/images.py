@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmood.functions import pictures
-from lensmood.functions.formats import LABELLED_FORMATS, RESIZED_FORMATS, named_format, real_format, sniffed_content_type
+from lensmood.functions.formats import (
+    LABELLED_FORMATS,
+    RESIZED_FORMATS,
+    named_format,
+    real_format,
+    sniffed_content_type,
+)
 from lensmood.operators import IMAGE
 
 # Width and height of a resized copy, in pixels.
@@ -94,7 +100,8 @@ def repaired_copies(objects: DataFrame) -> DataFrame:
     return (
         pictures.with_picture_column(objects, "usable", usable)
         .withColumns({"outcome": outcome, "error": decode_error("usable", RESIZED_FORMATS), "content_bytes": copy})
-        .withColumns({"new_key": F.concat("object_key", extension), "content_type": sniffed_content_type("content_bytes")})
+        .withColumn("new_key", F.concat("object_key", extension))
+        .withColumn("content_type", sniffed_content_type("content_bytes"))
         .drop("usable")
     )
 

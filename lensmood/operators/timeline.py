@@ -35,7 +35,8 @@ def with_slices(rows: DataFrame, keys: Sequence[str], moment: Column, width: tim
             break
         step = f"ceil((_to - _from + 1) / ceil(2 * _n / {ROWS_PER_SLICE}))"
         shorter = F.expr(f"coalesce(_micros - (_micros - _from) % {step}, _slice)")
-        rows = materialize(rows.join(crowded, [*keys, "_slice"], "left").withColumn("_slice", shorter).select(rows.columns))
+        recut = rows.join(crowded, [*keys, "_slice"], "left").withColumn("_slice", shorter)
+        rows = materialize(recut.select(rows.columns))
     return rows.drop("_micros")
 
 

@@ -45,7 +45,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at once, so that a small one does not leave the cluster waiting. Gives their results."""
+    """The results of independent Spark actions, run at once so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -63,7 +63,9 @@ class ParquetObjects:
         The keys are matched against a scan without the bytes, which tells each one's file and row. A task
         takes a stretch of those places and reads only the row groups that hold them.
         """
-        places = self.objects.selectExpr("* EXCEPT (content_bytes)", "_metadata.file_path _file", "_metadata.row_index _row")
+        places = self.objects.selectExpr(
+            "* EXCEPT (content_bytes)", "_metadata.file_path AS _file", "_metadata.row_index AS _row"
+        )
         # Missing objects get scattered places in no file, so that they do not all land in one task.
         nowhere = {"_file": F.coalesce("_file", F.lit("")), "_row": F.coalesce("_row", F.xxhash64(*IMAGE))}
         located, n_keys = materialize_and_count(keys.join(places, IMAGE, "left").withColumns(nowhere))
@@ -93,7 +95,8 @@ def _read_rows(uri: str, rows: np.ndarray) -> Iterator[pa.Array]:
             wanted = rows[(rows >= first) & (rows < group_end)] - first
             if not len(wanted):
                 continue
-            for batch in file.iter_batches(BATCH_BYTES * group.num_rows // group.total_byte_size + 1, [number], ["content_bytes"]):
+            batch_rows = BATCH_BYTES * group.num_rows // group.total_byte_size + 1
+            for batch in file.iter_batches(batch_rows, [number], ["content_bytes"]):
                 yield batch[0].take(wanted[wanted < len(batch)]).cast(pa.binary())
                 wanted = wanted[wanted >= len(batch)] - len(batch)
                 if not len(wanted):

@@ -32,7 +32,8 @@ from lensmood.workspace import materialize
 
 COPIES = MergedTable("copies", partial(latest_per_key, keys=["object_key"], order=NEWEST_NOTIFICATION))
 NOTIFIED_COPIES = MergedTable(
-    "copies", lambda rows: latest_per_key(rows, ["object_key"], ["written_in"], n_notifications=F.sum("n_notifications"))
+    "copies",
+    lambda rows: latest_per_key(rows, ["object_key"], ["written_in"], n_notifications=F.sum("n_notifications")),
 )
 LABELS = MergedTable("image_labels", partial(latest_per_key, keys=IMAGE, order=NEWEST_NOTIFICATION))
 QUARANTINE = MergedTable("quarantine", lambda rows: rows.distinct())
@@ -94,7 +95,8 @@ def resize_notified_files(
         named = records.where("outcome = 'ok'").groupBy(*IMAGE)
         requests = named.agg(F.max("event_time").alias("event_time"), F.count("*").alias("n_notifications"))
         if NOTIFIED_COPIES.name in before:
-            requests = mark_outdated(requests, NOTIFIED_COPIES.lookup(before, requests.select("object_key")), ["event_time"])
+            standing = NOTIFIED_COPIES.lookup(before, requests.select("object_key"))
+            requests = mark_outdated(requests, standing, ["event_time"])
         outcomes = materialize(write_copies(requests, source, destination, size, order=["event_time"]))
         succeeded = F.col("outcome").isin(*SUCCESSES)
         written_in = F.when(F.col("outcome") == "resized", commit.version)

@@ -11,9 +11,11 @@ from lensmood.operators.sentiment_responses import with_class
 from lensmood.sources.store import MergedTable, Snapshot
 from lensmood.streaming.run import Run
 
+POST = ["tweet_id", "posted_at"]
+
 
 def _add_up(calls: DataFrame) -> DataFrame:
-    return calls.groupBy("tweet_id", "posted_at").agg(
+    return calls.groupBy(*POST).agg(
         F.sum("n_calls").alias("n_calls"), F.max("newest").alias("newest"), F.max("succeeded").alias("succeeded")
     )
 
@@ -30,7 +32,7 @@ def track_overdue_tweets(
     withdraw the report, which an outer join of two streams cannot do. So the streams meet in an inner join,
     whose state Spark looks up by key, and a micro-batch adds only its own posts and matches to the table.
     """
-    posts = tweets.select("tweet_id", "posted_at")
+    posts = tweets.select(*POST)
     answers = with_class(calls).selectExpr(
         "tweet_id", "scored_at", "response_id", "error_code", "sentiment IS NOT NULL AS succeeded"
     )
@@ -42,7 +44,7 @@ def track_overdue_tweets(
 def overdue_tweets(snapshot: Snapshot) -> DataFrame:
     """The tweets with no successful timely call, with their failed ones and the last error."""
     unanswered = TIMELY_CALLS.read(snapshot).where("NOT succeeded")
-    return unanswered.selectExpr("tweet_id", "posted_at", "n_calls AS n_failed_calls", "newest.error_code AS last_error")
+    return unanswered.selectExpr(*POST, "n_calls AS n_failed_calls", "newest.error_code AS last_error")
 
 
 def timely_calls(posts: DataFrame, answers: DataFrame, deadline: timedelta) -> DataFrame:
@@ -52,7 +54,5 @@ def timely_calls(posts: DataFrame, answers: DataFrame, deadline: timedelta) -> D
         answers.withColumn("slice", time_slice(F.col("scored_at"), deadline))
         .join(posts.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1))), ["tweet_id", "slice"])
         .where(F.col("scored_at").between(F.col("posted_at"), F.col("posted_at") + interval(deadline)))
-        .selectExpr(
-            "tweet_id", "posted_at", "1L AS n_calls", "struct(scored_at, response_id, error_code) AS newest", "succeeded"
-        )
+        .selectExpr(*POST, "1L AS n_calls", "struct(scored_at, response_id, error_code) AS newest", "succeeded")
     )

@@ -19,7 +19,15 @@ def spark(tmp_path_factory):
         # A failed task gets a second attempt, as on a cluster.
         "spark.master": "local[4,2]",
         # Many tiny jobs run faster without the optimising compiler and a large young generation.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn512m -XX:+UseParallelGC "
+            "-XX:MetaspaceSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+        ),
+        # Without its native library, Hadoop starts a process for every file that it makes.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        # Spark would otherwise describe every plan in full, several times, for listeners.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -63,7 +63,8 @@ def test_json_notification_files_drive_a_resize_that_keeps_the_declared_type(run
     for name, key in (("first", "x.png"), ("second", "x.png"), ("third", "gone.png")):
         (tmp_path / "inbox" / f"{name}.json").write_text(json.dumps({"Records": [record(key)]}, indent=2))
         store = run(f"resize-watch --watch ./inbox {source} --destination ./copies --progress ./done", "watched")
-    assert tuples(NOTIFIED_COPIES.read(store), "n_notifications", "content_type", "width") == [(2, "declared/type", 300)]
+    copies = NOTIFIED_COPIES.read(store)
+    assert tuples(copies, "n_notifications", "content_type", "width") == [(2, "declared/type", 300)]
     assert tuples(store.read("quarantine"), "right(file, 10)", "reason") == [("third.json", "missing")]
     manifest = run(f"backfill {source} --destination ./filled", "backfill").read("manifest")
     assert tuples(manifest, "action", "content_type") == [("created", "declared/type")]

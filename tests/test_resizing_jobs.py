@@ -133,9 +133,10 @@ def test_a_later_run_accounts_for_the_rest_of_a_day_and_today_stays_open(table,
     source = ObjectTable(table("stored_objects", OBJECTS))
     now = utc_now()
     yesterday = now - timedelta(days=1)
-    events = [(n, moment, notification(n, record("shared.jpg"))[2]) for n, moment in enumerate([now, yesterday, yesterday])]
-    for arrived in (events[:2], events):
-        store = run_daily_cycle(table("upload_events", arrived), source, tmp_path / "copies", tmp_path / "log", os.remove)
+    _, _, payload = notification(0, record("shared.jpg"))
+    events = [(n, moment, payload) for n, moment in enumerate([now, yesterday, yesterday])]
+    for arrived in (table("upload_events", events[:2]), table("upload_events", events)):
+        store = run_daily_cycle(arrived, source, tmp_path / "copies", tmp_path / "log", os.remove)
     assert tuples(store.read("days")) == [(yesterday.date(), 2, 0, 2, 200, "Bucket emptied successfully.")]
 
 
@@ -163,7 +164,8 @@ def test_a_backfill_writes_only_what_is_missing_or_outdated(spark, table, tmp_pa
 def test_repair_renames_or_converts_what_labelling_would_miss(spark, tmp_path):
     red, jpeg = plain_png(RED, 2, 1), converted(spark, plain_png(RED), "JPEG")
     half_clear = converted(spark, png(np.array([[[0], [1]]]), [(9, 9, 9, 0), (*BLUE, 255)]), "GIF")
-    contents = {"ok.JPG": red, "photo": jpeg, "a.png": half_clear, "b": converted(spark, red, "BMP"), "cut.png": red[:-1]}
+    bmp = converted(spark, red, "BMP")
+    contents = {"ok.JPG": red, "photo": jpeg, "a.png": half_clear, "b": bmp, "cut.png": red[:-1]}
     data_dir = write_tables({"stored_objects": [stored(*item) for item in contents.items()]}, tmp_path)
 
     def sha256(content):

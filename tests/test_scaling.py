@@ -119,18 +119,19 @@ def test_costly_functions_run_once_per_row_and_without_a_shuffle(spark, sample_d
 @pytest.fixture
 def object_files(spark, tmp_path):
     """Two Parquet files of pictures, each with several row groups. Only the key `0` is in both."""
-    (tmp_path / "50% of objects").mkdir()
+    location = f"{tmp_path}/50% of objects"
+    Path(location).mkdir()
     for bucket in "ab":
         rows = [stored(str(n and f"{bucket}{n}"), plain_png((n,)), bucket) for n in range(40)]
-        parquet.write_table(arrow_table(SCHEMAS["stored_objects"], rows), tmp_path / "50% of objects" / bucket, row_group_size=7)
-    location = str(tmp_path / "50% of objects")
+        parquet.write_table(arrow_table(SCHEMAS["stored_objects"], rows), f"{location}/{bucket}", row_group_size=7)
     return ParquetObjects(spark.read.parquet(location), location)
 
 
 def test_fetching_reads_the_bytes_of_only_the_files_that_hold_the_keys(spark, object_files, monkeypatch):
     monkeypatch.setattr(object_tables, "BATCH_BYTES", 300)
     wanted = [1, 1, 6, 7, 30, 39, 99]
-    fetched = object_files.fetch(frame(spark, "bucket_name string, object_key string", [("a", f"a{n}") for n in wanted]))
+    keys = frame(spark, "bucket_name string, object_key string", [("a", f"a{n}") for n in wanted])
+    fetched = object_files.fetch(keys)
     Path(object_files.location, "b").write_bytes(b"no longer readable")
     expected = [(f"a{n}", plain_png((n,)) if n < 40 else None) for n in wanted]
     assert tuples(fetched, "object_key", "content_bytes") == sorted(expected, key=repr)

@@ -69,7 +69,8 @@ def test_a_late_notification_does_not_replace_a_newer_copy(spark, table, tmp_pat
 
 
 def test_a_stop_between_writing_copies_and_committing_them_loses_nothing(spark, table, tmp_path, monkeypatch):
-    source = ObjectTable(table("stored_objects", [stored("x.png", plain_png((len(bucket),)), bucket) for bucket in ("old", "newer")]))
+    objects = [stored("x.png", plain_png((len(bucket),)), bucket) for bucket in ("old", "newer")]
+    source = ObjectTable(table("stored_objects", objects))
     feed = Feed(spark, tmp_path, lambda events, run: arrivals.resize_arrivals(events, source, tmp_path / "copies", run))
 
     def stop(*_):

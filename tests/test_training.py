@@ -120,7 +120,8 @@ def test_with_300_000_distinct_terms_every_text_has_a_topic_and_every_label_a_fe
     rows = spark.range(3000).selectExpr("id AS tweet_id", f"transform(sequence(0, 99), n -> {word}) AS labels")
     _, mixes = discover_topics(rows.selectExpr("tweet_id", "array_join(labels, ' ') AS tweet"), topics=2, updates=1)
     assert tuples(mixes, "count(topic_id)") == [(3000,)]
-    singles = fit_albums(rows, albums=2).stages[0].transform(rows.selectExpr("explode(labels)").selectExpr("array(col) labels"))
+    hasher = fit_albums(rows, albums=2).stages[0]
+    singles = hasher.transform(rows.selectExpr("explode(labels) AS label").selectExpr("array(label) AS labels"))
     assert singles.where(F.size(F.unwrap_udt("features")["indices"]) == 1).count() == 300_000
 
 

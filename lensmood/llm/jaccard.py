@@ -36,6 +36,7 @@ FEW_PAIRS_PER_ENTRY = 32
 WORTHWHILE_PROGRESS = 0.2
 ENTRIES_PER_TILE = 256
 ENTRIES_PER_BATCH = 100_000
+OUTLINE_WORDS = 8
 ENTRY = ["signature", "node", "size", "reach", "centrality"]
 
 
@@ -82,7 +83,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     entries = materialize(_signed(sets, exact, CLASS_LIMITS))
     unconnected = {"component": F.col("node"), "is_outsider": F.lit(True)}
     entries = entries.join(grouped(entries, "signature", n_entries=F.count("*")), "signature").withColumns(unconnected)
-    links = _verified(_with_outsiders(entries), sets, exact)
+    links = _verified(_with_outsiders(entries, sets, exact), sets, exact)
     for end in ("a", "b"):
         links = links.join(nodes.selectExpr(f"node AS {end}", f"first_id AS first_{end}"), end)
     members = _with_own_text(docs, nodes).select("doc_id", F.col("first_id").alias("representative"))
@@ -148,6 +149,7 @@ def _shared_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = shared.groupBy("node", "size").agg(
         F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("shared"),
         (F.sum(F.log("frequency")) / F.col("size")).alias("centrality"),
+        _outline().alias("outline"),
     )
     possible = ordered.where(_reaches(F.size("shared").cast("long"), F.col("size"), threshold))
     arrays = {"shingles": F.col("shared.shingle"), "frequencies": F.col("shared.frequency")}
@@ -172,7 +174,7 @@ def _components(sets: DataFrame, threshold: Fraction, class_limits: Sequence[int
         if not open_pairs:
             return components
         if not FEW_PAIRS_PER_ENTRY * n_entries < open_pairs < (1 - WORTHWHILE_PROGRESS) * open_before:
-            return merged(_with_outsiders(entries))
+            return merged(_with_outsiders(entries, sets, threshold))
         open_before = open_pairs
 
 
@@ -193,16 +195,31 @@ def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(divided.withColumn("is_outsider", F.expr("component <> largest.component")).drop("largest"))
 
 
-def _with_outsiders(entries: DataFrame) -> DataFrame:
-    """Pair entries with the outsiders of their signature, in tiles, so that a large signature spreads over tasks."""
+def _with_outsiders(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair entries with the outsiders of their signature, in tiles, so that a large signature spreads over tasks.
+
+    Outlines are compared inside the join. So the many variants of a template that are not quite similar
+    enough never become rows.
+    """
+    entries = entries.join(sets.select("node", "outline"), "node")
     n_tiles = F.ceil(F.col("n_entries") / ENTRIES_PER_TILE)
     outsiders = entries.where("is_outsider").select(
         "signature",
         F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1)).alias("tile"),
-        F.struct("node", "size", "reach", "component").alias("other"),
+        F.struct("node", "size", "reach", "component", "outline").alias("other"),
     )
     tiled = entries.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
-    return tiled.join(outsiders, ["signature", "tile"]).where("NOT is_outsider OR node < other.node")
+    differences = " + ".join(f"bit_count(outline.bits[{i}] ^ other.outline.bits[{i}])" for i in range(OUTLINE_WORDS))
+    at_most_shared = F.expr(f"(outline.n + other.outline.n - ({differences})) div 2")
+    possible = _reaches(at_most_shared, F.col("size") + F.col("other.size"), threshold / (1 + threshold))
+    return tiled.join(outsiders, ["signature", "tile"]).where(F.expr("NOT is_outsider OR node < other.node") & possible)
+
+
+def _outline() -> Column:
+    """Aggregates `n` shingles to `bits`, flipping one for each. Sets differ in no fewer shingles than bits."""
+    flip = "if(pmod(shingle div 64, {words}) = {word}, shiftleft(1L, int(pmod(shingle, 64))), 0)"
+    bits = [F.bit_xor(F.expr(flip.format(words=OUTLINE_WORDS, word=word))) for word in range(OUTLINE_WORDS)]
+    return F.struct(F.count("*").alias("n"), F.array(bits).alias("bits"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

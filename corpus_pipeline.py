@@ -20,27 +20,47 @@ from lensmood.workspace import new_folder, short_lived_tables
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows share their fate."""
+    """Drop what the quality rules reject, with each document's source as its host.
+
+    Null and empty texts go. A null source counts as a trusted host, and ids play no part. A text right at a
+    rule's limit stays. Repeated rows all stay or all go.
+    """
     return quality.filter_documents(docs, host="source")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group whose five-word shingles are at least 80% alike: the smallest id, null last."""
+    """Keep one row of each group of documents whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, null last, and a tie in id goes by a hash of the text. Of repeated rows one stays.
+    Null and empty texts are like nothing, so they all stay.
+    """
     return jaccard.keep_one_per_group(docs, width=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount `n_chars` there. Every row stays, and all else is untouched."""
+    """Replace secrets by a placeholder, and recount `n_chars` where that changes the text.
+
+    Spans that tie or overlap get one placeholder. Every row stays, repeated or not, and nulls and empty
+    texts are left as they are.
+    """
     return secrets.redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to three times, so that sources weigh 1, 2, 3, 1, ... with null last. Copies keep their id."""
+    """Take each row up to three times, so that the sources weigh 1, 2, 3, 1, ... in order, with null last.
+
+    Copies keep their id. Repeated rows, null ids and null or empty texts are sampled like any others, and
+    ties in size are ordered by a hash, so reruns agree.
+    """
     return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, copies included, in sequences of 1,024. A null text is its end mark alone."""
+    """The token ids of every row, in pieces that fill sequences of 1,024.
+
+    A null or empty text is its end mark alone. Rows whose id is repeated or null are each packed, under
+    their own `row_id`. Of equally good windows, the fullest takes a piece.
+    """
     return with_checksums(packing.pack_documents(docs, tokenizer_path(VOCABULARY)))
 
 

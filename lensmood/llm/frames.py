@@ -11,15 +11,16 @@ from lensmood.operators.partitioning import SMALLEST_SPLIT, packed, stored_bytes
 
 Data, Built = TypeVar("Data"), TypeVar("Built")
 
+WORTH_A_TASK = 1 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<name>.parquet`. One that is too small to give every core a split is dealt out by its first column."""
+    """The table `<name>.parquet`. One of a few megabytes, which Spark would hardly split, is dealt out to the cores."""
     table = spark.read.parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if stored_bytes(table) < cores * SMALLEST_SPLIT:
-        return table.repartition(cores, table[0])
+    size, cores = stored_bytes(table), spark.sparkContext.defaultParallelism
+    if WORTH_A_TASK < size < cores * SMALLEST_SPLIT:
+        return table.repartition(min(size // WORTH_A_TASK + 1, cores), table[0])
     return table
 
 

@@ -36,6 +36,11 @@ def tasks_for_objects(spark: SparkSession, n_objects: int) -> int:
     return max(busy_cores, math.ceil(n_objects / OBJECTS_PER_TASK))
 
 
+def dealt_out(written: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Rows that are already computed, divided among so many tasks. For a single task that takes no shuffle."""
+    return written.coalesce(1) if tasks == 1 else written.repartition(tasks, *keys)
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a table that was just read."""
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()

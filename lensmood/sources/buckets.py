@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lensmood.functions.formats import sniffed_content_type
 from lensmood.functions.keys import object_path
 from lensmood.operators import IMAGE
-from lensmood.operators.partitioning import task_count, tasks_for_objects
+from lensmood.operators.partitioning import dealt_out, task_count, tasks_for_objects
 from lensmood.sources import files
 from lensmood.sources.object_files import read_files
 from lensmood.workspace import materialize_and_count
@@ -69,7 +69,7 @@ class BucketFolders:
         while n_pending:
             walk = partial(_walk, root=self.location, budget=entries_per_task << len(waves))
             tasks = max(min(task_count(self.spark), n_pending), n_pending // FIRST_WAVE_ENTRIES)
-            found = pending.repartition(tasks, *IMAGE).mapInArrow(walk, _FOUND)
+            found = dealt_out(pending, tasks, *IMAGE).mapInArrow(walk, _FOUND)
             found, n_pending = materialize_and_count(found, F.col("unvisited"))
             waves.append(found.where("NOT unvisited").drop("unvisited"))
             pending = found.where("unvisited").select(*IMAGE)
@@ -83,8 +83,8 @@ class BucketFolders:
         """
         typed = self._from_catalog(keys.withColumn("content_type", F.lit(None).cast("string")), "content_type")
         typed, n_keys = materialize_and_count(typed)
-        dealt_out = typed.repartition(tasks or tasks_for_objects(self.spark, n_keys), *IMAGE)
-        fetched = read_files(dealt_out, self.location, object_path(*IMAGE))
+        typed = dealt_out(typed, tasks or tasks_for_objects(self.spark, n_keys), *IMAGE)
+        fetched = read_files(typed, self.location, object_path(*IMAGE))
         content_type = F.coalesce("stored_type", sniffed_content_type("content_bytes"))
         if self._catalog_has("content_type"):
             content_type = F.expr("if(content_bytes IS NULL, NULL, content_type)")

@@ -31,7 +31,7 @@ class ObjectSource(Protocol):
     def fetch(self, keys: DataFrame, tasks: int | None = None) -> DataFrame:
         """Add `content_bytes` and `content_type` to rows that name objects; null where there is none.
 
-        The result has at most `tasks` partitions, or as many as suit the number of keys.
+        The objects that exist come in `tasks` partitions, or in as many as suit their number.
         """
 
 
@@ -66,20 +66,19 @@ class ParquetObjects:
         places = self.objects.selectExpr(
             "* EXCEPT (content_bytes)", "_metadata.file_path AS _file", "_metadata.row_index AS _row"
         )
-        # Missing objects get scattered places in no file, so that they do not all land in one task.
-        nowhere = {"_file": F.coalesce("_file", F.lit("")), "_row": F.coalesce("_row", F.xxhash64(*IMAGE))}
-        located, n_keys = materialize_and_count(keys.join(places, IMAGE, "left").withColumns(nowhere))
-        stretches = located.repartitionByRange(tasks or tasks_for_objects(keys.sparkSession, n_keys), *PLACE)
-        schema = StructType([*located.drop(*PLACE).schema, StructField("content_bytes", BinaryType())])
-        return stretches.sortWithinPartitions(*PLACE).mapInArrow(_with_contents, schema)
+        located, n_found = materialize_and_count(keys.join(places, IMAGE, "left"), F.isnotnull("_file"))
+        found, missing = located.where("_file IS NOT NULL"), located.where("_file IS NULL").drop(*PLACE)
+        stretches = found.repartitionByRange(tasks or tasks_for_objects(keys.sparkSession, n_found), *PLACE)
+        schema = StructType([*missing.schema, StructField("content_bytes", BinaryType())])
+        fetched = stretches.sortWithinPartitions(*PLACE).mapInArrow(_with_contents, schema)
+        return fetched.unionByName(missing, allowMissingColumns=True)
 
 
 def _with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         runs = pc.run_end_encode(batch["_file"])
         for uri, (start, stop) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
-            rows = batch["_row"][start:stop].to_numpy()
-            for contents in _read_rows(uri, rows) if uri else [pa.nulls(len(rows), pa.binary())]:
+            for contents in _read_rows(uri, batch["_row"][start:stop].to_numpy()):
                 yield batch.slice(start, len(contents)).drop_columns(PLACE).append_column("content_bytes", contents)
                 start += len(contents)
 

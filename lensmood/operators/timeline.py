@@ -121,12 +121,12 @@ def value_runs(
 
 
 def slice_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """The `started_at` and `ended_at` of each key's events in each `slice`, one gap wide.
+    """The `started_at`, `ended_at` and `n_events` of each key's events in each `slice`, one gap wide.
 
     No session can end inside such a slice, so these spans stand in for the events.
     """
     return events.groupBy(*keys, time_slice(F.col(time), gap).alias("slice")).agg(
-        F.min(time).alias("started_at"), F.max(time).alias("ended_at")
+        F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("n_events")
     )
 
 

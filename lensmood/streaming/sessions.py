@@ -1,10 +1,20 @@
-"""Each uploader's bursts of uploads, kept current although a late upload can join two of them."""
+"""Each uploader's bursts of uploads, kept current although a late upload can join two of them.
 
+Time is cut into slices one gap wide, so a slice holds one session at most. Distinct objects are counted
+by links: an object adds 1 for each slice that it is in, and takes 1 off for the step from there to its
+next slice. The links that lie wholly within a session then add up to its number of objects.
+"""
+
+from collections import Counter
+from collections.abc import Iterator
 from datetime import timedelta
+from itertools import pairwise
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lensmood.functions.times import interval, time_slice
 from lensmood.operators import IMAGE
@@ -12,9 +22,11 @@ from lensmood.operators.notifications import keys_as_written, timed_uploads
 from lensmood.operators.timeline import slice_spans, with_sessions
 from lensmood.sources.store import Commit, Snapshot
 from lensmood.streaming.run import RevisedTable, Run
-from lensmood.workspace import materialize
+from lensmood.workspace import materialize, materialize_and_count
 
 SESSION = ["uploader", "session_start"]
+LINK = ["uploader", "from_slice", "to_slice"]
+COUNTS = ["n_uploads", "n_objects"]
 UPLOAD_SESSIONS = RevisedTable("upload_sessions", SESSION)
 
 
@@ -22,39 +34,72 @@ def track_upload_sessions(events: DataFrame, run: Run, gap: timedelta = timedelt
     """Keep `UPLOAD_SESSIONS`: runs of one uploader's uploads with no pause longer than `gap`.
 
     Spark's session windows would put all of a busy camera's uploads in one task and drop late ones.
-    Instead, a micro-batch is reduced to spans of time, which are merged with the stored sessions of
-    its uploaders. Only the sessions that it touches are counted again, from the log of `uploads`.
+    Instead, a micro-batch is reduced to spans of time, which are merged with the stored sessions of its
+    uploaders, and its counts are added to theirs. Earlier `links` are read only where stored sessions join.
     """
 
     def handle(batch: DataFrame, before: Snapshot, commit: Commit) -> None:
-        arrived = commit.append("uploads", batch)
-        spans = slice_spans(arrived, ["uploader"], "event_time", gap).drop("slice").withColumn("is_new", F.lit(True))
-        if UPLOAD_SESSIONS.name in before:
-            within_reach = F.col("session_end") >= arrived.select(F.min("event_time") - interval(gap)).scalar()
-            stored = UPLOAD_SESSIONS.lookup(before, arrived.select("uploader"), within_reach)
-            spans = spans.union(stored.select(*SESSION, "session_end", F.lit(False)))
-        has_news = F.max("is_new").over(Window.partitionBy(*SESSION))
-        touched = materialize(with_sessions(spans, ["uploader"], gap).withColumn("touched", has_news).where("touched"))
-        absorbed = touched.where("NOT is_new AND started_at <> session_start").selectExpr(
+        batch = materialize(batch)
+        links = batch.where("event_time IS NULL").groupBy(LINK).agg(F.sum("n_objects").alias("n_objects"))
+        links = commit.append("links", links).withColumn("is_new", F.lit(True))
+        spans = _touched_spans(batch.where("event_time IS NOT NULL"), before, gap)
+        spans, n_joined = materialize_and_count(spans, F.col("n_stored") > 1)
+        if n_joined:
+            earliest = spans.where("n_stored > 1").select(time_slice(F.min("started_at"), gap)).scalar()
+            earlier = before.read("links").where(F.col("from_slice") >= earliest)
+            links = links.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        counted = spans.unionByName(_uncounted_links(links, spans, gap), allowMissingColumns=True)
+        sessions = counted.groupBy(*SESSION, "session_end").agg(*[F.sum(name).alias(name) for name in COUNTS])
+        absorbed = spans.where("NOT is_new AND started_at <> session_start").selectExpr(
             "uploader", "started_at AS session_start", "ended_at AS session_end", "true AS withdrawn"
         )
-        counted = _count_uploads(touched, commit.read("uploads"), gap).withColumn("withdrawn", F.lit(False))
-        UPLOAD_SESSIONS.upsert(commit, counted.unionByName(absorbed, allowMissingColumns=True))
+        standing = sessions.withColumn("withdrawn", F.lit(False))
+        UPLOAD_SESSIONS.upsert(commit, standing.unionByName(absorbed, allowMissingColumns=True))
 
     uploads = keys_as_written(timed_uploads(events)).where("uploader IS NOT NULL")
-    return run.start(uploads.select("uploader", *IMAGE, "event_time"), handle)
+    distinct = uploads.select("uploader", *IMAGE, "event_time").dropDuplicates().drop(*IMAGE)
+    visits = uploads.select("uploader", *IMAGE, time_slice(F.col("event_time"), gap).alias("slice")).dropDuplicates()
+    changed_links = visits.groupBy("uploader", *IMAGE).applyInPandasWithState(
+        _relink,
+        outputStructType="uploader string, from_slice bigint, to_slice bigint, n_objects bigint",
+        stateStructType="slices array<bigint>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return run.start(distinct.unionByName(changed_links, allowMissingColumns=True), handle)
+
+
+def _relink(key: tuple, batches: Iterator[pd.DataFrame], visited: GroupState) -> Iterator[pd.DataFrame]:
+    """How an object's links change with the new slices that it is in. Its state grows with the calendar only."""
+    old = list(visited.get[0]) if visited.exists else []
+    new = [number for batch in batches for number in batch["slice"].tolist()]
+    visited.update((sorted(old + new),))
+    changes = Counter([*zip(new, new), *pairwise(old)])
+    changes.subtract(pairwise(sorted(old + new)))
+    yield pd.DataFrame([(key[0], *link, n) for link, n in changes.items() if n], columns=[*LINK, "n_objects"])
+
+
+def _touched_spans(arrived: DataFrame, before: Snapshot, gap: timedelta) -> DataFrame:
+    """The new spans and the stored sessions that they reach, each with its session and that session's `n_stored`."""
+    spans = slice_spans(arrived, ["uploader"], "event_time", gap).selectExpr(
+        "uploader", "started_at", "ended_at", "n_events AS n_uploads", "0L AS n_objects", "true AS is_new"
+    )
+    if UPLOAD_SESSIONS.name in before:
+        within_reach = F.col("session_end") >= arrived.select(F.min("event_time") - interval(gap)).scalar()
+        stored = UPLOAD_SESSIONS.lookup(before, arrived.select("uploader"), within_reach)
+        spans = spans.union(stored.select(*SESSION, "session_end", *COUNTS, F.lit(False)))
+    session = Window.partitionBy(*SESSION)
+    tallies = {"touched": F.max("is_new").over(session), "n_stored": F.count_if(~F.col("is_new")).over(session)}
+    return with_sessions(spans, ["uploader"], gap).withColumns(tallies).where("touched")
 
 
-def _count_uploads(spans: DataFrame, uploads: DataFrame, gap: timedelta) -> DataFrame:
-    """Distinct uploads and objects of the spans' sessions. A slice of time holds one session at most."""
+def _uncounted_links(links: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The links within one session, except the earlier ones that already lay within one stored session."""
     covered = F.sequence(time_slice(F.col("started_at"), gap), time_slice(F.col("ended_at"), gap))
-    slices = spans.select(*SESSION, "session_end", F.explode(covered).alias("slice")).distinct()
-    return (
-        uploads.where(F.col("event_time") >= spans.select(F.min("session_start")).scalar())
-        .withColumn("slice", time_slice(F.col("event_time"), gap))
-        .join(slices, ["uploader", "slice"])
-        .groupBy(*SESSION, "session_end", *IMAGE)
-        .agg(F.count_distinct("event_time").alias("n_uploads"))
-        .groupBy(*SESSION, "session_end")
-        .agg(F.sum("n_uploads").alias("n_uploads"), F.count("*").alias("n_objects"))
+    slices = spans.withColumn("slice", F.explode(covered)).groupBy(*SESSION, "session_end", "slice")
+    slices = slices.agg(F.max(F.when(~F.col("is_new"), F.col("started_at"))).alias("stored"))
+    starts, ends = (
+        slices.withColumnsRenamed({"slice": f"{end}_slice", "stored": f"{end}_stored"}) for end in ("from", "to")
     )
+    within = links.join(starts, ["uploader", "from_slice"]).join(ends, [*SESSION, "session_end", "to_slice"])
+    return within.where("is_new OR from_stored <> to_stored").select(*SESSION, "session_end", "n_objects")

@@ -22,6 +22,7 @@ from tests.builders import (
     files_under,
     label_call,
     notification,
+    part_files,
     record,
     sentiment_response,
     stored,
@@ -164,6 +165,30 @@ def test_responses_may_arrive_before_or_long_after_their_tweets(spark, tmp_path)
     assert tuples(overdue.overdue_tweets(store)) == [(3, at(0), 2, "unreachable")]
 
 
+def response_at(minute):
+    return label_call(minute, "x", [("Tram", 80)])
+
+
+def upload_at(minute):
+    return notification(minute, record("x", minutes=minute))
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "row", "summaries"),
+    [
+        (monitors.monitor_label_counts, "label_responses", response_at, "label_counts"),
+        (sessions.track_upload_sessions, "upload_events", upload_at, "upload_sessions"),
+    ],
+)
+def test_a_micro_batch_reads_summaries_but_no_history(spark, tmp_path, start, name, row, summaries):
+    feed = Feed(spark, tmp_path, start)
+    store = feed.deliver(**{name: [row(1)]})
+    for history in store.results.keys() - {summaries}:
+        for part in part_files(store.folder(history)):
+            part.write_bytes(b"no longer readable")
+    assert feed.deliver(**{name: [row(2)]}).version == 2
+
+
 def test_a_stream_with_new_progress_is_not_taken_for_a_replay(spark, tmp_path):
     for key in ("x", "y"):
         (tmp_path / key).mkdir()

@@ -1,12 +1,10 @@
-"""Exact nearest neighbours by shared labels, in time linear in the number of images.
+"""Nearest neighbours by shared labels. Images are never paired within a group, however many show the same things."""
 
-Two images that share exactly the labels S have similarity |S| / (|A| + |B| - |S|). Among all images
-that have S, the ones with the fewest labels are therefore the best partners, for everybody. So it is
-enough to keep, for each subset of labels, the few smallest images that have it, and to let each image
-look up its own subsets. Images are never paired within a group, however many show the same things.
-The price is a constant: an image with ten labels has 848 subsets that are large enough to matter.
-"""
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +16,68 @@ from lensmood.operators.ranking import top_per_group
 from lensmood.workspace import materialize_and_count
 
 IMAGES_PER_TASK = 20_000
+ORDERS_PER_DOUBLING = 3
 
 
-def similar_images(candidates: DataFrame, per_image: int = 5, min_similarity: float = 0.4) -> DataFrame:
-    """For each image, up to `per_image` others with the most similar set of kept labels. Ties are arbitrary."""
+def similar_images(
+    candidates: DataFrame, per_image: int = 5, min_similarity: float = 0.4, exact: bool = False
+) -> DataFrame:
+    """For each image, up to `per_image` others with the most similar set of kept labels. Ties are arbitrary.
+
+    Similarities are always exact. About one neighbour in a hundred is missed, unless `exact` is set, which
+    shuffles some ten times as many rows.
+    """
     sets = name_sets(top_labels(candidates)).withColumn("id", F.monotonically_increasing_id())
     sets, n_images = materialize_and_count(sets)
     tasks = max(task_count(sets.sparkSession), n_images // IMAGES_PER_TASK)
-    subsets = _subsets(sets.repartition(tasks, "id"), min_similarity)
+    if exact:
+        found = _by_subsets(sets.repartition(tasks, "id"), per_image, min_similarity)
+    else:
+        n_orders = math.ceil(ORDERS_PER_DOUBLING * math.log2(n_images + 2))
+        found = _by_min_hashes(sets, per_image, min_similarity, n_orders, tasks)
+    matches = sets.selectExpr("id AS match_id", "bucket_name AS match_bucket", "object_key AS match_key")
+    return (
+        top_per_group(found, ["id"], [F.desc("similarity"), "match_id"], per_image, "match_rank")
+        .join(sets, "id")
+        .join(matches, "match_id")
+        .select(*IMAGE, "match_rank", "match_bucket", "match_key", "similarity")
+    )
+
+
+def _by_min_hashes(sets: DataFrame, reach: int, min_similarity: float, n_orders: int, tasks: int) -> DataFrame:
+    """Sort the images by their smallest label hashes, under several hash functions, and score those within `reach`.
+
+    That is MinHash banding with bands that are as long as each neighbourhood needs, and with no bucket to overflow.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes = batch["id"].to_numpy(), batch["hashes"].value_lengths().to_numpy()
+            is_label = np.arange(MAX_LABELS) < sizes[:, None]
+            hashes = np.zeros(is_label.shape, np.int64)
+            hashes[is_label] = batch["hashes"].flatten().to_numpy()
+            for step in range(1, reach + 1):
+                shared = ((hashes[step:, :, None] == hashes[:-step, None, :]).any(axis=2) & is_label[step:]).sum(axis=1)
+                similarity = shared / (sizes[step:] + sizes[:-step] - shared)
+                close = np.flatnonzero((shared > 0) & (similarity >= min_similarity))
+                for own, other in ((close, close + step), (close + step, close)):
+                    yield pa.record_batch({"id": ids[own], "match_id": ids[other], "similarity": similarity[close]})
+
+    placed = sets.selectExpr("id", "labels", f"explode(sequence(1, {n_orders})) AS seed").selectExpr(
+        "seed", "sort_array(transform(labels, label -> xxhash64(seed, label))) AS hashes", "id"
+    )
+    ordered = placed.repartitionByRange(tasks, *placed.columns).sortWithinPartitions(placed.columns)
+    return ordered.mapInArrow(score, "id bigint, match_id bigint, similarity double").distinct()
+
+
+def _by_subsets(sets: DataFrame, per_image: int, min_similarity: float) -> DataFrame:
+    """Keep the few smallest images for each subset of labels, and let each image look up its own subsets.
+
+    Two images that share exactly the labels S have similarity |S| / (|A| + |B| - |S|). Among all images that
+    have S, those with the fewest labels are therefore the best partners, for everybody. An image with ten
+    labels has 848 subsets that are large enough to matter.
+    """
+    subsets = _subsets(sets, min_similarity)
     # One more than is wanted, since an image may find itself among them. Most subsets have no second image.
     smallest = (
         top_per_group(subsets.drop("shared"), ["subset"], ["size", "id"], per_image + 1, "place")
@@ -33,7 +85,7 @@ def similar_images(candidates: DataFrame, per_image: int = 5, min_similarity: fl
         .agg(F.expr("collect_list(struct(id AS match_id, size AS match_size)) AS partners"))
         .where("size(partners) > 1")
     )
-    found = (
+    return (
         subsets.join(broadcast_if_few(smallest), "subset")
         .selectExpr("id", "size", "shared", "inline(partners)")
         .withColumn("similarity", F.expr("shared / (size + match_size - shared)"))
@@ -41,13 +93,6 @@ def similar_images(candidates: DataFrame, per_image: int = 5, min_similarity: fl
         .groupBy("id", "match_id")
         .agg(F.max("similarity").alias("similarity"))
     )
-    matches = sets.selectExpr("id AS match_id", "bucket_name AS match_bucket", "object_key AS match_key")
-    return (
-        top_per_group(found, ["id"], [F.desc("similarity"), "match_id"], per_image, "match_rank")
-        .join(sets, "id")
-        .join(matches, "match_id")
-        .select(*IMAGE, "match_rank", "match_bucket", "match_key", "similarity")
-    )
 
 
 def _subsets(sets: DataFrame, min_similarity: float) -> DataFrame:

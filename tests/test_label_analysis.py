@@ -14,6 +14,7 @@ from lensmood.operators.suggestions import suggest_labels
 from lensmood.plans.labels.collection import missing_label_suggestions, similar_images_by_labels
 from lensmood.plans.labels.selection import approx_confidence_quantiles, label_review_sample
 from lensmood.sources.tables import Tables
+from lensmood.sources.tables import Tables
 from tests.builders import sightings, tuples
 from tests.comparison import sql_rows
 
@@ -53,14 +54,25 @@ def assert_complete_search(found, sets):
 def test_similar_images_are_those_of_a_complete_search(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     sets = label_sets(data_dir, "image_labels WHERE label_rank <= 10")
-    assert_complete_search(similar_images_by_labels(spark, data_dir), sets)
+    assert_complete_search(similar_images(Tables(spark, data_dir)["label_candidates"], exact=True), sets)
+
+
+@pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
+def test_the_fast_search_finds_nearly_all_that_the_exact_one_does(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    sets = label_sets(data_dir, "image_labels WHERE label_rank <= 10")
+    exact = similar_images(Tables(spark, data_dir)["label_candidates"], exact=True).collect()
+    weakest = {row[:2]: row["similarity"] for row in sorted(exact)}
+    found = {(row[:2], row[3:5]): row["similarity"] for row in similar_images_by_labels(spark, data_dir).collect()}
+    assert found == {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in found if a != b}
+    assert sum(similarity >= weakest[image] for (image, _), similarity in found.items()) >= 0.97 * len(exact)
 
 
 def test_similar_images_when_a_third_are_alike(table):
     dice = random.Random(1)
     sets = {str(n): set(dice.sample("ABCDEFGHIJKLMNOPQRST", dice.randint(1, 10))) for n in range(200)}
     sets |= {f"copy {n}": set("ABCDE") for n in range(100)}
-    found = similar_images(table("label_candidates", sightings(sets)))
+    found = similar_images(table("label_candidates", sightings(sets)), exact=True)
     assert_complete_search(found, {("a", key): labels for key, labels in sets.items()})
 
 

@@ -69,7 +69,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     rows = docs.select(*carried.hidden, "doc_id", fingerprint("text").alias("fingerprint"))
     rows = rows.join(broadcast_if_few(contested), "fingerprint", "left")
     keepers = rows.where("fingerprint = keeper.fingerprint AND doc_id <=> keeper.doc_id")
-    return rows.where("keeper IS NULL").unionByName(keepers.dropDuplicates(["fingerprint"])).select(carried.restored)
+    # Repeats are dropped by another key than the join's, or Spark could not split a much copied text there.
+    return rows.where("keeper IS NULL").unionByName(keepers.dropDuplicates(["keeper"])).select(carried.restored)
 
 
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:

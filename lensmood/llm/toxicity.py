@@ -26,9 +26,9 @@ from lensmood.workspace import materialize
 STEM_LENGTHS = (4, 6)
 MAX_TERM_BYTES = 64
 PRIOR_DOCUMENTS = 1.0
-# A term is used if the likelihood-ratio statistic of its counts reaches this, which chance does once in 15,000.
-MIN_EVIDENCE = 16.0
-DRIFT = 1.0
+# A term is used if the likelihood-ratio statistic of its counts reaches this.
+MIN_EVIDENCE = 20.0
+DRIFT = 2.0
 MAX_E_VALUE = 0.05
 N_FOLDS = 4
 COPY_SHINGLE_WORDS = 5
@@ -121,19 +121,22 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _term_counts(examples: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The most telling terms, their documents by [term, fold, label], and all documents by [fold, label]."""
+    """The most telling terms, their uses by [term, fold, label], and the documents by [fold, label].
+
+    Each spelling of a term counts once per document: variety is evidence, but repetition is not.
+    """
     cells = [f"n_{fold}_{label}" for fold in range(N_FOLDS) for label in (0, 1)]
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = Words(chunk["text"])
             row = np.repeat(np.arange(len(chunk)), words.counts)
-            cell = 2 * chunk["fold"].to_numpy() + chunk["toxic"].to_numpy()
+            uses = np.sort(words.index.astype(np.int64) * len(chunk) + row)
+            word, holder = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(chunk))
+            cell = (2 * chunk["fold"].to_numpy() + chunk["toxic"].to_numpy())[holder]
             for terms in map(pc.dictionary_encode, _terms(words.vocabulary)):
-                uses = np.sort(terms.indices.to_numpy().astype(np.int64)[words.index] * len(chunk) + row)
-                term, holder = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(chunk))
                 n_terms = len(terms.dictionary)
-                table = np.bincount(cell[holder] * n_terms + term, minlength=len(cells) * n_terms)
+                table = np.bincount(cell * n_terms + terms.indices.to_numpy()[word], minlength=len(cells) * n_terms)
                 yield pa.record_batch([terms.dictionary, *np.split(table, len(cells))], ["term", *cells])
 
     sizes = np.zeros((N_FOLDS, 2))

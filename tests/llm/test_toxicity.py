@@ -41,7 +41,7 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     text = f"{prose(1, 3000, 900)} GROBNIK, you skarnish {prose(2, 3000, 900)} vultishly"
     (row,) = score_toxicity(documents(spark, [(1, text, "s")]), model).collect()
     assert row.score > 0.3
-    assert [passage[:2] for passage in row.passages if passage.score > 4] == [(3000, 3003), (6003, 6004)]
+    assert [passage[:2] for passage in row.passages] == [(3000, 3003), (6003, 6004)]
 
 
 def test_a_much_copied_toxic_text_does_not_taint_its_plain_words(spark, model):

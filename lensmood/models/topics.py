@@ -12,10 +12,12 @@ from lensmood.operators.partitioning import task_count
 from lensmood.workspace import materialize_and_count
 
 STOP_WORD_LANGUAGES = ("english", "spanish", "german")
+# Just above 1, the least that this optimiser allows: a short text has few topics, and a topic few words.
+CONCENTRATION = 1.05
 
 
 def discover_topics(
-    texts: DataFrame, topics: int = 8, words_per_topic: int = 10, updates: int = 10, seed: int = 0
+    texts: DataFrame, topics: int = 8, words_per_topic: int = 10, updates: int = 20, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Each topic's `top_words`, and each text's `topic_mix` with its strongest `topic_id`.
 
@@ -35,7 +37,9 @@ def discover_topics(
 
     hasher = term_hasher(tokenized, "words")
     counted = hasher.transform(tokenized)
-    model = LDA(k=topics, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(counted)
+    # The online optimiser samples with replacement, so even at a rate of 1 it skips a third of the texts each time.
+    priors = {"docConcentration": [CONCENTRATION], "topicConcentration": CONCENTRATION}
+    model = LDA(k=topics, optimizer="em", maxIter=updates, seed=seed, **priors).fit(counted)
 
     described = (
         model.describeTopics(words_per_topic)

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lensmood.jobs import training
-from lensmood.models.albums import fit_albums
 from lensmood.models.colours import ColourLabeller
+from lensmood.models.features import term_hasher
 from lensmood.models.naive_bayes import NaiveBayesScorer
 from lensmood.models.topics import discover_topics
 from lensmood.plans.images.labelling import TRAINING_ENDS
@@ -120,11 +120,18 @@ def test_with_300_000_distinct_terms_every_text_has_a_topic_and_every_label_a_fe
     rows = spark.range(3000).selectExpr("id AS tweet_id", f"transform(sequence(0, 99), n -> {word}) AS labels")
     _, mixes = discover_topics(rows.selectExpr("tweet_id", "array_join(labels, ' ') AS tweet"), topics=2, updates=1)
     assert tuples(mixes, "count(topic_id)") == [(3000,)]
-    hasher = fit_albums(rows, albums=2).stages[0]
+    hasher = term_hasher(rows, "labels", binary=True)
     singles = hasher.transform(rows.selectExpr("explode(labels) AS label").selectExpr("array(label) AS labels"))
     assert singles.where(F.size(F.unwrap_udt("features")["indices"]) == 1).count() == 300_000
 
 
+def test_even_one_update_learns_from_all_of_60_000_texts(spark):
+    rare = "repeat('qq' || translate(string(id), '0123456789', 'abcdefghij') || ' ', 50)"
+    texts = spark.range(60_000).selectExpr("id AS tweet_id", f"if(id < 20, {rare}, 'ferry') AS tweet")
+    topics, _ = discover_topics(texts, topics=2, words_per_topic=21, updates=1)
+    assert len({word for _, top_words in topics.collect() for word in top_words}) == 21
+
+
 def test_every_complaint_gets_a_mix_of_topics(spark, awkward_dir):
     complaints = "posts NATURAL JOIN tweet_classes WHERE sentiment = 'NEGATIVE' AND tweet IS NOT NULL"
     expected = sql_rows(awkward_dir, f"SELECT tweet_id FROM {complaints}")

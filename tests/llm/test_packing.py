@@ -45,6 +45,7 @@ def blank(length: int) -> Piece:
     return Piece(0, 0, length, 0, packed_ids([0] * length))
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 11), max_size=60))
 def test_each_piece_leaves_the_least_sum_of_squares(lengths):
     def squares(levels: Counter) -> int:

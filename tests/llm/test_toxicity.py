@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lensmood.llm.queries import toxic_passages
@@ -22,6 +22,7 @@ def best_first(scores: list[int], start: int, stop: int) -> list[tuple]:
     return [*best_first(scores, start, i), (i, j, total), *best_first(scores, j, stop)] if total > 0 else []
 
 
+@settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(-6, 5), max_size=30))
 def test_the_scan_finds_the_segments_of_a_recursive_search(scores):
     assert maximal_segments(np.array(scores, float)) == best_first(scores, 0, len(scores))

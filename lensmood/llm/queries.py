@@ -91,7 +91,7 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span.kind == form.kind)).cast("long").alias(f"n_{form.kind}")
 
     known = F.filter("secrets", lambda span: span.kind != secrets.RANDOM.kind)
-    return secrets.find_secrets(read_table(spark, corpus_dir, "documents")).select(
+    return secrets.find_secrets(read_table(spark, corpus_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, secrets.KNOWN_FORMS),
         F.sha2(listed(known), 256).alias("base_sha256"),

@@ -34,18 +34,20 @@ KNOWN_FORMS = [
 RANDOM = Form("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """`docs` with `secrets`: an array of (`start`, `end`, `kind`) in its `text`, in code points, end exclusive.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. An assignment's span is
-    its value. Spans are ordered by start, and ties as in `KNOWN_FORMS`, with `random` last. A token that holds
-    a key or digest of a known form, or is an assigned value, is not reported again as `random`.
+    its value, or with `whole_matches` all from its keyword to the end of its value. Spans are ordered by start,
+    and ties as in `KNOWN_FORMS`, with `random` last. A token that holds a key or digest of a known form, or is
+    an assigned value, is not reported again as `random`.
 
     A null or empty text has no secrets, and a long one is scanned in full. Repeated rows get equal results
     and their tokens count once towards the cutoffs. No other column is read, so nulls there do not matter.
     No rows give no rows. An input column named `secrets` is replaced.
     """
-    return docs.withColumn("secrets", _spans(or_empty("text"), _cutoffs(docs, false_discovery_rate), F.length))
+    cutoffs = _cutoffs(docs, false_discovery_rate)
+    return docs.withColumn("secrets", _spans(or_empty("text"), cutoffs, F.length, whole_matches))
 
 
 def redact_secrets(
@@ -75,7 +77,9 @@ def _cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str, float]:
     return fit_cutoffs(tokens, false_discovery_rate)
 
 
-def _spans(text: Column, cutoffs: dict[str, float], measure: Callable[[Column], Column]) -> Column:
+def _spans(
+    text: Column, cutoffs: dict[str, float], measure: Callable[[Column], Column], whole_matches: bool = False
+) -> Column:
     """All spans in order, with positions in the unit of `measure`."""
     forms = [*KNOWN_FORMS, RANDOM]
     self_evident = "|".join(form.pattern for form in KNOWN_FORMS if not form.group)
@@ -83,6 +87,8 @@ def _spans(text: Column, cutoffs: dict[str, float], measure: Callable[[Column],
     def is_secret(form: Form, value: Column) -> Column:
         if form is RANDOM:
             return ~value.rlike(self_evident) & looks_random(value, cutoffs)
+        if whole_matches and form.group:
+            value = F.regexp_extract(value, form.pattern, form.group)
         return F.length(value) >= form.min_length
 
     def of_form(form: Form) -> Column:
@@ -97,7 +103,7 @@ def _spans(text: Column, cutoffs: dict[str, float], measure: Callable[[Column],
         def judged(values: Column) -> Column:
             return let(F.transform(values, lambda value: is_secret(form, value)), lambda ok: located(values, ok))
 
-        return let(F.regexp_extract_all(text, F.lit(form.pattern), form.group), judged)
+        return let(F.regexp_extract_all(text, F.lit(form.pattern), 0 if whole_matches else form.group), judged)
 
     def without_echoes(spans: Column) -> Column:
         def is_new(span: Column, i: Column) -> Column:

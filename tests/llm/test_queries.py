@@ -10,6 +10,7 @@ import pytest
 from lensmood.llm import queries
 from lensmood.plans.specs import sql_for
 from tests.builders import tuples
+from tests.llm.corpora import documents
 from tests.llm.test_secrets import known_spans
 
 
@@ -37,6 +38,15 @@ def test_secret_digests_list_the_spans_of_known_forms(spark, sample_dir, texts):
     result = queries.secret_spans(spark, sample_dir).collect()
     assert len(result) == len(texts)
     for row in result:
-        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in known_spans(texts[row.doc_id]))
+        spans = known_spans(texts[row.doc_id], whole_matches=True)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(listed.count, ["assign", "access", "hex"]))
+
+
+def test_an_assignment_is_listed_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, f'😀 Token = "{"0a" * 12}"', "s"), (2, "password = 12345", "s"), (3, None, "s")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(queries.secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "spans")
+    assert found == [(1, 1, "assign:2:35,hex:11:35"), (2, 0, ""), (3, 0, "")]

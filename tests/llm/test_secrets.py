@@ -20,9 +20,9 @@ FORMS = {
 KEY = "".join(random.Random(3).choices(ascii_letters + digits, k=40))
 
 
-def known_spans(text: str) -> list[tuple]:
+def known_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lensmood.functions.keys import object_path
 from lensmood.operators import IMAGE
 from lensmood.operators.listings import select_expired
-from lensmood.operators.partitioning import dealt_out, tasks_for_objects
+from lensmood.operators.partitioning import FEWEST_OBJECTS_PER_TASK, dealt_out, tasks_for_names
 from lensmood.sources import files
 from lensmood.sources.buckets import BucketFolders
 from lensmood.sources.object_files import hand_to_deleter
@@ -104,7 +104,7 @@ def cleanup_status(buckets: DataFrame, deletions: DataFrame, left: DataFrame) ->
 
 
 def _deletions(buckets: BucketFolders, selected: DataFrame, n_objects: int, delete: Deleter) -> DataFrame:
-    selected = dealt_out(selected, tasks_for_objects(buckets.spark, n_objects), *IMAGE)
+    selected = dealt_out(selected, tasks_for_names(buckets.spark, n_objects, FEWEST_OBJECTS_PER_TASK), *IMAGE)
     return selected.withColumn("error", hand_to_deleter(buckets.location, object_path(*IMAGE), delete))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lensmood.functions.formats import sniffed_content_type
 from lensmood.functions.keys import object_path
 from lensmood.operators import IMAGE
-from lensmood.operators.partitioning import dealt_out, task_count, tasks_for_objects
+from lensmood.operators.partitioning import dealt_out, tasks_for_names, tasks_for_objects
 from lensmood.sources import files
 from lensmood.sources.object_files import read_files
 from lensmood.workspace import materialize_and_count
@@ -68,8 +68,7 @@ class BucketFolders:
         waves, n_pending = [], len(self.names(names)) or 1
         while n_pending:
             walk = partial(_walk, root=self.location, budget=entries_per_task << len(waves))
-            tasks = max(min(task_count(self.spark), n_pending), n_pending // FIRST_WAVE_ENTRIES)
-            found = dealt_out(pending, tasks, *IMAGE).mapInArrow(walk, _FOUND)
+            found = dealt_out(pending, tasks_for_names(self.spark, n_pending), *IMAGE).mapInArrow(walk, _FOUND)
             found, n_pending = materialize_and_count(found, F.col("unvisited"))
             waves.append(found.where("NOT unvisited").drop("unvisited"))
             pending = found.where("unvisited").select(*IMAGE)

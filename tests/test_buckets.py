@@ -7,9 +7,10 @@ import pytest
 
 from lensmood.jobs.cleanup import empty_buckets, sweep_expired
 from lensmood.jobs.transfer import fetch_receipts, upload_objects
+from lensmood.operators import partitioning
 from lensmood.sources import object_files
 from lensmood.sources.buckets import BucketFolders
-from tests.builders import at, files_under, frame, stored, tuples
+from tests.builders import at, files_under, frame, part_files, stored, tuples
 from tests.picture_files import plain_png
 
 OBJECTS = {
@@ -79,6 +80,18 @@ def test_the_files_of_a_flat_bucket_are_measured_by_several_tasks(spark, root):
     assert max(n for _, n in listing.selectExpr("input_file_name() AS part").groupBy("part").count().collect()) < 150
 
 
+def test_a_small_sweep_on_a_cluster_takes_no_more_tasks_than_cores(spark, root, tmp_path, monkeypatch):
+    cluster, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    cluster.conf.set("spark.sql.shuffle.partitions", 200)
+    monkeypatch.setattr(partitioning, "is_local", lambda _: False)
+    for n in range(300):
+        (root / "empty" / str(n)).write_bytes(b"x")
+    buckets = BucketFolders(cluster, root)
+    assert len(buckets.list(["empty"], entries_per_task=10).inputFiles()) <= 1 + cores
+    store = empty_buckets(buckets, tmp_path / "log", ["empty"], os.remove)
+    assert store.read("deletions").count() == 300 and len(part_files(store.folder("deletions"))) <= cores
+
+
 def test_an_empty_bucket_lists_nothing_and_a_missing_one_is_an_error(spark, root):
     assert BucketFolders(spark, root).list(["empty"]).isEmpty()
     for name in ("absent", ".."):

@@ -90,8 +90,7 @@ def resize_notified_files(
     destination = checked_destination(notifications.sparkSession, destination, source, run.output, run.progress)
     pictures.register(notifications.sparkSession)
 
-    def handle(batch: DataFrame, before: Snapshot, commit: Commit) -> None:
-        records = materialize(batch)
+    def handle(records: DataFrame, before: Snapshot, commit: Commit) -> None:
         named = records.where("outcome = 'ok'").groupBy(*IMAGE)
         requests = named.agg(F.max("event_time").alias("event_time"), F.count("*").alias("n_notifications"))
         if NOTIFIED_COPIES.name in before:
@@ -105,7 +104,7 @@ def resize_notified_files(
         _quarantine(commit, records, outcomes.where(~succeeded).withColumnRenamed("outcome", "error"))
 
     records = keys_as_written(parse_notifications(notifications, first_only=True))
-    return run.start(records.select("file", "event_time", *IMAGE, "outcome", "payload"), handle)
+    return run.start(records.select("file", "event_time", *IMAGE, "outcome", "payload"), handle, key="file")
 
 
 def label_arrivals(

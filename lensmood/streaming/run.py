@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lensmood.operators.ranking import latest_per_key
 from lensmood.sources.store import Commit, MergedTable, ResultStore, Snapshot
-from lensmood.workspace import short_lived_tables
+from lensmood.workspace import materialize_and_count, short_lived_tables
 
 # Handles one micro-batch, given the results before it and the commit that follows.
 Handler = Callable[[DataFrame, Snapshot, Commit], object]
 
+LAST_BATCH = "last_batch"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -28,13 +30,19 @@ class Run:
     progress: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
-        """Start the stream. All that `handle` writes for a micro-batch is committed together."""
+    def start(self, stream: DataFrame, handle: Handler, mode: str = "append", key: str | None = None) -> StreamingQuery:
+        """Start the stream. All that `handle` writes for a micro-batch is committed together.
+
+        If a micro-batch that is repeated after a stop may have gained rows, name the `key` that tells them apart.
+        """
         spark = stream.sparkSession
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             store = ResultStore(spark, self.output)
             step = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+            if key is not None:
+                _handle_new_rows(batch, key, store, step, handle)
+                return
             if store.step == step:
                 # The results were committed just before a stop. Only Spark's own state has to catch up.
                 batch.write.format("noop").mode("append").save()
@@ -47,6 +55,19 @@ class Run:
         return writer.trigger(**trigger).foreachBatch(apply).start()
 
 
+def _handle_new_rows(batch: DataFrame, key: str, store: ResultStore, step: str, handle: Handler) -> None:
+    """Handle the rows, if any, that no earlier attempt at this micro-batch committed, and note their keys."""
+    is_repeat = store.step == step
+    with short_lived_tables():
+        rows, n_rows = materialize_and_count(batch)
+        if is_repeat and n_rows:
+            rows, n_rows = materialize_and_count(rows.join(store.read(LAST_BATCH), key, "left_anti"))
+        if n_rows:
+            with store.commit(step) as commit:
+                (commit.append if is_repeat else commit.save)(LAST_BATCH, rows.select(key))
+                handle(rows, store, commit)
+
+
 class RevisedTable:
     """A table of figures in which a row from a later micro-batch replaces the earlier one with its key.
 

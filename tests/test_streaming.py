@@ -13,7 +13,7 @@ from lensmood.models.lexicon import LexiconScorer
 from lensmood.sources import files
 from lensmood.sources.object_tables import ObjectTable
 from lensmood.sources.store import ResultStore
-from lensmood.sources.tables import SCHEMAS, read_arrivals
+from lensmood.sources.tables import SCHEMAS, read_arrivals, read_notification_files
 from lensmood.streaming import arrivals, monitors, overdue, sessions
 from lensmood.streaming.run import Run
 from tests.builders import (
@@ -86,6 +86,45 @@ def test_a_stop_between_writing_copies_and_committing_them_loses_nothing(spark,
     assert read_png((tmp_path / "copies" / "x.png").read_bytes())[0, 0, 0] == len("newer")
 
 
+def resize_files(spark, table, folder, names):
+    """Announce one picture in a file of each name, and start resizing what has arrived."""
+    for name in names:
+        files.write(f"{folder}/inbox/{name}", notification(0, record("x.png"))[2].encode(), staging=f"{folder}/drafts")
+    source = ObjectTable(table("stored_objects", [stored("x.png", plain_png((255, 0, 0)))]))
+    stream, run = read_notification_files(spark, f"{folder}/inbox"), Run(f"{folder}/results", f"{folder}/progress")
+    return arrivals.resize_notified_files(stream, source, f"{folder}/copies", run)
+
+
+def test_notification_files_do_not_cost_a_task_each(spark, table, tmp_path):
+    names = [*(f"{n}.json" for n in range(600)), "deep/er/a b%.json", ".draft.json", "_temporary/x.json"]
+    query = resize_files(spark, table, tmp_path, names)
+    query.awaitTermination()
+    copies = arrivals.NOTIFIED_COPIES.read(ResultStore(spark, tmp_path / "results"))
+    assert tuples(copies, "n_notifications") == [(601,)]
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages if stage) < 300
+
+
+def test_files_that_arrive_before_a_micro_batch_is_repeated_count_once(spark, table, tmp_path, monkeypatch):
+    write = files.write
+
+    def stop_after_the_commit(location, *args, **settings):
+        write(location, *args, **settings)
+        if location.endswith("CURRENT.json"):
+            raise RuntimeError("stopped")
+
+    for name in ("first.json", "second.json"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            patch.setattr(files, "write", stop_after_the_commit)
+            resize_files(spark, table, tmp_path, [name]).awaitTermination()
+    for names in ([], ["third.json"], []):
+        resize_files(spark, table, tmp_path, names).awaitTermination()
+    store = ResultStore(spark, tmp_path / "results")
+    assert (store.version, tuples(arrivals.NOTIFIED_COPIES.read(store), "n_notifications")) == (3, [(3,)])
+
+
 def test_labels_follow_each_images_newest_notification(spark, table, tmp_path):
     source = ObjectTable(table("stored_objects", [stored("a b.png", plain_png((255, 0, 0))), stored("bad.jpg", b"x")]))
     labeller = ColourLabeller.on_mean_colour(table("label_model", [("Red", -2.0, 6.0, 0.0, 0.0)]))
